@@ -14,9 +14,7 @@ WHITE_SPACE = (
 )
 
 # Spark's casts accept more than the feeds may send, so the shape of a value is checked first.
-_TIME_SHAPE = (
-    r"\A(?!0000)\d{4}-\d\d?-\d\d?\p{IsWhite_Space}++\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?\z"
-)
+_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\p{IsWhite_Space}++\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?\z"
 _INTEGER_SHAPE = r"\A[+-]?\d++\z"
 # Longer exponents are far out of any decimal's range, and would take minutes to expand.
 _NUMBER_SHAPE = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,5})?\z"
@@ -30,7 +28,8 @@ def strip(text: Column) -> Column:
 def to_time(text: Column) -> Column:
     """The time written as ``y-m-d h:m:s`` with up to six fraction digits, else null."""
     single_spaced = F.regexp_replace(text, r"[^\d:.-]+", " ")
-    return F.when(text.rlike(_TIME_SHAPE), single_spaced.try_cast(TIME))
+    time = F.coalesce(text.try_cast(TIME), single_spaced.try_cast(TIME))
+    return F.when(text.rlike(_TIME_SHAPE), time)
 
 
 def to_decimal(text: Column, kind: DecimalType) -> Column:

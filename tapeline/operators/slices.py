@@ -10,6 +10,7 @@ sample only decides where work is done; every row is kept, and no result depends
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,29 +50,38 @@ def slice_groups(
     if share is None:
         return Sliced(rows.withColumns({GROUP: F.lit(None).cast("long"), SLICE: F.lit(0)}), False)
 
-    cuts = materialize(_quantile_cuts(sized_by, keys, order, share))
-    most_cuts, any_tied = cuts.agg(
-        F.max(F.size("_cuts")), F.max(F.size(F.array_distinct("_cuts.at")) < F.size("_cuts"))
-    ).first()
-    # Rows that are equal in the whole order can only be parted at random, and every later pass
-    # over them, or retry of a task, has to see the same draw.
-    drawn = rows.withColumn("_draw", F.rand() if any_tied else F.lit(0.0))
-    if any_tied:
-        drawn = materialize(drawn)
-
-    # There are about _SLICES_PER_SHARE cuts per shuffle partition at most, whatever the data size.
-    labelled = join_on(drawn, F.broadcast(cuts), keys, "left").withColumn(SLICE, F.lit(0))
-    for bit in reversed(range((most_cuts or 0).bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        is_past = F.get("_cuts", further - 1) <= _position(order, F.col("_draw"))
-        labelled = labelled.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-    return Sliced(labelled.drop("_cuts", "_draw"), True)
+    found = _quantile_cuts(sized_by, keys, order, share)
+    # Rows are compared with the cuts by no more of the order than it takes to tell the cuts apart.
+    if any(found["ties_in_order"].to_pylist()):
+        # Equal rows can only be parted at random, and every later pass over them, or retry of a
+        # task, has to see the same draw.
+        rows = materialize(rows.withColumn("_draw", F.rand()))
+        position, cuts = _position(order, F.col("_draw")), F.col("cuts")
+    elif any(found["ties_in_lead"].to_pylist()):
+        position, cuts = F.struct(*order), F.col("cuts.at")
+    else:
+        position, cuts = F.col(order[0]), F.array_compact(F.col("cuts.at")[order[0]])
+
+    groups = rows.sparkSession.createDataFrame(found).select(*keys, GROUP, cuts.alias("_cuts"))
+    located = join_on(rows, F.broadcast(groups), keys, "left").withColumn("_position", position)
+    labelled = _count_passed_cuts(located, most_cuts=max(map(len, found["cuts"]), default=0))
+    return Sliced(labelled.drop("_cuts", "_position", "_draw"), True)
 
 
 def _position(order: Sequence[str], draw: Column) -> Column:
     return F.struct(F.struct(*order).alias("at"), draw.alias("draw"))
 
 
+def _count_passed_cuts(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``SLICE``, the number of ascending ``_cuts`` up to ``_position``, by binary search."""
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(SLICE) + (1 << bit)
+        is_past = F.get("_cuts", further - 1) <= F.col("_position")
+        rows = rows.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
+    return rows
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -96,15 +106,31 @@ def _exceeded_share(rows: DataFrame, keys: Sequence[str]) -> float | None:
 
 def _quantile_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float
-) -> DataFrame:
-    """One row per oversized group: its keys, a ``GROUP`` number and its ascending ``_cuts``."""
+) -> pa.Table:
+    """One row per oversized group: its keys, a ``GROUP`` number and its ascending ``cuts``.
+
+    Whatever the size of the data, the sample has 64 rows per shuffle partition and the result at
+    most four cuts per shuffle partition, so it is safe to collect and to broadcast.
+    """
+    samples_per_share = share * _sample_fraction(share)
+    step = max(1, round(samples_per_share / _SLICES_PER_SHARE))
+
+    def has_ties(values: Column) -> Column:
+        return F.size(F.array_distinct(values)) < F.size(values)
+
     sample = rows.select(*keys, *order).sample(_sample_fraction(share), _SEED)
-    positions = sample.select(*keys, _position(order, F.rand(_SEED + 1)).alias("position"))
-    per_group = positions.groupBy(*keys).agg(F.sort_array(F.collect_list("position")).alias("seen"))
-    oversized = per_group.where(F.size("seen") > share * _sample_fraction(share) / 2)
-    step = max(1, round(share * _sample_fraction(share) / _SLICES_PER_SHARE))
-    return oversized.select(
-        *keys,
-        F.monotonically_increasing_id().alias(GROUP),
-        F.filter("seen", lambda _, index: (index + 1) % step == 0).alias("_cuts"),
+    return (
+        sample.select(*keys, _position(order, F.rand(_SEED + 1)).alias("position"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("position")).alias("seen"))
+        .where(F.size("seen") > samples_per_share / 2)
+        .withColumn("cuts", F.filter("seen", lambda _, index: (index + 1) % step == 0))
+        .select(
+            *keys,
+            F.monotonically_increasing_id().alias(GROUP),
+            "cuts",
+            has_ties(F.col("cuts.at")[order[0]]).alias("ties_in_lead"),
+            has_ties(F.col("cuts.at")).alias("ties_in_order"),
+        )
+        .toArrow()
     )

@@ -1,7 +1,8 @@
 """Turning CSV and JSON feed lines into typed common events, entirely in column expressions.
 
-Each format is first decoded to the same shape: one text column per field, null where the line
+Each format is first decoded to the same shape: one stripped text per field, null where the line
 lacks the field. Typing and rejection are shared, so an event gives the same row in both formats.
+Nearly all lines are plain, so each decoder tests for that and spares them its costly steps.
 """
 
 from functools import reduce
@@ -36,6 +37,18 @@ _CSV_COMMON_FIELDS = 7
 # JSON lines use the column names as keys, except for the record type.
 _JSON_KEYS = {name: name for name in _FIELDS} | {"rec_type": "event_type"}
 
+# A plain JSON line is one flat object. Its values are ASCII strings without escapes or padding,
+# whole numbers for the counters and sizes, and prices short enough to survive as doubles.
+_PLAIN_JSON = r"""(?x)
+    \A\{ (?:
+        "\w++ (?:
+                            ":\ ? "(?!\ ) [\#-\[\]-~\ !]*+ (?<!\ )"
+          | (?<=_nb|_size)  ":\ ? -?(?:0|[1-9]\d{0,9})
+          | (?<=_pr)        ":\ ? -?(?:0|[1-9]\d{0,9}) (?:\.\d{1,4})?
+        ) (?: ,\ ?(?=") | \}\z )
+    )++ \z
+"""
+
 # Matches a JSON string (group 1, without its quotes) or a bare value that is not a key (group 2).
 _JSON_SCALAR = (
     r'"((?:[^"\\]++|\\.)*+)"'
@@ -45,61 +58,89 @@ _JSON_SCALAR = (
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Stands for a JSON value whose type does not suit its field. No stripped text can equal it.
+_WRONG_TYPE = " "
+
 
 def parse_csv(lines: DataFrame) -> DataFrame:
     """Add the common event columns and ``reason`` to rows that have a CSV ``raw_line``.
 
     The feed has no quoting, so every comma separates. Fields after the last one are ignored.
     """
-    split = F.split("raw_line", ",", max(_CSV_POSITIONS.values()) + 2)
+    line = F.col("raw_line")
+    split = F.split(line, ",", max(_CSV_POSITIONS.values()) + 2)
+    # The only white space in printable ASCII is the space, which the cheaper trim removes below.
+    decoded = F.when(line.rlike(r"\A[ -~]*+\z"), split).otherwise(F.transform(split, strip))
     fields = F.col("_decoded")
-    raw = {name: F.get(fields, position) for name, position in _CSV_POSITIONS.items()}
     return _to_events(
-        _decode_once(lines, split),
+        _decode_once(lines, decoded),
         well_formed=F.size(fields) >= _CSV_COMMON_FIELDS,
-        raw=raw,
-        text={name: strip(field) for name, field in raw.items()},
+        text={name: F.trim(F.get(fields, position)) for name, position in _CSV_POSITIONS.items()},
     )
 
 
 def parse_json(lines: DataFrame) -> DataFrame:
     """Add the common event columns and ``reason`` to rows that have a JSON ``raw_line``.
 
+    A line must be exactly one object. Only top-level keys count, and of a repeated key the last.
+    """
+    line = F.col("raw_line")
+    plain = F.from_json(line, _text_fields(*_JSON_KEYS.values()))
+    decoded = F.when(line.rlike(_PLAIN_JSON), plain).otherwise(_decode_any_json(line))
+    fields = F.col("_decoded")
+    return _to_events(
+        _decode_once(lines, decoded),
+        well_formed=fields.isNotNull(),
+        text={name: fields[key] for name, key in _JSON_KEYS.items()},
+    )
+
+
+PARSERS = {"csv": parse_csv, "json": parse_json}
+
+
+def _text_fields(*keys: str) -> T.StructType:
+    return T.StructType([T.StructField(key, T.StringType()) for key in keys])
+
+
+def _decode_any_json(line: Column) -> Column:
+    """A struct with the text of each key; null unless ``line`` is exactly one JSON object.
+
     ``from_json`` alone cannot tell a missing key from a null, or ``5`` from ``"5"``, and it
     ignores text after the object. So every scalar is first rewritten to the string
     ``"<bare value>:<string value>"``, one half of which is empty. The line is then parsed in an
     array with an end marker, which comes out second only if the line is exactly one value. No
     line can fake the marker, because all its own keys now start with a colon.
     """
-    tagged = F.regexp_replace("raw_line", _JSON_SCALAR, '"$2:$1"')
-    keys = [*(f":{key}" for key in _JSON_KEYS.values()), "end"]
-    shape = T.ArrayType(T.StructType([T.StructField(key, T.StringType()) for key in keys]))
+    tagged = F.regexp_replace(line, _JSON_SCALAR, '"$2:$1"')
+    shape = T.ArrayType(_text_fields(*(f":{key}" for key in _JSON_KEYS.values()), "end"))
     parsed = F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":"."}]')), shape, _STRICT_JSON)
 
-    values = F.col("_decoded")
-    is_one_value = (F.size(values) == 2) & F.get(values, 1)["end"].isNotNull()
-    raw = {name: F.get(values, 0)[f":{key}"] for name, key in _JSON_KEYS.items()}
-    return _to_events(
-        _decode_once(lines, parsed),
-        well_formed=is_one_value & F.col("raw_line").rlike(r"\A\s*+\{"),
-        raw=raw,
-        text={name: _json_text(value, _FIELDS[name]) for name, value in raw.items()},
-    )
+    def texts(values: Column) -> Column:
+        is_one_value = (F.size(values) == 2) & F.get(values, 1)["end"].isNotNull()
+        record = F.get(values, 0)
+        fields = (
+            _json_text(record[f":{key}"], _FIELDS[name]).alias(key)
+            for name, key in _JSON_KEYS.items()
+        )
+        return F.when(is_one_value & line.rlike(r"\A\s*+\{"), F.struct(*fields))
 
-
-PARSERS = {"csv": parse_csv, "json": parse_json}
+    # Going through a one-element array parses the line once, however many fields are taken from it.
+    return F.get(F.transform(F.array(parsed), texts), 0)
 
 
 def _json_text(tagged: Column, kind: T.DataType) -> Column:
-    """The text that a tagged JSON value stands for in a field of type ``kind``, if any."""
-    string = F.when(tagged.startswith(":"), strip(F.substr(tagged, F.lit(2))))
+    """The text that a tagged JSON value stands for in a field of type ``kind``."""
     bare = F.substring_index(tagged, ":", 1)
     if kind == PRICE:
-        return string.otherwise(bare)
-    if kind == T.IntegerType():
+        other = bare
+    elif kind == T.IntegerType():
         whole_part = to_decimal(bare, T.DecimalType(38, 27)).cast("long").cast("string")
-        return string.when(bare == "true", "1").when(bare == "false", "0").otherwise(whole_part)
-    return string
+        truth = F.when(bare == "true", "1").when(bare == "false", "0")
+        other = F.coalesce(whole_part, truth, F.lit(_WRONG_TYPE))
+    else:
+        other = F.lit(_WRONG_TYPE)
+    string = strip(F.substr(tagged, F.lit(2)))
+    return F.when(tagged.startswith(":"), string).when(tagged.isNotNull(), other)
 
 
 def _decode_once(lines: DataFrame, decoded: Column) -> DataFrame:
@@ -107,22 +148,21 @@ def _decode_once(lines: DataFrame, decoded: Column) -> DataFrame:
     return lines.withColumn("_decoded", F.explode(F.array(decoded)))
 
 
-def _to_events(
-    lines: DataFrame, well_formed: Column, raw: dict[str, Column], text: dict[str, Column]
-) -> DataFrame:
+def _to_events(lines: DataFrame, well_formed: Column, text: dict[str, Column]) -> DataFrame:
     """Type the decoded fields, and blank every line that has a ``reason`` to be rejected."""
-    convert = {TIME: to_time, PRICE: to_price, T.IntegerType(): to_integer}
-    values = {
-        name: convert[kind](text[name]) if kind in convert else text[name]
-        for name, kind in _FIELDS.items()
+    convert = {
+        TIME: to_time,
+        PRICE: to_price,
+        T.IntegerType(): to_integer,
+        T.StringType(): lambda value: F.when(value != _WRONG_TYPE, value),
     }
-    typed = lines.withColumns(values)
+    typed = lines.withColumns({name: convert[kind](text[name]) for name, kind in _FIELDS.items()})
 
     rec_type = F.col("rec_type")
     reason = (
         F.when(~well_formed, F.when(strip(F.col("raw_line")) == "", "blank").otherwise("malformed"))
-        .when(rec_type == TRADE.code, _field_fault(TRADE.columns, raw))
-        .when(rec_type == QUOTE.code, _field_fault(QUOTE.columns, raw))
+        .when(rec_type == TRADE.code, _field_fault(TRADE.columns, text))
+        .when(rec_type == QUOTE.code, _field_fault(QUOTE.columns, text))
         .otherwise("unknown_type")
     )
     judged = typed.withColumn("reason", reason).withColumn(
@@ -136,9 +176,9 @@ def _to_events(
     return judged.withColumns({name: kept(name) for name in _FIELDS}).drop("_decoded")
 
 
-def _field_fault(required: tuple[str, ...], raw: dict[str, Column]) -> Column:
+def _field_fault(required: tuple[str, ...], text: dict[str, Column]) -> Column:
     """Why a line of known type is rejected, or null. Bad times and prices are tolerated."""
     strict = [name for name in required if _FIELDS[name] not in (TIME, PRICE)]
-    missing = reduce(or_, (raw[name].isNull() for name in required))
+    missing = reduce(or_, (text[name].isNull() for name in required))
     unreadable = reduce(or_, (F.col(name).isNull() for name in strict))
     return F.when(missing, "missing_field").when(unreadable, "bad_value")
