@@ -2,89 +2,99 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeline import jobs, plans, streaming
+from tapeline.catalog import REPORTS, summary, takes_date
 from tapeline.jobs.analytics import backfill, restate, run_analytics
 from tapeline.jobs.daily import run_daily
 from tapeline.jobs.end_of_day import run_import, run_reload
-from tapeline.jobs.ingestion import run_ingestion
+from tapeline.jobs.ingestion import quarantine_lines, run_ingestion
 from tapeline.jobs.maintenance import compact, merge_staged
 from tapeline.jobs.status import runs_from_changes
 from tapeline.jobs.tracker import ANALYTICS, FAILED, INGESTION, SUCCESS, JobRefused, JobTracker
 from tapeline.jobs.validation import validate
 from tapeline.operators.versions import is_publishable, staged_market_events, staged_of_kind
-from tapeline.schema import QUOTE, TRADE
+from tapeline.schema import COMMON_EVENT, QUOTE, TRADE
 from tapeline.session import build_session
+from tapeline.sources.feeds import parse_archive, read_feeds
 from tapeline.sources.warehouse import Warehouse
 from tapeline.streaming.board import start_board
 from tapeline.streaming.loading import start_merging, start_staging
 from tapeline.streaming.quotes import ENRICHED_QUOTES, move_alerts
 from tapeline.streaming.trades import MOVING_AVERAGES, TRADE_BARS, TRADING_BURSTS
 
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: getattr(package, name) for package in (plans, jobs, streaming) for name in package.__all__
-}
 EXIT_REFUSED = 3
 
 _TRADE_VIEWS = {"bars": TRADE_BARS, "averages": MOVING_AVERAGES, "bursts": TRADING_BURSTS}
 
 
+def _option(*flags: str, **details) -> argparse.ArgumentParser:
+    """An option that several commands share."""
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(*flags, **details)
+    return holder
+
+
 def _parser() -> argparse.ArgumentParser:
+    root = _option("--warehouse", required=True, help="the folder that holds the tables")
+    landing = _option("--landing", required=True, help="the folder with csv/*/* and json/*/*")
+    output = _option("--output", help="a new folder for the result, instead of printing it")
+    every = _option("--every", help='such as "1 minute"; by default catch up and stop')
+    job = (
+        root,
+        _option("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="kept apart"),
+        _option("--prefix", default="", help="the deployment's prefix in job ids"),
+        _option("--today", type=date.fromisoformat, help="the run date in job ids"),
+    )
     parser = argparse.ArgumentParser(prog="tapeline", description="Equity trades and quotes.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, summary: str, has_result: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-        sub.add_argument("--prefix", default="", help="the deployment's prefix in job ids")
-        sub.add_argument("--today", type=date.fromisoformat, help="the run date in job ids")
-        if has_result:
-            sub.add_argument("--output", help="a new folder for the result, instead of printing it")
-        return sub
-
-    for sub in (
-        command("ingest", "stage the feed files, and publish trades and quotes"),
-        command("daily", "ingest, then publish the analytics of the dates that changed"),
-        staging := command("stage", "stage feed files continuously as they land"),
-    ):
-        sub.add_argument("--landing", required=True, help="the folder with csv/*/* and json/*/*")
-    command("import", "take over existing trades and quotes").add_argument(
-        "--source", required=True, help="the folder with trades.parquet and quotes.parquet"
-    )
-    command("reload", "repeat the end-of-day load from staging")
-    command("analytics", "publish the analytical quotes of one date").add_argument(
-        "--date", help="the trade date; by default yesterday"
-    )
-    command("backfill", "publish the analytical quotes of all dates").add_argument(
-        "--name", default="backfill", help="a known name resumes, a new one starts afresh"
-    )
-    command("restate", "reload, refresh the analytics and list what changed", has_result=True)
-    command("merge", "upsert the staged events into the stored tables")
-    command("compact", "remove repeats and old versions from the stored tables")
-    command("validate", "sort the stored rows into clean and rejected ones", has_result=True)
-    command("runs", "list the runs that the tracker has logged", has_result=True)
-    mark = command("mark", "set a job's status, such as after it was killed")
+    def command(name: str, text: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        return commands.add_parser(name, help=text, description=text, parents=options)
+
+    command("daily", "ingest, then publish the analytics of the dates that changed", *job, landing)
+    command("ingest", "stage the feed files, and publish trades and quotes", *job, landing)
+    command("normalize", "parse the feed files without loading them", landing, output)
+    command("reload", "repeat the end-of-day load from staging", *job)
+    analytics = command("analytics", "publish the analytical quotes of one date", *job)
+    analytics.add_argument("--date", help="the trade date; by default yesterday")
+    history = command("backfill", "publish the analytical quotes of all dates", *job)
+    history.add_argument("--name", default="backfill", help="a known name resumes its backfill")
+    command("restate", "reload, refresh the analytics and list what changed", *job, output)
+
+    takeover = command("import", "take over existing trades and quotes", *job)
+    takeover.add_argument("--trades", required=True, help="a Parquet file or table of trades")
+    takeover.add_argument("--quotes", required=True, help="a Parquet file or table of quotes")
+    command("merge", "upsert the staged events into the stored tables", *job)
+    command("compact", "remove repeats and old versions from the stored tables", *job)
+    command("validate", "sort the stored rows into clean and rejected ones", *job, output)
+    command("quarantine", "set the rejected lines of the feed archive aside", *job)
+
+    command("runs", "list the runs that the tracker has logged", *job, output)
+    command("status", "merge the tracker's log into its table, and list that", *job, output)
+    mark = command("mark", "set a job's status, such as after it was killed", *job)
     mark.add_argument("job", choices=[INGESTION, ANALYTICS])
     mark.add_argument("status", choices=[SUCCESS, FAILED])
-    follow = command("follow", "keep a live table current from the continuously staged events")
-    follow.add_argument("table", choices=["events", "board", "quotes", "alerts", *_TRADE_VIEWS])
-    for sub in (staging, follow):
-        sub.add_argument("--every", help='such as "1 minute"; by default catch up and stop')
-    command("report", "compute a report, dry run or replay", has_result=True).add_argument(
-        "name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s"
-    )
+
+    command("stage", "stage feed files continuously as they land", *job, landing, every)
+    follow = command("follow", "keep a live table current from the staged events", *job, every)
+    follow.add_argument("view", choices=["events", "board", "quotes", "alerts", *_TRADE_VIEWS])
+
+    command("list", "list the reports, dry runs and replays")
+    report = command("report", "compute a report, dry run or replay", root, output)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="as listed by list")
+    report.add_argument("--date", type=date.fromisoformat, help="the trade date or split date")
     return parser
 
 
-def _follow(warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
+def _follow(warehouse: Warehouse, view: str, every: str | None) -> StreamingQuery:
     staged = warehouse.staged.read_stream()
     dated = staged.where(is_publishable())
-    match table:
+    match view:
         case "events":
             return start_merging(warehouse, staged, every)
         case "board":
@@ -95,49 +105,71 @@ def _follow(warehouse: Warehouse, table: str, every: str | None) -> StreamingQue
             alerts = move_alerts(warehouse.events(TRADE).read())
             return alerts.follow(staged_of_kind(dated, QUOTE), warehouse, every)
         case _:
-            return _TRADE_VIEWS[table].follow(staged_of_kind(dated, TRADE), warehouse, every)
+            return _TRADE_VIEWS[view].follow(staged_of_kind(dated, TRADE), warehouse, every)
 
 
-def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    warehouse = Warehouse(spark, args.warehouse)
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    warehouse = Warehouse(spark, args.warehouse, dict(args.table or []))
     tracker = JobTracker(warehouse, args.prefix, args.today)
     match args.command:
-        case "ingest":
-            run_ingestion(warehouse, tracker, args.landing)
         case "daily":
             run_daily(warehouse, tracker, args.landing)
-        case "import":
-            run_import(warehouse, tracker, Warehouse(spark, args.source))
+        case "ingest":
+            run_ingestion(warehouse, tracker, args.landing)
         case "reload":
             run_reload(warehouse, tracker)
         case "analytics":
             run_analytics(warehouse, tracker, args.date)
         case "backfill":
             backfill(warehouse, args.name)
+        case "restate":
+            return restate(warehouse)
+        case "import":
+            tables = {TRADE.table: args.trades, QUOTE.table: args.quotes}
+            run_import(warehouse, tracker, Warehouse(spark, args.warehouse, tables))
         case "merge":
             merge_staged(warehouse, warehouse.staged.read())
         case "compact":
             compact(warehouse)
+        case "validate":
+            return validate(warehouse)
+        case "quarantine":
+            quarantine_lines(warehouse, parse_archive(spark, args.warehouse))
+        case "runs":
+            return runs_from_changes(tracker.changes())
+        case "status":
+            tracker.merge(tracker.changes())
+            return tracker.table.read()
         case "mark":
             tracker.record(args.job, args.status)
         case "stage":
             start_staging(warehouse, args.landing, args.every).awaitTermination()
         case "follow":
-            _follow(warehouse, args.table, args.every).awaitTermination()
-        case "restate":
-            return restate(warehouse)
-        case "validate":
-            return validate(warehouse)
-        case "runs":
-            return runs_from_changes(tracker.changes())
-        case "report":
-            return REPORTS[args.name](spark, args.warehouse)
+            _follow(warehouse, args.view, args.every).awaitTermination()
     return None
 
 
+def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    match args.command:
+        case "normalize":
+            return read_feeds(spark, args.landing).select(*COMMON_EVENT.names)
+        case "report":
+            return REPORTS[args.name](spark, args.warehouse, *([args.date] if args.date else []))
+        case _:
+            return _run_job(spark, args)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or ``EXIT_REFUSED`` if the tracker does not let a job start."""
-    args = _parser().parse_args(argv)
+    """Run one command. Returns 0, or ``EXIT_REFUSED`` if a job may not start."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "list":
+        for name in sorted(REPORTS):
+            print(f"{name:28}{summary(name)}")
+        return 0
+    if args.command == "report" and args.date and not takes_date(args.name):
+        parser.error(f"{args.name} takes no --date")
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("tapeline")
     log.setLevel(logging.INFO)

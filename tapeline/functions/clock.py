@@ -18,6 +18,7 @@ MICROS_PER_SECOND = 1_000_000
 # The regular trading session, in seconds after midnight.
 SESSION_OPEN = 9 * HOUR + 30 * MINUTE
 SESSION_CLOSE = 16 * HOUR
+SHORTLY_AFTER_CLOSE = SESSION_CLOSE + 15 * MINUTE
 
 # Seconds are counted from here, so they are never negative and truncation is a floor.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -70,6 +71,11 @@ def falls_on_trade_date() -> Column:
     return F.col("event_tm").cast("date") == calendar_date()
 
 
+def time_of_day(time: Column | str) -> Column:
+    """The interval from its own day's midnight to ``time``."""
+    return _column(time) - _column(time).cast("date").cast(TIME)
+
+
 def session_elapsed(time: Column | str) -> Column:
     """Microseconds of its own day's session that have passed at ``time``; all of them for null."""
     since_midnight = micros_between(_column(time).cast("date").cast(TIME), time)

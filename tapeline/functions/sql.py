@@ -11,10 +11,14 @@ TRADE_ORDER = "event_tm, event_seq_nb, trade_pr"
 QUOTE_VERSION = "arrival_tm, bid_pr, bid_size, ask_pr, ask_size"
 QUOTE_ORDER = f"event_tm, event_seq_nb, {QUOTE_VERSION}"
 
-DATE = (
-    r"(CASE WHEN regexp_full_match(trade_dt, '\d{4}-\d\d-\d\d') AND trade_dt >= '0001'"
-    " THEN try_cast(trade_dt AS DATE) END)"
-)
+
+def real_date(text: str) -> str:
+    """A text as a date if it is a real one written exactly ``yyyy-MM-dd``, else null."""
+    has_shape = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"(CASE WHEN {has_shape} THEN try_cast({text} AS DATE) END)"
+
+
+DATE = real_date("trade_dt")
 PRIOR_DATE = f"strftime({DATE} - 1, '%Y-%m-%d')"
 OPENING = f"({DATE} + TIME '09:30:00')"
 CLOSING = f"({DATE} + TIME '16:00:00')"

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from datetime import date, timedelta
 
@@ -17,7 +17,7 @@ from tapeline.schema import ANALYTICAL_QUOTE, EVENT_KEY, KINDS, QUOTE, TRADE
 from tapeline.session import side_by_side
 from tapeline.sources.folders import Folder
 from tapeline.sources.scratch import materialize
-from tapeline.sources.tables import distinct_dates
+from tapeline.sources.tables import distinct_dates, rows_per_date
 from tapeline.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -57,37 +57,49 @@ def run_analytics(warehouse: Warehouse, tracker: JobTracker, trade_dt: str | Non
         warehouse.analytical.replace_dates(compute_dates(warehouse, [trade_dt]), rebalance=False)
 
 
+def _steps(sizes: Mapping[str, int], most_rows: int) -> Iterator[list[str]]:
+    """Runs of consecutive dates with at most ``most_rows`` together; a larger date stands alone."""
+    step, rows = [], 0
+    for day, size in sizes.items():
+        if step and rows + size > most_rows:
+            yield step
+            step, rows = [], 0
+        step.append(day)
+        rows += size
+    if step:
+        yield step
+
+
 def backfill(
     warehouse: Warehouse,
     name: str = "backfill",
     dates: Sequence[str] | None = None,
-    dates_per_step: int = 32,
+    quotes_per_step: int = 500_000_000,
 ) -> list[str]:
     """Publish the analytical quotes of ``dates`` (by default all), and return the dates done now.
 
-    Each step of ``dates_per_step`` dates is one Spark job, and is recorded under ``name`` once it
-    is written. Calling again with the same name skips the recorded dates and replaces any that
-    were half written; a new name starts afresh.
+    Small dates are computed together, up to ``quotes_per_step``. A large one is a step of its own,
+    and needs no second shuffle to be written. Each step is recorded under ``name`` once it is
+    written. Calling again with the same name skips the recorded dates and replaces any that were
+    half written; a new name starts afresh.
     """
     progress = Folder(warehouse.spark, f"{warehouse.root}/progress/{name}")
     # A record is empty if the run stopped while making it.
     records = (json.loads(progress.read(step) or "[]") for step in progress.names("*.json"))
     finished = set().union(*records)
-    if dates is None:
-        dates = distinct_dates(warehouse.events(QUOTE).read())
-    remaining = [day for day in dates if day not in finished]
+    sizes = rows_per_date(warehouse.events(QUOTE).read(dates))
+    remaining = {day: size for day, size in sizes.items() if day not in finished}
 
     warehouse.analytical.create()
-    for start in range(0, len(remaining), dates_per_step):
-        step = remaining[start : start + dates_per_step]
+    for step in _steps(remaining, quotes_per_step):
         warehouse.analytical.replace_dates(compute_dates(warehouse, step), rebalance=len(step) > 1)
         progress.write_new(f"{uuid.uuid4().hex}.json", json.dumps(step))
-        _log.info("%s: %d of %d dates done", name, start + len(step), len(remaining))
-    return remaining
+        _log.info("%s: published %d dates, up to %s", name, len(step), step[-1])
+    return list(remaining)
 
 
 def restate(warehouse: Warehouse) -> DataFrame:
-    """Reload from staging, refresh the dates that this affects, and return the rows that changed."""
+    """Reload from staging, refresh the dates that this affects, and return the changed rows."""
     dates = dates_affected_by_staging(warehouse)
     load_staged(warehouse)
     table = warehouse.analytical
@@ -119,14 +131,14 @@ def changed_quotes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def quote_analytics_day(
-    spark: SparkSession, data_dir: str, trade_dt: str = "2024-03-01"
+    spark: SparkSession, data_dir: str, trade_dt: date = date(2024, 3, 1)
 ) -> DataFrame:
     """The analytical quotes that the job for ``trade_dt`` publishes in a sandbox."""
     sandbox = Warehouse(spark, data_dir).sandbox("trades", "quotes")
     tracker = JobTracker(sandbox)
     # The sandbox shares tables that are ingested already.
     tracker.record(INGESTION, SUCCESS)
-    run_analytics(sandbox, tracker, trade_dt)
+    run_analytics(sandbox, tracker, trade_dt.isoformat())
     return sandbox.analytical.read()
 
 

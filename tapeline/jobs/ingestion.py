@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.jobs.end_of_day import load_staged, published_events
-from tapeline.jobs.tracker import INGESTION, JobTracker
+from tapeline.jobs.tracker import INGESTION, JobRefused, JobTracker
 from tapeline.sources.feeds import parse_archive, read_feeds, restore_landing
 from tapeline.sources.warehouse import Warehouse
 
@@ -15,6 +15,8 @@ def run_ingestion(warehouse: Warehouse, tracker: JobTracker, landing: str) -> No
     Staging is replaced as a whole and the published tables date by date, so running the job again,
     also after a stop, leaves the same tables.
     """
+    if warehouse.staged.is_stream_sink():
+        raise JobRefused(f"{warehouse.staged.path} is staged continuously, and cannot be replaced.")
     with tracker.running(INGESTION):
         warehouse.staged.overwrite(read_feeds(warehouse.spark, landing), folders=["partition"])
         load_staged(warehouse)

@@ -6,27 +6,29 @@ from pyspark.sql import functions as F
 from tapeline.jobs.end_of_day import publishable, published_events, run_import
 from tapeline.jobs.tracker import JobTracker
 from tapeline.operators.relations import join_on, union_all
-from tapeline.operators.versions import greatest_per_key, latest_versions
-from tapeline.schema import KINDS, PRICE_SUM, TYPED_EVENT_KEY, VERSION_ORDER, EventKind
+from tapeline.operators.versions import latest_versions, pooled_events
+from tapeline.schema import EVENT_KEY, KINDS, PRICE_SUM, TYPED_EVENT_KEY, VERSION_ORDER, EventKind
 from tapeline.session import side_by_side
 from tapeline.sources.tables import distinct_dates
 from tapeline.sources.warehouse import Warehouse
 
 
-def merge_staged(warehouse: Warehouse, staged: DataFrame) -> None:
+def merge_staged(warehouse: Warehouse, staged: DataFrame) -> dict[EventKind, list[str]]:
     """Upsert ``staged`` events: each event keeps its latest version, whether stored or staged.
 
-    Only dates with staged rows are read and rewritten. Merging the same rows again changes nothing.
+    Only dates with staged rows are read and rewritten, and those are returned. Merging the same
+    rows again changes nothing.
     """
 
-    def merge(kind: EventKind) -> None:
-        table, arriving = warehouse.events(kind), publishable(staged, kind)
-        table.rewrite(
-            lambda stored: latest_versions(stored.unionByName(arriving), kind),
-            distinct_dates(arriving),
+    def merge(kind: EventKind) -> list[str]:
+        arriving = publishable(staged, kind)
+        dates = distinct_dates(arriving)
+        warehouse.events(kind).rewrite(
+            lambda stored: latest_versions(stored.unionByName(arriving), kind), dates
         )
+        return dates
 
-    side_by_side(warehouse.spark, merge, KINDS)
+    return dict(zip(KINDS, side_by_side(warehouse.spark, merge, KINDS)))
 
 
 def compact(warehouse: Warehouse) -> None:
@@ -38,26 +40,24 @@ def compact(warehouse: Warehouse) -> None:
     side_by_side(warehouse.spark, rewrite, KINDS)
 
 
-def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The pooled events ``after`` a merge, each with its ``action``: inserted, updated or kept."""
-    version = F.struct(*VERSION_ORDER)
-    stored = greatest_per_key(before, TYPED_EVENT_KEY, VERSION_ORDER).select(
-        *TYPED_EVENT_KEY, version.alias("stored")
-    )
+def merge_actions(before: DataFrame, after: DataFrame, kind: EventKind) -> DataFrame:
+    """The events ``after`` a merge, each with its ``action``: inserted, updated or kept."""
+    version = F.struct(*kind.version_order)
+    stored = latest_versions(before, kind).select(*EVENT_KEY, version.alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == version, "kept")
         .otherwise("updated")
     )
-    compared = join_on(after, stored, TYPED_EVENT_KEY, "left")
-    return compared.select(*after.columns, action.alias("action"))
+    return join_on(after, stored, EVENT_KEY, "left").select(*after.columns, action.alias("action"))
 
 
 def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per type and date of pooled events: the rows that compaction removed, and a price checksum."""
     date = ("rec_type", "trade_dt")
     distinct_rows = before.groupBy(*before.columns).agg(F.count("*").alias("copies"))
-    kept = after.select(*date, F.lit(1).alias("kept"), F.coalesce("trade_pr", "bid_pr").alias("price"))
+    price = F.coalesce("trade_pr", "bid_pr").alias("price")
+    kept = after.select(*date, F.lit(1).alias("kept"), price)
     return (
         union_all([distinct_rows.select(*date, "copies"), kept])
         .groupBy(*date)
@@ -80,8 +80,16 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         sandbox.events(kind).replace_dates(latest_versions(source.events(kind).read(), kind))
 
     side_by_side(spark, copy_latest, KINDS)
-    merge_staged(sandbox, source.staged.read())
-    return merge_actions(published_events(source), published_events(sandbox))
+    merged_dates = merge_staged(sandbox, source.staged.read())
+
+    def with_actions(kind: EventKind) -> DataFrame:
+        dates, merged = merged_dates[kind], sandbox.events(kind)
+        untouched = merged.read().where(~F.col("trade_dt").isin(dates))
+        touched = merge_actions(source.events(kind).read(dates), merged.read(dates), kind)
+        return touched.unionByName(untouched.withColumn("action", F.lit("kept")))
+
+    events = pooled_events(*map(with_actions, KINDS))
+    return events.select(*TYPED_EVENT_KEY, *VERSION_ORDER, "action")
 
 
 def compact_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,15 @@ def validate(warehouse: Warehouse) -> DataFrame:
     is_rejected = reduce(or_, _rules().values()).eqNullSafe(True)
     outputs = {"rejected_events": with_broken_rules(events.where(is_rejected))}
     for kind in KINDS:
-        outputs[f"clean_{kind.table}"] = events.where((F.col("rec_type") == kind.code) & ~is_rejected)
-    side_by_side(
-        warehouse.spark, lambda name: warehouse.dated(name).overwrite(outputs[name]), outputs
-    )
+        is_of_kind = F.col("rec_type") == kind.code
+        outputs[f"clean_{kind.table}"] = events.where(is_of_kind & ~is_rejected)
+    # Rows that are read from date folders can be written to date folders without a shuffle.
+    is_by_date = all(warehouse.events(kind).date_folders() for kind in KINDS)
+
+    def write(name: str) -> None:
+        warehouse.dated(name).overwrite(outputs[name], rebalance=not is_by_date)
+
+    side_by_side(warehouse.spark, write, outputs)
 
     date = ["rec_type", "trade_dt"]
     broken = warehouse.dated("rejected_events").read().withColumn("rule", F.explode("rules"))

@@ -1,12 +1,18 @@
-"""The consolidated book: the quote that each exchange has standing for a symbol at any moment."""
+"""The consolidated book: the quote that each exchange has standing for a symbol at any moment.
 
-from pyspark.sql import Column, DataFrame
+A ``book`` is an array with one struct for each exchange that has quoted so far that day. The struct
+holds the ``fields`` of that exchange's latest quote that the caller asks for.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.asof import asof_join
 from tapeline.operators.relations import join_on, union_all
 from tapeline.operators.scan import Following, LastKnown, scan
-from tapeline.schema import LISTING_DAY, QUOTE, QUOTE_ORDER, SYMBOL_DAY
+from tapeline.schema import LISTING_DAY, QUOTE_ORDER, SYMBOL_DAY
 
 # Up to this many exchanges are carried as one column each, in a single pass over the quotes.
 # With more, every moment is looked up on each exchange that quotes the symbol that day.
@@ -16,30 +22,29 @@ _DEFAULT_MAX_COLUMNS = 32
 _MOMENT = (*SYMBOL_DAY, "event_tm")
 
 
-def book_after_each_update(quotes: DataFrame) -> DataFrame:
+def book_after_each_update(quotes: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per trade date, symbol and quote time, with the ``book`` as of that time.
 
-    ``book`` is an array with a struct for each exchange that has quoted: ``exchange``,
-    ``event_tm`` and the prices and sizes of its latest quote. It stands until ``next_tm``, which
-    is null for the day's last update.
+    The book stands until ``next_tm``, which is null for the day's last update.
     """
+    next_update = Following("event_tm")
     exchanges = _few_exchanges(quotes)
     if exchanges is None:
-        books = _look_up_books(quotes, quotes, strict=False)
-        return scan(books, SYMBOL_DAY, ["event_tm"], sized_by=quotes, next_tm=Following("event_tm"))
-    standing = _standing_quotes(exchanges)
-    scanned = scan(quotes, SYMBOL_DAY, QUOTE_ORDER, next_tm=Following("event_tm"), **standing)
+        books = _look_up_books(quotes, quotes, fields, strict=False)
+        return scan(books, SYMBOL_DAY, ["event_tm"], sized_by=quotes, next_tm=next_update)
+    standing = _standing_quotes(exchanges, fields)
+    scanned = scan(quotes, SYMBOL_DAY, QUOTE_ORDER, next_tm=next_update, **standing)
     last_of_moment = scanned.where(~F.col("next_tm").eqNullSafe(F.col("event_tm")))
     book = F.array_compact(F.array(*standing)).alias("book")
     return last_of_moment.select(*_MOMENT, "next_tm", book)
 
 
-def with_book_before(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+def with_book_before(rows: DataFrame, quotes: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the ``book`` of each row's symbol as it stood just before the row's ``event_tm``."""
     exchanges = _few_exchanges(quotes)
     if exchanges is None:
-        return join_on(rows, _look_up_books(rows, quotes, strict=True), _MOMENT, "left")
-    standing = _standing_quotes(exchanges)
+        return join_on(rows, _look_up_books(rows, quotes, fields, strict=True), _MOMENT, "left")
+    standing = _standing_quotes(exchanges, fields)
     # All other order columns of these rows are null, so they precede the quotes of their time.
     readers = rows.select(*_MOMENT, F.struct(*rows.columns).alias("reader"))
     scanned = scan(union_all([readers, quotes]), SYMBOL_DAY, QUOTE_ORDER, **standing)
@@ -47,10 +52,6 @@ def with_book_before(rows: DataFrame, quotes: DataFrame) -> DataFrame:
     return scanned.where(F.col("reader").isNotNull()).select("reader.*", book)
 
 
-def _book_entry() -> Column:
-    return F.struct("exchange", "event_tm", *QUOTE.payload)
-
-
 def _few_exchanges(quotes: DataFrame) -> list[str] | None:
     """The exchanges in ``quotes``, or None if there are none or too many for a column each."""
     most = int(quotes.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(_DEFAULT_MAX_COLUMNS)))
@@ -58,19 +59,21 @@ def _few_exchanges(quotes: DataFrame) -> list[str] | None:
     return [row.exchange for row in found] if 0 < len(found) <= most else None
 
 
-def _standing_quotes(exchanges: list[str]) -> dict[str, LastKnown]:
-    entry = _book_entry()
+def _standing_quotes(exchanges: list[str], fields: Sequence[str]) -> dict[str, LastKnown]:
+    entry = F.struct(*fields)
     return {
         f"standing_{number}": LastKnown(F.when(F.col("exchange").eqNullSafe(exchange), entry))
         for number, exchange in enumerate(exchanges)
     }
 
 
-def _look_up_books(rows: DataFrame, quotes: DataFrame, strict: bool) -> DataFrame:
+def _look_up_books(
+    rows: DataFrame, quotes: DataFrame, fields: Sequence[str], strict: bool
+) -> DataFrame:
     """The book at each distinct moment of ``rows``, for any number of exchanges."""
     listings = quotes.select(*LISTING_DAY).distinct()
     lookups = join_on(rows.select(*_MOMENT).distinct(), listings, SYMBOL_DAY, "inner")
     found = asof_join(
-        lookups, quotes, LISTING_DAY, QUOTE_ORDER[:1], QUOTE_ORDER[1:], strict, entry=_book_entry()
+        lookups, quotes, LISTING_DAY, ["event_tm"], QUOTE_ORDER[1:], strict, entry=F.struct(*fields)
     )
     return found.groupBy(*_MOMENT).agg(F.collect_list("entry").alias("book"))

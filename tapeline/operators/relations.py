@@ -1,6 +1,7 @@
 """Unions, joins and partitioning in the forms that the rest of the library needs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for a block. Spark then knows their true size when it plans a join."""
+    rows.persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Shuffle a file scan over all cores if, and only if, it has too few splits to use them."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.clock import HALF_HOUR, clock_index
 from tapeline.functions.prices import mean_price
 from tapeline.operators.relations import join_on
-from tapeline.schema import SYMBOL_DAY
+from tapeline.schema import EVENT_ORDER, LISTING_DAY, SYMBOL_DAY
 
 SECOND_KEY = (*SYMBOL_DAY, "second")
 
@@ -23,13 +23,13 @@ def with_second(trades: DataFrame) -> DataFrame:
     return trades.withColumn("second", F.coalesce(clock_index("event_tm"), F.lit(_TIMELESS_SECOND)))
 
 
+def _totals() -> list[Column]:
+    return [F.sum("trade_pr").alias("price_sum"), F.count("trade_pr").alias("price_count")]
+
+
 def totals_per_second(trades: DataFrame) -> DataFrame:
     """``price_sum`` and ``price_count`` for each second in which a symbol traded."""
-    return (
-        with_second(trades)
-        .groupBy(*SECOND_KEY)
-        .agg(F.sum("trade_pr").alias("price_sum"), F.count("trade_pr").alias("price_count"))
-    )
+    return with_second(trades).groupBy(*SECOND_KEY).agg(*_totals())
 
 
 def trailing_sum(total: str, oldest: int, newest: int = 0) -> Column:
@@ -67,3 +67,14 @@ def with_moving_average(trades: DataFrame, seconds: int = HALF_HOUR) -> DataFram
     Trades without a time average among themselves.
     """
     return join_per_second(trades, mov_avg_pr=trailing_mean(seconds))
+
+
+def moving_average_updates(trades: DataFrame, seconds: int = HALF_HOUR) -> DataFrame:
+    """The event key and ``mov_avg_pr`` of each listing's first trade of every second.
+
+    The other trades of that second have the same average. So a forward fill of these rows gives
+    what :func:`with_moving_average` gives, and the trades need not be shuffled for a join.
+    """
+    first_trade = F.min(F.struct(*EVENT_ORDER)).alias("first")
+    totals = with_second(trades).groupBy(*LISTING_DAY, "second").agg(*_totals(), first_trade)
+    return totals.select(*LISTING_DAY, "first.*", trailing_mean(seconds).alias("mov_avg_pr"))

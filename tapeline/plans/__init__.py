@@ -10,7 +10,7 @@ from tapeline.plans.audit.corrections import (
     correction_history,
     reconcile_staged_stored,
 )
-from tapeline.plans.audit.inventory import activity_rollup, trade_date_inventory
+from tapeline.plans.audit.inventory import activity_rollup, listing_directory, trade_date_inventory
 from tapeline.plans.audit.timeliness import (
     arrival_latency,
     out_of_order_arrivals,
@@ -19,7 +19,8 @@ from tapeline.plans.audit.timeliness import (
 from tapeline.plans.comovement.market import market_beta, market_factor
 from tapeline.plans.comovement.peers import comovement_groups, correlated_peers
 from tapeline.plans.feeds.lines import normalize_feeds, parse_csv_lines, parse_json_lines
-from tapeline.plans.feeds.quality import cross_feed_conflicts, feed_file_quality
+from tapeline.plans.feeds.quality import cross_feed_conflicts, feed_file_quality, late_deliveries
+from tapeline.plans.feeds.repair import repair_bad_lines
 from tapeline.plans.liquidity.consolidated import (
     best_bid_offer,
     crossed_market_episodes,
@@ -54,10 +55,12 @@ from tapeline.plans.sketches import (
 )
 from tapeline.plans.tape.closes import daily_close, quote_moves_last_session
 from tapeline.plans.tape.enrichment import merged_tape, quote_last_trade
+from tapeline.plans.tape.hindsight import analytics_coverage, quote_analytics_as_known
 
 __all__ = [
     "activity_profile_clusters",
     "activity_rollup",
+    "analytics_coverage",
     "approx_distinct_events",
     "approx_heavy_symbols",
     "approx_moving_median",
@@ -80,6 +83,8 @@ __all__ = [
     "exponential_moving_average",
     "feed_file_quality",
     "intraday_drawdown",
+    "late_deliveries",
+    "listing_directory",
     "market_beta",
     "market_factor",
     "merged_tape",
@@ -96,11 +101,13 @@ __all__ = [
     "price_discovery_shares",
     "price_range_bars",
     "price_spike_alerts",
+    "quote_analytics_as_known",
     "quote_last_trade",
     "quote_moves_last_session",
     "quote_time_moving_average",
     "realized_volatility",
     "reconcile_staged_stored",
+    "repair_bad_lines",
     "sequence_gaps",
     "time_weighted_spread",
     "top_movers",

@@ -9,7 +9,9 @@ from tapeline.functions.clock import (
     SESSION_CLOSE,
     SESSION_OPEN,
     clock_index,
+    duration,
     micros_between,
+    time_of_day,
     time_on_trade_date,
 )
 from tapeline.operators.scan import Previous, scan
@@ -39,10 +41,13 @@ def find_outages(events: DataFrame, longer_than: int = 5 * MINUTE) -> DataFrame:
     last event matter, and all others are aggregated away before the shuffle.
     """
     opening, closing = time_on_trade_date(SESSION_OPEN), time_on_trade_date(SESSION_CLOSE)
+    in_session = time_of_day("event_tm").between(duration(SESSION_OPEN), duration(SESSION_CLOSE))
+    interval = clock_index("event_tm", longer_than).alias("interval")
     intervals = (
-        events.where(F.col("event_tm").between(opening, closing))
-        .groupBy(*EXCHANGE_DAY, clock_index("event_tm", longer_than).alias("interval"))
+        events.where(in_session)
+        .groupBy(*EXCHANGE_DAY, F.to_date("event_tm"), interval)
         .agg(F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm"))
+        .where(F.col("first_tm").between(opening, closing))
     )
     day = Window.partitionBy(*EXCHANGE_DAY).orderBy("interval")
     linked = intervals.withColumns(

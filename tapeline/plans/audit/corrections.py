@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import MINUTE, SESSION_CLOSE, calendar_date, time_on_trade_date
+from tapeline.functions.clock import SHORTLY_AFTER_CLOSE, calendar_date, time_on_trade_date
 from tapeline.operators.relations import union_all
 from tapeline.operators.scan import Following, Previous, RunningSum, scan
 from tapeline.operators.versions import pooled_events, staged_market_events, staged_of_kind
@@ -49,7 +49,7 @@ def version_history(events: DataFrame) -> DataFrame:
     )
 
 
-def compare_closes(trades: DataFrame, known_by: int = SESSION_CLOSE + 15 * MINUTE) -> DataFrame:
+def compare_closes(trades: DataFrame, known_by: int = SHORTLY_AFTER_CLOSE) -> DataFrame:
     """Each listing's close as known ``known_by`` seconds after midnight, beside the final one."""
     trade = F.struct(*EVENT_ORDER, *TRADE.version_order)
     is_known = F.col("arrival_tm") <= time_on_trade_date(known_by)

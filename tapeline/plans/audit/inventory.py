@@ -1,11 +1,20 @@
-"""What the end-of-day tables hold, by date and exchange."""
+"""What the end-of-day tables hold, by date, exchange and listing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import calendar_date, shift_date
+from tapeline.operators.relations import join_on
 from tapeline.operators.versions import pooled_events
-from tapeline.schema import EXCHANGE_DAY, LISTING_DAY, QUOTE, SYMBOL_DAY, TRADE, TYPED_EVENT_KEY
+from tapeline.schema import (
+    EXCHANGE_DAY,
+    LISTING,
+    LISTING_DAY,
+    QUOTE,
+    SYMBOL_DAY,
+    TRADE,
+    TYPED_EVENT_KEY,
+)
 from tapeline.sources.warehouse import read_market
 
 
@@ -54,6 +63,37 @@ def roll_up_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def describe_listings(events: DataFrame) -> DataFrame:
+    """For each listing with pooled events on real dates: when it was active, and how it is spelled.
+
+    ``missed_days`` counts the dates between its first and last on which its exchange was active
+    without it. ``usual_symbol`` and ``usual_exchange`` name the busiest listing that differs from
+    it in case at most, which is the listing itself unless it is a misspelling.
+    """
+    days = events.groupBy(*LISTING_DAY).agg(*_kind_counts()).where(calendar_date().isNotNull())
+    calendar = Window.partitionBy("exchange").orderBy("trade_dt")
+    sessions = days.select(*EXCHANGE_DAY).distinct().withColumn("nth", F.row_number().over(calendar))
+    listings = (
+        join_on(days, sessions, EXCHANGE_DAY, "inner")
+        .groupBy(*LISTING)
+        .agg(
+            F.min("trade_dt").alias("first_dt"),
+            F.max("trade_dt").alias("last_dt"),
+            F.count("*").alias("active_days"),
+            (F.max("nth") - F.min("nth") + 1 - F.count("*")).alias("missed_days"),
+            *_summed_counts(),
+        )
+    )
+    size = F.col("trade_count") + F.col("quote_count")
+    spellings = Window.partitionBy(*map(F.upper, LISTING)).orderBy(size.desc(), *LISTING)
+    return listings.withColumns({f"usual_{name}": F.first(name).over(spellings) for name in LISTING})
+
+
+def listing_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol on every exchange, to spot new listings, halts and misspelled names."""
+    return describe_listings(pooled_events(*read_market(spark, data_dir)))
+
+
 def trade_date_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trade dates, and whether the analytics can run and will find a prior day."""
     return inventory_dates(pooled_events(*read_market(spark, data_dir)))

@@ -37,6 +37,24 @@ FROM (SELECT DISTINCT rec_type, {EVENT_KEY} FROM {POOLED_EVENTS})
 GROUP BY CUBE (trade_dt, exchange) HAVING count(*) > 0
 """
 
+LISTING_DIRECTORY = f"""
+WITH dated AS (FROM {POOLED_EVENTS} WHERE {DATE} IS NOT NULL),
+listings AS (
+    SELECT symbol, exchange, min(trade_dt) AS first_dt, max(trade_dt) AS last_dt,
+        count(DISTINCT trade_dt) AS active_days, {_COUNTS}
+    FROM dated GROUP BY 1, 2
+)
+SELECT symbol, exchange, first_dt, last_dt, active_days, (
+        SELECT count(DISTINCT trade_dt) FROM dated d
+        WHERE d.exchange = l.exchange AND trade_dt BETWEEN first_dt AND last_dt
+    ) - active_days AS missed_days,
+    trade_count, quote_count,
+    first(symbol) OVER w AS usual_symbol, first(exchange) OVER w AS usual_exchange
+FROM listings l
+WINDOW w AS (PARTITION BY upper(symbol), upper(exchange)
+    ORDER BY trade_count + quote_count DESC, symbol, exchange)
+"""
+
 CORRECTION_HISTORY = f"""
 SELECT *, (row_number() OVER w)::INT AS version_nb, lead(arrival_tm) OVER w AS valid_to,
     lead(true) OVER w IS NULL AS is_current,

@@ -1,18 +1,37 @@
-"""Checks on deliveries: the state of each file, and disagreement between the two feeds."""
+"""Checks on deliveries: the state of each file, late rows, and disagreement between the feeds."""
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapeline.functions.clock import calendar_date
 from tapeline.operators.relations import union_all
-from tapeline.schema import BAD_LINE, PAYLOAD, QUOTE, TRADE, TYPED_EVENT_KEY, VERSION_ORDER
+from tapeline.schema import (
+    BAD_LINE,
+    EXCHANGE_DAY,
+    PAYLOAD,
+    QUOTE,
+    TRADE,
+    TYPED_EVENT_KEY,
+    VERSION_ORDER,
+)
 from tapeline.sources.feeds import parse_archive, read_archive
 
 _FILE = ("feed", "source_file")
 
 
+def has_null_time() -> Column:
+    """Whether an event lacks its event time or its arrival time."""
+    return F.col("event_tm").isNull() | F.col("arrival_tm").isNull()
+
+
+def has_zero_price() -> Column:
+    """Whether any price of an event is 0, which is what an unreadable one becomes."""
+    return reduce(or_, (F.col(name).eqNullSafe(0) for name in ("trade_pr", "bid_pr", "ask_pr")))
+
+
 def grade_files(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Count each file's accepted, rejected, degraded and previously seen lines.
 
@@ -20,15 +39,13 @@ def grade_files(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     line is degraded if it was accepted with a null time or a price of 0.
     """
     folder = F.col("partition")
-    has_null_time = F.col("event_tm").isNull() | F.col("arrival_tm").isNull()
-    has_zero_price = reduce(or_, (F.col(name) == 0 for name in ("trade_pr", "bid_pr", "ask_pr")))
     tests = {
         "line_count": F.lit(True),
         "trade_count": folder == TRADE.code,
         "quote_count": folder == QUOTE.code,
         "bad_count": folder == BAD_LINE,
-        "null_time_count": (folder != BAD_LINE) & has_null_time,
-        "zero_price_count": has_zero_price,
+        "null_time_count": (folder != BAD_LINE) & has_null_time(),
+        "zero_price_count": has_zero_price(),
     }
     tested = parsed.withColumns(tests).select(*_FILE, *tests)
 
@@ -73,6 +90,35 @@ def compare_feeds(parsed: DataFrame) -> DataFrame:
     )
 
 
+def trace_deliveries(parsed: DataFrame) -> DataFrame:
+    """Per delivery, trade date and exchange: the events that were new, and those known before.
+
+    A delivery is the folder that a file came in. ``days_late`` is null unless that and the trade
+    date are real dates.
+    """
+    delivery = F.split_part("source_file", F.lit("/"), F.lit(2)).alias("delivery_dt")
+    accepted = parsed.where(F.col("partition") != BAD_LINE)
+    # However often an event was sent, the window holds one row for each delivery that had it.
+    sightings = accepted.groupBy(*TYPED_EVENT_KEY, delivery).count()
+    first_delivery = F.min("delivery_dt").over(Window.partitionBy(*TYPED_EVENT_KEY))
+    days_late = F.datediff(calendar_date("delivery_dt"), calendar_date())
+    return (
+        sightings.withColumn("is_new", F.col("delivery_dt") == first_delivery)
+        .groupBy("delivery_dt", *EXCHANGE_DAY)
+        .agg(
+            days_late.alias("days_late"),
+            F.sum("count").alias("line_count"),
+            F.count_if("is_new").alias("new_events"),
+            F.count_if(~F.col("is_new")).alias("known_events"),
+        )
+    )
+
+
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trade dates each delivery still added to, and so how long a date stays unsettled."""
+    return trace_deliveries(parse_archive(spark, data_dir))
+
+
 def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every archived file, how many lines were accepted, rejected, degraded or seen before."""
     return grade_files(read_archive(spark, data_dir), parse_archive(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the feed reports."""
 
-from tapeline.functions.sql import EVENT_KEY, PAYLOAD, latest_events, same
+from tapeline.functions.sql import DATE, EVENT_KEY, PAYLOAD, latest_events, real_date, same
 
 _SPACE = r"[\t-\r\x{85}\pZ]"
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -131,3 +131,16 @@ FROM {latest_events("(FROM counted WHERE feed = 'csv')")} c
 JOIN {latest_events("(FROM counted WHERE feed = 'json')")} j
     ON {same("c", "j", f"rec_type, {EVENT_KEY}")}
 """
+
+LATE_DELIVERIES = f"""
+WITH sightings AS (
+    SELECT *, split_part(source_file, '/', 2) AS delivery_dt,
+        rank() OVER (PARTITION BY rec_type, {EVENT_KEY} ORDER BY delivery_dt) = 1 AS is_new
+    FROM {PARSED_LINES} WHERE reason IS NULL
+)
+SELECT delivery_dt, trade_dt, exchange,
+    ({real_date("delivery_dt")} - {DATE})::INT AS days_late, count(*) AS line_count,
+    count(DISTINCT (rec_type, {EVENT_KEY})) FILTER (is_new) AS new_events,
+    count(DISTINCT (rec_type, {EVENT_KEY})) FILTER (NOT is_new) AS known_events
+FROM sightings GROUP BY 1, 2, 3
+"""

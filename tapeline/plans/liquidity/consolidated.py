@@ -7,9 +7,11 @@ from tapeline.functions.clock import MINUTE, duration, falls_on_trade_date, sess
 from tapeline.functions.prices import is_priced_trade, is_two_sided_quote
 from tapeline.operators.book import book_after_each_update, with_book_before
 from tapeline.operators.scan import RunningMax, scan
-from tapeline.schema import EVENT_KEY, LISTING_DAY, SYMBOL_DAY
+from tapeline.schema import EVENT_KEY, LISTING_DAY, QUOTE, SYMBOL_DAY
 from tapeline.sources.warehouse import read_market, read_table
 
+_PRICES = ("bid_pr", "ask_pr")
+
 
 def _with_best_prices(books: DataFrame) -> DataFrame:
     return books.withColumns(
@@ -27,7 +29,8 @@ def consolidate(quotes: DataFrame) -> DataFrame:
 
         return F.aggregate("book", F.lit(0).cast("long"), add).alias(f"best_{side}_size")
 
-    return _with_best_prices(book_after_each_update(quotes.where(is_two_sided_quote()))).select(
+    books = book_after_each_update(quotes.where(is_two_sided_quote()), QUOTE.payload)
+    return _with_best_prices(books).select(
         *SYMBOL_DAY,
         "event_tm",
         "best_bid_pr",
@@ -42,7 +45,7 @@ def find_crossed_episodes(quotes: DataFrame) -> DataFrame:
     """The unbroken runs of updates in which the best bid was at or above the best ask."""
     valid = quotes.where(is_two_sided_quote())
     overlap = F.col("overlap")
-    updates = _with_best_prices(book_after_each_update(valid)).select(
+    updates = _with_best_prices(book_after_each_update(valid, _PRICES)).select(
         *SYMBOL_DAY,
         "event_tm",
         "next_tm",
@@ -68,7 +71,7 @@ def time_at_best(quotes: DataFrame) -> DataFrame:
     """How much of the session each listing was quoted, and was best or joint best on each side."""
     valid = quotes.where(is_two_sided_quote() & falls_on_trade_date())
     standing = (
-        _with_best_prices(book_after_each_update(valid))
+        _with_best_prices(book_after_each_update(valid, ["exchange", *_PRICES]))
         .withColumn("lasted", session_elapsed("next_tm") - session_elapsed("event_tm"))
         .select(*SYMBOL_DAY, "best_bid_pr", "best_ask_pr", "lasted", F.inline("book"))
     )
@@ -87,7 +90,7 @@ def time_at_best(quotes: DataFrame) -> DataFrame:
 
 
 def find_trade_throughs(trades: DataFrame, quotes: DataFrame, max_age: int = MINUTE) -> DataFrame:
-    """Trades outside the best prices that other exchanges quoted in the last ``max_age`` seconds."""
+    """Trades outside the best prices quoted elsewhere in the last ``max_age`` seconds."""
 
     def is_protected(quote: Column) -> Column:
         is_recent = quote["event_tm"] >= F.col("oldest_tm")
@@ -95,9 +98,9 @@ def find_trade_throughs(trades: DataFrame, quotes: DataFrame, max_age: int = MIN
 
     priced = trades.where(is_priced_trade()).select(*EVENT_KEY, "trade_pr")
     timed = priced.withColumn("oldest_tm", F.col("event_tm") - duration(max_age))
-    away = with_book_before(timed, quotes.where(is_two_sided_quote())).withColumn(
-        "book", F.filter("book", is_protected)
-    )
+    valid = quotes.where(is_two_sided_quote())
+    books = with_book_before(timed, valid, ["exchange", "event_tm", *_PRICES])
+    away = books.withColumn("book", F.filter("book", is_protected))
     price, bid, ask = F.col("trade_pr"), F.col("best_bid_pr"), F.col("best_ask_pr")
     compared = _with_best_prices(away).select(
         *priced.columns,

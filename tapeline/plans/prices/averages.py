@@ -57,16 +57,15 @@ def average_at_quotes(trades: DataFrame, quotes: DataFrame, seconds: int = HALF_
 def find_crossovers(trades: DataFrame, fast: int = 5 * MINUTE, slow: int = HALF_HOUR) -> DataFrame:
     """The seconds at which the ``fast`` average gets to the other side of the ``slow`` one."""
     fast_avg, slow_avg = F.col("fast_avg_pr"), F.col("slow_avg_pr")
-    sided = (
-        totals_per_second(trades.where(is_priced_trade()))
-        .withColumns({"fast_avg_pr": trailing_mean(fast), "slow_avg_pr": trailing_mean(slow)})
-        .where(fast_avg != slow_avg)
-        .withColumn("direction", F.when(fast_avg > slow_avg, "up").otherwise("down"))
-    )
+    direction = F.when(fast_avg > slow_avg, "up").when(fast_avg < slow_avg, "down")
     day = Window.partitionBy(*SYMBOL_DAY).orderBy("second")
+    earlier = day.rowsBetween(Window.unboundedPreceding, -1)
     signal_tm = clock_time("second").alias("signal_tm")
     return (
-        sided.withColumn("was", F.lag("direction").over(day))
+        totals_per_second(trades.where(is_priced_trade()))
+        .withColumns({"fast_avg_pr": trailing_mean(fast), "slow_avg_pr": trailing_mean(slow)})
+        .withColumn("direction", direction)
+        .withColumn("was", F.last("direction", ignorenulls=True).over(earlier))
         .where(F.col("was") != F.col("direction"))
         .select(*SYMBOL_DAY, signal_tm, "direction", fast_avg, slow_avg)
     )

@@ -1,12 +1,12 @@
 """Interleaving trades and quotes, so that each quote knows what had traded before it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import micros_between
 from tapeline.operators.asof import asof_join
 from tapeline.operators.relations import union_all
-from tapeline.operators.rolling import with_moving_average
+from tapeline.operators.rolling import moving_average_updates
 from tapeline.operators.scan import Following, LastKnown, RunningSum, scan
 from tapeline.operators.versions import pooled_events
 from tapeline.plans.tape.closes import prior_closes, with_moves
@@ -21,6 +21,23 @@ from tapeline.schema import (
 from tapeline.sources.warehouse import read_market
 
 
+def fill_latest_quotes(
+    tape: DataFrame, sized_by: DataFrame | None = None, **values: Column | str
+) -> DataFrame:
+    """The latest version of each quote in ``tape``, with its listing's last non-null ``values``.
+
+    ``tape`` has the columns of trades and of quotes, and ``is_quote``. At equal time and sequence
+    number, quotes come after all other rows. One ordered scan both fills the values forward and
+    finds the quotes that a newer version follows.
+    """
+    event = F.struct(*EVENT_ORDER)
+    order = [*EVENT_ORDER, "is_quote", "trade_pr", *QUOTE.version_order]
+    fills = {name: LastKnown(value) for name, value in values.items()}
+    filled = scan(tape, LISTING_DAY, order, sized_by, next_event=Following(event), **fills)
+    is_latest = ~F.col("next_event").eqNullSafe(event)
+    return filled.where(F.col("is_quote") & is_latest).drop("next_event")
+
+
 def analytical_quotes(
     trades: DataFrame, quotes: DataFrame, prior_trades: DataFrame | None = None
 ) -> DataFrame:
@@ -31,25 +48,21 @@ def analytical_quotes(
     close on the previous calendar day, taken from ``prior_trades`` (by default ``trades``), and
     ``bid_pr_mv`` and ``ask_pr_mv`` are measured from it. Whatever is missing is null.
 
-    Quotes, by far the largest input, are shuffled once. The prior close goes into the same ordered
-    scan as its day's first row, and a quote is dropped there if a newer version follows it.
+    Trades and quotes are shuffled once, and nothing is joined. The prior close and the averages
+    go into the same ordered scan as rows of their own, the close as its day's first, and are filled
+    forward like the trade price.
     """
     closes = prior_closes(trades if prior_trades is None else prior_trades)
     trade_rows = trades.select(*EVENT_KEY, "trade_pr", F.lit(False).alias("is_quote"))
     quote_rows = quotes.select(*QUOTE.columns, F.lit(True).alias("is_quote"))
-    event = F.struct(*EVENT_ORDER)
-    tape = scan(
-        union_all([closes, with_moving_average(trade_rows), quote_rows]),
-        LISTING_DAY,
-        [*EVENT_ORDER, "is_quote", "trade_pr", *QUOTE.version_order],
+    enriched = fill_latest_quotes(
+        union_all([closes, moving_average_updates(trades), trade_rows, quote_rows]),
         sized_by=union_all([trade_rows, quote_rows]),
-        last_trade_pr=LastKnown("trade_pr"),
-        last_mov_avg_pr=LastKnown("mov_avg_pr"),
-        close_pr=LastKnown("close_pr"),
-        next_event=Following(event),
+        last_trade_pr="trade_pr",
+        last_mov_avg_pr="mov_avg_pr",
+        close_pr="close_pr",
     )
-    latest = tape.where(F.col("is_quote") & ~F.col("next_event").eqNullSafe(event))
-    return with_moves(latest).select(*ANALYTICAL_QUOTE.names)
+    return with_moves(enriched).select(*ANALYTICAL_QUOTE.names)
 
 
 def with_last_trade(trades: DataFrame, quotes: DataFrame) -> DataFrame:

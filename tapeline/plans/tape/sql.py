@@ -33,7 +33,7 @@ def averaged_trades(trades: str) -> str:
     )"""
 
 
-def analytical_quotes(trades: str, quotes: str) -> str:
+def analytical_quotes(trades: str, quotes: str, prior_trades: str | None = None) -> str:
     """The analytical quotes of all dates in a trade table and a quote table."""
 
     def last_known(column: str) -> str:
@@ -56,7 +56,7 @@ def analytical_quotes(trades: str, quotes: str) -> str:
         c.trade_pr AS close_pr,
         q.bid_pr::DECIMAL(19, 4) - c.trade_pr AS bid_pr_mv,
         q.ask_pr::DECIMAL(19, 4) - c.trade_pr AS ask_pr_mv
-    FROM q LEFT JOIN {greatest("t", LISTING_DAY, TRADE_ORDER)} c
+    FROM q LEFT JOIN {greatest(prior_trades or "t", LISTING_DAY, TRADE_ORDER)} c
         ON c.trade_dt = q.prior_dt AND c.symbol = q.symbol AND c.exchange = q.exchange
     )"""
 
@@ -76,6 +76,22 @@ def last_trades(quotes: str) -> str:
     )"""
 
 
+def _arrived(table: str, days_later: int = 0) -> str:
+    return f"(FROM {table} WHERE arrival_tm <= {DATE} + {days_later} + TIME '16:15:00')"
+
+
+QUOTE_ANALYTICS_AS_KNOWN = f"""
+SELECT * FROM {analytical_quotes(_arrived("trades"), _arrived("quotes"), _arrived("trades", 1))}
+"""
+
+ANALYTICS_COVERAGE = f"""
+SELECT trade_dt, exchange, count(*) AS quote_count,
+    count(*) - count(last_trade_pr) AS no_last_trade,
+    count(*) FILTER (last_trade_pr <= 0) AS bad_last_trade,
+    count(*) - count(close_pr) AS no_close, count(*) FILTER (close_pr <= 0) AS bad_close
+FROM {analytical_quotes("trades", "quotes")} GROUP BY 1, 2
+"""
+
 DAILY_CLOSE = f"""
 SELECT {LISTING_DAY}, event_tm AS close_tm, event_seq_nb AS close_seq_nb, trade_pr AS close_pr
 FROM {greatest("trades", LISTING_DAY, TRADE_ORDER)}

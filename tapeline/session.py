@@ -14,7 +14,12 @@ Result = TypeVar("Result")
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests; the library runs on any other one too."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # Recording the Python line of every column expression slows the building of large plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

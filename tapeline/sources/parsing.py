@@ -18,7 +18,7 @@ from tapeline.schema import BAD_LINE, COMMON_EVENT, KINDS, PRICE, QUOTE, TIME, T
 _FIELDS = {field.name: field.dataType for field in COMMON_EVENT if field.name != "partition"}
 
 # Where each field stands in a CSV line. A trade's price and a quote's bid share a position.
-_CSV_POSITIONS = {
+CSV_POSITIONS = {
     "trade_dt": 0,
     "symbol": 1,
     "rec_type": 2,
@@ -35,7 +35,7 @@ _CSV_POSITIONS = {
 _CSV_COMMON_FIELDS = 7
 
 # JSON lines use the column names as keys, except for the record type.
-_JSON_KEYS = {name: name for name in _FIELDS} | {"rec_type": "event_type"}
+JSON_KEYS = {name: name for name in _FIELDS} | {"rec_type": "event_type"}
 
 # A plain JSON line is one flat object. Its values are ASCII strings without escapes or padding,
 # whole numbers for the counters and sizes, and prices short enough to survive as doubles.
@@ -68,14 +68,14 @@ def parse_csv(lines: DataFrame) -> DataFrame:
     The feed has no quoting, so every comma separates. Fields after the last one are ignored.
     """
     line = F.col("raw_line")
-    split = F.split(line, ",", max(_CSV_POSITIONS.values()) + 2)
+    split = F.split(line, ",", max(CSV_POSITIONS.values()) + 2)
     # The only white space in printable ASCII is the space, which the cheaper trim removes below.
     decoded = F.when(line.rlike(r"\A[ -~]*+\z"), split).otherwise(F.transform(split, strip))
     fields = F.col("_decoded")
     return _to_events(
-        _decode_once(lines, decoded),
+        lines.withColumn("_decoded", decoded),
         well_formed=F.size(fields) >= _CSV_COMMON_FIELDS,
-        text={name: F.trim(F.get(fields, position)) for name, position in _CSV_POSITIONS.items()},
+        text={name: F.trim(F.get(fields, position)) for name, position in CSV_POSITIONS.items()},
     )
 
 
@@ -85,13 +85,13 @@ def parse_json(lines: DataFrame) -> DataFrame:
     A line must be exactly one object. Only top-level keys count, and of a repeated key the last.
     """
     line = F.col("raw_line")
-    plain = F.from_json(line, _text_fields(*_JSON_KEYS.values()))
+    plain = F.from_json(line, _text_fields(*JSON_KEYS.values()))
     decoded = F.when(line.rlike(_PLAIN_JSON), plain).otherwise(_decode_any_json(line))
     fields = F.col("_decoded")
     return _to_events(
-        _decode_once(lines, decoded),
+        lines.withColumn("_decoded", decoded),
         well_formed=fields.isNotNull(),
-        text={name: fields[key] for name, key in _JSON_KEYS.items()},
+        text={name: fields[key] for name, key in JSON_KEYS.items()},
     )
 
 
@@ -112,7 +112,7 @@ def _decode_any_json(line: Column) -> Column:
     line can fake the marker, because all its own keys now start with a colon.
     """
     tagged = F.regexp_replace(line, _JSON_SCALAR, '"$2:$1"')
-    shape = T.ArrayType(_text_fields(*(f":{key}" for key in _JSON_KEYS.values()), "end"))
+    shape = T.ArrayType(_text_fields(*(f":{key}" for key in JSON_KEYS.values()), "end"))
     parsed = F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":"."}]')), shape, _STRICT_JSON)
 
     def texts(values: Column) -> Column:
@@ -120,7 +120,7 @@ def _decode_any_json(line: Column) -> Column:
         record = F.get(values, 0)
         fields = (
             _json_text(record[f":{key}"], _FIELDS[name]).alias(key)
-            for name, key in _JSON_KEYS.items()
+            for name, key in JSON_KEYS.items()
         )
         return F.when(is_one_value & line.rlike(r"\A\s*+\{"), F.struct(*fields))
 
@@ -143,11 +143,6 @@ def _json_text(tagged: Column, kind: T.DataType) -> Column:
     return F.when(tagged.startswith(":"), string).when(tagged.isNotNull(), other)
 
 
-def _decode_once(lines: DataFrame, decoded: Column) -> DataFrame:
-    """Add ``_decoded`` through a generator, so that no later filter gets its own copies of it."""
-    return lines.withColumn("_decoded", F.explode(F.array(decoded)))
-
-
 def _to_events(lines: DataFrame, well_formed: Column, text: dict[str, Column]) -> DataFrame:
     """Type the decoded fields, and blank every line that has a ``reason`` to be rejected."""
     convert = {
@@ -165,7 +160,9 @@ def _to_events(lines: DataFrame, well_formed: Column, text: dict[str, Column]) -
         .when(rec_type == QUOTE.code, _field_fault(QUOTE.columns, text))
         .otherwise("unknown_type")
     )
-    judged = typed.withColumn("reason", reason).withColumn(
+    # A filter on any event column stops at this generator. Pushed further down, it would get its
+    # own copy of the parsing, in a method too long for the JVM to compile.
+    judged = typed.withColumn("reason", F.explode(F.array(reason))).withColumn(
         "partition", F.when(F.col("reason").isNull(), rec_type).otherwise(BAD_LINE)
     )
 

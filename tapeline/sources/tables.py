@@ -1,8 +1,10 @@
 """Parquet tables with a fixed schema, and writes that are safe to repeat or to interrupt."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from hashlib import sha1
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,8 +13,10 @@ from tapeline.sources.folders import Folder, WorkFolder
 
 # Holds the trade date of the rare rows whose date cannot be a folder name; otherwise null.
 _VERBATIM_DATE = "verbatim_trade_dt"
+_DATE_FOLDER = "trade_dt="
 _REDO = "_redo"
 _PUBLISHED = "_PUBLISHED"
+_OUTDATED = "_OUTDATED"
 
 
 class Table:
@@ -29,16 +33,20 @@ class Table:
     def _from_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._stored_schema())
 
     def create(self) -> None:
         """Make the table, without rows, unless it exists."""
         Folder(self.spark, self.path).create()
 
+    def is_stream_sink(self) -> bool:
+        """Whether a stream appends to this table, and keeps its log of files here."""
+        return Folder(self.spark, self.path).contains("_spark_metadata")
+
     def read(self) -> DataFrame:
         """All rows."""
-        return self._from_stored(self._scan())
+        return self._from_stored(self._reader().parquet(self.path))
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of present and future files, as a stream."""
@@ -58,8 +66,12 @@ class Table:
 
 
 def _folder_label(trade_dt: Column) -> Column:
-    """The trade date itself if it is short, printable ASCII; otherwise a digest of it."""
-    return F.when(trade_dt.rlike(r"\A[!-~]{1,24}\z"), trade_dt).otherwise(F.sha1(trade_dt))
+    """The trade date itself if it is short and has plain characters; otherwise a digest of it."""
+    return F.when(trade_dt.rlike(r"\A[\w./-]{1,24}\z"), trade_dt).otherwise(F.sha1(trade_dt))
+
+
+def _possible_labels(dates: Collection[str]) -> set[str]:
+    return {*dates, *(sha1(date.encode()).hexdigest() for date in dates)}
 
 
 class DatedTable(Table):
@@ -96,40 +108,71 @@ class DatedTable(Table):
         writer = stored.sortWithinPartitions(*folders, *self.sort_by).write
         writer.option("partitionOverwriteMode", scope).parquet(self.path, "overwrite", folders)
 
-    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of ``dates`` without opening the files of any other date."""
+    def date_folders(self, dates: Collection[str] | None = None) -> list[str]:
+        """The paths of the folders that hold ``dates`` (by default any); a flat file has none."""
+        names = Folder(self.spark, self.path).names(f"{_DATE_FOLDER}*")
+        if dates is not None:
+            labels = _possible_labels(dates)
+            names = [name for name in names if unquote(name.removeprefix(_DATE_FOLDER)) in labels]
+        return [f"{self.path}/{name}" for name in names]
+
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of ``dates`` without even listing the files of any other date."""
         if dates is None:
             return super().read()
-        dates = list(dates)
-        labels = [_folder_label(F.lit(date)) for date in dates]
-        return self._from_stored(self._scan().where(F.col("trade_dt").isin(dates + labels)))
+        if folders := self.date_folders(dates):
+            stored = self._reader().option("basePath", self.path).parquet(*folders)
+        elif self.date_folders():
+            return no_rows(self.spark, self.schema)
+        else:
+            stored = self._reader().parquet(self.path).where(F.col("trade_dt").isin(*dates))
+        return self._from_stored(stored).where(F.col("trade_dt").isin(*dates))
 
-    def overwrite(self, rows: DataFrame, folders: Sequence[str] = ()) -> None:
-        """Replace the whole table; ``folders`` columns divide each date's folder further."""
-        self._write(self._to_stored(rows, rebalance=True), "static", folders)
+    def overwrite(
+        self, rows: DataFrame, folders: Sequence[str] = (), rebalance: bool = True
+    ) -> None:
+        """Replace the whole table. The options are those of :meth:`replace_dates`."""
+        self._write(self._to_stored(rows, rebalance), "static", folders)
 
     def replace_dates(
         self, rows: DataFrame, folders: Sequence[str] = (), rebalance: bool = True
     ) -> None:
         """Replace the dates that occur in ``rows``, and leave all others alone.
 
-        With ``folders``, only the subfolders of a date that occur in ``rows`` are replaced.
-        ``rebalance=False`` saves a shuffle when the rows are of one date or few.
+        ``folders`` columns divide each date further, and then only the subfolders that occur in
+        ``rows`` are replaced. ``rebalance=False`` saves a shuffle, and gives files of a good size
+        if each task has the rows of one date or few.
         """
         self.recover()
         self._write(self._to_stored(rows, rebalance), "dynamic", folders)
 
+    def refresh(self, rows: DataFrame, dates: Collection[str]) -> None:
+        """Make ``dates`` hold exactly ``rows``, even if that leaves one of them without any."""
+        folders = {path: Folder(self.spark, path) for path in self.date_folders(dates)}
+        for folder in folders.values():
+            folder.write_new(_OUTDATED)
+        self.replace_dates(rows)
+        # The mark is gone from every folder that Spark had rows for, and so has replaced.
+        for path, folder in folders.items():
+            if folder.contains(_OUTDATED):
+                no_rows(self.spark, self.schema).drop("trade_dt").write.parquet(path, "overwrite")
+
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], dates: Iterable[str] | None = None
+        self, change: Callable[[DataFrame], DataFrame], dates: Collection[str] | None = None
     ) -> None:
         """Replace ``dates`` (by default all) with ``change`` applied to their present rows.
 
         Spark replaces a folder by removing it and moving another into its place, and a stop in
         between would lose rows that exist nowhere else. So the new rows are first saved in a redo
-        folder, from which :meth:`recover` can finish the work.
+        folder, from which :meth:`recover` can finish the work. ``change`` must leave each date at
+        least one row.
         """
         self.create()
         self.recover()
+        if dates is not None and not self.date_folders(dates):
+            # These dates are all new, so there is nothing to lose.
+            self.replace_dates(change(no_rows(self.spark, self.schema)))
+            return
         redo = WorkFolder(self.spark, self.path, _REDO)
         self._to_stored(change(self.read(dates)), rebalance=True).write.parquet(f"{redo.path}/rows")
         self._publish(redo.name)
@@ -184,7 +227,12 @@ class SnapshotTable:
         Folder(self.spark, table.path).write_new(f"{self._MARKER}{version}")
 
 
+def rows_per_date(rows: DataFrame) -> dict[str, int]:
+    """The trade dates in ``rows``, in order, with their sizes: one entry per folder they fill."""
+    sizes = rows.select("trade_dt").dropna().groupBy("trade_dt").count()
+    return dict(sorted(sizes.collect()))
+
+
 def distinct_dates(rows: DataFrame) -> list[str]:
-    """The trade dates in ``rows``, in order: one short text for each folder they would fill."""
-    dates = rows.select("trade_dt").dropna().distinct()
-    return sorted(row.trade_dt for row in dates.collect())
+    """The trade dates in ``rows``, in order."""
+    return list(rows_per_date(rows))

@@ -9,9 +9,9 @@ from pyspark.sql.types import LongType, StringType
 from tapeline.functions.clock import HALF_HOUR, duration
 from tapeline.functions.prices import is_two_sided_quote
 from tapeline.operators.relations import join_on
-from tapeline.operators.versions import latest_versions, pooled_events
+from tapeline.operators.versions import pooled_events
 from tapeline.plans.tape.closes import prior_closes
-from tapeline.plans.tape.enrichment import with_last_trade
+from tapeline.plans.tape.enrichment import fill_latest_quotes
 from tapeline.schema import EVENT_KEY, KINDS, LISTING_DAY, PRICE, QUOTE, TIME, TRADE, schema_of
 from tapeline.session import side_by_side
 from tapeline.sources.scratch import materialize
@@ -23,12 +23,17 @@ _MAX_TRADE_AGE = HALF_HOUR
 
 
 def _enrich(events: DataFrame) -> DataFrame:
-    trades, quotes = (events.where(F.col("rec_type") == kind.code) for kind in KINDS)
-    # In this order the second step can reuse the first one's partitioning.
-    matched = latest_versions(with_last_trade(trades, quotes.select(*QUOTE.columns)), QUOTE)
-    is_recent = F.col("last_trade_tm") >= F.col("event_tm") - duration(_MAX_TRADE_AGE)
-    recent = (F.when(is_recent, F.col(name)).alias(name) for name in ("last_trade_pr", "last_trade_tm"))
-    return matched.select(*EVENT_KEY, "bid_pr", "ask_pr", *recent)
+    trade = F.when(F.col("trade_pr").isNotNull(), F.struct("trade_pr", "event_tm"))
+    tape = events.withColumn("is_quote", F.col("rec_type") == QUOTE.code)
+    is_recent = F.col("trade.event_tm") >= F.col("event_tm") - duration(_MAX_TRADE_AGE)
+    recent = F.when(is_recent, F.col("trade"))
+    return fill_latest_quotes(tape, trade=trade).select(
+        *EVENT_KEY,
+        "bid_pr",
+        "ask_pr",
+        recent["trade_pr"].alias("last_trade_pr"),
+        recent["event_tm"].alias("last_trade_tm"),
+    )
 
 
 # Each quote's latest version with its listing's last trade of the past 30 minutes. It follows the
@@ -36,10 +41,9 @@ def _enrich(events: DataFrame) -> DataFrame:
 ENRICHED_QUOTES = LiveView(
     name="live_quotes",
     schema=schema_of(*EVENT_KEY, "bid_pr", "ask_pr", last_trade_pr=PRICE, last_trade_tm=TIME),
-    keys=LISTING_DAY,
     condense=lambda events: events.dropna(subset="event_tm"),
     compute=_enrich,
-    reach=Reach("event_tm", _MAX_TRADE_AGE, ahead=1),
+    reach=Reach(LISTING_DAY, "event_tm", _MAX_TRADE_AGE, ahead=1),
 )
 
 
@@ -81,7 +85,6 @@ def move_alerts(trades: DataFrame, threshold: Decimal = Decimal("0.02")) -> Live
             last_tm=TIME,
             quote_count=LongType(),
         ),
-        keys=LISTING_DAY,
         condense=find_breaches,
         compute=_merge_alerts,
     )

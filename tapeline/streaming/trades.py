@@ -88,10 +88,9 @@ TRADE_BARS = LiveView(
         close_pr=PRICE,
         trade_count=LongType(),
     ),
-    keys=SYMBOL_DAY,
     condense=lambda trades: trades.dropna(subset="event_tm"),
     compute=_minute_bars,
-    reach=Reach("bar_start", MINUTE),
+    reach=Reach(SYMBOL_DAY, "bar_start", MINUTE),
 )
 
 # The mean price over 30 minutes, every five minutes. Exact repeats count once.
@@ -104,10 +103,9 @@ MOVING_AVERAGES = LiveView(
         trade_count=LongType(),
         mov_avg_pr=MEAN_PRICE,
     ),
-    keys=SYMBOL_DAY,
     condense=lambda trades: trades.dropna(subset=["event_tm", "trade_pr"]),
     compute=_sliding_averages,
-    reach=Reach("window_start", _SLIDE, back=_SLIDES_PER_WINDOW - 1),
+    reach=Reach(SYMBOL_DAY, "window_start", _SLIDE, back=_SLIDES_PER_WINDOW - 1),
 )
 
 # Runs of trades with no pause of over a minute. A late trade can join two into one.
@@ -116,7 +114,6 @@ TRADING_BURSTS = LiveView(
     schema=schema_of(
         *SYMBOL_DAY, start_tm=TIME, end_tm=TIME, trade_count=LongType(), low_pr=PRICE, high_pr=PRICE
     ),
-    keys=SYMBOL_DAY,
     condense=_stretches,
     compute=_bursts,
 )

@@ -9,13 +9,14 @@ that can reach those, and rewrites only their dates. Dates without new rows cost
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapeline.functions.clock import clock_index
-from tapeline.operators.relations import join_on
+from tapeline.operators.relations import cached, join_on
+from tapeline.session import side_by_side
 from tapeline.sources.folders import Folder
 from tapeline.sources.tables import DatedTable, distinct_dates
 from tapeline.sources.warehouse import Warehouse
@@ -26,32 +27,50 @@ _CELL = "_cell"
 
 @dataclass(frozen=True)
 class Reach:
-    """How far in time a row affects a view, counted in clock intervals of ``seconds``.
+    """Which results a row affects, in cells: clock intervals of ``seconds`` with equal ``keys``.
 
-    A row affects the results whose ``result_time`` lies from ``back`` intervals before that of its
-    ``event_tm`` to ``ahead`` intervals after it.
+    A row affects the results whose ``result_time`` lies from ``back`` cells before the cell of its
+    ``event_tm`` to ``ahead`` cells after it.
     """
 
+    keys: Sequence[str]
     result_time: str
     seconds: int
     back: int = 0
     ahead: int = 0
 
+    def cells_around(self, rows: DataFrame) -> DataFrame:
+        """The cells whose results ``rows`` make ``stale``, and all that feed into those."""
+        own = rows.select(*self.keys, clock_index("event_tm", self.seconds).alias(_CELL)).distinct()
+        span, offset = self.back + self.ahead, F.col("offset")
+        if span == 0:
+            return own.withColumn("stale", F.lit(True))
+        return (
+            own.withColumn("offset", F.explode(F.sequence(F.lit(-span), F.lit(span))))
+            .groupBy(*self.keys, (F.col(_CELL) + offset).alias(_CELL))
+            .agg(F.bool_or(offset.between(-self.back, self.ahead)).alias("stale"))
+        )
+
+    def select(self, rows: DataFrame, time: str, cells: DataFrame, how: str) -> DataFrame:
+        """The rows whose ``time`` lies in (``left_semi``) or outside (``left_anti``) ``cells``."""
+        located = rows.withColumn(_CELL, clock_index(time, self.seconds))
+        return join_on(located, cells, [*self.keys, _CELL], how).drop(_CELL)
+
 
 @dataclass(frozen=True)
 class LiveView:
     """A table that equals ``compute`` of all that a stream has delivered.
 
-    Rows affect only results with the same ``keys``, which include ``trade_dt``, and within
-    ``reach`` if one is given. ``condense`` may shrink each batch before it is journaled.
+    ``condense`` filters or aggregates each batch before it is journaled. Rows affect only results
+    of their own trade date. Without a narrower ``reach`` that whole date is computed again, which
+    suits a view whose journal is condensed to about the size of its results.
     """
 
     name: str
     schema: StructType
-    keys: Sequence[str]
+    condense: Callable[[DataFrame], DataFrame]
     compute: Callable[[DataFrame], DataFrame]
     reach: Reach | None = None
-    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
     def table(self, warehouse: Warehouse) -> DatedTable:
         """The result table, current as of the last finished batch."""
@@ -61,9 +80,12 @@ class LiveView:
         self, rows: DataFrame, warehouse: Warehouse, every: str | None = None
     ) -> StreamingQuery:
         """Start, or resume, keeping the table current with the stream ``rows``."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self.apply(warehouse, batch, batch_id)
+
         self.table(warehouse).create()
-        writer = checkpointed(rows, warehouse, self.name, every)
-        return writer.foreachBatch(lambda batch, number: self.apply(warehouse, batch, number)).start()
+        return checkpointed(rows, warehouse, self.name, every).foreachBatch(apply).start()
 
     def apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one batch. Applying a batch again is harmless."""
@@ -72,39 +94,23 @@ class LiveView:
 
         entries = self.condense(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         journal = DatedTable(spark, f"{home}/journal", entries.schema)
-        journal.replace_dates(entries, folders=["batch_id"])
-        arrived = journal.read().where(F.col("batch_id") == batch_id)
-        dates = distinct_dates(arrived)
-        history = journal.read(dates).drop("batch_id")
-
-        table = self.table(warehouse)
-        if is_first_attempt:
-            table.replace_dates(self._revise(table.read(dates), history, arrived))
-        else:
-            # The earlier attempt may have stopped while replacing a folder, so none is trusted.
-            table.replace_dates(self.compute(history))
-
-    def _revise(self, results: DataFrame, history: DataFrame, arrived: DataFrame) -> DataFrame:
-        """``results`` with those in reach of the ``arrived`` rows computed again."""
-        back, ahead = (self.reach.back, self.reach.ahead) if self.reach else (0, 0)
-        touched = arrived.select(*self.keys, self._cell("event_tm")).distinct()
-        stale = self._widen(touched, back, ahead)
-        needed = self._widen(touched, back + ahead, back + ahead)
-        result_time = self.reach and self.reach.result_time
-        fresh = self.compute(self._match(history, "event_tm", needed, "left_semi"))
-        return self._match(results, result_time, stale, "left_anti").unionByName(
-            self._match(fresh, result_time, stale, "left_semi") if back or ahead else fresh
+        _, dates = side_by_side(
+            spark,
+            lambda action: action(),
+            [lambda: journal.replace_dates(entries, ["batch_id"]), lambda: distinct_dates(batch)],
         )
-
-    def _cell(self, time: str | None) -> Column:
-        return (clock_index(time, self.reach.seconds) if self.reach else F.lit(0)).alias(_CELL)
-
-    def _widen(self, cells: DataFrame, back: int, ahead: int) -> DataFrame:
-        if not (back or ahead):
-            return cells
-        around = F.sequence(F.col(_CELL) - back, F.col(_CELL) + ahead)
-        return cells.withColumn(_CELL, F.explode(around)).distinct()
-
-    def _match(self, rows: DataFrame, time: str | None, cells: DataFrame, how: str) -> DataFrame:
-        located = rows.withColumn(_CELL, self._cell(time))
-        return join_on(located, cells, [*self.keys, _CELL], how).drop(_CELL)
+        history, table = journal.read(dates), self.table(warehouse)
+        # An earlier attempt may have stopped while replacing a folder, so then none is trusted.
+        if self.reach and is_first_attempt and table.date_folders(dates):
+            arrived = history.where(F.col("batch_id") == batch_id)
+            with cached(self.reach.cells_around(arrived)) as cells:
+                table.refresh(self._revise(table.read(dates), history, cells), dates)
+        else:
+            table.refresh(self.compute(history.drop("batch_id")), dates)
+
+    def _revise(self, results: DataFrame, history: DataFrame, cells: DataFrame) -> DataFrame:
+        """``results`` with those in stale ``cells`` computed again."""
+        select, time, stale = self.reach.select, self.reach.result_time, cells.where("stale")
+        fresh = self.compute(select(history.drop("batch_id"), "event_tm", cells, "left_semi"))
+        kept = select(results, time, stale, "left_anti")
+        return kept.unionByName(select(fresh, time, stale, "left_semi"))

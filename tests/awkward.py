@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.support import at, price, quote, staged, trade
+from tests.support import at, feed_fields, price, quote, staged, trade
 
 DATES = ["2024-02-29", "2024-03-01", "2024-03-06", "2024-03-10", "2024-03-11"]
 NOT_DATES = ["N/A", "20240301", "2024-02-30", "2024-3-1", "007", "", " ", "é" * 200, "a=b%2F"]
@@ -99,10 +99,7 @@ def _staged(rng, rows):
 
 def _fields(rng, row):
     """The feed fields of a trade or a quote in CSV order, a few of them spoiled."""
-    payload = ["trade_pr"] if "trade_pr" in row else ["bid_pr", "bid_size", "ask_pr", "ask_size"]
-    names = ["trade_dt", "symbol", "event_type", "exchange", "event_tm", "event_seq_nb", "arrival_tm"]
-    typed = row | {"event_type": staged(row)["rec_type"]}
-    fields = {name: str(typed[name]) for name in names + payload}
+    fields = feed_fields(row)
     spoiled = {"tm": TIME_TEXTS, "pr": PRICE_TEXTS, "nb": INTEGER_TEXTS, "size": INTEGER_TEXTS}
     for name in fields:
         if rng.random() < 0.03:

@@ -1,25 +1,27 @@
 """Fixtures: the Spark session, and the folders of tables that tests run on."""
 
 import os
+from datetime import date
 
 import pytest
 
-from tapeline.operators.book import MAX_COLUMNS_SETTING
-from tapeline.operators.correlation import BLOCK_SERIES_SETTING
-from tapeline.operators.slices import MIN_GROUP_ROWS_SETTING
+from tapeline.jobs.tracker import JobTracker
 from tapeline.session import build_session
 from tapeline.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import SPLIT_FINELY, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "tapeline-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests are over before the JVM's optimizing compiler would have paid off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",
@@ -45,20 +47,23 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def split_finely(spark):
-    """Make small tables take the paths that are meant for oversized groups."""
-    with settings(spark, {MIN_GROUP_ROWS_SETTING: "8", BLOCK_SERIES_SETTING: "3"}):
-        yield
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def many_exchanges(spark):
-    """Make a handful of exchanges count as too many for a column each."""
-    with settings(spark, {MAX_COLUMNS_SETTING: "2"}):
+def split_finely(spark):
+    with settings(spark, SPLIT_FINELY):
         yield
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def tracker(warehouse):
+    """A tracker for the day after the one that test events are on by default."""
+    return JobTracker(warehouse, today=date(2024, 3, 2))

@@ -1,7 +1,9 @@
 """Helpers for building small tables and for comparing results."""
 
+import io
+import json
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,8 +15,18 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapeline import schema
+from tapeline.operators.book import MAX_COLUMNS_SETTING
+from tapeline.operators.correlation import BLOCK_SERIES_SETTING
+from tapeline.operators.slices import MIN_GROUP_ROWS_SETTING
 
+EVE = "2024-02-29"
 DAY = "2024-03-01"
+MORROW = "2024-03-02"
+
+# Makes small tables take the paths that are meant for oversized groups.
+SPLIT_FINELY = {MIN_GROUP_ROWS_SETTING: "8", BLOCK_SERIES_SETTING: "3"}
+# Makes a handful of exchanges count as too many for a column each.
+MANY_EXCHANGES = {MAX_COLUMNS_SETTING: "2"}
 
 TABLES = {
     "trades": schema.schema_of(*schema.TRADE.columns),
@@ -63,6 +75,61 @@ def staged(event):
     return {"rec_type": code, "partition": code, **event}
 
 
+def feed_fields(event):
+    """The texts that a feed sends for a trade or a quote, in CSV order."""
+    kind = schema.TRADE if "trade_pr" in event else schema.QUOTE
+    typed = event | {"event_type": kind.code}
+    names = ["trade_dt", "symbol", "event_type", "exchange", *schema.EVENT_ORDER]
+    return {name: str(typed[name]) for name in [*names, *kind.version_order]}
+
+
+def as_csv(event):
+    return ",".join(feed_fields(event).values())
+
+
+def as_json(event):
+    return json.dumps(feed_fields(event))
+
+
+def deliver(landing, name, lines):
+    """Put a feed file into a landing area, and return the path of the area."""
+    file = Path(landing, name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(landing)
+
+
+def data_files(table, trade_dt):
+    """The names of the Parquet files of one date."""
+    return sorted(file.name for file in Path(table.path).glob(f"trade_dt={trade_dt}/*.parquet"))
+
+
+class Stopped(Exception):
+    """Stands for whatever may stop a job midway."""
+
+
+@contextmanager
+def stopping(owner, name, after=0):
+    """Expect a block to be stopped by ``owner.name``, once that has been called ``after`` times."""
+    original, allowed = getattr(owner, name), iter(range(after))
+
+    def stop(*args, **kwargs):
+        if next(allowed, None) is None:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, name, stop)
+        yield
+
+
+def plan(rows, mode="simple"):
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 

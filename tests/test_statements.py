@@ -1,8 +1,10 @@
 """Every query that SQL can state must return exactly what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tapeline.cli import REPORTS
+from tapeline.catalog import REPORTS
 from tapeline.jobs import sql as jobs_sql
 from tapeline.plans.audit import sql as audit_sql
 from tapeline.plans.comovement import sql as comovement_sql
@@ -12,7 +14,7 @@ from tapeline.plans.models import sql as models_sql
 from tapeline.plans.prices import sql as prices_sql
 from tapeline.plans.tape import sql as tape_sql
 from tapeline.streaming import sql as streaming_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import MANY_EXCHANGES, SPLIT_FINELY, assert_same_rows, plan, run_sql
 
 MODULES = [
     audit_sql,
@@ -38,28 +40,53 @@ BOOK_REPORTS = [
     "trade_throughs",
 ]
 
-
-def check(spark, name, data_dir):
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(REPORTS[name](spark, data_dir).toArrow(), expected)
+# For each scenario, the fixture with its tables and the settings of its session.
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward_split": ("awkward_dir", SPLIT_FINELY),
+    "many_exchanges": ("awkward_dir", MANY_EXCHANGES),
+    "empty": ("empty_dir", {}),
+}
+COMPARED = [
+    *(("sample", name) for name in STATEMENTS),
+    *(("awkward_split", name) for name in STATEMENTS),
+    *(("many_exchanges", name) for name in BOOK_REPORTS),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The future result and rows of each selected case; small tables let several run at once."""
 
+    def run(name, data_dir, changes):
+        session = spark.newSession()
+        for setting, value in changes.items():
+            session.conf.set(setting, value)
+        result = REPORTS[name](session, data_dir)
+        return result, result.toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_hot_groups_split(spark, awkward_dir, split_finely, name):
-    check(spark, name, awkward_dir)
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            scenario, name = item.callspec.params["scenario"], item.callspec.params["name"]
+            tables, changes = SCENARIOS[scenario]
+            data_dir = request.getfixturevalue(tables)
+            started[scenario, name] = pool.submit(run, name, data_dir, changes)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", BOOK_REPORTS)
-def test_book_with_too_many_exchanges_for_columns(spark, awkward_dir, many_exchanges, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize(("scenario", "name"), COMPARED)
+def test_report_equals_its_statement(request, runs, scenario, name):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(SCENARIOS[scenario][0]))
+    result, rows = runs[scenario, name].result()
+    assert expected.num_rows > 0
+    assert_same_rows(rows, expected)
+    assert "CartesianProduct" not in plan(result)
+    assert "NestedLoopJoin" not in plan(result)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert REPORTS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("scenario", "name"), [("empty", name) for name in REPORTS])
+def test_empty_tables_give_no_rows(runs, scenario, name):
+    _, rows = runs[scenario, name].result()
+    assert rows.num_rows == 0
