@@ -53,7 +53,7 @@ def merge_actions(before: DataFrame, after: DataFrame, kind: EventKind) -> DataF
 
 
 def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per type and date of pooled events: the rows that compaction removed, and a price checksum."""
+    """Per type and date of pooled events: the rows that compaction removed, and a checksum."""
     date = ("rec_type", "trade_dt")
     distinct_rows = before.groupBy(*before.columns).agg(F.count("*").alias("copies"))
     price = F.coalesce("trade_pr", "bid_pr").alias("price")

@@ -96,5 +96,5 @@ def job_start_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of every job with outcome and duration, showing retries and runs that never ended."""
+    """Every job's runs with outcome and duration, showing retries and runs that never ended."""
     return runs_from_changes(read_table(spark, data_dir, "job_status_changes"))

@@ -108,7 +108,7 @@ class JobTracker:
         return reader.json(self._log_path, recursiveFileLookup=True)
 
     def merge(self, changes: DataFrame) -> None:
-        """Upsert a batch of status writes into the tracker table, which stays readable meanwhile."""
+        """Upsert status writes into the tracker table, which stays readable meanwhile."""
         self.table.publish(apply_status_changes(self.table.read(), changes))
 
     def _job_log(self, job: str) -> Folder:

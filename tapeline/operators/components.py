@@ -17,7 +17,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one ordered type, and is undirected.
     """
-    ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     graph = materialize(ends.where("high != low").distinct())
     while not _is_all_stars(graph):
         graph = materialize(_small_star(_large_star(graph)))
@@ -37,13 +37,9 @@ def _large_star(graph: DataFrame) -> DataFrame:
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Tie each node, and its lower neighbours, to the lowest of those."""
-    return (
-        join_on(graph, _lowest_neighbours(graph), ["high"], "inner")
-        .select(
-            F.coalesce(F.nullif("low", "lowest"), "high").alias("high"), F.col("lowest").alias("low")
-        )
-        .distinct()
-    )
+    edges = join_on(graph, _lowest_neighbours(graph), ["high"], "inner")
+    tied = F.coalesce(F.nullif("low", "lowest"), "high")
+    return edges.select(tied, "lowest").toDF("high", "low").distinct()
 
 
 def _is_all_stars(graph: DataFrame) -> bool:

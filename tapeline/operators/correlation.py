@@ -61,7 +61,8 @@ def reduce_correlations(
     copies = (
         series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"lower": F.least("block", "partner"), "upper": F.greatest("block", "partner")})
+        .withColumn("lower", F.least("block", "partner"))
+        .withColumn("upper", F.greatest("block", "partner"))
     )
     # Tiles are small in bytes but heavy to compute, so their tasks must not be merged by size.
     tasks = min(blocks * (blocks + 1) // 2, 4 * spark.sparkContext.defaultParallelism)
@@ -78,7 +79,8 @@ def _tiles(values: pd.DataFrame, lower: int, upper: int, min_shared: int) -> lis
     names, peers = left.index.to_numpy(), right.index.to_numpy()
     correlation, shared = _correlate(left.to_numpy(), right.to_numpy(), min_shared)
     if lower != upper:
-        return [Tile(names, peers, correlation, shared), Tile(peers, names, correlation.T, shared.T)]
+        mirrored = Tile(peers, names, correlation.T, shared.T)
+        return [Tile(names, peers, correlation, shared), mirrored]
     symmetric = np.where(np.tri(len(names), dtype=bool), correlation.T, correlation)
     np.fill_diagonal(symmetric, np.nan)
     return [Tile(names, peers, symmetric, shared)]

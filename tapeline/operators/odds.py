@@ -1,4 +1,4 @@
-"""A probability model for yes-or-no outcomes that is fitted with a single pass over the examples."""
+"""A probability model for yes-or-no outcomes that is fitted in one pass over the examples."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -36,7 +36,8 @@ class OddsModel:
         terms = [self.features[feature] * weight for feature, weight in self.weights.items()]
         log_odds = sum(terms, F.coalesce("base_log_odds", F.lit(0.0)) + self.intercept)
         bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-        based = join_on(rows.withColumn("stratum", self.stratum), self.base_rates, ["stratum"], "left")
+        stratified = rows.withColumn("stratum", self.stratum)
+        based = join_on(stratified, self.base_rates, ["stratum"], "left")
         return based.select(*rows.columns, (1 / (1 + F.exp(-bounded))).alias(name))
 
 

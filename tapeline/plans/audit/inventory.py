@@ -71,8 +71,8 @@ def describe_listings(events: DataFrame) -> DataFrame:
     it in case at most, which is the listing itself unless it is a misspelling.
     """
     days = events.groupBy(*LISTING_DAY).agg(*_kind_counts()).where(calendar_date().isNotNull())
-    calendar = Window.partitionBy("exchange").orderBy("trade_dt")
-    sessions = days.select(*EXCHANGE_DAY).distinct().withColumn("nth", F.row_number().over(calendar))
+    nth = F.row_number().over(Window.partitionBy("exchange").orderBy("trade_dt"))
+    sessions = days.select(*EXCHANGE_DAY).distinct().withColumn("nth", nth)
     listings = (
         join_on(days, sessions, EXCHANGE_DAY, "inner")
         .groupBy(*LISTING)
@@ -86,7 +86,8 @@ def describe_listings(events: DataFrame) -> DataFrame:
     )
     size = F.col("trade_count") + F.col("quote_count")
     spellings = Window.partitionBy(*map(F.upper, LISTING)).orderBy(size.desc(), *LISTING)
-    return listings.withColumns({f"usual_{name}": F.first(name).over(spellings) for name in LISTING})
+    usual = {f"usual_{name}": F.first(name).over(spellings) for name in LISTING}
+    return listings.withColumns(usual)
 
 
 def listing_directory(spark: SparkSession, data_dir: str) -> DataFrame:

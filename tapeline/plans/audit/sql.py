@@ -97,7 +97,9 @@ SELECT rec_type, {LISTING_DAY}, (below + 1)::INT AS first_missing,
     (above - 1)::INT AS last_missing, above - below - 1 AS missing_count
 FROM (
     SELECT *, lead(below) OVER (PARTITION BY rec_type, {LISTING_DAY} ORDER BY below) AS above
-    FROM (SELECT DISTINCT rec_type, {LISTING_DAY}, event_seq_nb::BIGINT AS below FROM {POOLED_EVENTS})
+    FROM (
+        SELECT DISTINCT rec_type, {LISTING_DAY}, event_seq_nb::BIGINT AS below FROM {POOLED_EVENTS}
+    )
 )
 WHERE above - below > 1
 """

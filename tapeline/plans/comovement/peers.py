@@ -85,9 +85,8 @@ def group_by_comovement(returns: DataFrame, threshold: float = 0.7) -> DataFrame
         .join(roots, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
     )
-    return join_on(members, sizes, ["group_symbol"], "left").select(
-        "symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size"), "link_count"
-    )
+    sized = join_on(members, sizes, ["group_symbol"], "left").fillna(1, "group_size")
+    return sized.select("symbol", "group_symbol", "group_size", "link_count")
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:

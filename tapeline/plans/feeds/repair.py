@@ -25,7 +25,11 @@ def _halve_doubled(line: Column) -> Column:
 
 def _swap(wrong: str, right: str) -> Repair:
     """Replace a character throughout, but only in a line that does not use the right one."""
-    return lambda line: F.when(line.contains(right), line).otherwise(F.translate(line, wrong, right))
+
+    def swap(line: Column) -> Column:
+        return F.when(line.contains(right), line).otherwise(F.translate(line, wrong, right))
+
+    return swap
 
 
 def _keep_group(pattern: str) -> Repair:

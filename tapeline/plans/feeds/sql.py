@@ -26,7 +26,8 @@ def _time(name: str) -> str:
 
 def _price(name: str) -> str:
     return f"""CASE WHEN regexp_full_match({name}, '{_NUMBER}')
-        THEN coalesce(try_cast({name} AS DECIMAL(18, 4)), 0) WHEN lower({name}) <> 'nan' THEN 0 END"""
+        THEN coalesce(try_cast({name} AS DECIMAL(18, 4)), 0)
+        WHEN lower({name}) <> 'nan' THEN 0 END"""
 
 
 def _integer(name: str) -> str:

@@ -71,7 +71,8 @@ def measure_executions(
         at = F.col("event_tm") + offset
         return F.struct(at.alias("event_tm"), F.lit(is_before).alias("is_before"))
 
-    times = F.array(lookup(-F.expr("INTERVAL 1 MICROSECOND"), True), lookup(duration(horizon), False))
+    just_before = -F.expr("INTERVAL 1 MICROSECOND")
+    times = F.array(lookup(just_before, is_before=True), lookup(duration(horizon), is_before=False))
     lookups = trades.where(is_priced_trade()).select(
         *LISTING_DAY, F.col("event_tm").alias("trade_tm"), "trade_pr", F.inline(times)
     )

@@ -30,7 +30,7 @@ MEASURES = ("trade_count", "quote_count", "spread_bps", "volatility_bps", "move_
 _MAD_PER_SIGMA = 0.6745
 # Differences below about 2% never count as a whole deviation, however steady the measure is.
 _MIN_SIGMA = 0.02
-# Correlations are estimated with deviations capped, so that the outliers do not hide themselves.
+# Covariances are estimated with deviations capped, so that the outliers do not hide themselves.
 _CAP = 3.0
 _SHRINKAGE = 0.1
 # The root of the 99.9th percentile of chi-squared with five degrees of freedom.
@@ -84,14 +84,17 @@ def _with_residuals(days: DataFrame) -> DataFrame:
 
 
 def _whitening(days: DataFrame, deviations: list[Column]) -> np.ndarray:
-    """A matrix that turns ``deviations`` into uncorrelated ones."""
+    """A matrix that turns ``deviations`` into uncorrelated ones with a variance of at most 1.
+
+    A short history lies unduly close to its own median, which inflates deviations that are scaled
+    by the typical distance from it. Their variance makes up for that.
+    """
     capped = [F.greatest(F.least(value, F.lit(_CAP)), F.lit(-_CAP)) for value in deviations]
     products = days.agg(*(F.avg(one * other) for one in capped for other in capped)).first()
     moments = np.nan_to_num(np.array(products, dtype=float)).reshape(len(capped), -1)
-    scales = np.sqrt(np.diag(moments)).clip(min=1e-9)
-    correlation = (1 - _SHRINKAGE) * moments / np.outer(scales, scales)
-    np.fill_diagonal(correlation, 1.0)
-    return np.linalg.inv(np.linalg.cholesky(correlation))
+    covariance = (1 - _SHRINKAGE) * moments
+    np.fill_diagonal(covariance, np.diag(moments).clip(min=1.0))
+    return np.linalg.inv(np.linalg.cholesky(covariance))
 
 
 def score_symbol_days(days: DataFrame) -> DataFrame:

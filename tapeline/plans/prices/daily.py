@@ -26,7 +26,7 @@ def summarize_days(trades: DataFrame) -> DataFrame:
 
 
 def rank_movers(trades: DataFrame, places: int = 10) -> DataFrame:
-    """The ``places`` largest rises and falls from the previous calendar day's close, by exchange."""
+    """Each exchange's ``places`` largest rises and falls since the previous calendar day."""
     history = Window.partitionBy(*LISTING).orderBy("trade_dt")
     closed_yesterday = F.lag("trade_dt").over(history) == shift_date(-1)
     close, prior, ratio = F.col("close_pr"), F.col("prior_close_pr"), F.col("change_ratio")

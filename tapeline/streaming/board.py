@@ -48,14 +48,16 @@ def newest_per_listing(staged: DataFrame) -> DataFrame:
     )
 
 
-def start_board(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_board(
+    warehouse: Warehouse, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Start, or resume, publishing the board after each batch of the ``staged`` stream.
 
     The state is the board itself, one row per listing, so it needs no watermark to stay small.
     """
     table = board_table(warehouse)
-    writer = checkpointed(newest_per_listing(staged), warehouse, _NAME, every).outputMode("complete")
-    return writer.foreachBatch(lambda board, _: table.publish(board)).start()
+    writer = checkpointed(newest_per_listing(staged), warehouse, _NAME, every)
+    return writer.outputMode("complete").foreachBatch(lambda board, _: table.publish(board)).start()
 
 
 def stream_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

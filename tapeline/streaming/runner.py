@@ -25,7 +25,8 @@ def checkpointed(
     It starts a batch ``every`` so often, such as "1 minute". With None, it works through the
     input that is there and then stops.
     """
-    writer = rows.writeStream.option("checkpointLocation", f"{stream_home(warehouse, name)}/progress")
+    progress = f"{stream_home(warehouse, name)}/progress"
+    writer = rows.writeStream.option("checkpointLocation", progress)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 

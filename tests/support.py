@@ -2,11 +2,12 @@
 
 import io
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -147,6 +148,33 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def records(table):
+    """The rows of an Arrow table as plain objects."""
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
+
+
+def read_rows(data_dir, name):
+    return records(pq.read_table(f"{data_dir}/{name}.parquet"))
+
+
+def priced_trades(data_dir):
+    timed = (row for row in read_rows(data_dir, "trades") if row.event_tm)
+    return [row for row in timed if (row.trade_pr or 0) > 0]
+
+
+def two_sided_quotes(data_dir):
+    timed = (row for row in read_rows(data_dir, "quotes") if row.event_tm)
+    return [row for row in timed if 0 < (row.bid_pr or 0) <= (row.ask_pr or 0)]
+
+
+def grouped(rows, *keys):
+    """Lists of ``rows`` by the tuple of their ``keys``."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(getattr(row, key) for key in keys)].append(row)
+    return groups
+
+
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
