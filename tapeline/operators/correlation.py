@@ -2,7 +2,7 @@
 
 The series are hashed into blocks. Each pair of blocks is one tile of the correlation matrix, which
 a task computes with a few matrix products and reduces straight away, to the best peers or to the
-links of each series. The shuffle carries every value once per block, not once per partner.
+links of each series. The shuffle carries every series once per block, not once per partner.
 """
 
 from collections.abc import Callable
@@ -19,7 +19,7 @@ from tapeline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_SERIES_SETTING = "spark.tapeline.correlation.seriesPerBlock"
-_DEFAULT_BLOCK_SERIES = 256
+_DEFAULT_BLOCK_SERIES = 1024
 
 # Blocks get fewer series when the history is so long that they would have more cells than this.
 _BLOCK_CELLS = 4_000_000
@@ -45,17 +45,18 @@ def reduce_correlations(
 ) -> DataFrame:
     """Apply ``reduce_tile`` to tiles that together hold every ordered pair of series once.
 
-    ``series`` has the columns ``name``, ``slot`` and ``value``, and should be cheap to read twice.
-    A pair's Pearson correlation is taken over the slots that both have. It qualifies if there are
-    at least ``min_shared`` of them and neither series is constant there.
+    ``series`` has a row per ``name`` with the arrays ``slots`` and ``values``, and should be cheap
+    to read twice. A pair's Pearson correlation is taken over the slots that both have. It qualifies
+    if there are at least ``min_shared`` of them and neither series is constant there.
     """
     spark = series.sparkSession
-    names, slots = series.agg(*map(F.approx_count_distinct, ("name", "slot"))).first()
+    cells = series.select("name", F.explode("slots").alias("slot"))
+    names, slots = cells.agg(*map(F.approx_count_distinct, ("name", "slot"))).first()
     most = int(spark.conf.get(BLOCK_SERIES_SETTING, str(_DEFAULT_BLOCK_SERIES)))
     blocks = max(1, ceil(names / most), ceil(names * slots / _BLOCK_CELLS))
 
-    def reduce_block_pair(pair: tuple[int, int], values: pd.DataFrame) -> pd.DataFrame:
-        reduced = [reduce_tile(tile) for tile in _tiles(values, *pair, min_shared)]
+    def reduce_block_pair(pair: tuple[int, int], members: pd.DataFrame) -> pd.DataFrame:
+        reduced = [reduce_tile(tile) for tile in _tiles(members, *pair, min_shared)]
         return pd.concat(reduced) if reduced else pd.DataFrame()
 
     copies = (
@@ -70,14 +71,24 @@ def reduce_correlations(
     return pairs.applyInPandas(reduce_block_pair, schema)
 
 
-def _tiles(values: pd.DataFrame, lower: int, upper: int, min_shared: int) -> list[Tile]:
+def _as_matrix(series: pd.DataFrame) -> np.ndarray:
+    """A row for each series and a column for each slot that occurs, with NaN in the gaps."""
+    slots, columns = np.unique(np.concatenate(series["slots"].to_list()), return_inverse=True)
+    rows = np.repeat(np.arange(len(series)), series["slots"].map(len))
+    matrix = np.full((len(series), len(slots)), np.nan)
+    matrix[rows, columns] = np.concatenate(series["values"].to_list())
+    return matrix
+
+
+def _tiles(series: pd.DataFrame, lower: int, upper: int, min_shared: int) -> list[Tile]:
     """The tile of two blocks and its mirror image, or the one tile of a block with itself."""
-    table = values.pivot(index=["block", "name"], columns="slot", values="value").sort_index()
-    if not {lower, upper} <= set(table.index.levels[0]):
+    series = series.sort_values("name")
+    left, right = (series["block"].to_numpy() == block for block in (lower, upper))
+    if not (left.any() and right.any()):
         return []
-    left, right = table.loc[lower], table.loc[upper]
-    names, peers = left.index.to_numpy(), right.index.to_numpy()
-    correlation, shared = _correlate(left.to_numpy(), right.to_numpy(), min_shared)
+    matrix = _as_matrix(series)
+    names, peers = (series["name"].to_numpy()[side] for side in (left, right))
+    correlation, shared = _correlate(matrix[left], matrix[right], min_shared)
     if lower != upper:
         mirrored = Tile(peers, names, correlation.T, shared.T)
         return [Tile(names, peers, correlation, shared), mirrored]
@@ -105,7 +116,15 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_shared: int) -> tuple[np
     correlation[shared < min_shared] = np.nan
 
     doubtful = (spread_x <= _TRUSTED_SHARE * squares_x) | (spread_y <= _TRUSTED_SHARE * squares_y)
-    for row, column in np.argwhere(doubtful & (shared >= min_shared)):
-        pair = np.array([left[row], right[column]])[:, has_x[row] * has_y[column] > 0]
-        correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    doubtful &= shared >= min_shared
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        correlation[row, doubtful[row]] = _correlate_carefully(left[row], right[doubtful[row]])
     return np.clip(correlation, -1, 1), shared.astype(np.int64)
+
+
+def _correlate_carefully(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The correlations of ``one`` row with ``others``, centering each pair on its shared values."""
+    is_gap = np.isnan(one + others)
+    x, y = (_centered(np.where(is_gap, np.nan, side))[0] for side in (one, others))
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))

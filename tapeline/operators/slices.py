@@ -8,6 +8,7 @@ sample only decides where work is done; every row is kept, and no result depends
 """
 
 from collections.abc import Sequence
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,15 +39,20 @@ class Sliced(NamedTuple):
 
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sized_by: DataFrame | None = None,
+    max_share: float = inf,
 ) -> Sliced:
     """Label each row with the slice of its ``keys`` group that it lies in, by ascending ``order``.
 
     This runs a sampling job at once. If ``rows`` is costly to compute, ``sized_by`` names a
     cheaper table to sample, with the same key and order columns and a similar distribution.
+    ``max_share`` lowers the fair share to that many rows, for work that cannot spill to disk.
     """
     sized_by = rows if sized_by is None else sized_by
-    share = _exceeded_share(sized_by, keys)
+    share = _exceeded_share(sized_by, keys, max_share)
     if share is None:
         return Sliced(rows.withColumns({GROUP: F.lit(None).cast("long"), SLICE: F.lit(0)}), False)
 
@@ -91,7 +97,7 @@ def _sample_fraction(share: float) -> float:
     return min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / share)
 
 
-def _exceeded_share(rows: DataFrame, keys: Sequence[str]) -> float | None:
+def _exceeded_share(rows: DataFrame, keys: Sequence[str], max_share: float) -> float | None:
     """The number of rows that is a task's fair share, if some group has more than that."""
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_GROUP_ROWS_SETTING, str(_DEFAULT_MIN_GROUP_ROWS)))
@@ -100,7 +106,7 @@ def _exceeded_share(rows: DataFrame, keys: Sequence[str]) -> float | None:
     total, largest = sizes.agg(F.sum("count") / fraction, F.max("count") / fraction).first()
     if total is None:
         return None
-    share = max(least, total / _shuffle_partitions(spark))
+    share = max(least, min(total / _shuffle_partitions(spark), max_share))
     return share if largest > share else None
 
 
@@ -109,8 +115,8 @@ def _quantile_cuts(
 ) -> pa.Table:
     """One row per oversized group: its keys, a ``GROUP`` number and its ascending ``cuts``.
 
-    Whatever the size of the data, the sample has 64 rows per shuffle partition and the result at
-    most four cuts per shuffle partition, so it is safe to collect and to broadcast.
+    The sample has 64 rows, and the result at most four cuts, for each ``share`` of the rows. That
+    is a few values for each task that the work takes, so they are safe to collect and to broadcast.
     """
     samples_per_share = share * _sample_fraction(share)
     step = max(1, round(samples_per_share / _SLICES_PER_SHARE))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators.relations import join_on
-from tapeline.plans.comovement.returns import MIN_RETURNS, read_returns
+from tapeline.plans.comovement.returns import MIN_RETURNS, as_series, read_returns
 from tapeline.sources.scratch import materialize
 
 # Up to this many half-hours, one pass finds the factor. Longer histories iterate on a subspace.
@@ -47,16 +47,16 @@ def leading_factor(returns: DataFrame, one_pass_slots: int = _ONE_PASS_SLOTS) ->
     found from the top eigenvector of ZZ', whose size depends on the calendar alone, so the number
     of symbols only ever adds tasks.
     """
-    moments = returns.groupBy("symbol").agg(
-        F.collect_list(F.struct("slot", "value")).alias("series"),
+    series = as_series(
+        returns,
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("deviation"),
         _varies("value").alias("varies"),
     )
-    scores = F.transform("series.value", lambda value: (value - F.col("mean")) / F.col("deviation"))
+    scores = F.transform("values", lambda value: (value - F.col("mean")) / F.col("deviation"))
     columns = materialize(
-        moments.where(F.col("varies") & (F.size("series") >= MIN_RETURNS)).select(
-            "symbol", F.col("series.slot").alias("slot"), scores.alias("score")
+        series.where(F.col("varies") & (F.size("slots") >= MIN_RETURNS)).select(
+            "symbol", F.col("slots").alias("slot"), scores.alias("score")
         )
     )
     cells = columns.select("symbol", F.inline(F.arrays_zip("slot", "score")))

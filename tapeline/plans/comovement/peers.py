@@ -1,5 +1,6 @@
 """Pairs and groups of symbols with correlated returns. Every pair is considered."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeline.operators.components import component_roots
 from tapeline.operators.correlation import Tile, reduce_correlations
 from tapeline.operators.relations import join_on
-from tapeline.plans.comovement.returns import MIN_RETURNS, read_returns
+from tapeline.plans.comovement.returns import MIN_RETURNS, as_series, read_returns
 from tapeline.session import ship_with_tasks
 from tapeline.sources.scratch import materialize
 
@@ -23,8 +24,11 @@ _LINKS = "symbol string, anchor string, links long"
 _RANKING_PLACES = 9
 
 
-def _as_series(returns: DataFrame) -> DataFrame:
-    return materialize(returns.withColumnRenamed("symbol", "name"))
+def _reduce_pairs(
+    returns: DataFrame, reduce_tile: Callable[[Tile], pd.DataFrame], schema: str
+) -> DataFrame:
+    series = materialize(as_series(returns).withColumnRenamed("symbol", "name"))
+    return reduce_correlations(series, reduce_tile, schema, MIN_RETURNS)
 
 
 def _best_in_tile(tile: Tile, places: int) -> pd.DataFrame:
@@ -60,8 +64,7 @@ def _links_in_tile(tile: Tile, threshold: float) -> pd.DataFrame:
 
 def closest_peers(returns: DataFrame, places: int = 5) -> DataFrame:
     """For each symbol, the ``places`` others with the highest correlation; ties go by name."""
-    reducer = partial(_best_in_tile, places=places)
-    candidates = reduce_correlations(_as_series(returns), reducer, _PEERS, MIN_RETURNS)
+    candidates = _reduce_pairs(returns, partial(_best_in_tile, places=places), _PEERS)
     ranking = Window.partitionBy("symbol").orderBy(F.desc("score"), "peer")
     return (
         candidates.withColumn("place", F.row_number().over(ranking))
@@ -76,7 +79,7 @@ def group_by_comovement(returns: DataFrame, threshold: float = 0.7) -> DataFrame
     A group is named after its lowest symbol, and a symbol without links is a group of one.
     """
     reducer = partial(_links_in_tile, threshold=threshold)
-    links = materialize(reduce_correlations(_as_series(returns), reducer, _LINKS, MIN_RETURNS))
+    links = materialize(_reduce_pairs(returns, reducer, _LINKS))
     roots = component_roots(links.select("symbol", "anchor")).toDF("symbol", "group_symbol")
     sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
     members = (

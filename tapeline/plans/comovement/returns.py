@@ -1,6 +1,6 @@
 """Half-hour returns: the series on which symbols are compared."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import HALF_HOUR, clock_index
@@ -29,6 +29,17 @@ def half_hour_returns(quotes: DataFrame) -> DataFrame:
     return levels.select("symbol", "slot", change.alias("value")).where(F.col("value").isNotNull())
 
 
+def as_series(returns: DataFrame, *statistics: Column) -> DataFrame:
+    """One row per symbol with the arrays ``slots`` and ``values``, and any further ``statistics``.
+
+    The arrays have one element per half-hour, however heavily the symbol is quoted.
+    """
+    cells = F.collect_list(F.struct("slot", "value")).alias("cells")
+    packed = returns.groupBy("symbol").agg(cells, *statistics)
+    arrays = {"slots": F.col("cells.slot"), "values": F.col("cells.value")}
+    return packed.withColumns(arrays).drop("cells")
+
+
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half-hour returns of the warehouse at ``data_dir``."""
     return half_hour_returns(read_table(spark, data_dir, "quotes"))

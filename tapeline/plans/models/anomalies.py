@@ -4,6 +4,7 @@ Each measure is first compared with the symbol's own median day, so that symbols
 price are comparable, and then with the median symbol on that date, so that a market-wide busy day
 flags nobody. The score is the Mahalanobis distance of what remains. It is high if one measure is
 far out, and also if measures that usually go together part, such as a large move on little trading.
+Measures that rest on a handful of quotes vary by chance, and have to be further out to count.
 """
 
 import numpy as np
@@ -19,8 +20,9 @@ from tapeline.functions.prices import (
     twice_midpoint,
 )
 from tapeline.operators.relations import join_on
+from tapeline.operators.versions import latest_versions
 from tapeline.plans.prices.daily import summarize_days
-from tapeline.schema import SYMBOL_DAY
+from tapeline.schema import KINDS, SYMBOL_DAY
 from tapeline.sources.scratch import materialize
 from tapeline.sources.warehouse import read_market
 
@@ -69,17 +71,22 @@ def measure_symbol_days(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _with_residuals(days: DataFrame) -> DataFrame:
-    """Add ``residuals``: the log measures, less the symbol's median and then the date's."""
+    """Add ``residuals``: the log measures, less the symbol's median and then the date's.
+
+    ``chance`` is about the variance that they have only because quotes are few.
+    """
     own_history = Window.partitionBy("symbol")
     # A move is measured against the day's spread, below which it is only noise.
     noise = F.greatest(F.col("spread_bps"), F.lit(10.0))
     logs = [F.log1p(name) for name in MEASURES[:-1]] + [F.log(noise + F.abs("move_bps"))]
     own = days.withColumn("own", F.array(*(log - F.median(log).over(own_history) for log in logs)))
+    quotes = F.least("quote_count", F.median("quote_count").over(own_history))
+    own = own.withColumn("chance", 1 / (1 + quotes))
     medians = (F.percentile_approx(F.get("own", at), 0.5) for at in range(len(MEASURES)))
     market = own.groupBy("trade_dt").agg(F.array(*medians).alias("market"))
     residuals = F.zip_with("own", "market", lambda symbol, all_symbols: symbol - all_symbols)
     return join_on(own, market, ["trade_dt"], "inner").select(
-        *days.columns, residuals.alias("residuals")
+        *days.columns, residuals.alias("residuals"), "chance"
     )
 
 
@@ -99,12 +106,13 @@ def _whitening(days: DataFrame, deviations: list[Column]) -> np.ndarray:
 
 def score_symbol_days(days: DataFrame) -> DataFrame:
     """Add ``score``, ``is_unusual`` and ``main_measure``, the one that is furthest from normal."""
-    rows = materialize(_with_residuals(days))
+    rows = materialize(_with_residuals(materialize(days)))
     residuals = [F.get("residuals", at) for at in range(len(MEASURES))]
     spreads = rows.agg(*(F.percentile_approx(F.abs(value), 0.5) for value in residuals)).first()
+    sigmas = (max((spread or 0) / _MAD_PER_SIGMA, _MIN_SIGMA) for spread in spreads)
     deviations = [
-        F.coalesce(value / max((spread or 0) / _MAD_PER_SIGMA, _MIN_SIGMA), F.lit(0.0))
-        for value, spread in zip(residuals, spreads)
+        F.coalesce(value / F.sqrt(sigma**2 + F.col("chance")), F.lit(0.0))
+        for value, sigma in zip(residuals, sigmas)
     ]
     independent = [
         sum(value * weight for value, weight in zip(deviations, weights))
@@ -118,10 +126,12 @@ def score_symbol_days(days: DataFrame) -> DataFrame:
         rows.withColumn("score", F.sqrt(sum(value * value for value in independent)))
         .withColumn("is_unusual", F.col("score") > _UNUSUAL_SCORE)
         .withColumn("main_measure", F.greatest(*named)["name"])
-        .drop("residuals")
+        .drop("residuals", "chance")
     )
 
 
 def unusual_symbol_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's day, scored for unusual activity, spreads, volatility and moves."""
-    return score_symbol_days(measure_symbol_days(*read_market(spark, data_dir)))
+    # Repeats and corrected prices say something about the feed, not about the market.
+    latest = map(latest_versions, read_market(spark, data_dir), KINDS)
+    return score_symbol_days(measure_symbol_days(*latest))

@@ -3,10 +3,13 @@
 from tapeline.functions.sql import (
     EVENT_KEY,
     LISTING_DAY,
+    ON_TRADE_DATE,
     PAYLOAD,
+    POOLED_EVENTS,
     STAGED_EVENTS,
     TWO_SIDED_QUOTES,
     floor_time,
+    latest_events,
 )
 from tapeline.plans.liquidity.sql import STANDING_QUOTES
 
@@ -40,6 +43,12 @@ FROM quotes WHERE event_tm::TIME >= TIME '09:30:00' AND event_tm::TIME < TIME '1
 GROUP BY 1, 2
 """
 
+SYMBOL_DAY_COUNTS = f"""
+SELECT trade_dt, symbol, count(trade_pr) AS trade_count, count(bid_pr) AS quote_count
+FROM {latest_events(POOLED_EVENTS)}
+WHERE {ON_TRADE_DATE} AND (trade_pr > 0 OR bid_pr > 0 AND bid_pr <= ask_pr) GROUP BY 1, 2
+"""
+
 PRICE_DISCOVERY_SHARES = f"""
 WITH steps AS (
     SELECT *, {floor_time(30)} AS slot, level - lag(level) OVER (PARTITION BY trade_dt, symbol

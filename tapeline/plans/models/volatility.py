@@ -47,6 +47,7 @@ def _examples(ranges: DataFrame, is_training: Column) -> DataFrame:
     # The 1 on both sides draws the factor of a rarely seen time of day towards 1.
     factor = ((F.sum("scaled") + 1) / (F.sum("usual") + 1)).alias("factor")
     seasons = examples.where(is_training).groupBy("time_of_day").agg(factor)
+    # There are at most 48 half-hours in a day.
     return examples.join(F.broadcast(seasons), "time_of_day", "left").withColumn(
         "seasonal", F.col("usual") * F.coalesce("factor", F.lit(1.0))
     )

@@ -10,6 +10,7 @@ from decimal import Decimal
 from itertools import accumulate
 from math import isqrt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ ship_with_tasks(__name__)
 
 _CLIPPED = "passes int, kept long, removed long, low long, high long, total decimal(33,0)"
 
+# A histogram with more distinct prices than this is never handed to a single task.
+_MAX_BINS = 1_000_000
+
 # Ticks are split at this bit, so that sums of products of their halves fit in a decimal.
 _HALF_BITS = 30
 
@@ -51,9 +55,12 @@ def _clip_histogram(ticks: list[int], counts: list[int], sigmas: int) -> tuple:
 
 
 def _clip_in_tasks(histograms: DataFrame, sigmas: int) -> DataFrame:
-    @F.udf(returnType=_CLIPPED, useArrow=True)
-    def clip(ticks, counts):
-        return _clip_histogram(list(map(int, ticks)), list(map(int, counts)), sigmas)
+    @F.pandas_udf(_CLIPPED)
+    def clip(all_ticks: pd.Series, all_counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(
+            _clip_histogram(ticks.tolist(), counts.tolist(), sigmas)
+            for ticks, counts in zip(all_ticks, all_counts)
+        )
 
     bins = F.sort_array(F.collect_list(F.struct("ticks", "count"))).alias("bins")
     per_group = histograms.groupBy(*SYMBOL_DAY).agg(bins)
@@ -62,7 +69,7 @@ def _clip_in_tasks(histograms: DataFrame, sigmas: int) -> DataFrame:
 
 
 def _clip_distributed(histograms: DataFrame, sigmas: int) -> DataFrame:
-    """Clip the oversized groups, of which there are at most two per shuffle partition."""
+    """Clip the oversized groups. Each is a task's work or more, so few rows are collected."""
     spark, ticks = histograms.sparkSession, F.col("ticks")
     count = F.col("count").cast("decimal(16,0)")
     upper, lower = F.shiftright(ticks, _HALF_BITS), ticks % (1 << _HALF_BITS)
@@ -106,8 +113,8 @@ def clip_outliers(trades: DataFrame, sigmas: int = 3) -> DataFrame:
     of the remaining ones. The passes go on, without limit, until one removes nothing.
     """
     priced = trades.where(is_priced_trade())
-    counted = priced.groupBy(*SYMBOL_DAY, to_ticks("trade_pr").alias("ticks")).count()
-    histograms, any_cut = slice_groups(materialize(counted), SYMBOL_DAY, ["ticks"])
+    counted = materialize(priced.groupBy(*SYMBOL_DAY, to_ticks("trade_pr").alias("ticks")).count())
+    histograms, any_cut = slice_groups(counted, SYMBOL_DAY, ["ticks"], max_share=_MAX_BINS)
     clipped = _clip_in_tasks(histograms.where(F.col(GROUP).isNull()), sigmas)
     if any_cut:
         oversized = histograms.where(F.col(GROUP).isNotNull())

@@ -24,6 +24,9 @@ from tapeline.sources.warehouse import read_table
 
 ship_with_tasks(__name__)
 
+# A slice is summarized in memory, so a symbol's day is cut if it has more trades than this.
+_MAX_SHARE = 20_000_000
+
 _ORDER = (*EVENT_ORDER, "ticks")
 _ENDINGS = f"{GROUP} long, {SLICE} long, row long, low long, high long, finish array<long>"
 _ENTRIES = f"{GROUP} long, {SLICE} long, entry array<long>"
@@ -145,7 +148,8 @@ def range_bars(trades: DataFrame, range_bps: int = 100) -> DataFrame:
     day's last bar can have ``complete`` false.
     """
     priced = trades.where(is_priced_trade()).withColumn("ticks", to_ticks("trade_pr"))
-    sliced, any_cut = slice_groups(priced.select(*SYMBOL_DAY, *_ORDER), SYMBOL_DAY, _ORDER)
+    prices = priced.select(*SYMBOL_DAY, *_ORDER)
+    sliced, any_cut = slice_groups(prices, SYMBOL_DAY, _ORDER, max_share=_MAX_SHARE)
     one_slice = Window.partitionBy(*SYMBOL_DAY, SLICE).orderBy(*_ORDER)
     numbered = sliced.withColumn("row", F.row_number().over(one_slice))
     if any_cut:
@@ -157,7 +161,7 @@ def range_bars(trades: DataFrame, range_bps: int = 100) -> DataFrame:
             .groupBy(GROUP)
             .applyInArrow(lambda rows: _chain_slices(rows, range_bps), _ENTRIES)
         )
-        # One row per slice, so the size is bounded by the number of shuffle partitions.
+        # One short row per slice, as in the cuts that were broadcast to make the slices.
         entered = numbered.join(F.broadcast(entries), [GROUP, SLICE], "left")
     else:
         entered = numbered.withColumn("entry", F.lit(None).cast("array<long>"))

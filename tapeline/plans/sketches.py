@@ -24,8 +24,8 @@ _QUANTILE_ACCURACY = 2000
 _DISTINCT_LOG_SIZE = 15
 # Frequent items: a count is off by at most 3.5/4096 of the rows.
 _TRACKED_SYMBOLS = 3000
-# KLL: exact up to this many prices, and off by about 0.15% of the rows beyond.
-_MEDIAN_SKETCH_SIZE = 2048
+# KLL: exact up to this many prices, and off by under 0.35% of the rows in 99 of 100 cases beyond.
+_MEDIAN_SKETCH_SIZE = 800
 
 _BY_DAY_AND_OVERALL = [["exchange", "trade_dt"], ["exchange"]]
 

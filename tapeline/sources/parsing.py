@@ -56,7 +56,11 @@ _JSON_SCALAR = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null|NaN|-?Infinity)"
     r"(?!\s*+:)"
 )
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 # Stands for a JSON value whose type does not suit its field. No stripped text can equal it.
 _WRONG_TYPE = " "
@@ -109,14 +113,18 @@ def _decode_any_json(line: Column) -> Column:
     ignores text after the object. So every scalar is first rewritten to the string
     ``"<bare value>:<string value>"``, one half of which is empty. The line is then parsed in an
     array with an end marker, which comes out second only if the line is exactly one value. No
-    line can fake the marker, because all its own keys now start with a colon.
+    line can fake the marker, because all its own keys now start with a colon. ``error`` is set if
+    the parser skipped over a syntax error inside a value.
     """
     tagged = F.regexp_replace(line, _JSON_SCALAR, '"$2:$1"')
-    shape = T.ArrayType(_text_fields(*(f":{key}" for key in JSON_KEYS.values()), "end"))
-    parsed = F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":"."}]')), shape, _STRICT_JSON)
-
-    def texts(values: Column) -> Column:
-        is_one_value = (F.size(values) == 2) & F.get(values, 1)["end"].isNotNull()
+    wrapped = F.concat(F.lit('{"values":['), tagged, F.lit(',{"end":"."}]}'))
+    element = _text_fields(*(f":{key}" for key in JSON_KEYS.values()), "end")
+    shape = _text_fields("error").add("values", T.ArrayType(element))
+    parsed = F.from_json(wrapped, shape, _STRICT_JSON)
+
+    def texts(document: Column) -> Column:
+        values, is_sound = document["values"], document["error"].isNull()
+        is_one_value = is_sound & (F.size(values) == 2) & F.get(values, 1)["end"].isNotNull()
         record = F.get(values, 0)
         fields = (
             _json_text(record[f":{key}"], _FIELDS[name]).alias(key)

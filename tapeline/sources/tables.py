@@ -11,8 +11,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tapeline.operators.relations import no_rows
 from tapeline.sources.folders import Folder, WorkFolder
 
-# Holds the trade date of the rare rows whose date cannot be a folder name; otherwise null.
+# A trade date names its folder if it is plain. Any other is kept in a column of its own, in a
+# folder that is named after its digest.
+_PLAIN_DATE = r"\A[A-Za-z0-9./-]{1,24}\z"
 _VERBATIM_DATE = "verbatim_trade_dt"
+_DIGEST_LENGTH = 40
+
 _DATE_FOLDER = "trade_dt="
 _REDO = "_redo"
 _PUBLISHED = "_PUBLISHED"
@@ -66,8 +70,7 @@ class Table:
 
 
 def _folder_label(trade_dt: Column) -> Column:
-    """The trade date itself if it is short and has plain characters; otherwise a digest of it."""
-    return F.when(trade_dt.rlike(r"\A[\w./-]{1,24}\z"), trade_dt).otherwise(F.sha1(trade_dt))
+    return F.when(trade_dt.rlike(_PLAIN_DATE), trade_dt).otherwise(F.sha1(trade_dt))
 
 
 def _possible_labels(dates: Collection[str]) -> set[str]:
@@ -91,8 +94,14 @@ class DatedTable(Table):
         return StructType([*self.schema, StructField(_VERBATIM_DATE, StringType())])
 
     def _from_stored(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("trade_dt", F.coalesce(_VERBATIM_DATE, "trade_dt"))
-        return super()._from_stored(dated)
+        restored = {"trade_dt": F.coalesce(_VERBATIM_DATE, "trade_dt")}
+        if rows.isStreaming:
+            rows = rows.withColumns(restored)
+        elif Folder(self.spark, self.path).count(_DATE_FOLDER + "?" * _DIGEST_LENGTH):
+            # Plain dates are read apart, so that a filter on trade_dt can still skip their folders.
+            is_digest = F.length("trade_dt").eqNullSafe(_DIGEST_LENGTH)
+            rows = rows.where(~is_digest).unionByName(rows.where(is_digest).withColumns(restored))
+        return super()._from_stored(rows)
 
     def _to_stored(self, rows: DataFrame, rebalance: bool) -> DataFrame:
         date = F.col("trade_dt")
@@ -125,7 +134,7 @@ class DatedTable(Table):
         elif self.date_folders():
             return no_rows(self.spark, self.schema)
         else:
-            stored = self._reader().parquet(self.path).where(F.col("trade_dt").isin(*dates))
+            stored = self._reader().parquet(self.path)
         return self._from_stored(stored).where(F.col("trade_dt").isin(*dates))
 
     def overwrite(

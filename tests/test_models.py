@@ -28,13 +28,11 @@ from tests.support import (
     at,
     frame,
     grouped,
-    priced_trades,
     quote,
     records,
     run_sql,
     staged,
     trade,
-    two_sided_quotes,
     values,
 )
 
@@ -173,15 +171,20 @@ def test_fewer_distinct_profiles_give_fewer_clusters(spark):
 
 
 def test_every_symbol_day_is_measured_and_scored(spark, data_dir):
-    def count_per_day(rows):
-        dated = (row for row in rows if row.event_tm.date().isoformat() == row.trade_dt)
-        return Counter((row.trade_dt, row.symbol) for row in dated)
-
-    traded, quoted = map(count_per_day, (priced_trades(data_dir), two_sided_quotes(data_dir)))
-    days = plans.unusual_symbol_days(spark, data_dir).collect()
-    expected = [(*key, traded[key], quoted[key]) for key in traded + quoted]
-    assert sorted(day[:4] for day in days) == sorted(expected)
-    assert all(isfinite(day.score) and day.main_measure in MEASURES for day in days)
+    days = plans.unusual_symbol_days(spark, data_dir).toArrow()
+    counts = run_sql(sql.SYMBOL_DAY_COUNTS, data_dir)
+    assert_same_rows(days.select(counts.column_names), counts)
+    assert all(isfinite(day.score) and day.main_measure in MEASURES for day in records(days))
+
+
+def test_a_thin_symbol_may_vary_more_than_a_busy_one(spark):
+    days = [
+        (str(day), symbol, count, count, 60.0 if day == symbol else 20.0, 30.0, 40.0)
+        for symbol, count in enumerate([2, 2000, 2000, 2000, 2000])
+        for day in range(5)
+    ]
+    scored = score_symbol_days(spark.createDataFrame(days, ["trade_dt", "symbol", *MEASURES]))
+    assert values(scored.where("is_unusual"), "symbol") == [1, 2, 3, 4]
 
 
 def test_a_planted_anomaly_scores_highest_and_a_busy_market_flags_nobody(spark):

@@ -158,6 +158,17 @@ def test_components_of_long_shuffled_chains(spark):
     assert values(roots) == sorted(expected)
 
 
+def test_a_spike_outside_the_shared_slots_does_not_blur_a_correlation(spark):
+    ramp = [slot * 1e-9 for slot in range(12)]
+    series = {"flat": [0.1] * 12 + [5.0], "spiked": [*ramp, None, 5.0], "plain": ramp[::-1]}
+    cells = [(name, *cell) for name, returns in series.items() for cell in enumerate(returns)]
+    peers = closest_peers(spark.createDataFrame(cells, ["symbol", "slot", "value"]).dropna())
+    assert values(peers, "symbol", "peer", "correlation") == [
+        ("plain", "spiked", pytest.approx(-1)),
+        ("spiked", "plain", pytest.approx(-1)),
+    ]
+
+
 def test_tiled_correlations_equal_those_of_pandas(spark, split_finely):
     rng = np.random.default_rng(3)
     table = pd.DataFrame(rng.normal(size=(30, 10)), columns=list("abcdefghij"))

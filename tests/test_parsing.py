@@ -147,6 +147,7 @@ def test_json_values_of_other_types(spark):
                 as_json(TRADE) + " x": "malformed",
                 as_json(TRADE) + ',{"end":"."}]': "malformed",
                 as_json(TRADE).replace('"', "'"): "malformed",
+                as_json(TRADE)[:-1] + ', "bid_pr": [oops]}': "malformed",
                 "{}": "unknown_type",
                 as_json(TRADE).replace("symbol", "Symbol"): "missing_field",
                 as_json(TRADE)[:-1] + ', "symbol": null}': "bad_value",

@@ -50,6 +50,13 @@ def test_reading_a_date_does_not_open_the_others(table):
     assert values(table.read([])) == []
 
 
+def test_a_filter_on_the_date_skips_the_other_folders(spark, table):
+    table.replace_dates(priced(spark, {"no date": 3}))
+    # Deliberately not a Parquet file.
+    Path(table.path, f"trade_dt={EVE}", "broken.parquet").write_text("made up")
+    assert values(table.read().where(F.col("trade_dt") > EVE), "trade_pr") == [2, 3]
+
+
 def test_a_refresh_can_leave_a_date_empty(spark, table):
     table.refresh(priced(spark, {DAY: 3}), [EVE, DAY])
     assert values(table.read(), "trade_dt", "trade_pr") == [(DAY, 3)]
