@@ -14,9 +14,9 @@ from tapeline.jobs.end_of_day import load_staged, publishable, run_import
 from tapeline.jobs.tracker import ANALYTICS, INGESTION, SUCCESS, JobTracker
 from tapeline.plans.tape.enrichment import analytical_quotes
 from tapeline.schema import ANALYTICAL_QUOTE, EVENT_KEY, KINDS, QUOTE, TRADE
-from tapeline.session import side_by_side
+from tapeline.session import meanwhile, side_by_side
 from tapeline.sources.folders import Folder
-from tapeline.sources.scratch import materialize
+from tapeline.sources.scratch import materialize, scratch_scope
 from tapeline.sources.tables import distinct_dates, rows_per_date
 from tapeline.sources.warehouse import Warehouse
 
@@ -41,6 +41,11 @@ def compute_dates(warehouse: Warehouse, dates: Sequence[str]) -> DataFrame:
     return analytical_quotes(trades.read(dates), quotes.read(dates), prior_trades)
 
 
+@scratch_scope()
+def _publish_dates(warehouse: Warehouse, dates: Sequence[str]) -> None:
+    warehouse.analytical.replace_dates(compute_dates(warehouse, dates), rebalance=len(dates) > 1)
+
+
 def dates_affected_by_staging(warehouse: Warehouse) -> list[str]:
     """The staged dates, and the day after each staged trade date, which takes its close from it."""
     staged = warehouse.staged.read()
@@ -54,7 +59,7 @@ def run_analytics(warehouse: Warehouse, tracker: JobTracker, trade_dt: str | Non
     """Publish the analytical quotes of one date, by default the day before the tracker's."""
     trade_dt = trade_dt or (tracker.today - timedelta(days=1)).isoformat()
     with tracker.running(ANALYTICS):
-        warehouse.analytical.replace_dates(compute_dates(warehouse, [trade_dt]), rebalance=False)
+        _publish_dates(warehouse, [trade_dt])
 
 
 def _steps(sizes: Mapping[str, int], most_rows: int) -> Iterator[list[str]]:
@@ -92,7 +97,7 @@ def backfill(
 
     warehouse.analytical.create()
     for step in _steps(remaining, quotes_per_step):
-        warehouse.analytical.replace_dates(compute_dates(warehouse, step), rebalance=len(step) > 1)
+        _publish_dates(warehouse, step)
         progress.write_new(f"{uuid.uuid4().hex}.json", json.dumps(step))
         _log.info("%s: published %d dates, up to %s", name, len(step), step[-1])
     return list(remaining)
@@ -153,6 +158,7 @@ def analytics_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytical quotes that a reload from staging changes, tried out on a sandbox copy."""
     source = Warehouse(spark, data_dir)
     sandbox = source.sandbox("staged_events")
-    run_import(sandbox, JobTracker(sandbox), source)
-    backfill(sandbox)
+    originals = {kind.table: source.path(kind.table) for kind in KINDS}
+    with meanwhile(spark, run_import, sandbox, JobTracker(sandbox), source):
+        backfill(Warehouse(spark, sandbox.root, originals))
     return restate(sandbox)

@@ -4,6 +4,8 @@ Trades are first added up per second, before any shuffle. A window then holds on
 of a symbol's day, however heavily the symbol trades.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +34,15 @@ def totals_per_second(trades: DataFrame) -> DataFrame:
     return with_second(trades).groupBy(*SECOND_KEY).agg(*_totals())
 
 
-def trailing_sum(total: str, oldest: int, newest: int = 0) -> Column:
+def trailing_sum(
+    total: str, oldest: int, newest: int = 0, keys: Sequence[str] = SYMBOL_DAY
+) -> Column:
     """A per-second ``total`` added up from ``oldest`` to ``newest`` seconds ago, both included.
 
     Spark adds up a sliding frame anew for every row, but extends a growing one. The difference of
     two growing frames therefore costs the same for any span.
     """
-    seconds = Window.partitionBy(*SYMBOL_DAY).orderBy("second")
+    seconds = Window.partitionBy(*keys).orderBy("second")
 
     def until(age: int) -> Column:
         frame = seconds.rangeBetween(Window.unboundedPreceding, -age)

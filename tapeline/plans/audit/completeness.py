@@ -1,6 +1,6 @@
 """Signs of lost messages: missing sequence numbers, and exchanges that fell silent."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import (
@@ -17,16 +17,44 @@ from tapeline.functions.clock import (
 from tapeline.operators.scan import Previous, scan
 from tapeline.operators.versions import pooled_events
 from tapeline.schema import EXCHANGE_DAY, LISTING_DAY
+from tapeline.sources.scratch import materialize
 from tapeline.sources.warehouse import read_market
 
+_BLOCK_BITS = 64
+
+
+def _shift_left(bits: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), places)
+
+
+def _highest_number(bits: Column) -> Column:
+    """The highest number that ``bits`` mark in the row's block; null if they mark none."""
+    return F.when(bits != 0, F.col("block_start") + F.length(F.bin(bits)) - 1)
+
 
 def find_sequence_gaps(events: DataFrame) -> DataFrame:
-    """The ranges of numbers missing between each counter's lowest and highest one."""
+    """The ranges of numbers missing between each counter's lowest and highest one.
+
+    The numbers are marked as bits in blocks of 64 before the shuffle, which also removes repeats.
+    A gap can only end at a set bit whose lower neighbour is not set.
+    """
     counter = ("rec_type", *LISTING_DAY)
-    numbers = events.select(*counter, "event_seq_nb")
-    steps = scan(numbers, counter, ["event_seq_nb"], below=Previous("event_seq_nb"))
-    below, above = F.col("below").cast("long"), F.col("event_seq_nb").cast("long")
-    return steps.where(above - below > 1).select(
+    number, present = F.col("event_seq_nb"), F.col("present")
+    place = F.pmod(number, F.lit(_BLOCK_BITS))
+    blocks = events.groupBy(*counter, (number - place).cast("long").alias("block_start")).agg(
+        F.bit_or(_shift_left(1, place)).alias("present")
+    )
+    linked = scan(
+        materialize(blocks), counter, ["block_start"], earlier=Previous(_highest_number(present))
+    )
+    every_bit = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_BITS - 1)))
+    run_starts = linked.withColumn("bit", every_bit).where(
+        F.getbit(present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1))), "bit") == 1
+    )
+    lower_bits = present.bitwiseAND(F.bitwise_not(_shift_left(-1, F.col("bit"))))
+    below = F.coalesce(_highest_number(lower_bits), "earlier")
+    above = F.col("block_start") + F.col("bit")
+    return run_starts.where(above - below > 1).select(
         *counter,
         (below + 1).cast("int").alias("first_missing"),
         (above - 1).cast("int").alias("last_missing"),

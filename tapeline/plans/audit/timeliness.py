@@ -6,13 +6,23 @@ that :func:`~tapeline.operators.scan.scan` cuts into slices.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import HALF_HOUR, MICROS_PER_SECOND, MINUTE, duration, micros_between
+from tapeline.functions.clock import (
+    HALF_HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    clock_index,
+    duration,
+    micros_between,
+)
+from tapeline.operators.relations import join_on
+from tapeline.operators.rolling import trailing_sum
 from tapeline.operators.scan import GroupSum, RunningMax, RunningSum, scan
 from tapeline.operators.versions import pooled_events
 from tapeline.schema import EXCHANGE_DAY, TYPED_EVENT_KEY
+from tapeline.sources.scratch import materialize
 from tapeline.sources.warehouse import read_market
 
 _LATENESS_SECONDS = {"late_rows": 0, "over_1s": 1, "over_1m": MINUTE, "over_30m": HALF_HOUR}
@@ -23,18 +33,15 @@ def _with_both_times(events: DataFrame) -> DataFrame:
 
 
 def delay_percentiles(events: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles of the time from an event to its first arrival."""
+    """Exact nearest-rank percentiles of the time from an event to its first arrival.
+
+    Equal delays are counted first, so that only the distinct ones have to be put in order.
+    """
     feed = (*EXCHANGE_DAY, "rec_type")
-    rows = _with_both_times(events).withColumn("delay", micros_between("event_tm", "arrival_tm"))
-    delays = rows.groupBy(*TYPED_EVENT_KEY).agg(F.min("delay").alias("delay"))
-    ranked = scan(
-        delays.select(*feed, "delay"),
-        feed,
-        ["delay"],
-        sized_by=rows,
-        rank=RunningSum(F.lit(1)),
-        size=GroupSum(F.lit(1)),
-    )
+    first_delay = micros_between("event_tm", F.min("arrival_tm")).alias("delay")
+    delays = _with_both_times(events).groupBy(*TYPED_EVENT_KEY).agg(first_delay)
+    histogram = materialize(delays.groupBy(*feed, "delay").count())
+    ranked = scan(histogram, feed, ["delay"], rank=RunningSum("count"), size=GroupSum("count"))
     delay = F.col("delay")
 
     def percentile(percent: int) -> Column:
@@ -42,10 +49,10 @@ def delay_percentiles(events: DataFrame, percentiles: Sequence[int] = (50, 95, 9
         return F.min(F.when(is_reached, delay)).alias(f"p{percent}_us")
 
     return ranked.groupBy(*feed).agg(
-        F.count("*").alias("event_count"),
+        F.sum("count").alias("event_count"),
         *map(percentile, percentiles),
         F.max(delay).alias("max_us"),
-        F.count_if(delay < 0).alias("negative_count"),
+        F.sum(F.when(delay < 0, F.col("count")).otherwise(0)).alias("negative_count"),
     )
 
 
@@ -66,18 +73,47 @@ def measure_disorder(events: DataFrame) -> DataFrame:
     )
 
 
+def _near_peaks(messages: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """The ``messages`` that can be part of a peak, each with its day's ``message_count``.
+
+    Counts per clock second bound a load from both sides. It is at most the count of the seconds
+    that its window touches, and the peak is at least that of any whole seconds that fill a window.
+    """
+    day = Window.partitionBy(*EXCHANGE_DAY)
+    located = messages.withColumn("second", clock_index("arrival_tm"))
+    seconds = located.groupBy(*EXCHANGE_DAY, "second").count().withColumn("reach", F.lit(None))
+    # ``reach`` becomes the longest window whose peak may end in that second.
+    for length in sorted(windows):
+        touched = trailing_sum("count", length, keys=EXCHANGE_DAY)
+        filled = trailing_sum("count", length - 1, keys=EXCHANGE_DAY)
+        seconds = seconds.withColumns({"touched": touched, "filled": filled})
+        may_peak = F.col("touched") >= F.max("filled").over(day)
+        seconds = seconds.withColumn("reach", F.when(may_peak, length).otherwise(F.col("reach")))
+    near = materialize(
+        seconds.withColumn("message_count", F.sum("count").over(day))
+        .withColumn("second", F.explode(F.sequence(F.col("second") - F.col("reach"), "second")))
+        .select(*EXCHANGE_DAY, "second", "message_count")
+        .distinct()
+    )
+    return materialize(join_on(located, near, [*EXCHANGE_DAY, "second"], "inner"))
+
+
 def find_peak_loads(events: DataFrame, windows: Sequence[int] = (1, MINUTE)) -> DataFrame:
     """The most messages that arrived within any sliding window of each length, in seconds.
 
     A message adds 1 to a window's load when it arrives and takes it away when it is as old as the
-    window is long. The load is the running sum of those changes.
+    window is long. The load is the running sum of those changes. Messages that cannot be part of a
+    peak are not sorted, which lowers only loads that were below the peak anyway.
     """
     arrival = F.col("arrival_tm")
     moments = (
         F.struct((arrival + duration(age)).alias("at"), F.lit(-age).alias("minus_age"))
         for age in (0, *windows)
     )
-    changes = events.where(arrival.isNotNull()).select(*EXCHANGE_DAY, F.inline(F.array(*moments)))
+    messages = events.where(arrival.isNotNull()).select(*EXCHANGE_DAY, arrival)
+    changes = _near_peaks(messages, windows).select(
+        *EXCHANGE_DAY, "message_count", F.inline(F.array(*moments))
+    )
     arrives = F.col("minus_age") == 0
     loads = {
         f"load_{seconds}": RunningSum(
@@ -92,7 +128,7 @@ def find_peak_loads(events: DataFrame, windows: Sequence[int] = (1, MINUTE)) ->
             F.lit(seconds).alias("window_s"),
             F.max(load).alias("peak_count"),
             F.min(F.struct(-F.col(load), "at"))["at"].alias("peak_end_tm"),
-            F.count("*").alias("message_count"),
+            F.max("message_count").alias("message_count"),
         )
         for seconds, load in zip(windows, loads)
     )

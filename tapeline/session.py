@@ -1,8 +1,9 @@
 """Starting a Spark session, and running work on one."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -33,6 +34,15 @@ def side_by_side(
         return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[..., None], *arguments) -> Iterator[None]:
+    """Run a Spark action beside a block that does not depend on it, and wait for it at the end."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action), *arguments)
+        yield
+        running.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,11 +1,16 @@
 """Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.sources.folders import WorkFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,10 +23,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that loops pile none up."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
+    """A new, empty folder that lasts until its scope ends, or else the application."""
     folder = WorkFolder(spark, _shared_folder(spark), f"tapeline-{purpose}")
-    folder.remove_at_exit()
+    if removals := _scope.get():
+        removals.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder.path
 
 

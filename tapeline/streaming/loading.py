@@ -8,7 +8,7 @@ from tapeline.jobs.maintenance import merge_staged
 from tapeline.schema import COMMON_EVENT, KINDS
 from tapeline.sources.feeds import count_feed_files, restore_landing, stream_feeds
 from tapeline.sources.warehouse import Warehouse
-from tapeline.streaming.runner import REPLAY_BATCHES, checkpointed, replay
+from tapeline.streaming.runner import checkpointed, replay, replay_batch_size
 
 
 def start_staging(
@@ -41,7 +41,7 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged table after the archived feed files have been streamed into a sandbox."""
     sandbox = Warehouse(spark, data_dir).sandbox()
     landing = restore_landing(spark, data_dir)
-    files_per_batch = -(-count_feed_files(spark, landing) // REPLAY_BATCHES)
+    files_per_batch = replay_batch_size(count_feed_files(spark, landing))
     start_staging(sandbox, landing, files_per_batch=files_per_batch).awaitTermination()
     return sandbox.staged.read().select("feed", *COMMON_EVENT.names)
 

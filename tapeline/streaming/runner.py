@@ -30,13 +30,19 @@ def checkpointed(
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def replay(table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table, as a stream of at least ``batches`` batches if it has enough.
+def replay_batch_size(files: int) -> int:
+    """The files per batch that give ``REPLAY_BATCHES`` batches, or else as few more as possible."""
+    return max(1, min(ceil(files / REPLAY_BATCHES), (files - 1) // (REPLAY_BATCHES - 1)))
+
+
+def replay(table: Table) -> DataFrame:
+    """All rows of a stored table, as a stream of several batches.
 
     A batch is made of whole files, so a table with too few is first copied into smaller ones.
     """
     rows = table.read()
-    if len(rows.inputFiles()) < batches:
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
         table = Table(table.spark, f"{scratch_folder(table.spark, 'replay')}/rows", table.schema)
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(table.path)
-    return table.read_stream(max(1, len(table.read().inputFiles()) // batches))
+        rows_per_file = ceil(rows.count() / REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path)
+    return table.read_stream(replay_batch_size(len(table.read().inputFiles())))

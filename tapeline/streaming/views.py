@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapeline.functions.clock import clock_index
-from tapeline.operators.relations import cached, join_on
-from tapeline.session import side_by_side
+from tapeline.operators.relations import join_on
+from tapeline.session import meanwhile
 from tapeline.sources.folders import Folder
+from tapeline.sources.scratch import materialize, scratch_scope
 from tapeline.sources.tables import DatedTable, distinct_dates
 from tapeline.sources.warehouse import Warehouse
 from tapeline.streaming.runner import checkpointed, stream_home
@@ -87,6 +88,7 @@ class LiveView:
         self.table(warehouse).create()
         return checkpointed(rows, warehouse, self.name, every).foreachBatch(apply).start()
 
+    @scratch_scope()
     def apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one batch. Applying a batch again is harmless."""
         spark, home = warehouse.spark, stream_home(warehouse, self.name)
@@ -94,23 +96,22 @@ class LiveView:
 
         entries = self.condense(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         journal = DatedTable(spark, f"{home}/journal", entries.schema)
-        _, dates = side_by_side(
-            spark,
-            lambda action: action(),
-            [lambda: journal.replace_dates(entries, ["batch_id"]), lambda: distinct_dates(batch)],
-        )
-        history, table = journal.read(dates), self.table(warehouse)
-        # An earlier attempt may have stopped while replacing a folder, so then none is trusted.
-        if self.reach and is_first_attempt and table.date_folders(dates):
-            arrived = history.where(F.col("batch_id") == batch_id)
-            with cached(self.reach.cells_around(arrived)) as cells:
-                table.refresh(self._revise(table.read(dates), history, cells), dates)
+        table = self.table(warehouse)
+        with meanwhile(spark, journal.replace_dates, entries, ["batch_id"]):
+            dates = distinct_dates(batch)
+            # An earlier attempt may have stopped while replacing a folder, so then none is trusted.
+            can_revise = self.reach and is_first_attempt and table.date_folders(dates)
+            cells = materialize(self.reach.cells_around(entries)) if can_revise else None
+
+        history = journal.read(dates).drop("batch_id")
+        if can_revise:
+            table.refresh(self._revise(table.read(dates), history, cells), dates)
         else:
-            table.refresh(self.compute(history.drop("batch_id")), dates)
+            table.refresh(self.compute(history), dates)
 
     def _revise(self, results: DataFrame, history: DataFrame, cells: DataFrame) -> DataFrame:
         """``results`` with those in stale ``cells`` computed again."""
         select, time, stale = self.reach.select, self.reach.result_time, cells.where("stale")
-        fresh = self.compute(select(history.drop("batch_id"), "event_tm", cells, "left_semi"))
+        fresh = self.compute(select(history, "event_tm", cells, "left_semi"))
         kept = select(results, time, stale, "left_anti")
         return kept.unionByName(select(fresh, time, stale, "left_semi"))

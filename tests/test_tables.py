@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeline.schema import JOB_STATUS, TRADE
 from tapeline.sources.folders import Folder
-from tapeline.sources.scratch import materialize
+from tapeline.sources.scratch import materialize, scratch_folder, scratch_scope
 from tapeline.sources.tables import DatedTable, SnapshotTable
 from tests.support import DAY, EVE, data_files, frame, stopping, trade, values
 
@@ -94,3 +94,12 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_scope_removes_only_the_scratch_that_it_made(spark):
+    before = Path(scratch_folder(spark, "test"))
+    with scratch_scope():
+        inside = Path(scratch_folder(spark, "test"))
+        assert inside.exists()
+    after = Path(scratch_folder(spark, "test"))
+    assert [path.exists() for path in (before, inside, after)] == [True, False, True]
