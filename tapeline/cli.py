@@ -12,7 +12,7 @@ from tapeline.catalog import REPORTS, summary, takes_date
 from tapeline.jobs.analytics import backfill, restate, run_analytics
 from tapeline.jobs.daily import run_daily
 from tapeline.jobs.end_of_day import run_import, run_reload
-from tapeline.jobs.ingestion import quarantine_lines, run_ingestion
+from tapeline.jobs.ingestion import archive_feeds, quarantine_lines, run_ingestion
 from tapeline.jobs.maintenance import compact, merge_staged
 from tapeline.jobs.status import runs_from_changes
 from tapeline.jobs.tracker import ANALYTICS, FAILED, INGESTION, SUCCESS, JobRefused, JobTracker
@@ -44,9 +44,16 @@ def _parser() -> argparse.ArgumentParser:
     landing = _option("--landing", required=True, help="the folder with csv/*/* and json/*/*")
     output = _option("--output", help="a new folder for the result, instead of printing it")
     every = _option("--every", help='such as "1 minute"; by default catch up and stop')
+    merge = _option("--merge", action="store_true", help="keep stored events that the files lack")
     job = (
         root,
-        _option("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="kept apart"),
+        _option(
+            "--table",
+            nargs=2,
+            action="append",
+            metavar=("NAME", "PATH"),
+            help="a table that is kept outside the warehouse folder",
+        ),
         _option("--prefix", default="", help="the deployment's prefix in job ids"),
         _option("--today", type=date.fromisoformat, help="the run date in job ids"),
     )
@@ -56,8 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, text: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         return commands.add_parser(name, help=text, description=text, parents=options)
 
-    command("daily", "ingest, then publish the analytics of the dates that changed", *job, landing)
-    command("ingest", "stage the feed files, and publish trades and quotes", *job, landing)
+    command("daily", "ingest, then refresh the analytics that this affects", *job, landing, merge)
+    command("ingest", "stage the feed files, and publish trades and quotes", *job, landing, merge)
     command("normalize", "parse the feed files without loading them", landing, output)
     command("reload", "repeat the end-of-day load from staging", *job)
     analytics = command("analytics", "publish the analytical quotes of one date", *job)
@@ -72,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", "upsert the staged events into the stored tables", *job)
     command("compact", "remove repeats and old versions from the stored tables", *job)
     command("validate", "sort the stored rows into clean and rejected ones", *job, output)
+    command("archive", "add new feed files to the archive of numbered lines", *job, landing)
     command("quarantine", "set the rejected lines of the feed archive aside", *job)
 
     command("runs", "list the runs that the tracker has logged", *job, output)
@@ -113,9 +121,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     tracker = JobTracker(warehouse, args.prefix, args.today)
     match args.command:
         case "daily":
-            run_daily(warehouse, tracker, args.landing)
+            run_daily(warehouse, tracker, args.landing, args.merge)
         case "ingest":
-            run_ingestion(warehouse, tracker, args.landing)
+            run_ingestion(warehouse, tracker, args.landing, args.merge)
         case "reload":
             run_reload(warehouse, tracker)
         case "analytics":
@@ -133,6 +141,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             compact(warehouse)
         case "validate":
             return validate(warehouse)
+        case "archive":
+            archive_feeds(warehouse, args.landing)
         case "quarantine":
             quarantine_lines(warehouse, parse_archive(spark, args.warehouse))
         case "runs":

@@ -9,15 +9,15 @@ from tapeline.sources.feeds import restore_landing
 from tapeline.sources.warehouse import Warehouse
 
 
-def run_daily(warehouse: Warehouse, tracker: JobTracker, landing: str) -> None:
+def run_daily(warehouse: Warehouse, tracker: JobTracker, landing: str, merge: bool = False) -> None:
     """Take the feed files under ``landing`` all the way to the analytical quotes.
 
     If today's ingestion succeeded and its analytics failed, the run resumes with the dates that the
-    analytics did not finish.
+    analytics did not finish. See :func:`~tapeline.jobs.ingestion.run_ingestion` for ``merge``.
     """
     tracker.refuse_if_running(ANALYTICS)
     if (tracker.status(INGESTION), tracker.status(ANALYTICS)) != (SUCCESS, FAILED):
-        run_ingestion(warehouse, tracker, landing)
+        run_ingestion(warehouse, tracker, landing, merge)
     # Progress is named after the ingestion, so that dates are computed again after the next one.
     ingestion = f"{tracker.job_id(INGESTION)}-{tracker.write_count(INGESTION)}"
     with tracker.running(ANALYTICS):

@@ -1,25 +1,57 @@
-"""The ingestion job: from feed files through staging to the end-of-day tables."""
+"""The jobs that take in feed files: publishing their events, and archiving their lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.jobs.end_of_day import load_staged, published_events
+from tapeline.jobs.maintenance import merge_staged
 from tapeline.jobs.tracker import INGESTION, JobRefused, JobTracker
-from tapeline.sources.feeds import parse_archive, read_feeds, restore_landing
+from tapeline.sources.feeds import (
+    delivered_feeds,
+    parse_archive,
+    read_feeds,
+    read_numbered_lines,
+    restore_landing,
+)
+from tapeline.sources.parsing import PARSERS
+from tapeline.sources.scratch import materialize, scratch_scope
 from tapeline.sources.warehouse import Warehouse
 
 
-def run_ingestion(warehouse: Warehouse, tracker: JobTracker, landing: str) -> None:
+def run_ingestion(
+    warehouse: Warehouse, tracker: JobTracker, landing: str, merge: bool = False
+) -> None:
     """Stage every line under ``landing``, then publish the latest version of each event.
 
     Staging is replaced as a whole and the published tables date by date, so running the job again,
-    also after a stop, leaves the same tables.
+    also after a stop, leaves the same tables. With ``merge``, the stored events of those dates are
+    kept as well, which is what a delivery of late rows and corrections alone needs.
     """
     if warehouse.staged.is_stream_sink():
         raise JobRefused(f"{warehouse.staged.path} is staged continuously, and cannot be replaced.")
     with tracker.running(INGESTION):
         warehouse.staged.overwrite(read_feeds(warehouse.spark, landing), folders=["partition"])
-        load_staged(warehouse)
+        if merge:
+            merge_staged(warehouse, warehouse.staged.read())
+        else:
+            load_staged(warehouse)
+
+
+@scratch_scope()
+def archive_feeds(warehouse: Warehouse, landing: str) -> None:
+    """Add the lines under ``landing`` to ``csv_lines`` and ``json_lines``, unless they are there.
+
+    The reports on the feeds, and the quarantine, read these tables.
+    """
+    delivered = delivered_feeds(warehouse.spark, landing)
+    for feed in PARSERS:
+        table = warehouse.table(f"{feed}_lines")
+        table.create()
+        if feed in delivered:
+            lines = read_numbered_lines(warehouse.spark, landing, feed)
+            files = materialize(lines.select("source_file").distinct())
+            archived = table.read().join(files, "source_file", "left_semi")
+            table.append(lines.join(archived, ["source_file", "line_no"], "left_anti"))
 
 
 def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> None:

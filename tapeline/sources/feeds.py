@@ -1,24 +1,29 @@
 """The landing area, where exchanges drop text files under ``csv/*/*`` and ``json/*/*``."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tapeline.operators.relations import no_rows, spread, union_all
+from tapeline.operators.relations import join_on, no_rows, spread, union_all
 from tapeline.schema import STAGED_EVENT
 from tapeline.session import side_by_side
 from tapeline.sources.folders import Folder
 from tapeline.sources.parsing import PARSERS
-from tapeline.sources.scratch import scratch_folder
+from tapeline.sources.scratch import materialize, scratch_folder
 from tapeline.sources.warehouse import read_table
 
 
-def read_feeds(spark: SparkSession, landing: str) -> DataFrame:
-    """One staged event for every line in the landing area. A feed may have sent no files."""
+def delivered_feeds(spark: SparkSession, landing: str) -> list[str]:
+    """The feeds that have files in the landing area."""
     folder = Folder(spark, landing)
     if not any(map(folder.contains, PARSERS)):
         raise FileNotFoundError(f"{landing} has neither a csv nor a json folder.")
-    delivered = [feed for feed in PARSERS if folder.count(f"{feed}/*/*")]
+    return [feed for feed in PARSERS if folder.count(f"{feed}/*/*")]
+
+
+def read_feeds(spark: SparkSession, landing: str) -> DataFrame:
+    """One staged event for every line in the landing area. A feed may have sent no files."""
+    delivered = delivered_feeds(spark, landing)
     if not delivered:
         return no_rows(spark, STAGED_EVENT)
     return union_all(_read_feed(spark.read, landing, feed) for feed in delivered)
@@ -51,6 +56,33 @@ def _read_feed(reader: DataFrameReader | DataStreamReader, landing: str, feed: s
     return PARSERS[feed](lines).withColumn("raw_line", rejected_text).select(*STAGED_EVENT.names)
 
 
+def read_numbered_lines(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """Each line of a feed with its ``source_file`` below ``landing`` and its ``line_no`` there.
+
+    Tasks count the lines of the blocks that they read, and a block's numbers start after those of
+    the file's earlier blocks. So no file is sorted, or has to pass through one task.
+    """
+    # The path is a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    lines = materialize(
+        spark.read.text(f"{landing}/{feed}/*/*").select(
+            F.regexp_extract(path, rf".*/({feed}/.+/.+)", 1).alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("raw_line"),
+        )
+    )
+    block = ["source_file", "block"]
+    last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block"))
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select(*block, (last_line_no - F.col("last_serial")).alias("shift"))
+    )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return join_on(lines, shifts, block, "inner").select("source_file", line_no, "raw_line")
+
+
 def read_archive(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """The archived lines of ``feeds`` (by default both), each with the name of its ``feed``."""
     return union_all(

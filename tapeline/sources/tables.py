@@ -152,7 +152,7 @@ class DatedTable(Table):
         ``rows`` are replaced. ``rebalance=False`` saves a shuffle, and gives files of a good size
         if each task has the rows of one date or few.
         """
-        self.recover()
+        self._prepare()
         self._write(self._to_stored(rows, rebalance), "dynamic", folders)
 
     def refresh(self, rows: DataFrame, dates: Collection[str]) -> None:
@@ -176,8 +176,7 @@ class DatedTable(Table):
         folder, from which :meth:`recover` can finish the work. ``change`` must leave each date at
         least one row.
         """
-        self.create()
-        self.recover()
+        self._prepare()
         if dates is not None and not self.date_folders(dates):
             # These dates are all new, so there is nothing to lose.
             self.replace_dates(change(no_rows(self.spark, self.schema)))
@@ -195,6 +194,13 @@ class DatedTable(Table):
             if saved and not folder.contains(f"{redo}/{_PUBLISHED}"):
                 self._publish(redo)
 
+    def _prepare(self) -> None:
+        # Beside date folders, Spark would silently ignore such files.
+        if Folder(self.spark, self.path).count("part-*"):
+            raise ValueError(f"{self.path} is not laid out by date. Import it into a new table.")
+        self.create()
+        self.recover()
+
     def _publish(self, redo: str) -> None:
         saved = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/{redo}/rows")
         self._write(saved, "dynamic")

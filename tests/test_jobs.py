@@ -10,7 +10,7 @@ import pytest
 from tapeline.jobs.analytics import backfill, restate, run_analytics
 from tapeline.jobs.daily import run_daily
 from tapeline.jobs.end_of_day import published_events, run_reload
-from tapeline.jobs.ingestion import quarantine_lines, run_ingestion
+from tapeline.jobs.ingestion import archive_feeds, quarantine_lines, run_ingestion
 from tapeline.jobs.maintenance import compact, merge_staged
 from tapeline.jobs.tracker import ANALYTICS, FAILED, INGESTION, RUNNING, SUCCESS, JobRefused
 from tapeline.jobs.validation import validate
@@ -28,11 +28,11 @@ from tests.support import (
     deliver,
     frame,
     quote,
+    settings,
     staged,
     stopping,
     trade,
     values,
-    write_tables,
 )
 
 DERIVED = ("last_trade_pr", "last_mov_avg_pr", "close_pr", "bid_pr_mv", "ask_pr_mv")
@@ -245,13 +245,33 @@ def test_validation_puts_every_row_in_exactly_one_table(warehouse):
     assert values(report.where("rule = 'crossed'")) == [("Q", DAY, "crossed", 1, 2)]
 
 
-def test_quarantine_keeps_each_rejected_line_once(spark, warehouse, tmp_path):
-    texts = ["garbage", as_csv(trade("10:00:00", 1)), "garbage"]
-    lines = [
-        {"source_file": f"csv/{DAY}/X.txt", "line_no": number, "raw_line": text}
-        for number, text in enumerate(texts, start=1)
+def test_a_merged_delivery_of_late_rows_keeps_the_rest_of_its_dates(three_days, tracker, tmp_path):
+    late = deliver(tmp_path, f"csv/{MORROW}/X.txt", [as_csv(trade("16:00:00", 25))])
+    run_daily(three_days, tracker, late, merge=True)
+    assert values(three_days.events(TRADE).read([DAY]), "trade_pr") == [20, 25]
+    assert values(three_days.analytical.read(), "trade_dt", "close_pr") == [(DAY, 10), (MORROW, 25)]
+
+
+def test_the_archive_numbers_the_lines_of_a_file_that_many_tasks_read(spark, warehouse, tmp_path):
+    files = {
+        f"csv/{DAY}/X 1+%.txt": ["x" * (number % 7) for number in range(2000)],
+        f"csv/{MORROW}/X.txt": ["again", "", "again"],
+    }
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for name, lines in files.items():
+            archive_feeds(warehouse, deliver(tmp_path / "landing", name, lines))
+    assert values(warehouse.table("csv_lines").read()) == [
+        (name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)
     ]
-    archive = write_tables(tmp_path / "archive", csv_lines=lines)
+
+
+def test_quarantine_keeps_each_rejected_line_once(spark, warehouse, landing):
+    archive_feeds(warehouse, deliver(landing, f"csv/{DAY}/Y.txt", ["garbage"] * 2))
     for _ in range(2):
-        quarantine_lines(warehouse, parse_archive(spark, archive))
-    assert values(warehouse.table("rejected_lines").read(), "line_no") == [1, 3]
+        quarantine_lines(warehouse, parse_archive(spark, warehouse.root))
+    assert values(warehouse.table("rejected_lines").read()) == [
+        ("csv", f"csv/{DAY}/X.txt", 4, "", "blank"),
+        ("csv", f"csv/{DAY}/Y.txt", 1, "garbage", "malformed"),
+        ("csv", f"csv/{DAY}/Y.txt", 2, "garbage", "malformed"),
+        ("json", f"json/{DAY}/X.txt", 3, "{cut", "malformed"),
+    ]

@@ -57,6 +57,14 @@ def test_a_filter_on_the_date_skips_the_other_folders(spark, table):
     assert values(table.read().where(F.col("trade_dt") > EVE), "trade_pr") == [2, 3]
 
 
+def test_a_table_without_date_folders_can_be_read_but_not_changed(spark, warehouse):
+    trades = warehouse.events(TRADE)
+    priced(spark, {EVE: 1, DAY: 2}).write.parquet(trades.path)
+    assert values(trades.read([DAY]), "trade_pr") == [2]
+    with pytest.raises(ValueError, match="not laid out by date"):
+        trades.replace_dates(priced(spark, {DAY: 3}))
+
+
 def test_a_refresh_can_leave_a_date_empty(spark, table):
     table.refresh(priced(spark, {DAY: 3}), [EVE, DAY])
     assert values(table.read(), "trade_dt", "trade_pr") == [(DAY, 3)]
