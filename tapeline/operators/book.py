@@ -5,17 +5,20 @@ holds the ``fields`` of that exchange's latest quote that the caller asks for.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.asof import asof_join
 from tapeline.operators.relations import join_on, union_all
-from tapeline.operators.scan import Following, LastKnown, scan
+from tapeline.operators.scan import Following, LastKnown, Step, scan
 from tapeline.schema import LISTING_DAY, QUOTE_ORDER, SYMBOL_DAY
+from tapeline.sources.scratch import materialize
 
-# Up to this many exchanges are carried as one column each, in a single pass over the quotes.
-# With more, every moment is looked up on each exchange that quotes the symbol that day.
+# This many of the busiest exchanges are carried as a column each, in one pass over the quotes. Any
+# others, such as misspelled ones, are first consolidated among themselves and share one column.
 MAX_COLUMNS_SETTING = "spark.tapeline.book.maxExchangeColumns"
 _DEFAULT_MAX_COLUMNS = 32
 
@@ -27,53 +30,52 @@ def book_after_each_update(quotes: DataFrame, fields: Sequence[str]) -> DataFram
 
     The book stands until ``next_tm``, which is null for the day's last update.
     """
-    next_update = Following("event_tm")
-    exchanges = _few_exchanges(quotes)
-    if exchanges is None:
-        books = _look_up_books(quotes, quotes, fields, strict=False)
-        return scan(books, SYMBOL_DAY, ["event_tm"], sized_by=quotes, next_tm=next_update)
-    standing = _standing_quotes(exchanges, fields)
-    scanned = scan(quotes, SYMBOL_DAY, QUOTE_ORDER, next_tm=next_update, **standing)
-    last_of_moment = scanned.where(~F.col("next_tm").eqNullSafe(F.col("event_tm")))
-    book = F.array_compact(F.array(*standing)).alias("book")
-    return last_of_moment.select(*_MOMENT, "next_tm", book)
+    updates = _fill_books(quotes, fields, next_tm=Following("event_tm"))
+    last_of_moment = updates.where(~F.col("next_tm").eqNullSafe(F.col("event_tm")))
+    return last_of_moment.select(*_MOMENT, "next_tm", "book")
 
 
 def with_book_before(rows: DataFrame, quotes: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the ``book`` of each row's symbol as it stood just before the row's ``event_tm``."""
-    exchanges = _few_exchanges(quotes)
-    if exchanges is None:
-        return join_on(rows, _look_up_books(rows, quotes, fields, strict=True), _MOMENT, "left")
-    standing = _standing_quotes(exchanges, fields)
     # All other order columns of these rows are null, so they precede the quotes of their time.
     readers = rows.select(*_MOMENT, F.struct(*rows.columns).alias("reader"))
-    scanned = scan(union_all([readers, quotes]), SYMBOL_DAY, QUOTE_ORDER, **standing)
-    book = F.array_compact(F.array(*standing)).alias("book")
-    return scanned.where(F.col("reader").isNotNull()).select("reader.*", book)
+    filled = _fill_books(quotes, fields, readers)
+    return filled.where(F.col("reader").isNotNull()).select("reader.*", "book")
 
 
-def _few_exchanges(quotes: DataFrame) -> list[str] | None:
-    """The exchanges in ``quotes``, or None if there are none or too many for a column each."""
-    most = int(quotes.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(_DEFAULT_MAX_COLUMNS)))
-    found = quotes.select("exchange").distinct().orderBy("exchange").take(most + 1)
-    return [row.exchange for row in found] if 0 < len(found) <= most else None
-
-
-def _standing_quotes(exchanges: list[str], fields: Sequence[str]) -> dict[str, LastKnown]:
-    entry = F.struct(*fields)
-    return {
-        f"standing_{number}": LastKnown(F.when(F.col("exchange").eqNullSafe(exchange), entry))
-        for number, exchange in enumerate(exchanges)
+def _fill_books(
+    quotes: DataFrame, fields: Sequence[str], *readers: DataFrame, **steps: Step
+) -> DataFrame:
+    """The rows of ``quotes`` and ``readers``, with the ``book`` so far and further ``steps``."""
+    busiest, has_others = _busiest_exchanges(quotes)
+    is_from = [F.col("exchange").eqNullSafe(exchange) for exchange in busiest]
+    standing = {
+        f"standing_{number}": LastKnown(F.when(is_own, F.struct(*fields)))
+        for number, is_own in enumerate(is_from)
     }
+    rows, book = [quotes, *readers], F.array_compact(F.array(*standing))
+    if has_others:
+        others = materialize(quotes.where(~reduce(or_, is_from)))
+        updates = materialize(_look_up_books(others, fields))
+        # With a sequence number, these updates come after the readers of their time.
+        rows.append(updates.withColumn("event_seq_nb", F.lit(0)))
+        steps["others"] = LastKnown("book")
+        book = F.coalesce(F.concat("others", book), book)
+    filled = scan(union_all(rows), SYMBOL_DAY, QUOTE_ORDER, **standing, **steps)
+    return filled.withColumn("book", book)
+
+
+def _busiest_exchanges(quotes: DataFrame) -> tuple[list[str | None], bool]:
+    """The exchanges that get a column each, at least one, and whether there are any others."""
+    most = int(quotes.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(_DEFAULT_MAX_COLUMNS)))
+    found = quotes.groupBy("exchange").count().orderBy(F.desc("count"), "exchange").take(most + 1)
+    return [row.exchange for row in found[:most]] or [None], len(found) > most
 
 
-def _look_up_books(
-    rows: DataFrame, quotes: DataFrame, fields: Sequence[str], strict: bool
-) -> DataFrame:
-    """The book at each distinct moment of ``rows``, for any number of exchanges."""
+def _look_up_books(quotes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``book`` at each quote time, by a lookup on every exchange that quotes the symbol."""
     listings = quotes.select(*LISTING_DAY).distinct()
-    lookups = join_on(rows.select(*_MOMENT).distinct(), listings, SYMBOL_DAY, "inner")
-    found = asof_join(
-        lookups, quotes, LISTING_DAY, ["event_tm"], QUOTE_ORDER[1:], strict, entry=F.struct(*fields)
-    )
+    lookups = join_on(quotes.select(*_MOMENT).distinct(), listings, SYMBOL_DAY, "inner")
+    entry = F.struct(*fields)
+    found = asof_join(lookups, quotes, LISTING_DAY, ["event_tm"], QUOTE_ORDER[1:], entry=entry)
     return found.groupBy(*_MOMENT).agg(F.collect_list("entry").alias("book"))

@@ -15,6 +15,7 @@ from tapeline.schema import (
     TRADE,
     TYPED_EVENT_KEY,
 )
+from tapeline.sources.scratch import materialize
 from tapeline.sources.warehouse import read_market
 
 
@@ -70,7 +71,8 @@ def describe_listings(events: DataFrame) -> DataFrame:
     without it. ``usual_symbol`` and ``usual_exchange`` name the busiest listing that differs from
     it in case at most, which is the listing itself unless it is a misspelling.
     """
-    days = events.groupBy(*LISTING_DAY).agg(*_kind_counts()).where(calendar_date().isNotNull())
+    counted = materialize(events.groupBy(*LISTING_DAY).agg(*_kind_counts()))
+    days = counted.where(calendar_date().isNotNull())
     nth = F.row_number().over(Window.partitionBy("exchange").orderBy("trade_dt"))
     sessions = days.select(*EXCHANGE_DAY).distinct().withColumn("nth", nth)
     listings = (

@@ -66,9 +66,9 @@ class WorkFolder(Folder):
         super().__init__(spark, self.path)
         self.create()
 
-    def remove(self) -> None:
-        """Remove the folder with everything in it."""
-        self._files.delete(self._location, True)
+    def remove(self, name: str | None = None) -> None:
+        """Remove the folder with everything in it, or only its entry ``name``."""
+        self._files.delete(self._child(name) if name else self._location, True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

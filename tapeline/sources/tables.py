@@ -18,7 +18,10 @@ _VERBATIM_DATE = "verbatim_trade_dt"
 _DIGEST_LENGTH = 40
 
 _DATE_FOLDER = "trade_dt="
+
+# Spark's readers skip names that start with an underscore.
 _REDO = "_redo"
+_SAVED = "rows/_SAVED"
 _PUBLISHED = "_PUBLISHED"
 _OUTDATED = "_OUTDATED"
 
@@ -183,15 +186,17 @@ class DatedTable(Table):
             return
         redo = WorkFolder(self.spark, self.path, _REDO)
         self._to_stored(change(self.read(dates)), rebalance=True).write.parquet(f"{redo.path}/rows")
+        redo.write_new(_SAVED)
         self._publish(redo.name)
+        # The rows go before the mark that they are published, or a part could be published again.
+        redo.remove("rows")
         redo.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after it had saved its rows. Every write does this."""
         folder = Folder(self.spark, self.path)
         for redo in folder.names(f"{_REDO}-*"):
-            saved = folder.contains(f"{redo}/rows/_SUCCESS")
-            if saved and not folder.contains(f"{redo}/{_PUBLISHED}"):
+            if folder.contains(f"{redo}/{_SAVED}") and not folder.contains(f"{redo}/{_PUBLISHED}"):
                 self._publish(redo)
 
     def _prepare(self) -> None:

@@ -45,12 +45,14 @@ SCENARIOS = {
     "sample": ("sample_dir", {}),
     "awkward_split": ("awkward_dir", SPLIT_FINELY),
     "many_exchanges": ("awkward_dir", MANY_EXCHANGES),
+    "many_exchanges_split": ("awkward_dir", MANY_EXCHANGES | SPLIT_FINELY),
     "empty": ("empty_dir", {}),
 }
 COMPARED = [
     *(("sample", name) for name in STATEMENTS),
     *(("awkward_split", name) for name in STATEMENTS),
     *(("many_exchanges", name) for name in BOOK_REPORTS),
+    *(("many_exchanges_split", name) for name in BOOK_REPORTS),
 ]
 
 

@@ -10,7 +10,7 @@ from tapeline.schema import JOB_STATUS, TRADE
 from tapeline.sources.folders import Folder
 from tapeline.sources.scratch import materialize, scratch_folder, scratch_scope
 from tapeline.sources.tables import DatedTable, SnapshotTable
-from tests.support import DAY, EVE, data_files, frame, stopping, trade, values
+from tests.support import DAY, EVE, data_files, frame, settings, stopping, trade, values
 
 ODD_DATES = ["007", "1e3", "N/A", "", " ", "a=b%2F", "*", "é" * 200, "__HIVE_DEFAULT_PARTITION__"]
 
@@ -71,7 +71,8 @@ def test_a_refresh_can_leave_a_date_empty(spark, table):
 
 
 def test_a_stopped_rewrite_is_finished_once(spark, table):
-    with stopping(DatedTable, "_publish"):
+    no_success_files = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    with settings(spark, no_success_files), stopping(DatedTable, "_publish"):
         table.rewrite(lambda rows: rows.withColumn("event_seq_nb", F.lit(2)))
     # The worst moment to stop: the old folder is gone, and the new one is not in place yet.
     shutil.rmtree(Path(table.path, f"trade_dt={DAY}"))
