@@ -158,7 +158,7 @@ def scan(
     )
     slices = Window.partitionBy(GROUP).orderBy(SLICE)
     inherited = [step.inherit(F.col(name), slices).alias(name) for name, step in steps.items()]
-    # One row per slice, so the size is bounded by the number of shuffle partitions.
+    # One row per slice, and the number of slices is bounded whatever the size of the data.
     per_slice = F.broadcast(condensed.select(GROUP, SLICE, F.struct(*inherited).alias("_from")))
 
     one_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)

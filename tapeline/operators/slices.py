@@ -25,6 +25,9 @@ SLICE = "_slice"
 MIN_GROUP_ROWS_SETTING = "spark.tapeline.slices.minGroupRows"
 _DEFAULT_MIN_GROUP_ROWS = 50_000
 
+# The rows never make more shares than this, which bounds all that is collected and broadcast.
+_MAX_SHARES = 100_000
+
 # Slices are smaller than a fair share, because hashing may give several to one task.
 _SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 16
@@ -106,7 +109,8 @@ def _exceeded_share(rows: DataFrame, keys: Sequence[str], max_share: float) -> f
     total, largest = sizes.agg(F.sum("count") / fraction, F.max("count") / fraction).first()
     if total is None:
         return None
-    share = max(least, min(total / _shuffle_partitions(spark), max_share))
+    fair = min(total / _shuffle_partitions(spark), max_share)
+    share = max(fair, least, total / _MAX_SHARES)
     return share if largest > share else None
 
 
@@ -115,8 +119,8 @@ def _quantile_cuts(
 ) -> pa.Table:
     """One row per oversized group: its keys, a ``GROUP`` number and its ascending ``cuts``.
 
-    The sample has 64 rows, and the result at most four cuts, for each ``share`` of the rows. That
-    is a few values for each task that the work takes, so they are safe to collect and to broadcast.
+    The sample has 64 rows, and the result at most four cuts, for each ``share`` of the rows. As
+    the number of shares is bounded, the result is safe to collect and to broadcast.
     """
     samples_per_share = share * _sample_fraction(share)
     step = max(1, round(samples_per_share / _SLICES_PER_SHARE))

@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 
 _CLIPPED = "passes int, kept long, removed long, low long, high long, total decimal(33,0)"
 
-# A histogram with more distinct prices than this is never handed to a single task.
+# A histogram with more distinct prices than this counts as oversized.
 _MAX_BINS = 1_000_000
 
 # Ticks are split at this bit, so that sums of products of their halves fit in a decimal.
@@ -69,7 +69,7 @@ def _clip_in_tasks(histograms: DataFrame, sigmas: int) -> DataFrame:
 
 
 def _clip_distributed(histograms: DataFrame, sigmas: int) -> DataFrame:
-    """Clip the oversized groups. Each is a task's work or more, so few rows are collected."""
+    """Clip the oversized groups. Their number is bounded, so one row for each can be collected."""
     spark, ticks = histograms.sparkSession, F.col("ticks")
     count = F.col("count").cast("decimal(16,0)")
     upper, lower = F.shiftright(ticks, _HALF_BITS), ticks % (1 << _HALF_BITS)

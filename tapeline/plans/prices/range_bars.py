@@ -9,16 +9,19 @@ tells every slice which bar it really starts in.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType
 
 from tapeline.functions.prices import from_ticks, is_priced_trade, to_ticks
 from tapeline.operators.slices import GROUP, SLICE, slice_groups
-from tapeline.schema import EVENT_ORDER, SYMBOL_DAY
+from tapeline.schema import EVENT_ORDER, SYMBOL_DAY, TIME, schema_of
 from tapeline.session import ship_with_tasks
 from tapeline.sources.warehouse import read_table
 
@@ -30,9 +33,18 @@ _MAX_SHARE = 20_000_000
 _ORDER = (*EVENT_ORDER, "ticks")
 _ENDINGS = f"{GROUP} long, {SLICE} long, row long, low long, high long, finish array<long>"
 _ENTRIES = f"{GROUP} long, {SLICE} long, entry array<long>"
-_PIECES = (
-    f"trade_dt string, symbol string, {SLICE} int, row int, start_tm timestamp_ntz, open long, "
-    "end_tm timestamp_ntz, close long, high long, low long, trades long, bar_nb long, ends boolean"
+_PIECES = schema_of(
+    *SYMBOL_DAY,
+    **{SLICE: IntegerType(), "row": IntegerType()},
+    start_tm=TIME,
+    open=LongType(),
+    end_tm=TIME,
+    close=LongType(),
+    high=LongType(),
+    low=LongType(),
+    trades=LongType(),
+    bar_nb=LongType(),
+    ends=BooleanType(),
 )
 
 
@@ -46,12 +58,16 @@ class _Walk(NamedTuple):
 
 
 def _range_needed(opening: int, range_bps: int) -> int:
+    """``range_bps`` of the opening price, rounded up to whole ticks."""
     return -(-opening * range_bps // 10_000)
 
 
 def _advance(walk: _Walk, prices: np.ndarray, range_bps: int) -> tuple[_Walk, int]:
     """Walk to the end of the open bar, or else of ``prices``; also return the number of steps."""
-    complete, opening, low, high = walk if walk.opening else (walk.complete, *[int(prices[0])] * 3)
+    complete, opening, low, high = walk
+    if not opening:
+        opening = low = high = int(prices[0])
+    # The stride doubles, so a bar costs time in proportion to its own length.
     needed, taken, stride = _range_needed(opening, range_bps), 0, 64
     while taken < len(prices):
         ahead = prices[taken : taken + stride]
@@ -74,6 +90,7 @@ def _possible_endings(trades: pa.Table, range_bps: int) -> pa.Table:
     finish_from = {len(prices): _Walk()}
 
     def finish(start: int) -> _Walk:
+        """The state at the slice's end if a bar opens at ``start``. Walks that meet are shared."""
         path, at = [], start
         while at not in finish_from:
             walk, steps = _advance(_Walk(), prices[at:], range_bps)
@@ -96,23 +113,29 @@ def _possible_endings(trades: pa.Table, range_bps: int) -> pa.Table:
     return pa.Table.from_pylist([label | ending for ending in endings])
 
 
+def _cross_slice(walk: _Walk, endings: list[dict], range_bps: int) -> _Walk:
+    """The state after a slice, from the state before it and the slice's ordered ``endings``."""
+
+    def finish(ending: dict, complete: int) -> _Walk:
+        rest = _Walk(*ending["finish"])
+        return rest._replace(complete=complete + rest.complete)
+
+    if not walk.opening:
+        return finish(endings[0], walk.complete)
+    for ending in endings[1:]:
+        walk = walk._replace(low=min(walk.low, ending["low"]), high=max(walk.high, ending["high"]))
+        if walk.high - walk.low >= _range_needed(walk.opening, range_bps):
+            return finish(ending, walk.complete + 1)
+    return walk
+
+
 def _chain_slices(endings: pa.Table, range_bps: int) -> pa.Table:
     """For one oversized group: the state of the walk as it enters each slice."""
     rows = endings.sort_by([(SLICE, "ascending"), ("row", "ascending")]).to_pylist()
-    entries, walk, is_through = [], _Walk(), False
-    for ending in rows:
-        if ending["row"] < 0:
-            entries.append({GROUP: ending[GROUP], SLICE: ending[SLICE], "entry": list(walk)})
-            is_through = not walk.opening
-        elif is_through:
-            continue
-        else:
-            low, high = min(walk.low, ending["low"]), max(walk.high, ending["high"])
-            walk = walk._replace(low=low, high=high)
-            is_through = high - low >= _range_needed(walk.opening, range_bps)
-        if is_through:
-            rest = _Walk(*ending["finish"])
-            walk = rest._replace(complete=walk.complete + bool(walk.opening) + rest.complete)
+    entries, walk = [], _Walk()
+    for (group, number), own_endings in groupby(rows, key=itemgetter(GROUP, SLICE)):
+        entries.append({GROUP: group, SLICE: number, "entry": list(walk)})
+        walk = _cross_slice(walk, list(own_endings), range_bps)
     return pa.Table.from_pylist(entries)
 
 
@@ -135,10 +158,8 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], range_bps: int) -> Iterator[p
         first = batch.select([*SYMBOL_DAY, SLICE, "row", "event_tm", "ticks"]).take(starts)
         last = batch.select(["event_tm", "ticks"]).take(starts + sizes - 1)
         extremes = np.maximum.reduceat(prices, starts), np.minimum.reduceat(prices, starts)
-        yield pa.record_batch(
-            [*first.columns, *last.columns, *extremes, sizes, numbers, ends],
-            names=[column.split()[0] for column in _PIECES.split(", ")],
-        )
+        columns = [*first.columns, *last.columns, *extremes, sizes, numbers, ends]
+        yield pa.record_batch(columns, names=_PIECES.names)
 
 
 def range_bars(trades: DataFrame, range_bps: int = 100) -> DataFrame:
@@ -161,7 +182,7 @@ def range_bars(trades: DataFrame, range_bps: int = 100) -> DataFrame:
             .groupBy(GROUP)
             .applyInArrow(lambda rows: _chain_slices(rows, range_bps), _ENTRIES)
         )
-        # One short row per slice, as in the cuts that were broadcast to make the slices.
+        # One row per slice, and the number of slices is bounded whatever the size of the data.
         entered = numbered.join(F.broadcast(entries), [GROUP, SLICE], "left")
     else:
         entered = numbered.withColumn("entry", F.lit(None).cast("array<long>"))

@@ -66,6 +66,7 @@ def _stretches(trades: DataFrame) -> DataFrame:
 
 
 def _bursts(stretches: DataFrame) -> DataFrame:
+    """Join the stretches that follow each other closely. The window has one row per interval."""
     day = Window.partitionBy(*SYMBOL_DAY).orderBy("interval")
     follows_gap = F.col("start_tm") > F.lag("end_tm").over(day) + duration(_BURST_GAP)
     numbered = (

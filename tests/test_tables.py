@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,20 @@ def test_a_table_without_date_folders_can_be_read_but_not_changed(spark, warehou
         trades.replace_dates(priced(spark, {DAY: 3}))
 
 
+def test_a_large_date_is_written_by_several_tasks_and_a_small_one_by_one(spark, table):
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        f"if(id % 1000 = 0, '{EVE}', '{DAY}') AS trade_dt", "hash(id) AS event_seq_nb"
+    )
+    as_if_large = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with settings(spark, as_if_large):
+        table.replace_dates(rows.unionByName(priced(spark, {}), allowMissingColumns=True))
+    assert len(data_files(table, DAY)) > len(data_files(table, EVE)) == 1
+    assert table.read().count() == 100_000
+
+
 def test_a_refresh_can_leave_a_date_empty(spark, table):
     table.refresh(priced(spark, {DAY: 3}), [EVE, DAY])
     assert values(table.read(), "trade_dt", "trade_pr") == [(DAY, 3)]
@@ -105,6 +120,12 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_a_scope_removes_only_the_scratch_that_it_made(spark):
     before = Path(scratch_folder(spark, "test"))
     with scratch_scope():
