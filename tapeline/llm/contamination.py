@@ -29,7 +29,7 @@ from tapeline.operators.relations import union_all
 from tapeline.sources.scratch import materialize
 
 # Kana and ideographs are written without spaces, so each is a word of its own.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 _LEAK = pa.schema(

@@ -53,7 +53,9 @@ def read_pieces(path: str) -> list[bytes]:
     return sorted(listed - {b""} | {bytes([byte]) for byte in range(256)})
 
 
-def _lattices(words: pa.Array, trie: PieceTrie, columns: int) -> Iterator[tuple[np.ndarray, Lattice]]:
+def _lattices(
+    words: pa.Array, trie: PieceTrie, columns: int
+) -> Iterator[tuple[np.ndarray, Lattice]]:
     """Lattices of a bounded size, each with the numbers of the words that it holds.
 
     A word is spelled in lower case after a space. One that is too long enters in several parts.

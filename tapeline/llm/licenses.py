@@ -74,7 +74,8 @@ class NoticeFinder:
                 for edits in range(budget + 1)
             ]
             self._notices.append((phrase, label, patterns))
-            seeds += [(phrase[low:high], number, low) for low, high in pigeonholes(len(phrase), budget)]
+            for low, high in pigeonholes(len(phrase), budget):
+                seeds.append((phrase[low:high], number, low))
         self._seeds = SeedIndex(seeds)
 
     def _verify(self, plain: str, number: int, start: int) -> tuple[int, int, int, int] | None:
@@ -103,7 +104,8 @@ class NoticeFinder:
                 if edits == 0 or taken.isdisjoint(covered):
                     taken |= covered
                     phrase, label, _ = self._notices[number]
-                    notices.append((first, spans[first][0], spans[end - 1][1], phrase, label, edits))
+                    span = spans[first][0], spans[end - 1][1]
+                    notices.append((first, *span, phrase, label, edits))
         return {"n_words": plain.count(" ") - 1, "notices": sorted(notices)}
 
 

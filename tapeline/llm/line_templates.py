@@ -81,14 +81,13 @@ def _parse(batch: pa.RecordBatch, depth: int, max_fields: int) -> pa.RecordBatch
     ).filter(counts > 0)
 
 
-def _templates(lines: DataFrame, min_documents: int, similarity: float, min_bytes: int) -> DataFrame:
+def _templates(lines: DataFrame, min_support: int, similarity: float, min_bytes: int) -> DataFrame:
     """The ``template`` of each ``form`` of line that has enough frequent fields for one."""
     forms = lines.groupBy("form", "fields", "sizes").count()
-    fields = materialize(forms).select(
-        "form", "count", F.size("fields").alias("width"), F.inline(F.arrays_zip("fields", "sizes")).alias("field", "size")
-    )
+    each_field = F.inline(F.arrays_zip("fields", "sizes")).alias("field", "size")
+    fields = materialize(forms).select("form", "count", F.size("fields").alias("width"), each_field)
     support = fields.groupBy("field").agg(F.sum("count").alias("support"))
-    frequent = broadcast_if_small(materialize(support.where(F.col("support") >= min_documents)))
+    frequent = broadcast_if_small(materialize(support.where(F.col("support") >= min_support)))
     found = F.collect_list(F.struct("field", "support", "size")).alias("frequent")
     candidates = fields.join(frequent, "field").groupBy("form", "width").agg(found)
 
@@ -141,9 +140,11 @@ def find_template_lines(
         templates = materialize(_templates(lines, min_documents, similarity, min_bytes))
 
         place = ["doc_id", "text_hash", "line_no"]
-        matched = materialize(parsed.join(broadcast_if_small(templates), "form").select(*place, "template"))
+        matched = parsed.join(broadcast_if_small(templates), "form")
+        matched = materialize(matched.select(*place, "template"))
         usage = matched.groupBy("template").agg(
-            F.count_distinct("text_hash").alias("n_documents"), F.min(F.struct(*place)).alias("first")
+            F.count_distinct("text_hash").alias("n_documents"),
+            F.min(F.struct(*place)).alias("first"),
         )
         recurring = materialize(usage.where(F.col("n_documents") >= min_documents))
         is_first = F.struct(*place).eqNullSafe(F.col("first")).alias("is_first")
@@ -164,14 +165,15 @@ def drop_template_lines(
     """
     lines = find_template_lines(documents, **options)
     lines = lines.where("NOT is_first") if keep_first else lines
-    removals = materialize(lines.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("lines")))
+    by_document = lines.groupBy("doc_id", "text_hash")
+    removals = materialize(by_document.agg(F.collect_set("line_no").alias("lines")))
 
     def remaining(parts: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), removals["lines"])
         return F.array_join(F.transform(numbers, lambda number: F.get(parts, number)), "\n")
 
-    text = documents["text"]
-    cleaned = F.when(removals["lines"].isNull(), text).otherwise(bind(F.split(text, "\n"), remaining))
+    text, is_untouched = documents["text"], removals["lines"].isNull()
+    cleaned = F.when(is_untouched, text).otherwise(bind(F.split(text, "\n"), remaining))
     columns = [
         cleaned.alias(name) if name == "text" else documents[f"`{name.replace('`', '``')}`"]
         for name in documents.columns

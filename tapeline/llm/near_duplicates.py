@@ -89,7 +89,8 @@ def _sketches(texts: DataFrame, width: int, bands: int, bins_per_band: int) -> D
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    columns = "doc_id long, n_shingles long, digest binary, buckets array<long>"
+    return texts.mapInArrow(sketch, columns)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -127,13 +128,18 @@ def _full_sets(texts: DataFrame, stars: DataFrame, width: int) -> DataFrame:
     return needed.mapInArrow(shingle, "node long, shingles array<long>")
 
 
+def _surplus(common: Column, sizes: Column, min_percent: int) -> Column:
+    """Zero or more if two sets are linked, given their overlap and the sum of their sizes."""
+    return (100 + min_percent) * common - min_percent * sizes
+
+
 def _confirmed(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The candidate edges whose full sets are similar enough. The first end may be a hot one."""
     edges = candidates.toDF("hub", "node").distinct()
     both = edges.join(sets, "node").join(sets.toDF("hub", "hub_shingles"), "hub")
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
-    similar = (100 + min_percent) * common >= min_percent * sizes
+    similar = _surplus(common, sizes, min_percent) >= 0
     return both.where((sizes > 0) & similar).select("hub", "node")
 
 
@@ -143,7 +149,8 @@ def _component() -> Column:
 
 def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the spokes that share a bucket with one of another group."""
-    labelled = materialize(spokes.join(roots, "node", "left").select("bucket", "node", _component()))
+    rooted = spokes.join(roots, "node", "left")
+    labelled = materialize(rooted.select("bucket", "node", _component()))
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
     mixed = materialize(labelled.groupBy("bucket").agg(is_mixed).where("is_mixed"))
     return labelled.join(broadcast_if_small(mixed), "bucket", "semi").drop("bucket").distinct()
@@ -155,7 +162,8 @@ def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     ``rest`` counts the node's shingles from that one on, which bounds what the two can share.
     """
     size = F.size("shingles").cast("long").alias("size")
-    entries = materialize(sets.select("node", "component", size, F.explode("shingles").alias("shingle")))
+    shingle = F.explode("shingles").alias("shingle")
+    entries = materialize(sets.select("node", "component", size, shingle))
     shared = materialize(entries.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle")
     ranked = entries.join(shared, "shingle").withColumn("rest", F.count("*").over(commonest_first))
@@ -169,7 +177,7 @@ def _remaining_candidates(sets: DataFrame, min_percent: int) -> DataFrame:
     shingle's best holder is dropped before the join, and the shingle's largest component is not
     joined with itself. So neither a common passage nor a large group of copies gives all its pairs.
     """
-    slack = (100 + min_percent) * F.col("rest") - 2 * min_percent * F.col("size")
+    slack = _surplus(F.col("rest"), 2 * F.col("size"), min_percent)
     entries = materialize(_rarest_shingles(sets, min_percent).withColumn("slack", slack))
     by_component = entries.groupBy("shingle", "component").agg(
         F.count("*").alias("holders"), F.max("slack").alias("slack")
@@ -179,11 +187,11 @@ def _remaining_candidates(sets: DataFrame, min_percent: int) -> DataFrame:
         F.max_by("component", "holders").alias("largest"),
         F.max("slack").alias("best_slack"),
     )
-    contested = broadcast_if_small(materialize(by_shingle.where("components > 1 AND best_slack >= 0")))
-    viable = entries.join(contested, "shingle").where("slack + best_slack >= 0")
+    contested = materialize(by_shingle.where("components > 1 AND best_slack >= 0"))
+    viable = entries.join(broadcast_if_small(contested), "shingle").where("slack + best_slack >= 0")
     outsider, other = viable.where("component != largest").alias("a"), viable.alias("b")
     once = F.expr("b.component = b.largest OR a.component < b.component")
-    can_link = (100 + min_percent) * F.least("a.rest", "b.rest") >= min_percent * F.expr("a.size + b.size")
+    can_link = _surplus(F.least("a.rest", "b.rest"), F.expr("a.size + b.size"), min_percent) >= 0
     return outsider.join(other, "shingle").where(once & can_link).select("b.node", "a.node")
 
 

@@ -86,7 +86,9 @@ def _pieces(doc_ids: pa.Array, ids: Ragged, first: np.ndarray, window: int) -> p
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """Join the pieces of :func:`pack_documents` into one row per sequence.
 
     ``ids`` is padded to ``sequence_length``, ``n_tokens`` excludes the padding, and ``boundaries``

@@ -5,6 +5,7 @@ Everything runs as Spark SQL expressions.
 """
 
 import json
+import math
 from collections import defaultdict
 from dataclasses import asdict, dataclass
 
@@ -19,6 +20,7 @@ MAX_LANGUAGES = 512
 
 _REFERENCES = "array<struct<lang string, characters array<double>, words map<string, double>>>"
 _WINDOW_WORDS = 5
+_CLASSES = 6
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,8 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.17
-    max_word_distance: float = 0.3
+    max_char_distance: float = 0.15
+    max_word_distance: float = 0.22
     min_judged_chars: int = 40
     min_judged_words: int = 50
     noise: float = 2.0
@@ -52,7 +54,10 @@ def _words(text: Column) -> Column:
 
 
 def _character_counts(text: Column, word_chars: Column) -> Column:
-    """The numbers of spaces, other letters, capitals, digits, prose marks and other signs."""
+    """The counts of spaces, other letters, capitals, numbers, prose marks and other signs.
+
+    A run of digits counts once, so that one long number does not outweigh a short text.
+    """
 
     def classes(rest: Column) -> Column:
         capitals = F.length(without(rest, r"[^\p{Lu}\p{Lt}]+"))
@@ -60,7 +65,8 @@ def _character_counts(text: Column, word_chars: Column) -> Column:
         marks = F.length(without(rest, r"""[^.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]+"""))
         signs = F.length(rest) - capitals - digits - marks
         spaces, letters = F.length(text) - word_chars, word_chars - F.length(rest)
-        return F.array(spaces, letters, capitals, digits, marks, signs)
+        numbers = F.when(digits > 0, F.regexp_count(text, F.lit(r"\p{N}+"))).otherwise(0)
+        return F.array(spaces, letters, capitals, numbers, marks, signs)
 
     # Nearly all of a text goes in this one pass, so that the others are short.
     return bind(without(text, r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"), classes)
@@ -74,7 +80,7 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     """The distance between two arrays of shares that each sum to 1."""
 
     def both_ways(p: Column, q: Column) -> Column:
-        return sum(F.when(own > 0, own * F.log2(2 * own / (p + q))).otherwise(0.0) for own in (p, q))
+        return sum(F.zeroifnull(F.when(own > 0, own * F.log2(2 * own / (p + q)))) for own in (p, q))
 
     return F.sqrt(F.greatest(total(F.zip_with(first, second, both_ways)) / 2, F.lit(0.0)))
 
@@ -98,12 +104,13 @@ def fit_profiles(
         F.median(F.round("share", 3)).alias("share"), F.count("*").alias("documents")
     )
     characters = defaultdict(dict)
-    for row in medians.where(F.col("documents") >= min_documents).take(6 * MAX_LANGUAGES + 1):
+    frequent = medians.where(F.col("documents") >= min_documents)
+    for row in frequent.take(_CLASSES * MAX_LANGUAGES + 1):
         characters[row.lang][row["class"]] = row.share
     if len(characters) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} frequent values.")
 
-    is_profiled = F.array("lang").isin(*(F.array(F.lit(lang).cast("string")) for lang in characters))
+    is_profiled = F.isnull("lang") | F.col("lang").isin(*characters)
     words = _common_words(texts.where(is_profiled), common_words)
     return [
         LanguageProfile(lang, [share for _, share in sorted(characters[lang].items())], words[lang])
@@ -159,7 +166,7 @@ def _repeated_words(words: Column) -> Column:
     def count(hashes: Column) -> Column:
         # Hashes rule out most windows; the words themselves decide on the others.
         suspects = repeated(F.transform(hashes, entry))
-        spelled = F.transform(suspects, lambda start: entry(F.concat_ws(" ", *window(start)), start))
+        spelled = F.transform(suspects, lambda at: entry(F.concat_ws(" ", *window(at)), at))
         exact = bind(F.sort_array(repeated(spelled)), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact)
 
@@ -217,19 +224,18 @@ def _assessed(rows: DataFrame, profiles: list[LanguageProfile], rules: QualityRu
     )
     rows = with_computed(rows, nearest=_nearest(profiles)).select("*", "nearest.*")
 
-    def too_far(distance: str, limit: float, bins: int, length: str, least: int) -> Column:
-        by_chance = (bins - 1) / (8 * F.ln(F.lit(2)) * F.col(length))
-        exceeds = F.col(distance) ** 2 > limit**2 + rules.noise * by_chance
-        return F.when(F.col(length) >= max(least, 1), exceeds)
+    def too_far(distance: str, limit: float, bins: int, length: Column) -> Column:
+        by_chance = F.try_divide(F.lit(bins - 1), 8 * math.log(2) * length)
+        return F.col(distance) ** 2 > limit**2 + rules.noise * by_chance
 
     word_bins = max((len(profile.words) + 1 for profile in profiles), default=1)
-    odd_chars = too_far("char_distance", rules.max_char_distance, 6, "n_chars", rules.min_judged_chars)
-    odd_words = too_far("word_distance", rules.max_word_distance, word_bins, "n_words", rules.min_judged_words)
+    odd_chars = too_far("char_distance", rules.max_char_distance, _CLASSES, F.col("n_chars"))
+    odd_words = too_far("word_distance", rules.max_word_distance, word_bins, n_words)
     reason = (
         F.when(n_words < rules.min_words, "short")
         .when(100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words, "repetitive")
-        .when(odd_chars, "characters")
-        .when(odd_words, "words")
+        .when((F.col("n_chars") >= rules.min_judged_chars) & odd_chars, "characters")
+        .when((n_words >= rules.min_judged_words) & odd_words, "words")
     )
     judged = rows.withColumn("reason", reason).withColumn("kept", F.isnull("reason"))
     return judged.drop("text", "words", "n_chars", "char_shares", "word_counts", "nearest")

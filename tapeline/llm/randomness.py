@@ -56,19 +56,21 @@ def with_randomness(rows: DataFrame) -> DataFrame:
 
     ``encoding`` is the smallest alphabet that fits. The p-values are those of chi-squared tests on
     its symbols and on kinds of symbols, of the runs in its lower and upper half, and of the serial
-    correlation. ``p_value`` combines them by the rule of Simes; it is small if a token has a pattern.
+    correlation. ``p_value`` combines them by the rule of Simes, and is small for a pattern.
     """
     token, alphabet, values = F.col("token"), F.col("alphabet"), F.col("values")
     length, base = F.length(token).cast("double"), F.length(alphabet).cast("double")
     alphabets = F.map_from_arrays(F.lit(list(ALPHABETS)), F.lit(list(ALPHABETS.values())))
     rows = with_computed(rows, encoding=_encoding(token))
     rows = with_computed(rows, alphabet=alphabets[F.col("encoding")])
-    centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (base + 1) / 2)
+    middle = (base + 1) / 2
+    centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - middle)
     rows = with_computed(rows, values=F.when(alphabet.isNotNull(), centred))
 
     squares = total(F.transform(F.map_values(value_counts(values)), lambda count: count**2))
-    by_kind = F.zip_with(_kinds(token), _kinds(alphabet), lambda n, size: n**2 / F.greatest(size, F.lit(1)))
-    kinds = F.size(F.array_remove(_kinds(alphabet), 0))
+    sizes = _kinds(alphabet)
+    by_kind = F.zip_with(_kinds(token), sizes, lambda n, size: n**2 / F.greatest(size, F.lit(1)))
+    kinds = F.size(F.array_remove(sizes, 0))
     products = F.transform(values, lambda value, at: value * F.zeroifnull(F.get(values, at + 1)))
     crossings = F.size(F.filter(products, lambda product: product < 0))
     spread = F.sqrt(length - 1)

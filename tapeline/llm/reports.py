@@ -67,7 +67,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pieces of all documents lie in sequences of 2048 tokens, with their checksums."""
     pieces = pack_documents(read_documents(spark, data_dir), vocabulary_path(TRAINING_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds test items, how many, and the fewest edits to one."""
     documents = read_documents(spark, data_dir)
     leaks = find_leaks(documents, read_benchmark(spark, data_dir))
-    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.min("edits").alias("min_edits"))
+    found = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.min("edits").alias("min_edits")
+    )
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),

@@ -14,7 +14,10 @@ from tapeline.sources.scratch import materialize
 
 # The forms that make a secret whatever the tests say, in the order in which ties are listed.
 PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
 }
@@ -36,7 +39,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
 
     def locate(tokens: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))
-        steps = F.zip_with(gaps, tokens, lambda gap, token: F.length(gap).cast("long") + F.length(token))
+        steps = F.zip_with(gaps, tokens, lambda gap, token: F.length(gap) + F.length(token))
         return F.when(F.size(tokens) > 0, F.zip_with(tokens, bind(steps, running_totals), span))
 
     return F.coalesce(bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate), F.array())
@@ -82,7 +85,9 @@ def _not_dismissed(tokens: DataFrame, rate: float, min_length: int) -> DataFrame
     return judged.where("cutoff IS NULL OR level < cutoff").select(*tokens.columns)
 
 
-def find_secrets(documents: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.05
+) -> DataFrame:
     """One row per secret: ``doc_id``, ``kind``, and ``start`` up to ``end`` in code points.
 
     The kinds ``assign``, ``access`` and ``hex`` go by their form. ``random`` is a token of

@@ -139,8 +139,9 @@ class TokenStore:
                 yield pa.RecordBatch.from_pylist([chunk], _CHUNK)
 
         order = ["doc_id", F.xxhash64("text")]
-        shards = documents.select(document_id(), whole_text()).repartitionByRange(*order)
-        chunks = shards.sortWithinPartitions(*order).mapInArrow(write_shard, from_arrow_schema(_CHUNK))
+        texts = documents.select(document_id(), whole_text())
+        shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        chunks = shards.mapInArrow(write_shard, from_arrow_schema(_CHUNK))
         # Rows are large and already compressed; small row groups bound the memory of readers.
         layout = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 4}
         chunks.write.options(**layout).parquet(f"{self.path}/chunks", compression="none")

@@ -96,7 +96,8 @@ class SharedTokenizer(NamedTuple):
         for batch in bounded_batches(batches, max_bytes=8 << 20):
             ids = self.encoder().encode(batch["text"])
             if end_id is not None:
-                ids = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.sizes + 1))
+                ended = np.insert(ids.values, ids.offsets[1:], end_id)
+                ids = Ragged(ended, offsets_of(ids.sizes + 1))
             yield batch, ids
 
 
