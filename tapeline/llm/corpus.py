@@ -12,7 +12,7 @@ from tapeline.sources.scratch import scratch_folder, scratch_scope
 
 Built = TypeVar("Built")
 
-_MAX_BROADCAST_VALUES = "spark.tapeline.llm.maxBroadcastValues"
+MAX_BROADCAST_SETTING = "spark.tapeline.llm.maxBroadcastValues"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -
     """
     per_row = F.lit(len(table.columns)) if values_per_row is None else values_per_row
     values = table.agg(F.sum(per_row)).first()[0] or 0
-    limit = int(table.sparkSession.conf.get(_MAX_BROADCAST_VALUES, "500000"))
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, "500000"))
     return F.broadcast(table) if values <= limit else table
 
 
