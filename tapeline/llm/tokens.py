@@ -1,9 +1,11 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import os
+from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
-from itertools import chain
+from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -12,14 +14,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tapeline.llm.batches import (
-    Ragged,
-    WordMemo,
-    bounded_batches,
-    bounded_ranges,
-    byte_class,
-    offsets_of,
-)
+from tapeline.llm.batches import Ragged, WordMemo, bounded_batches, byte_class, offsets_of
 from tapeline.llm.corpus import once_per_worker
 
 _LETTER = byte_class([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
@@ -27,6 +22,7 @@ _STOP = byte_class(b".,\n")
 # In UTF-8, every white-space character starts with a control byte, a space or one of these four.
 _VISIBLE = ~byte_class([*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
+_WORDS_PER_CALL = 128
 _PROBE = "It's one of the  best, they said.\n\n\tIn 2024 the café's, ... 3.5 km.\nOf the end. "
 
 
@@ -55,20 +51,33 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        # It would add special tokens, and trim the offsets that tell words apart.
+        self._tokenizer.post_processor = None
         self._dtype = dtype
-        self._memo = WordMemo(self._tokenize)
-        probe = pa.array([_PROBE], pa.binary())
-        self._keeps_words_apart = self._by_word(probe).to_binary() == self._tokenize(probe)
-
-    def _tokenize(self, strings: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for start, end in bounded_ranges(Ragged.of(strings).sizes, 1 << 13):
-            some = strings[start:end].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), self._dtype)
-            parts.append(Ragged(flat, offsets_of(list(map(len, ids)))).to_binary())
-        return pa.concat_arrays(parts)
+        self._memo = WordMemo(self._new_words)
+        probe = pa.array([_PROBE])
+        self._keeps_words_apart = self._by_word(probe).to_binary() == self._whole(probe).to_binary()
+
+    def _whole(self, texts: pa.Array) -> Ragged:
+        encodings = (self._tokenizer.encode(text.as_py()) for text in texts)
+        ids = [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]
+        return Ragged.of(pa.array(ids, pa.binary()), self._dtype)
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. A call is costly, so words that a space sets off share one."""
+        data, offsets = Ragged.of(words)
+        second = np.append(data, np.uint8(0))[offsets[:-1] + 1]
+        joins = (data[offsets[:-1]] == ord(" ")) & (np.diff(offsets) > 1) & _VISIBLE[second]
+        joins[::_WORDS_PER_CALL] = False
+        spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids, starts = array("I"), array("q")
+        for first, end in pairwise([*np.flatnonzero(~joins).tolist(), len(spelled)]):
+            encoding = self._tokenizer.encode("".join(spelled[first:end]))
+            spans, places = encoding.offsets, accumulate(map(len, spelled[first : end - 1]))
+            starts.append(len(ids))
+            starts.extend([len(ids) + bisect_left(spans, (place,)) for place in places])
+            ids.extend(encoding.ids)
+        return Ragged(np.array(ids, self._dtype), np.append(starts, len(ids))).to_binary()
 
     def _by_word(self, strings: pa.Array) -> Ragged:
         texts = Ragged.of(strings)
@@ -80,7 +89,7 @@ class Encoder:
         """The ids of each text."""
         if self._keeps_words_apart:
             return self._by_word(texts)
-        return Ragged.of(self._tokenize(texts), self._dtype)
+        return self._whole(texts)
 
 
 class SharedTokenizer(NamedTuple):
