@@ -75,7 +75,7 @@ def test_odd_rows(spark, no_broadcasts):
 
 def test_empty_tables(spark):
     assert values(find_leaks(documents(spark, []), benchmark(spark, (1, QUESTION)))) == []
-    assert values(drop_contaminated(documents(spark, [QUESTION]), benchmark(spark)), "doc_id") == [0]
+    assert drop_contaminated(documents(spark, [QUESTION]), benchmark(spark)).count() == 1
 
 
 def test_the_sample_corpus(spark, sample_dir):

@@ -19,7 +19,8 @@ def recurring_lines(texts, least):
         for doc_id, text in enumerate(texts)
         for line_no, tokens in enumerate(map(str.split, text.split("\n")))
     }
-    support, users = Counter(field for fields in lines.values() for field in fields), defaultdict(list)
+    support = Counter(field for fields in lines.values() for field in fields)
+    users = defaultdict(list)
     for place, fields in lines.items():
         for level in sorted({support[field] for field in fields}, reverse=True):
             fixed = tuple(field for field in fields if support[field] >= level)
@@ -89,7 +90,8 @@ def test_odd_rows(spark):
 
 def test_the_sample_corpus_loses_its_frequent_lines_and_hardly_any_other(spark, sample_dir):
     def line_counts(table):
-        return Counter(line for text in set(values(table, "text")) for line in set(text.split("\n")))
+        texts = set(values(table, "text"))
+        return Counter(line for text in texts for line in set(text.split("\n")))
 
     before = line_counts(read_documents(spark, sample_dir))
     after = line_counts(texts_without_boilerplate(spark, sample_dir))

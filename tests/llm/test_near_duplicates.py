@@ -36,8 +36,8 @@ def assert_as_by_all_pairs(found, texts):
 
 @pytest.mark.parametrize("n_shingles", [4, 40, 4000])
 def test_bins_agree_as_often_as_sets_are_similar_even_if_most_are_empty(n_shingles):
-    shift = n_shingles // 4
-    texts = [numbered(at, at + n_shingles + 4, f"{pair}-") for pair in range(60) for at in (0, shift)]
+    starts = (0, n_shingles // 4)
+    texts = [numbered(at, at + n_shingles + 4, f"{pair}-") for pair in range(60) for at in starts]
     minima = signatures(shingle_sets(pa.array(texts), 5), 128)
     assert (minima != 0).all()
     assert (minima[::2] == minima[1::2]).mean() == pytest.approx(3 / 5, abs=0.02)

@@ -44,8 +44,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
         (doc_id, text, len(text)) for doc_id, text in expected.items()
     ]
     pieces = values(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids")
-    stream = [one for text in expected.values() for one in [*token_ids(TRAINING_TOKENIZER, text), 1]]
-    assert b"".join(piece for *_, piece in pieces) == as_bytes(stream)
+    encoded = [as_bytes([*token_ids(TRAINING_TOKENIZER, text), 1]) for text in expected.values()]
+    assert b"".join(piece for *_, piece in pieces) == b"".join(encoded)
 
 
 def test_an_empty_corpus(spark, tmp_path):

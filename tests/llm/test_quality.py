@@ -64,8 +64,8 @@ def test_verdicts(spark, profiles):
         (None, "short"),
         (" ".join(rare_words[:9]), "short"),
         (" ".join(rare_words[:10]), None),
-        (" ".join([phrase, *rare_words[5:45], phrase]), None),
-        (" ".join([phrase, *rare_words[5:44], phrase]), "repetitive"),
+        (f"{phrase} {prose('filler', 40)} {phrase}", None),
+        (f"{phrase} {prose('filler', 39)} {phrase}", "repetitive"),
         (prose("new", 300).upper(), "characters"),
         (prose("new", 300).replace(" ", "*** "), "characters"),
         (" ".join(rare_words), "words"),
@@ -92,7 +92,8 @@ def test_filtering_keeps_rows_as_they_are_and_measures_once(spark, profiles):
 def test_empty_tables(spark, profiles):
     nothing = documents(spark, [])
     assert values(assess_quality(nothing, profiles)) == fit_profiles(nothing) == []
-    assert values(assess_quality(documents(spark, [prose(1, 50), "hi"]), []), "kept") == [False, True]
+    without_profiles = assess_quality(documents(spark, ["hi", prose(1, 50)]), [])
+    assert values(without_profiles, "doc_id", "kept") == [(0, False), (1, True)]
 
 
 def test_the_sample_corpus_is_judged_like_its_labels_without_python(spark, sample_dir):

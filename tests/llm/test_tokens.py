@@ -111,7 +111,8 @@ def test_odd_rows_read_back_by_document_and_by_position(spark, tmp_path, plane_b
     store.write(odd_table(spark).sort("text"), tokenizer, chunk_size=999, plane_bits=plane_bits)
     ids = [[*token_ids(STORAGE_TOKENIZER, text), 1] for text in ODD_TEXTS]
     starts = accumulate(map(len, ids), initial=0)
-    assert values(store.documents()) == list(zip(ODD_IDS, starts, map(len, ids), map(as_bytes, ids)))
+    expected = zip(ODD_IDS, starts, map(len, ids), map(as_bytes, ids))
+    assert values(store.documents()) == list(expected)
 
     stream = [one for own in ids for one in own]
     for start, end in [(3, 2500), (len(stream) - 1, len(stream) + 5), (10**9, 10**10)]:
