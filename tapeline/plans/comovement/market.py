@@ -11,11 +11,11 @@ from tapeline.operators.relations import join_on
 from tapeline.plans.comovement.returns import MIN_RETURNS, as_series, read_returns
 from tapeline.sources.scratch import materialize
 
-# Up to this many half-hours, one pass finds the factor. Longer histories iterate on a subspace.
-_ONE_PASS_SLOTS = 512
-_SUBSPACE_WIDTH = 32
+# Each pass over the symbols multiplies this many vectors.
+_BLOCK_WIDTH = 48
 _RELATIVE_RESIDUAL = 1e-11
-_MAX_PASSES = 1000
+# Tasks spread out this many cells of the matrix at a time.
+_DENSE_CELLS = 1 << 22
 
 
 def _varies(column: str) -> Column:
@@ -40,7 +40,7 @@ def fit_betas(returns: DataFrame) -> DataFrame:
     return fits.where(F.col("varies") & (F.col("return_count") >= MIN_RETURNS)).drop("varies")
 
 
-def leading_factor(returns: DataFrame, one_pass_slots: int = _ONE_PASS_SLOTS) -> DataFrame:
+def leading_factor(returns: DataFrame) -> DataFrame:
     """The first principal component of the standardized returns, with missing ones taken as 0.
 
     With Z the matrix of half-hours by symbols, the loadings are the top eigenvector of Z'Z. That is
@@ -63,7 +63,7 @@ def leading_factor(returns: DataFrame, one_pass_slots: int = _ONE_PASS_SLOTS) ->
     calendar = cells.groupBy("slot").agg(F.sum("score"), F.count("*")).toArrow().sort_by("slot")
     slots, score_sums, cell_counts = (column.to_numpy() for column in calendar.columns)
 
-    eigenvalue, factor = _top_eigenpair(columns, slots, one_pass_slots)
+    eigenvalue, factor = _top_eigenpair(columns, slots)
     weights = factor * np.copysign(eigenvalue**-0.5, factor @ score_sums)
     per_slot = returns.sparkSession.createDataFrame(pa.table({"slot": slots, "weight": weights}))
     # Standardized returns have a mean square of 1, so their squares add up to their number.
@@ -79,39 +79,46 @@ def leading_factor(returns: DataFrame, one_pass_slots: int = _ONE_PASS_SLOTS) ->
     )
 
 
-def _top_eigenpair(
-    columns: DataFrame, slots: np.ndarray, one_pass_slots: int
-) -> tuple[float, np.ndarray]:
-    """The greatest eigenvalue of ZZ' and its unit eigenvector, by subspace iteration."""
+def _top_eigenpair(columns: DataFrame, slots: np.ndarray) -> tuple[float, np.ndarray]:
+    """The greatest eigenvalue of ZZ' and its unit eigenvector, by the block Lanczos method.
+
+    Every pass adds a block of vectors to the basis, in which the best estimate is then found. The
+    estimate is exact at the latest when the basis spans all half-hours.
+    """
     if len(slots) == 0:
         return 1.0, np.zeros(0)
-    width = len(slots) if len(slots) <= one_pass_slots else _SUBSPACE_WIDTH
-    image = np.random.default_rng(0).standard_normal((len(slots), width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image)[0]
-        image = _multiply_gram(columns, slots, basis)
-        values, vectors = np.linalg.eigh(basis.T @ image)
-        value, vector = float(values[-1]), basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - value * vector) <= _RELATIVE_RESIDUAL * value:
-            return value, vector
-    raise RuntimeError(f"No single factor stood out after {_MAX_PASSES} passes.")
-
-
-def _multiply_gram(columns: DataFrame, slots: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """ZZ' times ``basis``, as the sum of every symbol's contribution."""
+    basis, projected = np.zeros((len(slots), 0)), np.zeros((0, 0))
+    image = np.random.default_rng(0).standard_normal((len(slots), _BLOCK_WIDTH))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, image]))[0][:, basis.shape[1] :]
+        basis, width = np.hstack([basis, block]), block.shape[1]
+        image = _multiply_gram(columns, slots, block)
+        projected = np.pad(projected, (0, width))
+        projected[:, -width:] = basis.T @ image
+        values, vectors = np.linalg.eigh(projected, UPLO="U")
+        residual = (image - basis @ projected[:, -width:]) @ vectors[-width:, -1]
+        if len(values) == len(slots) or np.linalg.norm(residual) <= _RELATIVE_RESIDUAL * values[-1]:
+            return float(values[-1]), basis @ vectors[:, -1]
+
+
+def _multiply_gram(columns: DataFrame, slots: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """ZZ' times ``block``, as the sum of every symbol's contribution."""
+    symbols_at_once = max(1, _DENSE_CELLS // len(slots))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(basis.shape)
+        product = np.zeros(block.shape)
         for batch in batches:
-            for own_slots, own_scores in zip(batch["slot"], batch["score"]):
-                rows = slots.searchsorted(own_slots.values.to_numpy())
-                scores = own_scores.values.to_numpy()
-                product[rows] += np.outer(scores, scores @ basis[rows])
+            for start in range(0, len(batch), symbols_at_once):
+                slot, score = batch.slice(start, symbols_at_once).columns
+                symbol = np.repeat(np.arange(len(slot)), slot.value_lengths())
+                scores = np.zeros((len(slot), len(slots)))
+                scores[symbol, slots.searchsorted(slot.flatten())] = score.flatten()
+                product += scores.T @ (scores @ block)
         yield pa.record_batch({"cell": np.arange(product.size), "part": product.ravel()})
 
     parts = columns.select("slot", "score").mapInArrow(add_up, "cell long, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("sum")).toArrow().sort_by("cell")
-    return cells["sum"].to_numpy().reshape(basis.shape)
+    return cells["sum"].to_numpy().reshape(block.shape)
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:

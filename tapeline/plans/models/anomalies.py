@@ -21,13 +21,13 @@ from tapeline.functions.prices import (
 )
 from tapeline.operators.relations import join_on
 from tapeline.operators.versions import latest_versions
-from tapeline.plans.prices.daily import summarize_days
-from tapeline.schema import KINDS, SYMBOL_DAY
+from tapeline.schema import KINDS, SYMBOL_DAY, TRADE_ORDER
 from tapeline.sources.scratch import materialize
 from tapeline.sources.warehouse import read_market
 
 MEASURES = ("trade_count", "quote_count", "spread_bps", "volatility_bps", "move_bps")
 
+_CLOSING_TRADES = 5
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_PER_SIGMA = 0.6745
 # Differences below about 2% never count as a whole deviation, however steady the measure is.
@@ -39,18 +39,30 @@ _SHRINKAGE = 0.1
 _UNUSUAL_SCORE = 4.53
 
 
+def _measure_trading(trades: DataFrame) -> DataFrame:
+    """Each symbol's daily ``trade_count`` and ``move_bps``."""
+    priced = trades.where(is_priced_trade() & falls_on_trade_date())
+    last_first = Window.partitionBy(*SYMBOL_DAY).orderBy(*map(F.desc, TRADE_ORDER))
+    close, history = F.col("close"), Window.partitionBy("symbol").orderBy("trade_dt")
+    moves = (
+        priced.withColumn("from_end", F.row_number().over(last_first))
+        .where(F.col("from_end") <= _CLOSING_TRADES)
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.median("trade_pr").alias("close"))
+        .withColumn("move_bps", 10_000 * log_ratio(close, F.lag(close).over(history)))
+    )
+    counts = priced.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("trade_count"))
+    return join_on(counts, moves, SYMBOL_DAY, "inner")
+
+
 def measure_symbol_days(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """The ``MEASURES`` of each symbol and real date; one that cannot be taken is null.
 
     ``volatility_bps`` is the root mean square of the midpoint's half-hour ranges, and ``move_bps``
-    the log change of the close since the symbol's last session.
+    the log change of the close since the symbol's last session. The close is the median of the
+    day's last five trades, so that one bad print moves neither this day nor the next.
     """
-    close, level = F.col("close_pr"), twice_midpoint()
-    traded = summarize_days(trades.where(is_priced_trade() & falls_on_trade_date())).select(
-        *SYMBOL_DAY,
-        "trade_count",
-        (10_000 * log_ratio(close, close - F.col("change_pr"))).alias("move_bps"),
-    )
+    traded, level = _measure_trading(trades), twice_midpoint()
     quoted = (
         quotes.where(is_two_sided_quote() & falls_on_trade_date())
         .groupBy(*SYMBOL_DAY, clock_index("event_tm", HALF_HOUR))

@@ -11,18 +11,30 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import HALF_HOUR, clock_index
 from tapeline.functions.prices import is_two_sided_quote, twice_midpoint
-from tapeline.operators.scan import Previous, scan
+from tapeline.operators.scan import Following, Previous, scan
 from tapeline.operators.versions import greatest_per_key
 from tapeline.schema import LISTING, LISTING_DAY, QUOTE_ORDER, SYMBOL_DAY
 from tapeline.sources.warehouse import read_table
 
-# A larger log step between two quotes is taken for a bad quote, or the recovery from one.
-MAX_STEP = 0.03
+# A quote is bad if it lies this many times further outside its neighbours than they are wide.
+_REVERSAL_RATIO = 3
 
 # A smaller sum of squared changes is rounding noise.
 _NO_CHANGE = 1e-20
 
 
+def _without_bad_quotes(quotes: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """Drop each quote that its exchange takes back at once. A lasting jump stays, at any size."""
+    sides = F.struct(F.log("bid_pr").alias("bid"), F.log("ask_pr").alias("ask"))
+    neighbours = {"before": Previous(sides), "after": Following(sides)}
+    linked = scan(quotes, LISTING, ["trade_dt", "event_tm"], sized_by, **neighbours)
+    low, high = F.least("before.bid", "after.bid"), F.greatest("before.ask", "after.ask")
+    outside = F.greatest(low - F.col("level"), F.col("level") - high)
+    is_enclosed = F.isnotnull("before") & F.isnotnull("after")
+    is_bad = is_enclosed & (outside > _REVERSAL_RATIO * (high - low))
+    return linked.where(~is_bad).select(*LISTING_DAY, "event_tm", "draw", "level")
+
+
 def discovery_shares(quotes: DataFrame, horizon: int = HALF_HOUR) -> DataFrame:
     """Each exchange's part in a symbol's price changes over clock intervals of ``horizon`` seconds.
 
@@ -34,14 +46,14 @@ def discovery_shares(quotes: DataFrame, horizon: int = HALF_HOUR) -> DataFrame:
     valid = quotes.where(is_two_sided_quote())
     # Quotes with the same time are put in an order that favours no exchange.
     ranked = valid.withColumn("draw", F.md5(F.concat_ws(":", "exchange", "event_seq_nb")))
-    updates = greatest_per_key(ranked, [*LISTING_DAY, "event_tm"], QUOTE_ORDER[1:]).select(
-        *LISTING_DAY, "event_tm", "draw", F.log(twice_midpoint().cast("double")).alias("level")
-    )
+    standing = greatest_per_key(ranked, [*LISTING_DAY, "event_tm"], QUOTE_ORDER[1:])
+    level = F.log(twice_midpoint().cast("double") / 2)
+    updates = _without_bad_quotes(standing.withColumn("level", level), sized_by=valid)
     path = scan(updates, SYMBOL_DAY, ["event_tm", "draw"], sized_by=ranked, was=Previous("level"))
     step = F.col("level") - F.col("was")
     credited = path.groupBy(*LISTING_DAY, clock_index("event_tm", horizon).alias("slot")).agg(
         F.count("*").alias("updates"),
-        F.sum(F.when(F.abs(step) <= MAX_STEP, step).otherwise(0)).alias("own"),
+        F.sum(F.zeroifnull(step)).alias("own"),
     )
 
     # From here on there is one row per exchange in each window.

@@ -50,12 +50,20 @@ WHERE {ON_TRADE_DATE} AND (trade_pr > 0 OR bid_pr > 0 AND bid_pr <= ask_pr) GROU
 """
 
 PRICE_DISCOVERY_SHARES = f"""
-WITH steps AS (
+WITH lasting AS (
+    SELECT *, ln((bid_pr::DECIMAL(19, 4) + ask_pr)::DOUBLE / 2) AS level,
+        ln(least(lag(bid_pr) OVER w, lead(bid_pr) OVER w)) AS low,
+        ln(greatest(lag(ask_pr) OVER w, lead(ask_pr) OVER w)) AS high
+    FROM {STANDING_QUOTES}
+    WINDOW w AS (PARTITION BY symbol, exchange ORDER BY trade_dt, event_tm)
+    QUALIFY lag(bid_pr) OVER w IS NULL OR lead(bid_pr) OVER w IS NULL
+        OR greatest(low - level, level - high) <= 3 * (high - low)
+), steps AS (
     SELECT *, {floor_time(30)} AS slot, level - lag(level) OVER (PARTITION BY trade_dt, symbol
         ORDER BY event_tm, md5(exchange || ':' || event_seq_nb)) AS step
-    FROM (SELECT *, ln(bid_pr::DECIMAL(19, 4) + ask_pr) AS level FROM {STANDING_QUOTES})
+    FROM lasting
 ), credited AS (
-    SELECT *, if(abs(step) <= 0.03, step, 0) AS own,
+    SELECT *, coalesce(step, 0) AS own,
         sum(own) OVER (PARTITION BY trade_dt, symbol, slot) AS change
     FROM steps
 ), listings AS (

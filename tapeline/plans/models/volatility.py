@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +11,9 @@ from tapeline.functions.prices import is_two_sided_quote, log_ratio, to_ticks
 from tapeline.sources.scratch import materialize
 from tapeline.sources.warehouse import read_table
 
-# For fitting, ranges are capped at this multiple of the ninth decile: one bad quote makes a range
-# a thousand times the usual one, and would otherwise decide the whole fit.
-_CAP_MULTIPLE = 3
-
-_FEATURES = ["latest", "recent", "usual", "seasonal"]
-_MIN_EXAMPLES = 10 * len(_FEATURES)
+_FEATURES = ["previous_range", "recent", "usual", "seasonal"]
 _RECENT_HALF_HOURS = 6
+_REWEIGHTINGS = 3
 
 
 def _half_hour_ranges(quotes: DataFrame) -> DataFrame:
@@ -33,19 +28,24 @@ def _half_hour_ranges(quotes: DataFrame) -> DataFrame:
 
 
 def _examples(ranges: DataFrame, is_training: Column) -> DataFrame:
-    """The half-hours that directly follow another, with features of the ``scaled`` earlier ones."""
-    history = Window.partitionBy("symbol").orderBy("slot")
+    """The half-hours that directly follow another, with features of the symbol's earlier ones."""
+    history, actual = Window.partitionBy("symbol").orderBy("slot"), F.col("actual_range")
+
+    def typical(since: int) -> Column:
+        # One bad quote makes a range a thousand times the usual one, which roots keep in check.
+        return F.avg(F.sqrt(actual)).over(history.rowsBetween(since, -1)) ** 2
+
     examples = ranges.withColumns(
         {
             "previous_slot": F.lag("slot").over(history),
-            "previous_range": F.lag("actual_range").over(history),
-            "latest": F.lag("scaled").over(history),
-            "recent": F.avg("scaled").over(history.rowsBetween(-_RECENT_HALF_HOURS, -1)),
-            "usual": F.avg("scaled").over(history.rowsBetween(Window.unboundedPreceding, -1)),
+            "previous_range": F.lag(actual).over(history),
+            "recent": typical(-_RECENT_HALF_HOURS),
+            "usual": typical(Window.unboundedPreceding),
         }
     ).where("previous_slot = slot - 1")
     # The 1 on both sides draws the factor of a rarely seen time of day towards 1.
-    factor = ((F.sum("scaled") + 1) / (F.sum("usual") + 1)).alias("factor")
+    share = F.try_divide(actual, actual + F.col("usual"))
+    factor = ((F.sum(share) + 1) / (F.sum(1 - share) + 1)).alias("factor")
     seasons = examples.where(is_training).groupBy("time_of_day").agg(factor)
     # There are at most 48 half-hours in a day.
     return examples.join(F.broadcast(seasons), "time_of_day", "left").withColumn(
@@ -53,15 +53,25 @@ def _examples(ranges: DataFrame, is_training: Column) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> Column:
-    """The least-squares forecast of ``scaled``; with too few examples, the mean of the features."""
-    count, varies = training.agg(F.count("*"), F.min("scaled") < F.max("scaled")).first()
-    if count < _MIN_EXAMPLES or not varies:
-        return sum(map(F.col, _FEATURES)) / len(_FEATURES)
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
-    line = GeneralizedLinearRegression(labelCol="scaled", regParam=1 / count).fit(vectors)
-    terms = (F.col(name) * weight for name, weight in zip(_FEATURES, line.coefficients.tolist()))
-    return sum(terms, F.lit(line.intercept))
+def _forecast(weights: np.ndarray) -> Column:
+    return sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights.tolist()))
+
+
+def _fit(training: DataFrame) -> np.ndarray:
+    """The features' weights under a Cauchy loss, with a ridge that draws them towards equal ones.
+
+    Errors are measured against the example's own features. So calm and volatile symbols count
+    alike, and no example counts for more than one, however wild its range.
+    """
+    weights = equal = np.full(len(_FEATURES), 1 / len(_FEATURES))
+    features, actual = [F.col(name) for name in _FEATURES], F.col("actual_range")
+    for _ in range(_REWEIGHTINGS):
+        scale = sum(value**2 for value in [*features, actual - _forecast(weights)])
+        products = (a * b / F.col("scale") for a in features for b in [*features, actual])
+        sums = training.withColumn("scale", scale).where("scale > 0").agg(*map(F.sum, products))
+        moments = np.nan_to_num(np.array(sums.first(), dtype=float)).reshape(len(features), -1)
+        weights = np.linalg.solve(moments[:, :-1] + np.eye(len(equal)), moments[:, -1] + equal)
+    return weights
 
 
 def forecast_ranges(quotes: DataFrame, split: date) -> DataFrame:
@@ -70,16 +80,11 @@ def forecast_ranges(quotes: DataFrame, split: date) -> DataFrame:
     The forecast is linear in the symbol's latest, recent and long-run range, in the manner of
     Corsi (2009), and in the long-run range adjusted for the time of day.
     """
-    ranges = materialize(_half_hour_ranges(quotes))
-    is_training, actual = F.col("bar_start") < split, F.col("actual_range")
-    decile = ranges.where(is_training & (actual > 0)).approxQuantile("actual_range", [0.9], 1e-4)
-    cap = _CAP_MULTIPLE * decile[0] if decile else 1.0
-
-    scaled = ranges.withColumn("scaled", F.least(actual / cap, F.lit(1.0)))
-    examples = materialize(_examples(scaled, is_training))
-    forecast = cap * F.greatest(_fit(examples.where(is_training)), F.lit(0.0))
+    is_training = F.col("bar_start") < split
+    examples = materialize(_examples(materialize(_half_hour_ranges(quotes)), is_training))
+    forecast = F.greatest(_forecast(_fit(examples.where(is_training))), F.lit(0.0))
     return examples.where(~is_training).select(
-        "symbol", "bar_start", "previous_range", actual, forecast.alias("forecast_range")
+        "symbol", "bar_start", "previous_range", "actual_range", forecast.alias("forecast_range")
     )
 
 

@@ -5,16 +5,18 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from math import isfinite, log
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tapeline import plans
-from tapeline.plans.comovement.market import leading_factor
-from tapeline.plans.comovement.returns import read_returns
+from tapeline.plans.comovement import market
 from tapeline.plans.comovement.sql import HALF_HOUR_RETURNS
 from tapeline.plans.models import sql
-from tapeline.plans.models.anomalies import MEASURES, score_symbol_days
+from tapeline.plans.models.anomalies import MEASURES, measure_symbol_days, score_symbol_days
 from tapeline.plans.models.correction_risk import predict_corrections
 from tapeline.plans.models.discovery import discovery_shares
 from tapeline.plans.models.next_move import predict_next_moves
@@ -24,6 +26,7 @@ from tapeline.schema import LISTING_DAY, TYPED_EVENT_KEY
 from tests.support import (
     DAY,
     EVE,
+    MORROW,
     assert_same_rows,
     at,
     frame,
@@ -131,21 +134,52 @@ def test_range_forecasts_do_not_see_the_half_hour_that_they_are_for(spark):
     assert shocked == pytest.approx(calm)
 
 
-@pytest.mark.parametrize("one_pass_slots", [512, 0], ids=["one_pass", "iterated"])
-def test_the_market_factor_is_the_top_eigenvector(spark, data_dir, one_pass_slots):
-    returns = run_sql(HALF_HOUR_RETURNS, data_dir).to_pandas()
+@pytest.mark.parametrize("training_days", [[], [EVE]], ids=["untrained", "trained"])
+def test_range_forecasts_follow_one_steadily_volatile_symbol(spark, training_days):
+    rng = random.Random(9)
+    quotes = [
+        quote(at("09:30:00", day) + timedelta(minutes=minute), level, level, day=day, symbol=symbol)
+        for day in (*training_days, DAY, MORROW)
+        for symbol, width in {"wild": 3, **dict.fromkeys("ABCDEFGHIJKLMNOPQRS", 0.2)}.items()
+        for minute in range(0, 390, 5)
+        for level in [100 + width * rng.random()]
+    ]
+    scored = forecast_ranges(frame(spark, "quotes", quotes), SPLIT).where("symbol = 'wild'")
+    previous, actual, forecast = (column.to_numpy() for column in scored.toArrow().columns[2:])
+    assert forecast.mean() == pytest.approx(actual.mean(), rel=0.15)
+    assert np.mean((forecast - actual) ** 2) < np.mean((previous - actual) ** 2)
+
+
+def assert_top_eigenvector(factor, returns):
     table = returns.pivot(index="slot", columns="symbol", values="value")
     table = table.loc[:, (table.count() >= 12) & (table.max() > table.min())]
     scores = ((table - table.mean()) / table.std(ddof=0)).fillna(0).to_numpy()
     eigenvalues, eigenvectors = np.linalg.eigh(scores.T @ scores)
     loadings = eigenvectors[:, -1] * np.sign(eigenvectors[:, -1].sum())
 
-    found = values(leading_factor(read_returns(spark, data_dir), one_pass_slots))
+    found = values(factor)
     assert [row[:2] for row in found] == list(table.count().items())
     assert [row[2] for row in found] == pytest.approx(loadings, abs=1e-8)
     assert found[0][3] == pytest.approx(eigenvalues[-1] / (scores**2).sum())
 
 
+def test_the_market_factor_is_the_top_eigenvector(spark, data_dir):
+    returns = run_sql(HALF_HOUR_RETURNS, data_dir).to_pandas()
+    assert_top_eigenvector(plans.market_factor(spark, data_dir), returns)
+
+
+@pytest.mark.parametrize(("slots", "symbols"), [(600, 700), (3000, 3)])
+def test_a_long_history_of_noise_needs_few_passes(spark, monkeypatch, slots, symbols):
+    slot, symbol = np.indices((slots, symbols)).reshape(2, -1)
+    noise = np.random.default_rng(1).standard_normal(len(slot))
+    returns = pd.DataFrame({"symbol": symbol, "slot": slot, "value": noise})
+    multiply = Mock(wraps=market._multiply_gram)
+    monkeypatch.setattr(market, "_multiply_gram", multiply)
+    table = spark.createDataFrame(pa.Table.from_pandas(returns))
+    assert_top_eigenvector(market.leading_factor(table), returns)
+    assert multiply.call_count <= 13
+
+
 def test_every_symbol_is_nearest_to_the_centre_of_its_own_cluster(spark, data_dir):
     cells = run_sql(sql.SESSION_QUOTE_COUNTS, data_dir).to_pandas()
     counts = cells.pivot(index="symbol", columns="half_hour", values="quotes").fillna(0)
@@ -205,14 +239,28 @@ def test_a_planted_anomaly_scores_highest_and_a_busy_market_flags_nobody(spark):
     assert sum(row.is_unusual for row in ranked) < 0.03 * len(ranked)
 
 
-def test_the_exchange_that_moves_first_gets_the_discovery_share(spark):
-    rng, level, quotes = random.Random(8), 1000, []
-    for step in range(1000):
-        level += rng.choice([-1, 1])
+def test_a_bad_closing_print_moves_neither_its_day_nor_the_next(spark):
+    trades = [
+        trade(f"15:5{minute}:00", 125 if (day, minute) == (DAY, 9) else 100, day=day)
+        for day in (EVE, DAY, MORROW)
+        for minute in range(10)
+    ]
+    days = measure_symbol_days(frame(spark, "trades", trades), frame(spark, "quotes", []))
+    assert values(days, "trade_dt", "move_bps") == [(EVE, None), (DAY, 0), (MORROW, 0)]
+
+
+@pytest.mark.parametrize(
+    ("cents", "moves"),
+    [(100_000, [-100, 100] * 500), (20, [-1, 1] * 60), (10_000, [0] * 999 + [500])],
+    ids=["dear", "twenty_cents", "one_lasting_jump"],
+)
+def test_the_exchange_that_moves_first_gets_the_discovery_share(spark, cents, moves):
+    quotes = [quote("09:40:05", cents / 10, cents / 10 + 1, exchange="follow")]
+    for step, move in enumerate(random.Random(8).sample(moves, len(moves))):
+        cents += move
         for lag, exchange in enumerate(["lead", "follow"]):
             time = at("09:30:00") + timedelta(seconds=20 * step + lag)
-            quotes.append(quote(time, level, level + 1, exchange=exchange))
-    quotes.append(quote("12:00:05", 10_000, 10_001, exchange="follow"))
+            quotes.append(quote(time, cents / 100, (cents + 1) / 100, exchange=exchange))
     shares = discovery_shares(frame(spark, "quotes", quotes))
     assert values(shares, "place", "exchange", "share") == [
         (1, "lead", pytest.approx(1)),
