@@ -29,6 +29,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def shared_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` such that all uses in one query read the same shuffle files.
+
+    Spark reuses a shuffle only if the plans below it are equal, and each use would push its own
+    filters and choice of columns into them. A condition that is always true prevents that, because
+    it names every column and the optimizer may not move it.
+    """
+    return rows.repartition(*keys).where((F.spark_partition_id() >= 0) | (F.hash("*") == 0))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Shuffle a file scan over all cores if, and only if, it has too few splits to use them."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapeline.operators.relations import shared_shuffle
 from tapeline.operators.slices import GROUP, SLICE, slice_groups
 
 
@@ -151,8 +152,9 @@ def scan(
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: step.over(group) for name, step in steps.items()})
 
+    shuffled = shared_shuffle(sliced, [*keys, SLICE])
     condensed = (
-        sliced.where(F.col(GROUP).isNotNull())
+        shuffled.where(F.col(GROUP).isNotNull())
         .groupBy(GROUP, SLICE)
         .agg(*(step.condense(F.struct(*order)).alias(name) for name, step in steps.items()))
     )
@@ -165,8 +167,7 @@ def scan(
     own = {name: step.over(one_slice) for name, step in steps.items()}
     whole = {name: step.combine(F.col(name), F.col("_from")[name]) for name, step in steps.items()}
     return (
-        sliced.repartition(*keys, SLICE)
-        .withColumns(own)
+        shuffled.withColumns(own)
         .join(per_slice, [GROUP, SLICE], "left")
         .withColumns(whole)
         .select(*dict.fromkeys([*rows.columns, *steps]))

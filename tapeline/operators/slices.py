@@ -60,23 +60,37 @@ def slice_groups(
         return Sliced(rows.withColumns({GROUP: F.lit(None).cast("long"), SLICE: F.lit(0)}), False)
 
     found = _quantile_cuts(sized_by, keys, order, share)
+    groups = rows.sparkSession.createDataFrame(found)
     # Rows are compared with the cuts by no more of the order than it takes to tell the cuts apart.
     if any(found["ties_in_order"].to_pylist()):
-        # Equal rows can only be parted at random, and every later pass over them, or retry of a
-        # task, has to see the same draw.
-        rows = materialize(rows.withColumn("_draw", F.rand()))
+        rows = _with_draws(rows, groups, keys, order)
         position, cuts = _position(order, F.col("_draw")), F.col("cuts")
     elif any(found["ties_in_lead"].to_pylist()):
         position, cuts = F.struct(*order), F.col("cuts.at")
     else:
         position, cuts = F.col(order[0]), F.array_compact(F.col("cuts.at")[order[0]])
 
-    groups = rows.sparkSession.createDataFrame(found).select(*keys, GROUP, cuts.alias("_cuts"))
+    groups = groups.select(*keys, GROUP, cuts.alias("_cuts"))
     located = join_on(rows, F.broadcast(groups), keys, "left").withColumn("_position", position)
     labelled = _count_passed_cuts(located, most_cuts=max(map(len, found["cuts"]), default=0))
     return Sliced(labelled.drop("_cuts", "_position", "_draw"), True)
 
 
+def _with_draws(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add ``_draw``: a random number for rows at a position that several cuts share, else 0.
+
+    Equal rows can only be parted at random, and every later pass over them, or retry of a task,
+    has to see the same draw. So those rows are saved, and no others.
+    """
+    place = [*keys, *order]
+    cuts = groups.select(*keys, F.inline("cuts.at")).groupBy(*place).agg(F.count("*").alias("_n"))
+    crowded = F.broadcast(cuts.where("_n > 1").select(*place))
+    drawn = materialize(join_on(rows, crowded, place, "semi").withColumn("_draw", F.rand()))
+    return join_on(rows, crowded, place, "anti").withColumn("_draw", F.lit(0.0)).unionByName(drawn)
+
+
 def _position(order: Sequence[str], draw: Column) -> Column:
     return F.struct(F.struct(*order).alias("at"), draw.alias("draw"))
 

@@ -76,6 +76,16 @@ def test_no_slice_exceeds_a_fair_share(spark, hot_order):
     assert max(sizes) < total / tasks
 
 
+def test_only_the_rows_of_a_hot_instant_reach_scratch(spark):
+    rows = spark.range(600_000).selectExpr(
+        "if(id % 2 = 0, -1, id % 1000) AS key", "if(id % 4 < 2, NULL, id) AS time", "id"
+    )
+    sliced = slice_groups(rows, ["key"], ["time"]).rows
+    saved = spark.read.parquet(*sliced.inputFiles())
+    assert values(saved.groupBy("key", "time").count()) == [(-1, None, 150_000)]
+    assert sliced.agg(F.count("*"), F.count_distinct("id")).first() == (600_000, 600_000)
+
+
 def test_even_groups_are_left_whole(spark):
     rows = spark.range(600_000).selectExpr("id % 1000 AS key", "id")
     assert not slice_groups(rows, ["key"], ["id"]).any_cut
