@@ -52,7 +52,7 @@ def grade_files(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     # Each distinct text is new exactly once, in the first file that has it. Counting those needs
     # no ranking of a text's copies, of which a blank line or a header can have very many.
     first_seen = (
-        lines.groupBy("feed", "raw_line")
+        lines.groupBy("feed", F.unhex(F.sha2("raw_line", 256)).alias("digest"))
         .agg(F.min("source_file").alias("source_file"))
         .select(*_FILE, F.lit(True).alias("is_new"))
     )

@@ -30,6 +30,9 @@ ship_with_tasks(__name__)
 # A slice is summarized in memory, so a symbol's day is cut if it has more trades than this.
 _MAX_SHARE = 20_000_000
 
+# Bars of up to this many trades are found for a whole batch at once.
+_SHORT_BAR = 32
+
 _ORDER = (*EVENT_ORDER, "ticks")
 _ENDINGS = f"{GROUP} long, {SLICE} long, row long, low long, high long, finish array<long>"
 _ENTRIES = f"{GROUP} long, {SLICE} long, entry array<long>"
@@ -57,9 +60,20 @@ class _Walk(NamedTuple):
     high: int = 0
 
 
-def _range_needed(opening: int, range_bps: int) -> int:
+def _range_needed(opening: int | np.ndarray, range_bps: int) -> int | np.ndarray:
     """``range_bps`` of the opening price, rounded up to whole ticks."""
-    return -(-opening * range_bps // 10_000)
+    whole, rest = divmod(opening, 10_000)
+    return whole * range_bps - (-rest * range_bps // 10_000)
+
+
+def _short_bars(prices: np.ndarray, range_bps: int) -> bytes:
+    """For each trade, the length of the bar that it would open; 0 unless that ends soon."""
+    needed, lengths = _range_needed(prices, range_bps), np.zeros(len(prices), np.uint8)
+    lows = highs = prices
+    for ahead in range(1, min(_SHORT_BAR, len(prices))):
+        lows, highs = np.minimum(lows[:-1], prices[ahead:]), np.maximum(highs[:-1], prices[ahead:])
+        lengths[:-ahead][(lengths[:-ahead] == 0) & (highs - lows >= needed[:-ahead])] = ahead + 1
+    return lengths.tobytes()
 
 
 def _advance(walk: _Walk, prices: np.ndarray, range_bps: int) -> tuple[_Walk, int]:
@@ -87,13 +101,15 @@ def _possible_endings(trades: pa.Table, range_bps: int) -> pa.Table:
     """
     ordered = trades.sort_by([(name, "ascending") for name in _ORDER], null_placement="at_start")
     prices = ordered["ticks"].to_numpy()
-    finish_from = {len(prices): _Walk()}
+    finish_from, short = {len(prices): _Walk()}, _short_bars(prices, range_bps)
 
     def finish(start: int) -> _Walk:
         """The state at the slice's end if a bar opens at ``start``. Walks that meet are shared."""
         path, at = [], start
         while at not in finish_from:
-            walk, steps = _advance(_Walk(), prices[at:], range_bps)
+            walk, steps = _Walk(complete=1), short[at]
+            if not steps:
+                walk, steps = _advance(_Walk(), prices[at:], range_bps)
             path.append((at, walk, at + steps))
             at += steps
         for at, walk, following in reversed(path):
@@ -144,6 +160,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], range_bps: int) -> Iterator[p
     walk = _Walk()
     for batch in batches:
         prices, row_numbers = batch["ticks"].to_numpy(), batch["row"].to_numpy()
+        short = _short_bars(prices, range_bps)
         at, starts, numbers, ends = 0, [], [], []
         for boundary in [*np.flatnonzero(row_numbers == 1).tolist(), len(prices)]:
             while at < boundary:
@@ -151,7 +168,10 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], range_bps: int) -> Iterator[p
                     walk = _Walk(*(batch["entry"][at].as_py() or ()))
                 starts.append(at)
                 numbers.append(walk.complete + 1)
-                walk, steps = _advance(walk, prices[at:boundary], range_bps)
+                if not walk.opening and 0 < short[at] <= boundary - at:
+                    walk, steps = _Walk(walk.complete + 1), short[at]
+                else:
+                    walk, steps = _advance(walk, prices[at:boundary], range_bps)
                 ends.append(not walk.opening)
                 at += steps
         sizes = np.diff(starts, append=len(prices))

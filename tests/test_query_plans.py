@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -8,10 +9,11 @@ from tapeline import plans
 from tapeline.jobs.end_of_day import publishable
 from tapeline.operators.rolling import with_moving_average
 from tapeline.operators.versions import latest_versions
+from tapeline.plans.liquidity.executions import classify_trades
 from tapeline.plans.tape.enrichment import analytical_quotes
 from tapeline.schema import TRADE
 from tapeline.sources.warehouse import read_market, read_table
-from tests.support import DAY, plan, settings
+from tests.support import DAY, SPLIT_FINELY, at, plan, quote, settings, trade, write_tables
 
 # The JVM only interprets, and never compiles, a method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -24,6 +26,26 @@ def test_the_analytics_shuffle_quotes_once_and_join_nothing(spark, sample_dir):
     assert "Join" not in steps
 
 
+@pytest.mark.parametrize(("compute", "scans"), [(classify_trades, 3), (analytical_quotes, 4)])
+def test_cutting_a_hot_symbol_into_slices_adds_no_scan(spark, tmp_path, compute, scans):
+    times = [at("10:00:00") + timedelta(seconds=second) for second in range(3000)]
+    trades = [trade(time, 1) for time in times[::2]]
+    folder = write_tables(tmp_path, trades=trades, quotes=[quote(t, 1, 2) for t in times[1::2]])
+    with settings(spark, SPLIT_FINELY):
+        result = compute(*read_market(spark, folder))
+        assert result.toArrow().num_rows == 1500
+    final = plan(result).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan") <= scans
+
+
+def test_feed_lines_are_shuffled_as_digests(spark, sample_dir):
+    steps = plan(plans.feed_file_quality(spark, sample_dir), "formatted")
+    keyed = re.findall(r"\) Exchange\nInput.*\nArguments: hashpartitioning", steps)
+    assert keyed
+    assert not any("raw_line" in columns for columns in keyed)
+
+
 def test_the_load_reads_one_kind_and_drops_copies_before_its_shuffle(spark, warehouse, sample_dir):
     staged = read_table(spark, sample_dir, "staged_events")
     warehouse.staged.overwrite(staged, folders=["partition"])
