@@ -6,6 +6,7 @@ from inspect import getdoc, signature
 from pyspark.sql import DataFrame
 
 from tapeline import jobs, plans, streaming
+from tapeline.jobs.nightly import DAILY_REPORTS
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (jobs, plans, streaming) for name in package.__all__
@@ -18,5 +19,5 @@ def summary(name: str) -> str:
 
 
 def takes_date(name: str) -> bool:
-    """Whether the report has a third argument: its trade date, or the end of its training data."""
-    return len(signature(REPORTS[name]).parameters) > 2
+    """Whether the report can be run for one trade date, or up to an end of its training data."""
+    return name in DAILY_REPORTS or len(signature(REPORTS[name]).parameters) > 2

@@ -14,8 +14,17 @@ from tapeline.jobs.daily import run_daily
 from tapeline.jobs.end_of_day import run_import, run_reload
 from tapeline.jobs.ingestion import archive_feeds, quarantine_lines, run_ingestion
 from tapeline.jobs.maintenance import compact, merge_staged
-from tapeline.jobs.status import runs_from_changes
-from tapeline.jobs.tracker import ANALYTICS, FAILED, INGESTION, SUCCESS, JobRefused, JobTracker
+from tapeline.jobs.nightly import DAILY_REPORTS, SHEET_REPORTS, MarketDay, publish_reports
+from tapeline.jobs.status import replay_changes, runs_from_changes
+from tapeline.jobs.tracker import (
+    ANALYTICS,
+    FAILED,
+    INGESTION,
+    MAINTENANCE,
+    SUCCESS,
+    JobRefused,
+    JobTracker,
+)
 from tapeline.jobs.validation import validate
 from tapeline.operators.versions import is_publishable, staged_market_events, staged_of_kind
 from tapeline.schema import COMMON_EVENT, QUOTE, TRADE
@@ -70,8 +79,11 @@ def _parser() -> argparse.ArgumentParser:
     analytics = command("analytics", "publish the analytical quotes of one date", *job)
     analytics.add_argument("--date", help="the trade date; by default yesterday")
     history = command("backfill", "publish the analytical quotes of all dates", *job)
-    history.add_argument("--name", default="backfill", help="a known name resumes its backfill")
+    history.add_argument("--name", default="backfill", help="an unfinished name is resumed")
     command("restate", "reload, refresh the analytics and list what changed", *job, output)
+    nightly = command("nightly", "publish the reports and the market sheet of one date", *job)
+    nightly.add_argument("--date", help="the trade date; by default yesterday")
+    nightly.add_argument("--reports", nargs="+", choices=DAILY_REPORTS, default=SHEET_REPORTS)
 
     takeover = command("import", "take over existing trades and quotes", *job)
     takeover.add_argument("--trades", required=True, help="a Parquet file or table of trades")
@@ -84,8 +96,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("runs", "list the runs that the tracker has logged", *job, output)
     command("status", "merge the tracker's log into its table, and list that", *job, output)
+    command("load-status", "load the table job_status into the tracker", *job)
+    command("replay-status", "put the table job_status_changes through the gate", *job, output)
     mark = command("mark", "set a job's status, such as after it was killed", *job)
-    mark.add_argument("job", choices=[INGESTION, ANALYTICS])
+    mark.add_argument("job", choices=[INGESTION, ANALYTICS, MAINTENANCE])
     mark.add_argument("status", choices=[SUCCESS, FAILED])
 
     command("stage", "stage feed files continuously as they land", *job, landing, every)
@@ -100,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _follow(warehouse: Warehouse, view: str, every: str | None) -> StreamingQuery:
+    warehouse.staged.create()
     staged = warehouse.staged.read_stream()
     dated = staged.where(is_publishable())
     match view:
@@ -110,12 +125,26 @@ def _follow(warehouse: Warehouse, view: str, every: str | None) -> StreamingQuer
         case "quotes":
             return ENRICHED_QUOTES.follow(staged_market_events(dated), warehouse, every)
         case "alerts":
-            alerts = move_alerts(warehouse.events(TRADE).read())
+            warehouse.events(TRADE).create()
+            alerts = move_alerts(warehouse.events(TRADE))
             return alerts.follow(staged_of_kind(dated, QUOTE), warehouse, every)
         case _:
             return _TRADE_VIEWS[view].follow(staged_of_kind(dated, TRADE), warehouse, every)
 
 
+def _maintain(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
+    match args.command:
+        case "backfill":
+            backfill(warehouse, args.name)
+        case "restate":
+            return restate(warehouse)
+        case "merge":
+            merge_staged(warehouse, warehouse.staged.read())
+        case "compact":
+            compact(warehouse)
+    return None
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     warehouse = Warehouse(spark, args.warehouse, dict(args.table or []))
     tracker = JobTracker(warehouse, args.prefix, args.today)
@@ -128,17 +157,14 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             run_reload(warehouse, tracker)
         case "analytics":
             run_analytics(warehouse, tracker, args.date)
-        case "backfill":
-            backfill(warehouse, args.name)
-        case "restate":
-            return restate(warehouse)
+        case "nightly":
+            publish_reports(warehouse, args.date or tracker.yesterday, args.reports)
+        case "backfill" | "restate" | "merge" | "compact":
+            with tracker.running(MAINTENANCE):
+                return _maintain(warehouse, args)
         case "import":
             tables = {TRADE.table: args.trades, QUOTE.table: args.quotes}
             run_import(warehouse, tracker, Warehouse(spark, args.warehouse, tables))
-        case "merge":
-            merge_staged(warehouse, warehouse.staged.read())
-        case "compact":
-            compact(warehouse)
         case "validate":
             return validate(warehouse)
         case "archive":
@@ -150,6 +176,11 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         case "status":
             tracker.merge(tracker.changes())
             return tracker.table.read()
+        case "load-status":
+            tracker.load(warehouse.table("job_status").read())
+        case "replay-status":
+            tracker.merge(tracker.changes())
+            return replay_changes(tracker, warehouse.table("job_status_changes").read())
         case "mark":
             tracker.record(args.job, args.status)
         case "stage":
@@ -163,6 +194,9 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     match args.command:
         case "normalize":
             return read_feeds(spark, args.landing).select(*COMMON_EVENT.names)
+        case "report" if args.date and args.name in DAILY_REPORTS:
+            day = MarketDay(Warehouse(spark, args.warehouse), args.date.isoformat())
+            return DAILY_REPORTS[args.name](day)
         case "report":
             return REPORTS[args.name](spark, args.warehouse, *([args.date] if args.date else []))
         case _:
@@ -178,7 +212,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28}{summary(name)}")
         return 0
     if args.command == "report" and args.date and not takes_date(args.name):
-        parser.error(f"{args.name} takes no --date")
+        parser.error(f"{args.name} covers the whole history, and takes no --date")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("tapeline")

@@ -4,6 +4,10 @@ Nothing here passes through a zoned timestamp, so results depend neither on the
 zone nor on daylight saving.
 """
 
+from collections.abc import Iterable
+from contextlib import suppress
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +65,17 @@ def shift_date(days: int, trade_dt: Column | str = "trade_dt") -> Column:
     return F.date_add(calendar_date(trade_dt), days).cast("string")
 
 
+def shifted_dates(dates: Iterable[str], days: int) -> list[str]:
+    """The real ones of some trade dates, moved by ``days``, in order."""
+    moved = set()
+    for text in dates:
+        with suppress(ValueError, OverflowError):
+            day = date.fromisoformat(text)
+            if day.isoformat() == text:
+                moved.add((day + timedelta(days)).isoformat())
+    return sorted(moved)
+
+
 def time_on_trade_date(seconds: Column | int) -> Column:
     """The time ``seconds`` after midnight on the row's trade date; null without a real date."""
     return calendar_date().cast(TIME) + duration(seconds)

@@ -3,13 +3,13 @@
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import suppress
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.clock import shifted_dates
 from tapeline.jobs.end_of_day import load_staged, publishable, run_import
 from tapeline.jobs.tracker import ANALYTICS, INGESTION, SUCCESS, JobTracker
 from tapeline.plans.tape.enrichment import analytical_quotes
@@ -17,27 +17,18 @@ from tapeline.schema import ANALYTICAL_QUOTE, EVENT_KEY, KINDS, QUOTE, TRADE
 from tapeline.session import meanwhile, side_by_side
 from tapeline.sources.folders import Folder
 from tapeline.sources.scratch import materialize, scratch_scope
-from tapeline.sources.tables import distinct_dates, rows_per_date
+from tapeline.sources.tables import date_steps, distinct_dates, rows_per_date
 from tapeline.sources.warehouse import Warehouse
 
-_log = logging.getLogger(__name__)
-
+_FINISHED = "_FINISHED"
 
-def _shifted(dates: Iterable[str], days: int) -> set[str]:
-    """The real ones of some trade dates, moved by ``days``."""
-    moved = set()
-    for text in dates:
-        with suppress(ValueError, OverflowError):
-            day = date.fromisoformat(text)
-            if day.isoformat() == text:
-                moved.add((day + timedelta(days)).isoformat())
-    return moved
+_log = logging.getLogger(__name__)
 
 
 def compute_dates(warehouse: Warehouse, dates: Sequence[str]) -> DataFrame:
     """The analytical quotes of ``dates``, reading only those and the trades of the days before."""
     trades, quotes = warehouse.events(TRADE), warehouse.events(QUOTE)
-    prior_trades = trades.read(sorted(_shifted(dates, -1)))
+    prior_trades = trades.read(shifted_dates(dates, -1))
     return analytical_quotes(trades.read(dates), quotes.read(dates), prior_trades)
 
 
@@ -52,27 +43,13 @@ def dates_affected_by_staging(warehouse: Warehouse) -> list[str]:
     traded, quoted = side_by_side(
         warehouse.spark, lambda kind: distinct_dates(publishable(staged, kind)), KINDS
     )
-    return sorted({*traded, *quoted, *_shifted(traded, 1)})
+    return sorted({*traded, *quoted, *shifted_dates(traded, 1)})
 
 
 def run_analytics(warehouse: Warehouse, tracker: JobTracker, trade_dt: str | None = None) -> None:
     """Publish the analytical quotes of one date, by default the day before the tracker's."""
-    trade_dt = trade_dt or (tracker.today - timedelta(days=1)).isoformat()
     with tracker.running(ANALYTICS):
-        _publish_dates(warehouse, [trade_dt])
-
-
-def _steps(sizes: Mapping[str, int], most_rows: int) -> Iterator[list[str]]:
-    """Runs of consecutive dates with at most ``most_rows`` together; a larger date stands alone."""
-    step, rows = [], 0
-    for day, size in sizes.items():
-        if step and rows + size > most_rows:
-            yield step
-            step, rows = [], 0
-        step.append(day)
-        rows += size
-    if step:
-        yield step
+        _publish_dates(warehouse, [trade_dt or tracker.yesterday])
 
 
 def backfill(
@@ -85,10 +62,12 @@ def backfill(
 
     Small dates are computed together, up to ``quotes_per_step``. A large one is a step of its own,
     and needs no second shuffle to be written. Each step is recorded under ``name`` once it is
-    written. Calling again with the same name skips the recorded dates and replaces any that were
-    half written; a new name starts afresh.
+    written. If the last run of that name did not finish, its recorded dates are skipped and any
+    that were half written are replaced. After a finished run, all dates are computed afresh.
     """
-    progress = Folder(warehouse.spark, f"{warehouse.root}/progress/{name}")
+    runs = f"{warehouse.root}/progress/{name}"
+    finished_runs = Folder(warehouse.spark, runs).count(f"*/{_FINISHED}")
+    progress = Folder(warehouse.spark, f"{runs}/{finished_runs + 1}")
     # A record is empty if the run stopped while making it.
     records = (json.loads(progress.read(step) or "[]") for step in progress.names("*.json"))
     finished = set().union(*records)
@@ -96,10 +75,11 @@ def backfill(
     remaining = {day: size for day, size in sizes.items() if day not in finished}
 
     warehouse.analytical.create()
-    for step in _steps(remaining, quotes_per_step):
+    for step in date_steps(remaining, quotes_per_step):
         _publish_dates(warehouse, step)
         progress.write_new(f"{uuid.uuid4().hex}.json", json.dumps(step))
         _log.info("%s: published %d dates, up to %s", name, len(step), step[-1])
+    progress.write_new(_FINISHED)
     return list(remaining)
 
 

@@ -1,5 +1,8 @@
 """Changing the end-of-day tables in place: merging corrections into them, and compacting them."""
 
+from collections.abc import Iterator
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,33 +12,52 @@ from tapeline.operators.relations import join_on, union_all
 from tapeline.operators.versions import latest_versions, pooled_events
 from tapeline.schema import EVENT_KEY, KINDS, PRICE_SUM, TYPED_EVENT_KEY, VERSION_ORDER, EventKind
 from tapeline.session import side_by_side
-from tapeline.sources.tables import distinct_dates
+from tapeline.sources.folders import Folder
+from tapeline.sources.tables import DatedTable, date_steps, rows_per_date
 from tapeline.sources.warehouse import Warehouse
 
 
 def merge_staged(warehouse: Warehouse, staged: DataFrame) -> dict[EventKind, list[str]]:
     """Upsert ``staged`` events: each event keeps its latest version, whether stored or staged.
 
-    Only dates with staged rows are read and rewritten, and those are returned. Merging the same
-    rows again changes nothing.
+    Only folders with staged rows are read and rewritten, and their dates are returned. Merging the
+    same rows again changes nothing.
     """
 
     def merge(kind: EventKind) -> list[str]:
-        arriving = publishable(staged, kind)
-        dates = distinct_dates(arriving)
-        warehouse.events(kind).rewrite(
-            lambda stored: latest_versions(stored.unionByName(arriving), kind), dates
-        )
-        return dates
+        arriving, table = publishable(staged, kind), warehouse.events(kind)
+        dates = table.touched_by(arriving)
+        table.rewrite(lambda stored: latest_versions(stored.unionByName(arriving), kind), dates)
+        return list(dates)
 
     return dict(zip(KINDS, side_by_side(warehouse.spark, merge, KINDS)))
 
 
-def compact(warehouse: Warehouse) -> None:
-    """Rewrite every date of both tables in few files, without repeats and superseded versions."""
+def _missing_seals(table: DatedTable, dates: list[str]) -> Iterator[tuple[Folder, str]]:
+    """The folders whose present files are not marked as compacted, with the marks they lack."""
+    for path in table.date_folders(dates):
+        folder = Folder(table.spark, path)
+        seal = "_COMPACTED-" + sha1(" ".join(folder.names("[^_.]*")).encode()).hexdigest()
+        if not folder.contains(seal):
+            yield folder, seal
+
+
+def compact(warehouse: Warehouse, rows_per_step: int = 500_000_000) -> None:
+    """Rewrite the dates of both tables in few files, without repeats and superseded versions.
+
+    Dates go in steps of about ``rows_per_step``. A date whose files are those that an earlier
+    compaction left is skipped, so a run after a stop resumes with the unfinished step.
+    """
 
     def rewrite(kind: EventKind) -> None:
-        warehouse.events(kind).rewrite(lambda stored: latest_versions(stored, kind))
+        table = warehouse.events(kind)
+        table.prepare()
+        sizes = rows_per_date(table.read())
+        changed = {day: size for day, size in sizes.items() if any(_missing_seals(table, [day]))}
+        for step in date_steps(changed, rows_per_step):
+            table.rewrite(lambda stored: latest_versions(stored, kind), step)
+            for folder, seal in _missing_seals(table, step):
+                folder.write_new(seal)
 
     side_by_side(warehouse.spark, rewrite, KINDS)
 

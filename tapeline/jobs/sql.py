@@ -12,7 +12,9 @@ from tapeline.functions.sql import (
     same,
 )
 from tapeline.plans.feeds.sql import PARSED_LINES
-from tapeline.plans.tape.sql import analytical_quotes
+from tapeline.plans.liquidity.sql import TIME_WEIGHTED_SPREAD
+from tapeline.plans.prices.sql import OHLC_BARS, REALIZED_VOLATILITY, TOP_MOVERS
+from tapeline.plans.tape.sql import DAILY_CLOSE, analytical_quotes
 
 _KEY = f"rec_type, {EVENT_KEY}"
 _EVENT = f"{_KEY}, arrival_tm, {PAYLOAD}"
@@ -143,3 +145,17 @@ FROM (
 )
 WHERE status = 'running'
 """
+
+DAILY_REPORT_RUN = f"""
+SELECT trade_dt, symbol, exchange, c.close_pr, direction, place, avg_spread,
+    coalesce(bar_count, 0) AS bar_count, high_pr, low_pr, realized_vol
+FROM ({DAILY_CLOSE}) c
+FULL JOIN ({TIME_WEIGHTED_SPREAD}) USING (trade_dt, symbol, exchange)
+LEFT JOIN ({TOP_MOVERS}) USING (trade_dt, symbol, exchange)
+LEFT JOIN ({REALIZED_VOLATILITY}) USING (trade_dt, symbol)
+LEFT JOIN (
+    SELECT trade_dt, symbol, count(*) AS bar_count, max(high_pr) AS high_pr, min(low_pr) AS low_pr
+    FROM ({OHLC_BARS}) GROUP BY ALL
+) USING (trade_dt, symbol)
+WHERE trade_dt = '2024-03-01'
+"""

@@ -12,26 +12,38 @@ from tapeline.jobs.tracker import (
     JobTracker,
     apply_status_changes,
 )
-from tapeline.operators.scan import Following, RunningSum, scan
+from tapeline.operators.asof import asof_join
+from tapeline.operators.relations import union_all
+from tapeline.operators.scan import Following, LastKnown, Previous, RunningMax, RunningSum, scan
+from tapeline.operators.versions import greatest_per_key
 from tapeline.schema import JOB_STATUS
+from tapeline.sources.scratch import materialize
 from tapeline.sources.warehouse import Warehouse, read_table
 
 _JOB_ID = rf"(?s)\A(.*)({INGESTION}|{ANALYTICS})_(\d{{4}}-\d\d-\d\d)\z"
 
 
+def _of_gated_jobs(rows: DataFrame) -> DataFrame:
+    """The rows of ingestions and analytics, with the ``prefix``, ``job`` and ``run_date``."""
+    parts = {
+        name: F.regexp_extract("job_id", _JOB_ID, group)
+        for group, name in enumerate(["prefix", "job", "run_date"], start=1)
+    }
+    return rows.where(F.col("job_id").rlike(_JOB_ID)).withColumns(parts)
+
+
+def _first_sent(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*JOB_STATUS.names).agg(F.min("change_id").alias("change_id"))
+
+
 def start_decisions(statuses: DataFrame) -> DataFrame:
     """For each deployment and run date in ``statuses``, whether either job may start.
 
     ``decision`` is ``already_running``, ``needs_ingestion`` or ``start``, by the same rules that
     :meth:`JobTracker.running` applies to a single job. Ids of other jobs are ignored.
     """
-    parts = {
-        name: F.regexp_extract("job_id", _JOB_ID, group)
-        for group, name in enumerate(["prefix", "job", "run_date"], start=1)
-    }
     days = (
-        statuses.where(F.col("job_id").rlike(_JOB_ID))
-        .withColumns(parts)
+        _of_gated_jobs(statuses)
         .groupBy("prefix", "run_date")
         .pivot("job", [INGESTION, ANALYTICS])
         .agg(F.max("status"))
@@ -51,16 +63,77 @@ def start_decisions(statuses: DataFrame) -> DataFrame:
     return days.select("prefix", "run_date", F.inline(F.array(*verdicts)))
 
 
+def _pass_gate(writes: DataFrame, is_ready: Column, sized_by: DataFrame) -> DataFrame:
+    """Decide on the writes of one kind of job; a stored status is a write without a ``change_id``.
+
+    A job that is asked to start while it runs never ends, since the end is dropped along with the
+    refused start. So a job's writes follow simple rules up to the first such ``jam``, and none
+    counts after it. That takes two ordered scans, and no loop over the writes.
+    """
+    is_request, write = F.col("status") == RUNNING, F.struct("status", "updated_time")
+    is_ready = F.isnull("change_id") | is_ready
+    order = {"keys": ["job_id"], "order": ["change_id"], "sized_by": sized_by}
+    linked = scan(
+        writes,
+        **order,
+        admitted=LastKnown(F.when(is_request, is_ready)),
+        before=Previous(F.struct((is_request & is_ready).alias("started"), write.alias("write"))),
+    )
+    counts = F.coalesce("admitted", F.lit(True))
+    earliest_first = F.struct(-F.col("change_id"), "before.write")
+    jam = F.when(is_request & F.col("before.started"), earliest_first)
+    settled = scan(linked, **order, jam=RunningMax(jam), counted=LastKnown(F.when(counts, write)))
+
+    is_free = F.isnull("jam")
+    decision = (
+        F.when(is_free & counts, F.when(is_request, "start").otherwise("recorded"))
+        .when(~is_request, "dropped")
+        .otherwise(F.when(is_free, "needs_ingestion").otherwise("already_running"))
+    )
+    after = F.coalesce("jam.write", "counted")
+    return settled.select(
+        "change_id",
+        *JOB_STATUS.names,
+        decision.alias("decision"),
+        after["status"].alias("status_after"),
+        after["updated_time"].alias("updated_after"),
+    )
+
+
+def gate_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Put status writes through the gate in the order of writing, from the ``stored`` statuses on.
+
+    A ``running`` asks to start, and its ``decision`` is one of :func:`start_decisions`. Any other
+    write is ``recorded``, or ``dropped`` if the job's last request was refused. ``status_after``
+    and ``updated_after`` are the job's row afterwards. A write that was sent twice counts once.
+    """
+    writes = materialize(_of_gated_jobs(union_all([stored, _first_sent(changes)])))
+    ingestions, analytics = (writes.where(F.col("job") == job) for job in (INGESTION, ANALYTICS))
+    decided = materialize(_pass_gate(ingestions, F.lit(True), ingestions))
+    day, history = ["prefix", "run_date"], _of_gated_jobs(decided)
+    informed = asof_join(analytics, history, day, ["change_id"], ingestion=F.col("status_after"))
+    is_ingested = F.col("ingestion").eqNullSafe(SUCCESS)
+    both = decided.unionByName(_pass_gate(informed, is_ingested, analytics))
+    return both.where(F.isnotnull("change_id"))
+
+
+def replay_changes(tracker: JobTracker, changes: DataFrame) -> DataFrame:
+    """Upsert the writes that the gate admits into the tracker, and return all its decisions."""
+    decided = materialize(gate_changes(tracker.table.read(), changes))
+    admitted = decided.where(F.col("decision").isin("start", "recorded"))
+    tracker.load(greatest_per_key(admitted, ["job_id"], ["change_id"]).select(*JOB_STATUS.names))
+    return decided.drop("status", "updated_time")
+
+
 def runs_from_changes(changes: DataFrame) -> DataFrame:
     """One row for each start of a job, with the outcome and duration that its next write gives.
 
     ``outcome`` is ``open`` if there is no next write, and ``abandoned`` if that is another start.
     A write that was sent several times counts once, at its first ``change_id``.
     """
-    writes = changes.groupBy(*JOB_STATUS.names).agg(F.min("change_id").alias("change_id"))
     is_start = F.col("status") == RUNNING
     linked = scan(
-        writes,
+        _first_sent(changes),
         ["job_id"],
         ["change_id"],
         sized_by=changes,
@@ -95,6 +168,13 @@ def job_start_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_decisions(apply_status_changes(stored, pending))
 
 
+def job_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the pending starts and ends the gate admits, on a sandbox copy of the tracker."""
+    tracker = JobTracker(Warehouse(spark, data_dir).sandbox())
+    tracker.load(read_table(spark, data_dir, "job_status"))
+    return replay_changes(tracker, read_table(spark, data_dir, "job_status_changes"))
+
+
 def job_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's runs with outcome and duration, showing retries and runs that never ended."""
     return runs_from_changes(read_table(spark, data_dir, "job_status_changes"))

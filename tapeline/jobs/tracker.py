@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tapeline.sources.warehouse import Warehouse
 # The tracked jobs and their statuses, as they are spelled in job ids and in the tracker table.
 INGESTION = "data_ingestion"
 ANALYTICS = "analytical_etl"
+MAINTENANCE = "table_maintenance"
 RUNNING = "running"
 SUCCESS = "success"
 FAILED = "failed"
@@ -50,31 +51,40 @@ class JobTracker:
         self.today = today or date.today()
         self.table = SnapshotTable(warehouse.spark, f"{warehouse.root}/tracker/table", JOB_STATUS)
         self._spark = warehouse.spark
+        self._unloaded = warehouse.table("job_status")
         self._log_path = f"{warehouse.root}/tracker/log"
 
+    @property
+    def yesterday(self) -> str:
+        """The trade date that today's jobs work on unless they are told another."""
+        return (self.today - timedelta(days=1)).isoformat()
+
     def job_id(self, job: str) -> str:
         """The id of today's run of ``job``."""
         return f"{self.prefix}{job}_{self.today.isoformat()}"
 
     def write_count(self, job: str) -> int:
         """How many statuses today's ``job`` has recorded."""
-        return len(self._job_log(job).names("*.json"))
+        return len(self._job_log(self.job_id(job)).names("*.json"))
 
     def status(self, job: str) -> str | None:
-        """Today's status of ``job``: its last write, or else its row in the tracker table."""
+        """Today's status of ``job``: its last write, or else its row in the tracker table.
+
+        A job that has neither goes by the warehouse's table ``job_status``, if there is one.
+        """
         if writes := self.write_count(job):
-            text = self._job_log(job).read(f"{writes}.json")
+            text = self._job_log(self.job_id(job)).read(f"{writes}.json")
             # An empty file is a write in progress, so its job is not finished.
             return json.loads(text)["status"] if text else RUNNING
-        if not self.table.version():
-            return None
-        row = self.table.read().where(F.col("job_id") == self.job_id(job)).first()
-        return row.status if row else None
+        for table in (self.table, self._unloaded):
+            if table.exists():
+                if row := table.read().where(F.col("job_id") == self.job_id(job)).first():
+                    return row.status
+        return None
 
     def record(self, job: str, status: str) -> None:
         """Set today's status of ``job`` without any check, say to release a run that was killed."""
-        while not self._write(job, status, self.write_count(job) + 1):
-            _log.info("Another writer changed %s; recording after it.", self.job_id(job))
+        self._append(self.job_id(job), status, datetime.now())
 
     def refuse_if_running(self, job: str) -> None:
         """Raise :class:`JobRefused` if today's ``job`` is running."""
@@ -86,15 +96,20 @@ class JobTracker:
         """Run a block as today's ``job``, recording ``running`` and then how it ended.
 
         Raises :class:`JobRefused` if the job is running already, or if it is the analytics and
-        today's ingestion has not succeeded.
+        today's ingestion has not succeeded. Maintenance runs only while no other job does.
         """
+        rivals = [INGESTION, ANALYTICS] if job == MAINTENANCE else [MAINTENANCE]
         writes = self.write_count(job)
-        self.refuse_if_running(job)
+        for other in (job, *rivals):
+            self.refuse_if_running(other)
         if job == ANALYTICS and self.status(INGESTION) != SUCCESS:
             raise JobRefused(f"{self.job_id(INGESTION)} has not succeeded.")
-        if not self._write(job, RUNNING, writes + 1):
+        if not self._write(writes + 1, self.job_id(job), RUNNING, datetime.now()):
             raise JobRefused(f"{self.job_id(job)} has just been started elsewhere.")
         try:
+            # Of two rivals that passed the gate together, at least one sees the other now.
+            for other in rivals:
+                self.refuse_if_running(other)
             yield
         except BaseException:
             self.record(job, FAILED)
@@ -111,13 +126,24 @@ class JobTracker:
         """Upsert status writes into the tracker table, which stays readable meanwhile."""
         self.table.publish(apply_status_changes(self.table.read(), changes))
 
-    def _job_log(self, job: str) -> Folder:
-        return Folder(self._spark, f"{self._log_path}/{self.job_id(job)}")
+    def load(self, statuses: DataFrame) -> None:
+        """Upsert one row per ``job_id`` into the tracker table, overruling what is logged."""
+        self.merge(statuses.withColumn("change_id", F.lit(0)))
+        if logged := Folder(self._spark, self._log_path).names():
+            for row in statuses.where(F.col("job_id").isin(logged)).collect():
+                self._append(row.job_id, row.status, row.updated_time)
+
+    def _job_log(self, job_id: str) -> Folder:
+        return Folder(self._spark, f"{self._log_path}/{job_id}")
+
+    def _append(self, job_id: str, status: str, time: datetime) -> None:
+        while not self._write(self._job_log(job_id).count("*.json") + 1, job_id, status, time):
+            _log.info("Another writer changed %s; recording after it.", job_id)
 
-    def _write(self, job: str, status: str, change_id: int) -> bool:
-        values = (change_id, self.job_id(job), status, datetime.now().isoformat())
+    def _write(self, change_id: int, job_id: str, status: str, time: datetime) -> bool:
+        values = (change_id, job_id, status, time.isoformat())
         text = json.dumps(dict(zip(JOB_STATUS_CHANGE.names, values)))
-        written = self._job_log(job).write_new(f"{change_id}.json", text)
+        written = self._job_log(job_id).write_new(f"{change_id}.json", text)
         if written:
-            _log.info("%s: %s", self.job_id(job), status)
+            _log.info("%s: %s", job_id, status)
         return written

@@ -47,12 +47,14 @@ from tapeline.plans.prices.daily import daily_price_summary, top_movers
 from tapeline.plans.prices.decay import exponential_moving_average
 from tapeline.plans.prices.range_bars import price_range_bars
 from tapeline.plans.prices.risk import intraday_drawdown, realized_volatility
+from tapeline.plans.prices.volume import volume_value_area, volume_weighted_price
 from tapeline.plans.sketches import (
     approx_distinct_events,
     approx_heavy_symbols,
     approx_moving_median,
     approx_spread_quantiles,
 )
+from tapeline.plans.tape.backtest import moving_average_backtest
 from tapeline.plans.tape.closes import daily_close, quote_moves_last_session
 from tapeline.plans.tape.enrichment import merged_tape, quote_last_trade
 from tapeline.plans.tape.hindsight import analytics_coverage, quote_analytics_as_known
@@ -89,6 +91,7 @@ __all__ = [
     "market_factor",
     "merged_tape",
     "minute_price_grid",
+    "moving_average_backtest",
     "moving_average_crossovers",
     "next_move_model",
     "normalize_feeds",
@@ -117,4 +120,6 @@ __all__ = [
     "trade_throughs",
     "unusual_symbol_days",
     "volatility_forecast",
+    "volume_value_area",
+    "volume_weighted_price",
 ]

@@ -170,3 +170,39 @@ SELECT trade_dt, symbol, bar_nb, min(event_tm) AS start_tm, max(event_tm) AS end
     bool_or(ends) AS complete
 FROM walk JOIN t USING (trade_dt, symbol, n) GROUP BY 1, 2, 3
 """
+
+_COUNTED_TRADES = f"""(
+    FROM {greatest("sized_trades", EVENT_KEY, "arrival_tm, trade_pr, trade_size")}
+    WHERE event_tm IS NOT NULL AND trade_pr > 0 AND trade_size > 0
+)"""
+
+VOLUME_WEIGHTED_PRICE = f"""
+SELECT *, {mean("turnover", "volume")} AS vwap_pr
+FROM (
+    SELECT if(bar_start IS NULL, 'day', 'interval') AS level, trade_dt, symbol, bar_start,
+        count(*) AS trade_count, sum(trade_size)::BIGINT AS volume,
+        sum(trade_pr::DECIMAL(28, 4) * trade_size) AS turnover
+    FROM (SELECT *, unnest([NULL, {floor_time(30)}]) AS bar_start FROM {_COUNTED_TRADES})
+    GROUP BY ALL
+)
+"""
+
+VOLUME_VALUE_AREA = f"""
+WITH levels AS (
+    SELECT *, sum(size) OVER (day ORDER BY trade_pr) AS upto, sum(size) OVER day AS volume,
+        first(trade_pr) OVER (day ORDER BY size DESC, trade_pr) AS peak_pr,
+        max(size) OVER day AS peak_volume
+    FROM (
+        SELECT trade_dt, symbol, trade_pr, sum(trade_size) AS size
+        FROM {_COUNTED_TRADES} GROUP BY ALL
+    )
+    WINDOW day AS (PARTITION BY trade_dt, symbol)
+)
+SELECT trade_dt, symbol, l.volume::BIGINT AS volume, l.peak_pr,
+    l.peak_volume::BIGINT AS peak_volume, l.trade_pr AS area_low_pr, h.trade_pr AS area_high_pr,
+    (h.upto - l.upto + l.size)::BIGINT AS area_volume
+FROM levels l JOIN levels h USING (trade_dt, symbol)
+WHERE 100 * area_volume >= 70 * l.volume
+QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol
+    ORDER BY area_high_pr - area_low_pr, area_volume DESC, area_low_pr) = 1
+"""

@@ -121,3 +121,28 @@ ASOF LEFT JOIN (
     SELECT *, {DATE} AS dated FROM {greatest(PRICED_TRADES, LISTING_DAY, TRADE_ORDER)}
 ) c ON q.symbol = c.symbol AND q.exchange = c.exchange AND q.dated > c.dated
 """
+
+MOVING_AVERAGE_BACKTEST = f"""
+WITH signals AS (
+    SELECT *, if(last_trade_pr > 0 AND last_mov_avg_pr > 0,
+        sign(last_trade_pr - last_mov_avg_pr), 0) AS signal
+    FROM ({QUOTE_ANALYTICS_AS_KNOWN})
+    WHERE event_tm IS NOT NULL AND bid_pr > 0 AND bid_pr <= ask_pr
+), positions AS (
+    SELECT {LISTING_DAY}, row_number() OVER w AS place,
+        bid_pr::DECIMAL(24, 4) AS bid, ask_pr::DECIMAL(24, 4) AS ask,
+        if(lead(signal) OVER w IS NULL, 0, lag(signal, 1, 0) OVER w) AS held
+    FROM signals WINDOW w AS (PARTITION BY {LISTING_DAY} ORDER BY event_tm, event_seq_nb)
+), orders AS (
+    SELECT *, held - lag(held, 1, 0) OVER (PARTITION BY {LISTING_DAY} ORDER BY place) AS bought
+    FROM positions
+), equities AS (
+    SELECT *, held * (bid + ask) * 0.5 - sum(bought * if(bought > 0, ask, bid))
+        OVER (PARTITION BY {LISTING_DAY} ORDER BY place) AS equity
+    FROM orders
+)
+SELECT {LISTING_DAY}, count(*) AS quote_count, sum(abs(bought))::BIGINT AS shares_traded,
+    arg_max(equity, place) AS profit, max(high - equity) AS max_drawdown
+FROM (SELECT *, max(equity) OVER (PARTITION BY {LISTING_DAY} ORDER BY place) AS high FROM equities)
+GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ _COLUMN_TYPES = {
     "event_seq_nb": T.IntegerType(),
     "arrival_tm": TIME,
     "trade_pr": PRICE,
+    "trade_size": T.IntegerType(),
     "bid_pr": PRICE,
     "bid_size": T.IntegerType(),
     "ask_pr": PRICE,
@@ -93,6 +94,7 @@ COMMON_EVENT = schema_of(
     "trade_dt", "rec_type", *LISTING, *EVENT_ORDER, *VERSION_ORDER, "partition"
 )
 STAGED_EVENT = schema_of(*COMMON_EVENT.names, "feed", "source_file", "raw_line", "reason")
+SIZED_TRADE = schema_of(*TRADE.columns, "trade_size")
 FEED_LINE = schema_of("source_file", "line_no", "raw_line")
 REJECTED_LINE = schema_of("feed", *FEED_LINE.names, "reason")
 REJECTED_EVENT = schema_of(*TYPED_EVENT_KEY, *VERSION_ORDER, rules=T.ArrayType(T.StringType()))

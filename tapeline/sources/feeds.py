@@ -12,13 +12,17 @@ from tapeline.sources.parsing import PARSERS
 from tapeline.sources.scratch import materialize, scratch_folder
 from tapeline.sources.warehouse import read_table
 
+# A restored feed is cut into this many parts, or into more where they would grow too long.
+_RESTORED_PARTS = 6
+_MAX_LINES_PER_PART = 1_000_000
+
 
 def delivered_feeds(spark: SparkSession, landing: str) -> list[str]:
     """The feeds that have files in the landing area."""
     folder = Folder(spark, landing)
     if not any(map(folder.contains, PARSERS)):
         raise FileNotFoundError(f"{landing} has neither a csv nor a json folder.")
-    return [feed for feed in PARSERS if folder.count(f"{feed}/*/*")]
+    return [feed for feed in PARSERS if Folder(spark, f"{landing}/{feed}").has_nested_entry()]
 
 
 def read_feeds(spark: SparkSession, landing: str) -> DataFrame:
@@ -43,7 +47,7 @@ def stream_feeds(
 
 def count_feed_files(spark: SparkSession, landing: str) -> int:
     """The number of files of the feed that has the most."""
-    return max(Folder(spark, landing).count(f"{feed}/*/*") for feed in PARSERS)
+    return max(Folder(spark, landing).count(f"{feed}/*/[^_.]*") for feed in PARSERS)
 
 
 def _read_feed(reader: DataFrameReader | DataStreamReader, landing: str, feed: str) -> DataFrame:
@@ -101,13 +105,20 @@ def parse_archive(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
 def restore_landing(spark: SparkSession, data_dir: str) -> str:
     """Write archived lines back to text files in a scratch landing area, and return its path.
 
-    Each archived file becomes a folder of parts, so a large one is restored by many tasks.
+    Lines are parsed one by one, so they need not return to their own files. Each feed gets one
+    folder of evenly sized parts, however many files it came in and whatever they were called.
     """
     landing = scratch_folder(spark, "landing")
 
     def restore(feed: str) -> None:
-        lines = read_archive(spark, data_dir, feed).select("source_file", "raw_line")
-        lines.write.partitionBy("source_file").text(f"{landing}/{feed}")
+        lines = read_archive(spark, data_dir, feed)
+        per_part = min(lines.count() // _RESTORED_PARTS + 1, _MAX_LINES_PER_PART)
+        # Readers drop one byte-order mark at the start of a file. So every part gets one to lose,
+        # and a line that begins with such a mark keeps it wherever the line falls.
+        number = F.monotonically_increasing_id() % (1 << 33)
+        mark = F.when(number % per_part == 0, "\N{BYTE ORDER MARK}")
+        writer = lines.select(F.concat_ws("", mark, "raw_line")).write
+        writer.option("maxRecordsPerFile", per_part).text(f"{landing}/{feed}/restored")
 
     side_by_side(spark, restore, PARSERS)
     return landing

@@ -3,7 +3,7 @@
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -21,6 +21,10 @@ class Folder:
         """Make the folder and its parents, unless they are there."""
         self._files.mkdirs(self._location)
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._files.exists(self._location)
+
     def contains(self, name: str) -> bool:
         """Whether there is an entry at this relative path."""
         return self._files.exists(self._child(name))
@@ -34,6 +38,17 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(entry.getPath().getName() for entry in found)
 
+    def has_nested_entry(self) -> bool:
+        """Whether any subfolder has an entry. The listing stops at the first."""
+        if not self.exists():
+            return False
+        entries = self._files.listStatusIterator(self._location)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isDirectory() and self._files.listStatusIterator(entry.getPath()).hasNext():
+                return True
+        return False
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._files.open(self._child(name))
@@ -57,14 +72,8 @@ class Folder:
         return True
 
 
-class WorkFolder(Folder):
-    """A new, uniquely named folder that this run makes, and so may remove again."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-        super().__init__(spark, self.path)
-        self.create()
+class _OwnFolder(Folder):
+    """A folder that this run has made, and so may remove again."""
 
     def remove(self, name: str | None = None) -> None:
         """Remove the folder with everything in it, or only its entry ``name``."""
@@ -73,3 +82,24 @@ class WorkFolder(Folder):
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._location)
+
+
+class WorkFolder(_OwnFolder):
+    """A new, empty folder with a unique name."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+        self.create()
+
+
+class RedoFolder(_OwnFolder):
+    """The rows that a rewrite of ``table`` is about to publish. Each rewrite writes it anew."""
+
+    # Spark's readers skip names that start with an underscore.
+    NAME = "_redo"
+
+    def __init__(self, table: str, rows: DataFrame):
+        rows.write.parquet(f"{table}/{self.NAME}", "overwrite")
+        super().__init__(rows.sparkSession, f"{table}/{self.NAME}")

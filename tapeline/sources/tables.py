@@ -1,15 +1,17 @@
 """Parquet tables with a fixed schema, and writes that are safe to repeat or to interrupt."""
 
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from hashlib import sha1
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tapeline.operators.relations import no_rows
-from tapeline.sources.folders import Folder, WorkFolder
+from tapeline.sources.folders import Folder, RedoFolder
 
 # A trade date names its folder if it is plain. Any other is kept in a column of its own, in a
 # folder that is named after its digest.
@@ -18,17 +20,22 @@ _VERBATIM_DATE = "verbatim_trade_dt"
 _DIGEST_LENGTH = 40
 
 _DATE_FOLDER = "trade_dt="
+_HOUR = "hour"
+_TIMELESS_HOUR = 24
 
 # Spark's readers skip names that start with an underscore.
-_REDO = "_redo"
-_SAVED = "rows/_SAVED"
+_SAVED = "_SAVED"
 _PUBLISHED = "_PUBLISHED"
 _OUTDATED = "_OUTDATED"
+_HOURLY = "_HOURLY"
 
 
 class Table:
     """A Parquet file or folder that is always read with its declared schema."""
 
+    # The columns that may be kept in the names of folders, outermost first.
+    _folders: tuple[str, ...] = ("partition",)
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
@@ -47,6 +54,10 @@ class Table:
         """Make the table, without rows, unless it exists."""
         Folder(self.spark, self.path).create()
 
+    def exists(self) -> bool:
+        """Whether the table has been made."""
+        return Folder(self.spark, self.path).exists()
+
     def is_stream_sink(self) -> bool:
         """Whether a stream appends to this table, and keeps its log of files here."""
         return Folder(self.spark, self.path).contains("_spark_metadata")
@@ -57,7 +68,11 @@ class Table:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of present and future files, as a stream."""
-        reader = self.spark.readStream.schema(self._stored_schema())
+        # Batches deliver folder columns last, even if the stream began before there was a folder.
+        stored = self._stored_schema()
+        in_files = [field for field in stored if field.name not in self._folders]
+        in_folders = [stored[name] for name in self._folders if name in stored.names]
+        reader = self.spark.readStream.schema(StructType(in_files + in_folders))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._from_stored(reader.parquet(self.path))
@@ -87,6 +102,8 @@ class DatedTable(Table):
     folder name. Files are sorted by ``sort_by``, so that readers can skip row groups.
     """
 
+    _folders = ("trade_dt",)
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, sort_by: Sequence[str] = ()
     ):
@@ -106,17 +123,20 @@ class DatedTable(Table):
             rows = rows.where(~is_digest).unionByName(rows.where(is_digest).withColumns(restored))
         return super()._from_stored(rows)
 
-    def _to_stored(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+    def _labelled(self, rows: DataFrame) -> DataFrame:
         date = F.col("trade_dt")
         label = _folder_label(date)
-        stored = rows.select(*self.schema.names).withColumns(
+        return rows.select(*self.schema.names).withColumns(
             {_VERBATIM_DATE: F.when(label != date, date), "trade_dt": label}
         )
-        # Rebalancing merges small dates into one task and splits large ones over many.
-        return stored.hint("rebalance", "trade_dt") if rebalance else stored
+
+    def _to_stored(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        stored = self._labelled(rows)
+        # Rebalancing merges small folders into one task and splits large ones over many.
+        return stored.hint("rebalance", *self._folders) if rebalance else stored
 
     def _write(self, stored: DataFrame, scope: str, subfolders: Sequence[str] = ()) -> None:
-        folders = ["trade_dt", *subfolders]
+        folders = [*self._folders, *subfolders]
         writer = stored.sortWithinPartitions(*folders, *self.sort_by).write
         writer.option("partitionOverwriteMode", scope).parquet(self.path, "overwrite", folders)
 
@@ -134,7 +154,7 @@ class DatedTable(Table):
             return super().read()
         if folders := self.date_folders(dates):
             stored = self._reader().option("basePath", self.path).parquet(*folders)
-        elif self.date_folders():
+        elif Folder(self.spark, self.path).count(f"{_DATE_FOLDER}*"):
             return no_rows(self.spark, self.schema)
         else:
             stored = self._reader().parquet(self.path)
@@ -143,31 +163,40 @@ class DatedTable(Table):
     def overwrite(
         self, rows: DataFrame, folders: Sequence[str] = (), rebalance: bool = True
     ) -> None:
-        """Replace the whole table. The options are those of :meth:`replace_dates`."""
+        """Replace the whole table. The options are those of :meth:`replace_folders`."""
         self._write(self._to_stored(rows, rebalance), "static", folders)
 
-    def replace_dates(
-        self, rows: DataFrame, folders: Sequence[str] = (), rebalance: bool = True
+    def touched_by(self, rows: DataFrame) -> Collection[str]:
+        """The least ``dates`` that other methods must be given to cover the folders of ``rows``."""
+        return distinct_dates(rows)
+
+    def replace_folders(
+        self, rows: DataFrame, subfolders: Sequence[str] = (), rebalance: bool = True
     ) -> None:
-        """Replace the dates that occur in ``rows``, and leave all others alone.
+        """Replace the folders that ``rows`` fall into, further divided by ``subfolders`` columns.
 
-        ``folders`` columns divide each date further, and then only the subfolders that occur in
-        ``rows`` are replaced. ``rebalance=False`` saves a shuffle, and gives files of a good size
-        if each task has the rows of one date or few.
+        ``rebalance=False`` saves a shuffle, and gives files of a good size if each task has the
+        rows of one folder or few.
         """
-        self._prepare()
-        self._write(self._to_stored(rows, rebalance), "dynamic", folders)
+        self.prepare()
+        self._write(self._to_stored(rows, rebalance), "dynamic", subfolders)
+
+    def replace_dates(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the dates that occur in ``rows``, and leave all others alone."""
+        self.replace_folders(rows, rebalance=rebalance)
 
     def refresh(self, rows: DataFrame, dates: Collection[str]) -> None:
         """Make ``dates`` hold exactly ``rows``, even if that leaves one of them without any."""
+        self.prepare()
         folders = {path: Folder(self.spark, path) for path in self.date_folders(dates)}
         for folder in folders.values():
             folder.write_new(_OUTDATED)
-        self.replace_dates(rows)
+        self.replace_folders(rows)
         # The mark is gone from every folder that Spark had rows for, and so has replaced.
+        nothing = no_rows(self.spark, self.schema).drop("trade_dt")
         for path, folder in folders.items():
             if folder.contains(_OUTDATED):
-                no_rows(self.spark, self.schema).drop("trade_dt").write.parquet(path, "overwrite")
+                nothing.write.parquet(path, "overwrite")
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], dates: Collection[str] | None = None
@@ -175,41 +204,109 @@ class DatedTable(Table):
         """Replace ``dates`` (by default all) with ``change`` applied to their present rows.
 
         Spark replaces a folder by removing it and moving another into its place, and a stop in
-        between would lose rows that exist nowhere else. So the new rows are first saved in a redo
-        folder, from which :meth:`recover` can finish the work. ``change`` must leave each date at
-        least one row.
+        between would lose rows that exist nowhere else. So the new rows are first saved in the
+        table's one redo folder, from which :meth:`recover` can finish the work. ``change`` must
+        leave each folder at least one row.
         """
-        self._prepare()
+        self.prepare()
         if dates is not None and not self.date_folders(dates):
             # These dates are all new, so there is nothing to lose.
-            self.replace_dates(change(no_rows(self.spark, self.schema)))
+            self.replace_folders(change(no_rows(self.spark, self.schema)))
             return
-        redo = WorkFolder(self.spark, self.path, _REDO)
-        self._to_stored(change(self.read(dates)), rebalance=True).write.parquet(f"{redo.path}/rows")
-        redo.write_new(_SAVED)
-        self._publish(redo.name)
-        # The rows go before the mark that they are published, or a part could be published again.
-        redo.remove("rows")
+        redo = RedoFolder(self.path, self._to_stored(change(self.read(dates)), rebalance=True))
+        mark = f"{_SAVED}-{uuid.uuid4().hex}"
+        redo.write_new(mark)
+        self._publish()
+        # The mark goes before the rows, or a part of them could be published again.
+        redo.remove(mark)
         redo.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after it had saved its rows. Every write does this."""
         folder = Folder(self.spark, self.path)
-        for redo in folder.names(f"{_REDO}-*"):
-            if folder.contains(f"{redo}/{_SAVED}") and not folder.contains(f"{redo}/{_PUBLISHED}"):
-                self._publish(redo)
+        for mark in folder.names(f"{RedoFolder.NAME}/{_SAVED}-*"):
+            if not folder.contains(done := mark.replace(_SAVED, _PUBLISHED)):
+                self._publish()
+                folder.write_new(done)
 
-    def _prepare(self) -> None:
+    def prepare(self) -> None:
+        """Make sure that the table exists, is whole and can be changed by date."""
         # Beside date folders, Spark would silently ignore such files.
         if Folder(self.spark, self.path).count("part-*"):
             raise ValueError(f"{self.path} is not laid out by date. Import it into a new table.")
         self.create()
         self.recover()
 
-    def _publish(self, redo: str) -> None:
-        saved = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/{redo}/rows")
-        self._write(saved, "dynamic")
-        Folder(self.spark, self.path).write_new(f"{redo}/{_PUBLISHED}")
+    def _publish(self) -> None:
+        # Spark's readers would skip the folder itself for its name.
+        self._write(self._reader().parquet(f"{self.path}/{RedoFolder.NAME}/part-*"), "dynamic")
+
+
+class HourlyTable(DatedTable):
+    """A dated table with a subfolder for each hour of ``time``, so that small changes stay small.
+
+    Wherever it takes ``dates``, a mapping from dates to hours of the day limits the work to those.
+    """
+
+    _folders = ("trade_dt", _HOUR)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        sort_by: Sequence[str] = (),
+        time: str = "event_tm",
+    ):
+        super().__init__(spark, path, schema, sort_by)
+        self._hour = F.coalesce(F.hour(time), F.lit(_TIMELESS_HOUR)).alias(_HOUR)
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether the table at ``path`` was made with this layout."""
+        return Folder(spark, path).contains(_HOURLY)
+
+    def create(self) -> None:
+        """Make the table, without rows, unless it exists."""
+        if not self.is_at(self.spark, self.path):
+            Folder(self.spark, self.path).write_new(_HOURLY)
+
+    def _stored_schema(self) -> StructType:
+        return super()._stored_schema().add(_HOUR, IntegerType())
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return super()._labelled(rows).select("*", self._hour)
+
+    def touched_by(self, rows: DataFrame) -> dict[str, set[int]]:
+        """The hours of each date in which ``rows`` lie: one entry per folder that they fill."""
+        hours = defaultdict(set)
+        for date, hour in rows.select("trade_dt", self._hour).dropna().distinct().collect():
+            hours[date].add(hour)
+        return dict(hours)
+
+    def date_folders(self, dates: Collection[str] | None = None) -> list[str]:
+        """The paths of the hours' folders that hold ``dates``, by default any."""
+        if isinstance(dates, Mapping):
+            wanted = [([date], f"{{{','.join(map(str, hours))}}}") for date, hours in dates.items()]
+        else:
+            wanted = [(dates, "*")]
+        return [
+            f"{path}/{name}"
+            for some, hours in wanted
+            for path in DatedTable.date_folders(self, some)
+            for name in Folder(self.spark, path).names(f"{_HOUR}={hours}")
+        ]
+
+    def overwrite(
+        self, rows: DataFrame, folders: Sequence[str] = (), rebalance: bool = True
+    ) -> None:
+        """Replace the whole table, and keep its layout."""
+        super().overwrite(rows, folders, rebalance)
+        self.create()
+
+    def replace_dates(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the dates that occur in ``rows``, including their hours that do not."""
+        self.refresh(rows, distinct_dates(rows))
 
 
 class SnapshotTable:
@@ -232,6 +329,10 @@ class SnapshotTable:
         markers = [name for folder in folders for name in folder.names(f"{self._MARKER}*")]
         return max((int(name.removeprefix(self._MARKER)) for name in markers), default=0)
 
+    def exists(self) -> bool:
+        """Whether a version has been published."""
+        return self.version() > 0
+
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
         version = self.version()
@@ -256,3 +357,16 @@ def rows_per_date(rows: DataFrame) -> dict[str, int]:
 def distinct_dates(rows: DataFrame) -> list[str]:
     """The trade dates in ``rows``, in order."""
     return list(rows_per_date(rows))
+
+
+def date_steps(sizes: Mapping[str, int], most_rows: int) -> Iterator[list[str]]:
+    """Runs of consecutive dates with at most ``most_rows`` together; a larger date stands alone."""
+    step, rows = [], 0
+    for day, size in sizes.items():
+        if step and rows + size > most_rows:
+            yield step
+            step, rows = [], 0
+        step.append(day)
+        rows += size
+    if step:
+        yield step

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline import schema
 from tapeline.schema import EVENT_ORDER, LISTING, QUOTE, TRADE, EventKind
+from tapeline.sources.folders import Folder
 from tapeline.sources.scratch import scratch_folder
-from tapeline.sources.tables import DatedTable, Table
+from tapeline.sources.tables import DatedTable, HourlyTable, Table
 
 EVENT_FILE_ORDER = (*LISTING, *EVENT_ORDER)
 
 _DATED_TABLES = {
     "trades": schema.schema_of(*TRADE.columns),
     "quotes": schema.schema_of(*QUOTE.columns),
+    "sized_trades": schema.SIZED_TRADE,
     "clean_trades": schema.schema_of(*TRADE.columns),
     "clean_quotes": schema.schema_of(*QUOTE.columns),
     "rejected_events": schema.REJECTED_EVENT,
@@ -52,7 +54,13 @@ class Warehouse:
 
     def dated(self, name: str) -> DatedTable:
         """One of the standard tables that have a folder per trade date."""
-        return DatedTable(self.spark, self.path(name), _DATED_TABLES[name], EVENT_FILE_ORDER)
+        layout = HourlyTable if HourlyTable.is_at(self.spark, self.path(name)) else DatedTable
+        return layout(self.spark, self.path(name), _DATED_TABLES[name], EVENT_FILE_ORDER)
+
+    def prefer_hourly(self, name: str) -> None:
+        """Give a dated table a folder per hour, unless it has rows in another layout already."""
+        if not Folder(self.spark, self.path(name)).count("[^_.]*"):
+            HourlyTable(self.spark, self.path(name), _DATED_TABLES[name]).create()
 
     def events(self, kind: EventKind) -> DatedTable:
         """The end-of-day table of trades or of quotes."""

@@ -30,9 +30,11 @@ def start_merging(
     """Upsert each batch of the ``staged`` stream into the trade and quote tables.
 
     The latest version wins whenever it comes, so neither replays nor the order of batches matter.
+    Tables that the stream begins get a folder per hour, and a batch rewrites only the hours of its
+    rows. In tables that a batch job began, it rewrites their whole dates.
     """
     for kind in KINDS:
-        warehouse.events(kind).create()
+        warehouse.prefer_hourly(kind.table)
     writer = checkpointed(staged, warehouse, "merging", every)
     return writer.foreachBatch(lambda batch, _: merge_staged(warehouse, batch)).start()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tapeline.functions.clock import HALF_HOUR, duration
+from tapeline.functions.clock import HALF_HOUR, duration, shifted_dates
 from tapeline.functions.prices import is_two_sided_quote
 from tapeline.operators.relations import join_on
 from tapeline.operators.versions import pooled_events
@@ -14,7 +14,8 @@ from tapeline.plans.tape.closes import prior_closes
 from tapeline.plans.tape.enrichment import fill_latest_quotes
 from tapeline.schema import EVENT_KEY, KINDS, LISTING_DAY, PRICE, QUOTE, TIME, TRADE, schema_of
 from tapeline.session import side_by_side
-from tapeline.sources.scratch import materialize
+from tapeline.sources.scratch import scratch_folder
+from tapeline.sources.tables import DatedTable, distinct_dates
 from tapeline.sources.warehouse import Warehouse
 from tapeline.streaming.runner import replay
 from tapeline.streaming.views import LiveView, Reach
@@ -56,15 +57,37 @@ def _merge_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def move_alerts(trades: DataFrame, threshold: Decimal = Decimal("0.02")) -> LiveView:
+class _PriorCloses:
+    """The positive closes before each date, found again only if the day before has other files."""
+
+    def __init__(self, trades: DatedTable):
+        self._trades = trades
+        schema = schema_of(*LISTING_DAY, close_pr=PRICE)
+        self._saved = DatedTable(trades.spark, scratch_folder(trades.spark, "closes"), schema)
+        self._files: dict[str, set[str]] = {}
+
+    def _days_before(self, dates: list[str]) -> DataFrame:
+        return self._trades.read(shifted_dates(dates, -1))
+
+    def of(self, dates: list[str]) -> DataFrame:
+        files = {day: set(self._days_before([day]).inputFiles()) for day in dates}
+        if stale := [day for day in dates if files[day] != self._files.get(day, set())]:
+            closes = prior_closes(self._days_before(stale))
+            self._saved.refresh(closes.where(F.col("close_pr") > 0), stale)
+        self._files |= files
+        return self._saved.read(dates)
+
+
+def move_alerts(trades: DatedTable, threshold: Decimal = Decimal("0.02")) -> LiveView:
     """A view of the quotes that lie wholly ``threshold`` or more from the prior day's close.
 
-    It has one row per listing, date and direction. The closes are taken from ``trades`` once, here,
-    so the stream should be started again after each end-of-day load.
+    It has one row per listing, date and direction. Each batch is compared with the closes that
+    ``trades`` holds at the time, so the stream can run on through end-of-day loads.
     """
-    closes = materialize(prior_closes(trades).where(F.col("close_pr") > 0))
+    prior = _PriorCloses(trades)
 
     def find_breaches(quotes: DataFrame) -> DataFrame:
+        closes = prior.of(distinct_dates(quotes))
         close, time = F.col("close_pr"), F.col("event_tm")
         direction = F.when(F.col("bid_pr") >= close * (1 + threshold), "up").when(
             F.col("ask_pr") <= close * (1 - threshold), "down"
@@ -103,6 +126,6 @@ def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts on moves of 2% from the prior close, after a replay of the stored quotes."""
     source = Warehouse(spark, data_dir)
     sandbox = source.sandbox()
-    alerts = move_alerts(source.events(TRADE).read())
+    alerts = move_alerts(source.events(TRADE))
     alerts.follow(replay(source.events(QUOTE)), sandbox).awaitTermination()
     return alerts.table(sandbox).read()

@@ -1,9 +1,9 @@
 """Live views: result tables that follow a stream, however late its rows and corrections come.
 
 A watermark would drop late rows, and without one Spark's state store would hold every row for
-ever. A live view keeps its input in a journal instead, a Parquet table with a folder per trade date
-and batch. Each batch computes again only the results that its rows can reach, from the journal rows
-that can reach those, and rewrites only their dates. Dates without new rows cost nothing.
+ever. A live view keeps its input in a journal instead, a Parquet table with a folder per date,
+hour and batch. Each batch computes again only the results that its rows can reach, from the journal
+rows that can reach those, and rewrites only their hours. Other hours are not even read.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tapeline.functions.clock import clock_index
+from tapeline.functions.clock import clock_index, clock_time
 from tapeline.operators.relations import join_on
 from tapeline.session import meanwhile
 from tapeline.sources.folders import Folder
 from tapeline.sources.scratch import materialize, scratch_scope
-from tapeline.sources.tables import DatedTable, distinct_dates
+from tapeline.sources.tables import DatedTable, HourlyTable, distinct_dates
 from tapeline.sources.warehouse import Warehouse
 from tapeline.streaming.runner import checkpointed, stream_home
 
@@ -31,7 +31,7 @@ class Reach:
     """Which results a row affects, in cells: clock intervals of ``seconds`` with equal ``keys``.
 
     A row affects the results whose ``result_time`` lies from ``back`` cells before the cell of its
-    ``event_tm`` to ``ahead`` cells after it.
+    ``event_tm`` to ``ahead`` cells after it. An hour must be a whole number of cells.
     """
 
     keys: Sequence[str]
@@ -75,7 +75,10 @@ class LiveView:
 
     def table(self, warehouse: Warehouse) -> DatedTable:
         """The result table, current as of the last finished batch."""
-        return DatedTable(warehouse.spark, warehouse.path(self.name), self.schema)
+        place = warehouse.spark, warehouse.path(self.name), self.schema
+        if self.reach:
+            return HourlyTable(*place, time=self.reach.result_time)
+        return DatedTable(*place)
 
     def follow(
         self, rows: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -95,23 +98,26 @@ class LiveView:
         is_first_attempt = Folder(spark, f"{home}/attempts").write_new(str(batch_id))
 
         entries = self.condense(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        journal = DatedTable(spark, f"{home}/journal", entries.schema)
+        layout = HourlyTable if self.reach else DatedTable
+        journal = layout(spark, f"{home}/journal", entries.schema)
         table = self.table(warehouse)
-        with meanwhile(spark, journal.replace_dates, entries, ["batch_id"]):
+        with meanwhile(spark, journal.replace_folders, entries, ["batch_id"]):
             dates = distinct_dates(batch)
             # An earlier attempt may have stopped while replacing a folder, so then none is trusted.
             can_revise = self.reach and is_first_attempt and table.date_folders(dates)
             cells = materialize(self.reach.cells_around(entries)) if can_revise else None
 
-        history = journal.read(dates).drop("batch_id")
         if can_revise:
-            table.refresh(self._revise(table.read(dates), history, cells), dates)
+            self._revise(table, journal, cells)
         else:
-            table.refresh(self.compute(history), dates)
+            table.refresh(self.compute(journal.read(dates).drop("batch_id")), dates)
 
-    def _revise(self, results: DataFrame, history: DataFrame, cells: DataFrame) -> DataFrame:
-        """``results`` with those in stale ``cells`` computed again."""
+    def _revise(self, table: HourlyTable, journal: HourlyTable, cells: DataFrame) -> None:
+        """Compute the results in stale ``cells`` again, and keep the others of their hours."""
         select, time, stale = self.reach.select, self.reach.result_time, cells.where("stale")
-        fresh = self.compute(select(history, "event_tm", cells, "left_semi"))
-        kept = select(results, time, stale, "left_anti")
-        return kept.unionByName(select(fresh, time, stale, "left_semi"))
+        start = clock_time(_CELL, self.reach.seconds)
+        history = journal.read(journal.touched_by(cells.withColumn("event_tm", start)))
+        fresh = self.compute(select(history.drop("batch_id"), "event_tm", cells, "left_semi"))
+        hours = table.touched_by(stale.withColumn(time, start))
+        kept = select(table.read(hours), time, stale, "left_anti")
+        table.refresh(kept.unionByName(select(fresh, time, stale, "left_semi")), hours)

@@ -173,6 +173,7 @@ def awkward_tables(seed):
     trades, quotes = _rows(rng, _trade, 900), _rows(rng, _quote, 1800)
     delivered = rng.sample(trades + quotes, 600) + _rows(rng, _trade, 200) + _rows(rng, _quote, 500)
     later = [staged(row) for row in delivered if row["trade_dt"] != DATES[2]]
+    sizes = [None, 0, -100, 2**31 - 1, 1, 50, *[100, 200] * 5]
     return {
         "trades": trades,
         "quotes": quotes,
@@ -180,4 +181,5 @@ def awkward_tables(seed):
         "csv_lines": _archive(rng, "csv", [csv_line(rng, row) for row in delivered[:1400]]),
         "json_lines": _archive(rng, "json", [json_line(rng, row) for row in delivered[400:]]),
         **_statuses(rng),
+        "sized_trades": [row | {"trade_size": rng.choice(sizes)} for row in trades],
     }

@@ -32,6 +32,7 @@ MANY_EXCHANGES = {MAX_COLUMNS_SETTING: "2"}
 TABLES = {
     "trades": schema.schema_of(*schema.TRADE.columns),
     "quotes": schema.schema_of(*schema.QUOTE.columns),
+    "sized_trades": schema.SIZED_TRADE,
     "staged_events": schema.COMMON_EVENT,
     "csv_lines": schema.FEED_LINE,
     "json_lines": schema.FEED_LINE,
@@ -102,7 +103,21 @@ def deliver(landing, name, lines):
 
 def data_files(table, trade_dt):
     """The names of the Parquet files of one date."""
-    return sorted(file.name for file in Path(table.path).glob(f"trade_dt={trade_dt}/*.parquet"))
+    return sorted(file.name for file in Path(table.path).glob(f"trade_dt={trade_dt}/**/*.parquet"))
+
+
+@contextmanager
+def unreadable(root, pattern):
+    """Make the matching files fail any reader for a block, in which they must not be replaced."""
+    originals = {file: file.read_bytes() for file in Path(root).glob(pattern)}
+    assert originals
+    for file in originals:
+        # Deliberately not a Parquet file.
+        file.write_text("made up")
+    yield
+    for file, content in originals.items():
+        assert file.exists()
+        file.write_bytes(content)
 
 
 class Stopped(Exception):

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.catalog import REPORTS
-from tapeline.cli import EXIT_REFUSED, main
+from tapeline.cli import EXIT_REFUSED, _follow, main
+from tapeline.jobs.tracker import INGESTION, MAINTENANCE
 from tapeline.schema import TRADE
+from tapeline.sources.warehouse import Warehouse
 from tapeline.streaming.quotes import ENRICHED_QUOTES
 from tests.support import (
     DAY,
@@ -18,6 +20,7 @@ from tests.support import (
     quote,
     settings,
     trade,
+    unreadable,
     values,
 )
 
@@ -65,6 +68,51 @@ def test_a_day_in_streams(warehouse, run, landing):
     assert values(ENRICHED_QUOTES.table(warehouse).read(), "last_trade_pr") == [10]
 
 
+def test_streams_that_start_before_anything_is_staged_get_every_row(spark, warehouse, run, landing):
+    warehouse.events(TRADE).replace_dates(frame(spark, "trades", TRADES[:1]))
+    expected = {
+        "board": ("live_board.parquet/odd", 1),
+        "quotes": ("live_quotes.parquet", 1),
+        "alerts": ("live_alerts.parquet", 1),
+        "bars": ("live_bars.parquet", 2),
+        "averages": ("live_averages.parquet", 12),
+        "bursts": ("live_bursts.parquet", 2),
+    }
+    streams = [_follow(warehouse, view, "1 second") for view in expected]
+    # The merge gets tables of its own, so that it replaces no folder which the alerts are reading.
+    merged = Warehouse(spark, f"{warehouse.root}/merged", {"staged_events": warehouse.staged.path})
+    streams.append(_follow(merged, "events", "1 second"))
+    try:
+        assert run("stage", "--landing", landing) == 0
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    for table, count in expected.values():
+        assert values(spark.read.parquet(f"{warehouse.root}/{table}"), "symbol") == ["AAA"] * count
+    assert values(merged.events(TRADE).read(), "trade_pr") == [9, 10]
+
+
+@pytest.mark.parametrize("command", ["backfill", "restate", "merge", "compact"])
+def test_rewrites_and_ingestion_exclude_each_other(run, tracker, landing, command):
+    with tracker.running(INGESTION):
+        assert run(command) == EXIT_REFUSED
+    with tracker.running(MAINTENANCE):
+        assert run("ingest", "--landing", landing) == EXIT_REFUSED
+
+
+def test_reports_for_one_date(spark, warehouse, run, landing, tmp_path):
+    assert run("ingest", "--landing", landing) == run("compact") == run("nightly") == 0
+    sheet = spark.read.parquet(warehouse.path("market_sheet"))
+    assert values(sheet, "close_pr", "direction", "bar_count") == [(10, "up", 3)]
+
+    report = ["report", "daily_close", "--warehouse", warehouse.root, "--date", DAY]
+    with unreadable(warehouse.root, f"*/trade_dt={EVE}/*.parquet"):
+        assert main([*report, "--output", f"{tmp_path}/closes"]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/closes"), "close_pr") == [10]
+
+
 def test_analytics_on_existing_tables_with_zoned_times(spark, warehouse, run, tmp_path):
     zoned = {name: F.col(name).cast("timestamp") for name in ("event_tm", "arrival_tm")}
     with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
@@ -87,5 +135,5 @@ def test_every_report_is_listed_with_a_summary(capsys):
 
 def test_a_date_is_refused_by_a_report_that_takes_none(capsys):
     with pytest.raises(SystemExit):
-        main(["report", "daily_close", "--warehouse", "anywhere", "--date", DAY])
+        main(["report", "market_beta", "--warehouse", "anywhere", "--date", DAY])
     assert "takes no --date" in capsys.readouterr().err

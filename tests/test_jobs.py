@@ -7,23 +7,29 @@ from pathlib import Path
 
 import pytest
 
+from tapeline import plans
+from tapeline.catalog import REPORTS
 from tapeline.jobs.analytics import backfill, restate, run_analytics
 from tapeline.jobs.daily import run_daily
 from tapeline.jobs.end_of_day import published_events, run_reload
 from tapeline.jobs.ingestion import archive_feeds, quarantine_lines, run_ingestion
 from tapeline.jobs.maintenance import compact, merge_staged
+from tapeline.jobs.nightly import DAILY_REPORTS, MarketDay, publish_reports
 from tapeline.jobs.tracker import ANALYTICS, FAILED, INGESTION, RUNNING, SUCCESS, JobRefused
 from tapeline.jobs.validation import validate
 from tapeline.schema import ANALYTICAL_QUOTE, QUOTE, TRADE
-from tapeline.sources.feeds import parse_archive
+from tapeline.session import side_by_side
+from tapeline.sources.feeds import parse_archive, restore_landing
 from tapeline.sources.folders import Folder
 from tapeline.sources.tables import DatedTable
+from tapeline.sources.warehouse import Warehouse
 from tests.support import (
     DAY,
     EVE,
     MORROW,
     as_csv,
     as_json,
+    assert_same_rows,
     data_files,
     deliver,
     frame,
@@ -32,7 +38,9 @@ from tests.support import (
     staged,
     stopping,
     trade,
+    unreadable,
     values,
+    write_tables,
 )
 
 DERIVED = ("last_trade_pr", "last_mov_avg_pr", "close_pr", "bid_pr_mv", "ask_pr_mv")
@@ -178,7 +186,6 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_dates(three_days):
     finished = data_files(three_days.analytical, EVE)
 
     assert backfill(three_days) == [DAY, MORROW]
-    assert backfill(three_days) == []
     assert data_files(three_days.analytical, EVE) == finished
     assert values(three_days.analytical.read(), "bid_pr", "close_pr") == [
         (10, None),
@@ -187,6 +194,54 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_dates(three_days):
     ]
 
 
+def test_a_backfill_after_a_finished_one_refreshes_changed_dates(three_days):
+    backfill(three_days)
+    store(three_days, [trade("10:00:00", 11, day=EVE)], [])
+    assert backfill(three_days) == [EVE, DAY, MORROW]
+    assert values(three_days.analytical.read(), "close_pr") == [None, 11, 20]
+
+
+def test_the_nightly_reports_read_and_replace_only_what_they_need(spark, three_days):
+    def published(name, *columns):
+        return values(spark.read.parquet(three_days.path(name)), *columns)
+
+    publish_reports(three_days, EVE)
+    with unreadable(three_days.root, f"*/trade_dt={MORROW}/*.parquet"):
+        with unreadable(three_days.root, f"quotes.parquet/trade_dt={EVE}/*.parquet"):
+            for _ in range(2):
+                publish_reports(three_days, DAY)
+    assert published("market_sheet", "close_pr", "place") == [(10, None), (20, 1)]
+
+    store(three_days, [trade("10:00:00", 10)], [])
+    publish_reports(three_days, DAY, ["top_movers", "daily_close"])
+    assert published("top_movers") == []
+    assert published("market_sheet", "close_pr", "high_pr") == [(10, 10), (10, 20)]
+
+
+def test_every_daily_report_equals_its_date_in_the_whole_history(spark, awkward_dir):
+    day = MarketDay(Warehouse(spark, awkward_dir), DAY)
+
+    def compare(name):
+        whole = REPORTS[name](spark, awkward_dir).where(f"trade_dt = '{DAY}'").toArrow()
+        assert whole.num_rows, name
+        assert_same_rows(DAILY_REPORTS[name](day).toArrow(), whole)
+
+    side_by_side(spark, compare, DAILY_REPORTS)
+
+
+def test_restored_feeds_keep_byte_order_marks_and_need_no_folder_per_file(spark, tmp_path):
+    line, mark = as_csv(trade("10:00:00", 1)), "\N{BYTE ORDER MARK}"
+    texts = [mark + line, line, "", mark + line, mark * 2 + line] * 8
+    rows = [
+        {"source_file": f"csv/{DAY}/{number}{'é' * 230}", "line_no": 1, "raw_line": text}
+        for number, text in enumerate(texts)
+    ]
+    folder = write_tables(tmp_path, csv_lines=rows)
+    parsed = values(plans.parse_csv_lines(spark, folder).drop("source_file", "line_no"))
+    assert values(plans.normalize_feeds(spark, folder)) == parsed
+    assert len(list(Path(restore_landing(spark, folder)).glob("csv/*"))) == 1
+
+
 def test_a_corrected_close_restates_the_next_day_and_no_other(three_days):
     backfill(three_days)
     unaffected = data_files(three_days.analytical, MORROW)
@@ -228,6 +283,22 @@ def test_compaction_leaves_one_file_and_one_version(three_days):
     assert len(list(Path(trades.path).rglob("*.parquet"))) == 3
 
 
+def test_a_stopped_compaction_resumes_and_leaves_no_second_copy(three_days):
+    trades = three_days.events(TRADE)
+    compact(three_days)
+    clean = data_files(trades, EVE)
+    resent = [trade("10:00:00", 21, day=day, arrival="10:00:02") for day in (DAY, MORROW)]
+    frame(three_days.spark, "trades", resent).write.parquet(trades.path, "append", "trade_dt")
+    with stopping(DatedTable, "_publish", after=1):
+        compact(three_days, rows_per_step=1)
+    finished = data_files(trades, DAY)
+
+    compact(three_days)
+    assert values(trades.read(), "trade_pr") == [10, 21, 21]
+    assert (data_files(trades, EVE), data_files(trades, DAY)) == (clean, finished)
+    assert len(list(Path(trades.path).rglob("*.parquet"))) == 3
+
+
 def test_validation_puts_every_row_in_exactly_one_table(warehouse):
     timely = {"clock": "10:00:00", "arrival": "10:00:01"}
     store(

@@ -12,7 +12,7 @@ import pytest
 
 from tapeline.jobs.ingestion import run_ingestion
 from tapeline.jobs.tracker import JobRefused
-from tapeline.operators.versions import staged_market_events
+from tapeline.operators.versions import staged_market_events, staged_of_kind
 from tapeline.schema import TRADE
 from tapeline.sources.tables import Table
 from tapeline.sources.warehouse import Warehouse
@@ -35,6 +35,7 @@ from tests.support import (
     quote,
     staged,
     trade,
+    unreadable,
     values,
 )
 
@@ -149,7 +150,8 @@ def test_a_late_trade_revises_the_quotes_of_the_next_half_hour(send, follow):
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, warehouse):
-    alerts = move_alerts(frame(spark, "trades", [trade("16:00:00", 100, day=EVE)]))
+    warehouse.events(TRADE).replace_dates(frame(spark, "trades", [trade("16:00:00", 100, day=EVE)]))
+    alerts = move_alerts(warehouse.events(TRADE))
     batches = [
         [quote("10:00:00", 102, 103), quote("10:00:01", "101.9999", 103)],
         [quote("09:00:00", 102, 103), quote("11:00:00", 97, 98)],
@@ -162,6 +164,47 @@ def test_a_replayed_batch_is_not_counted_twice(spark, warehouse):
     ]
 
 
+def test_alerts_pick_up_new_and_corrected_closes_without_a_restart(spark, warehouse):
+    trades = warehouse.events(TRADE)
+    trades.create()
+    alerts = move_alerts(trades)
+    for number, close in enumerate([None, 100, 110]):
+        if close:
+            trades.replace_dates(frame(spark, "trades", [trade("16:00:00", close, day=EVE)]))
+        alerts.apply(warehouse, frame(spark, "quotes", [quote("10:00:00", 105, 106)]), number)
+    found = values(alerts.table(warehouse).read(), "direction", "close_pr", "quote_count")
+    assert found == [("down", 110, 1), ("up", 100, 1)]
+
+
+@pytest.mark.parametrize("view", [TRADE_BARS, MOVING_AVERAGES, ENRICHED_QUOTES, None])
+def test_a_late_row_neither_reads_nor_rewrites_the_other_hours(spark, warehouse, send, view):
+    def catch_up(events):
+        stream = send("staged_events", map(staged, events))
+        if view is None:
+            start_merging(warehouse, stream).awaitTermination()
+        else:
+            view.follow(shaped(stream), warehouse).awaitTermination()
+
+    def shaped(rows):
+        if view is ENRICHED_QUOTES:
+            return staged_market_events(rows)
+        return staged_of_kind(rows, TRADE)
+
+    early = [trade("09:10:00", 1), trade("11:40:00", 2), trade("14:40:00", 3)]
+    early += [quote(time, 1, 2) for time in ("09:20:00", "12:05:00", "14:50:00")]
+    late = trade("11:59:00", 4)
+    catch_up(early)
+    with unreadable(warehouse.root, "**/hour=*[94]/**/*.parquet"):
+        catch_up([late])
+
+    everything = shaped(frame(spark, "staged_events", map(staged, [*early, late])))
+    if view is None:
+        assert values(warehouse.events(TRADE).read()) == values(everything)
+    else:
+        expected = values(view.compute(everything), *view.schema.names)
+        assert values(view.table(warehouse).read()) == expected
+
+
 def test_a_batch_that_lost_a_result_folder_rebuilds_it(spark, warehouse):
     second = frame(spark, "trades", [trade("11:00:00", 2)])
     TRADE_BARS.apply(warehouse, frame(spark, "trades", [trade("10:00:00", 1)]), 0)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tapeline.schema import JOB_STATUS, TRADE
 from tapeline.sources.folders import Folder
 from tapeline.sources.scratch import materialize, scratch_folder, scratch_scope
-from tapeline.sources.tables import DatedTable, SnapshotTable
-from tests.support import DAY, EVE, data_files, frame, settings, stopping, trade, values
+from tapeline.sources.tables import DatedTable, HourlyTable, SnapshotTable
+from tests.support import DAY, EVE, at, data_files, frame, settings, stopping, trade, values
 
 ODD_DATES = ["007", "1e3", "N/A", "", " ", "a=b%2F", "*", "é" * 200, "__HIVE_DEFAULT_PARTITION__"]
 
@@ -99,6 +99,20 @@ def test_a_stopped_rewrite_is_finished_once(spark, table):
     assert values(table.read(), "trade_pr") == [1, 3]
 
 
+def test_an_hourly_table_replaces_whole_dates_and_keeps_its_layout(spark, warehouse, table):
+    warehouse.prefer_hourly("trades")
+    assert not isinstance(warehouse.events(TRADE), HourlyTable)
+
+    warehouse.prefer_hourly("clean_trades")
+    rows = [trade("10:00:00", 1), trade(None, 2), trade(at("11:00:00"), 3, day="N/A")]
+    warehouse.dated("clean_trades").overwrite(frame(spark, "trades", rows))
+    hourly = warehouse.dated("clean_trades")
+    assert hourly.touched_by(hourly.read()) == {DAY: {10, 24}, "N/A": {11}}
+    assert values(hourly.read({DAY: {11, 24}, "N/A": {11}}), "trade_pr") == [2, 3]
+    hourly.replace_dates(frame(spark, "trades", [trade("12:00:00", 4)]))
+    assert values(hourly.read(), "trade_pr") == [3, 4]
+
+
 def test_a_stopped_snapshot_leaves_the_earlier_one_readable(spark, tmp_path):
     def statuses(status):
         return frame(spark, "job_status", [{"job_id": "job", "status": status}])

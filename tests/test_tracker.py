@@ -1,10 +1,12 @@
 """When a job may start, and what the tracker records about it."""
 
-from datetime import date
+import random
+import re
+from datetime import date, timedelta
 
 import pytest
 
-from tapeline.jobs.status import runs_from_changes
+from tapeline.jobs.status import job_gate_replay, replay_changes, runs_from_changes
 from tapeline.jobs.tracker import (
     ANALYTICS,
     FAILED,
@@ -14,7 +16,7 @@ from tapeline.jobs.tracker import (
     JobRefused,
     JobTracker,
 )
-from tests.support import Stopped, at, frame, values
+from tests.support import Stopped, at, frame, read_rows, values, write_tables
 
 
 def run(tracker, job):
@@ -75,3 +77,73 @@ def test_merged_writes_apply_in_their_order_whatever_their_clocks_say(spark, tra
     stored = values(tracker.table.read(), "job_id", "status")
     assert stored == [(job_id, SUCCESS), ("other", FAILED)]
     assert tracker.status(INGESTION) == SUCCESS
+
+
+def test_a_stored_running_row_refuses_the_job(spark, warehouse, tracker):
+    row = {"job_id": tracker.job_id(INGESTION), "status": RUNNING, "updated_time": at("17:00:00")}
+    stored = warehouse.table("job_status")
+    stored.overwrite(frame(spark, "job_status", [row]))
+    with pytest.raises(JobRefused, match="already running"):
+        run(tracker, INGESTION)
+
+    tracker.record(INGESTION, FAILED)
+    run(tracker, INGESTION)
+    tracker.load(stored.read())
+    with pytest.raises(JobRefused, match="already running"):
+        run(tracker, INGESTION)
+
+    ending = row | {"change_id": 1, "status": SUCCESS}
+    replay_changes(tracker, frame(spark, "job_status_changes", [ending]))
+    assert values(tracker.table.read(), "status") == [SUCCESS]
+    run(tracker, ANALYTICS)
+
+
+def gate_one_by_one(data_dir):
+    """The decision on each status write and the job's row after it, by a plain loop."""
+    stored = read_rows(data_dir, "job_status")
+    rows, sent, refused = {row.job_id: (row.status, row.updated_time) for row in stored}, set(), {}
+
+    def row_of(job_id):
+        return rows.get(job_id, (None, None))
+
+    for change in sorted(read_rows(data_dir, "job_status_changes"), key=lambda row: row.change_id):
+        job_id, write = change.job_id, (change.status, change.updated_time)
+        name = re.fullmatch(rf"(?sa)(.*)({INGESTION}|{ANALYTICS})(_\d{{4}}-\d\d-\d\d)", job_id)
+        if not name or (job_id, write) in sent:
+            continue
+        sent.add((job_id, write))
+        if change.status != RUNNING:
+            decision = "dropped" if refused.get(job_id) else "recorded"
+        elif row_of(job_id)[0] == RUNNING:
+            decision = "already_running"
+        elif name[2] == ANALYTICS and row_of(name[1] + INGESTION + name[3])[0] != SUCCESS:
+            decision = "needs_ingestion"
+        else:
+            decision = "start"
+        refused[job_id] = decision not in ("start", "recorded")
+        if not refused[job_id]:
+            rows[job_id] = write
+        yield change.change_id, job_id, decision, *row_of(job_id)
+
+
+def test_the_gate_replays_the_sample_like_a_plain_loop(spark, sample_dir):
+    assert values(job_gate_replay(spark, sample_dir)) == list(gate_one_by_one(sample_dir))
+
+
+def test_the_gate_replays_random_writes_with_a_hot_job(spark, tmp_path, split_finely):
+    rng = random.Random(1)
+    jobs = [f"{n}{job}_2024-03-01" for n in range(40) for job in (INGESTION, ANALYTICS, "other")]
+
+    def write(job_id, status=None):
+        status = status or rng.choice([RUNNING, SUCCESS, SUCCESS, FAILED, "Running"])
+        time = at("10:00:00") + timedelta(seconds=rng.randrange(10**6))
+        return {"job_id": job_id, "status": status, "updated_time": time}
+
+    writes = [write(jobs[0], status) for status in [FAILED, RUNNING] * 300]
+    writes += [write(job_id) for job_id in rng.choices(jobs + jobs[:2] * 20, k=900)]
+    changes = [row | {"change_id": n} for n, row in enumerate(writes + rng.sample(writes, 50))]
+    stored = [write(job_id) for job_id in rng.sample(jobs, 60)]
+    folder = write_tables(tmp_path, job_status=stored, job_status_changes=changes)
+    expected = list(gate_one_by_one(folder))
+    assert len({row[2] for row in expected}) == 5
+    assert values(job_gate_replay(spark, folder)) == expected
