@@ -12,7 +12,7 @@ from tapeline.llm.tokens import share_tokenizer
 from tapeline.sources.scratch import materialize
 
 _ENCODED = "doc_id long, part long, before long, doc_tokens long, ids binary"
-PIECES = (
+_PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
 )
@@ -62,7 +62,7 @@ def pack_documents(
             ids = Ragged.of(batch["ids"], tokenizer.dtype)
             yield _pieces(batch["doc_id"], ids, first, sequence_length)
 
-    return encoded.mapInArrow(cut, PIECES)
+    return encoded.mapInArrow(cut, _PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: Ragged, first: np.ndarray, window: int) -> pa.RecordBatch:
@@ -86,6 +86,14 @@ def _pieces(doc_ids: pa.Array, ids: Ragged, first: np.ndarray, window: int) -> p
     )
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with ``ids_crc32``, by which a reader can check the ids that it was given."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def assemble_sequences(
     pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
 ) -> DataFrame:

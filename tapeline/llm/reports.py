@@ -9,7 +9,7 @@ from tapeline.llm.language import fit_language_model, identify_languages
 from tapeline.llm.licenses import scan_licenses
 from tapeline.llm.line_templates import drop_template_lines
 from tapeline.llm.near_duplicates import find_near_duplicates
-from tapeline.llm.packing import pack_documents
+from tapeline.llm.packing import pack_documents, with_checksums
 from tapeline.llm.quality import assess_quality, fit_profiles
 from tapeline.llm.secret_scan import KINDS, PATTERNS, RANDOM, find_secrets
 from tapeline.llm.token_store import TokenStore
@@ -66,10 +66,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pieces of all documents lie in sequences of 2048 tokens, with their checksums."""
     pieces = pack_documents(read_documents(spark, data_dir), vocabulary_path(TRAINING_TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    return with_checksums(pieces).drop("ids")
 
 
 def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
