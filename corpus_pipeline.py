@@ -14,7 +14,7 @@ from tapeline.llm.contamination import drop_contaminated
 from tapeline.llm.corpus import read_benchmark, read_documents, saved_result, vocabulary_path
 from tapeline.llm.line_templates import drop_template_lines
 from tapeline.llm.near_duplicates import drop_near_duplicates
-from tapeline.llm.packing import pack_documents
+from tapeline.llm.packing import pack_documents, with_checksums
 from tapeline.llm.quality import drop_low_quality, fit_profiles
 from tapeline.llm.reports import TRAINING_TOKENIZER
 
@@ -45,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into the pieces of sequences of 2048 tokens, with their ids and checksums."""
     pieces = pack_documents(docs, vocabulary_path(TRAINING_TOKENIZER))
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return with_checksums(pieces)
 
 
 STAGES = [
