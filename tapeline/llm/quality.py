@@ -7,7 +7,11 @@ Everything runs as Spark SQL expressions.
 import json
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import itemgetter
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +57,7 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _character_counts(text: Column, word_chars: Column) -> Column:
+def _character_counts(text: Column) -> Column:
     """The counts of spaces, other letters, capitals, numbers, prose marks and other signs.
 
     A run of digits counts once, so that one long number does not outweigh a short text.
@@ -63,13 +67,16 @@ def _character_counts(text: Column, word_chars: Column) -> Column:
         capitals = F.length(without(rest, r"[^\p{Lu}\p{Lt}]+"))
         digits = F.length(without(rest, r"\P{N}+"))
         marks = F.length(without(rest, r"""[^.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]+"""))
-        signs = F.length(rest) - capitals - digits - marks
-        spaces, letters = F.length(text) - word_chars, word_chars - F.length(rest)
+        breaks = F.length(without(rest, r"\S+"))
+        signs = F.length(rest) - capitals - digits - marks - breaks
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        letters = F.length(text) - spaces - F.length(rest)
         numbers = F.when(digits > 0, F.regexp_count(text, F.lit(r"\p{N}+"))).otherwise(0)
-        return F.array(spaces, letters, capitals, numbers, marks, signs)
+        return F.array(spaces + breaks, letters, capitals, numbers, marks, signs)
 
-    # Nearly all of a text goes in this one pass, so that the others are short.
-    return bind(without(text, r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"), classes)
+    # Listed characters are matched by a table lookup, and leave little for the slower patterns.
+    uncommon = without(text, f"[{ascii_lowercase} ]+")
+    return bind(without(uncommon, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"), classes)
 
 
 def _shares(counts: Column) -> Column:
@@ -97,7 +104,7 @@ def fit_profiles(
     """
     text = F.col("text")
     texts = documents.select(F.col("lang").cast("string"), whole_text()).where(text.rlike(r"\S"))
-    counts = _character_counts(text, F.length(without(text, r"\s+")))
+    counts = _character_counts(text)
     shares = texts.select("lang", F.posexplode(bind(counts, _shares)).alias("class", "share"))
     # Rounding bounds the number of distinct values that an exact median has to hold.
     medians = shares.groupBy("lang", "class").agg(
@@ -137,22 +144,51 @@ def _duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of words that lie in a window which occurs twice or more."""
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of an array whose ``key`` is not unique. They must sort by that key first."""
+
+    def select(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            before, after = key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+            return (key(own) == before) | (key(own) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(values), select)
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(_WINDOW_WORDS)]
 
-    def repeated(keyed: Column) -> Column:
-        """The ``start`` of the elements whose ``key`` is not unique."""
+def _suspect_windows(words: Column) -> Column:
+    """The starts of the five-word windows whose hash occurs again; null if none does."""
 
-        def with_twin(ordered: Column) -> Column:
-            def has_twin(own: Column, at: Column) -> Column:
-                return own["key"].isin(F.get(ordered, at - 1)["key"], F.get(ordered, at + 1)["key"])
+    def chained(first: Column, second: Column, gap: int) -> Column:
+        """The hashes of each run of ``gap`` words together with the run that follows it."""
+        following = F.slice(second, gap + 1, F.size(second))
+        return F.zip_with(first, following, lambda a, b: a.bitwiseXOR(F.shiftleft(b, gap)))
 
-            return F.filter(ordered, has_twin)["start"]
+    def of_windows(ones: Column) -> Column:
+        fours = bind(chained(ones, ones, 1), lambda twos: chained(twos, twos, 2))
+        return F.slice(chained(fours, ones, 4), 1, F.size(ones) - 4)
 
-        return bind(F.sort_array(keyed), with_twin)
+    def twins(hashes: Column) -> Column:
+        # With its start in the low bits of its hash, a window sorts as one plain number.
+        placed = F.transform(hashes, lambda value, start: value + start)
+        found = _with_twin(placed, lambda value: F.shiftright(value, 32))
+        starts = F.transform(found, lambda value: value.bitwiseAND(2**31 - 1).cast("int"))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts)
+
+    hashes = bind(F.transform(words, lambda word: F.shiftleft(F.xxhash64(word), 32)), of_windows)
+    return F.when(F.size(words) > _WINDOW_WORDS, bind(hashes, twins))
+
+
+def _repeated_words(words: Column) -> Column:
+    """The number of words that lie in a window which occurs twice or more.
+
+    Hashes rule out most windows; the words themselves decide on the others.
+    """
+
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(F.get(words, start + at) for at in range(_WINDOW_WORDS)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def added(start: Column, at: Column) -> Column:
@@ -160,19 +196,8 @@ def _repeated_words(words: Column) -> Column:
 
         return total(F.transform(starts, added), "long")
 
-    def entry(key: Column, start: Column) -> Column:
-        return F.struct(key.alias("key"), start.alias("start"))
-
-    def count(hashes: Column) -> Column:
-        # Hashes rule out most windows; the words themselves decide on the others.
-        suspects = repeated(F.transform(hashes, entry))
-        spelled = F.transform(suspects, lambda at: entry(F.concat_ws(" ", *window(at)), at))
-        exact = bind(F.sort_array(repeated(spelled)), covered)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact)
-
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    return F.coalesce(F.when(F.size(words) > _WINDOW_WORDS, bind(hashes, count)), F.lit(0))
+    repeated = _with_twin(F.transform(_suspect_windows(words), spelled), itemgetter("window"))
+    return F.zeroifnull(bind(F.sort_array(repeated["start"]), covered))
 
 
 def _nearest(profiles: list[LanguageProfile]) -> Column:
@@ -219,7 +244,7 @@ def _assessed(rows: DataFrame, profiles: list[LanguageProfile], rules: QualityRu
         n_symbols=F.length(without(text, r"[^#*$%&|<>]+")).cast("long"),
         n_dup_lines=_duplicate_lines(text).cast("long"),
         n_repeat_words=_repeated_words(words),
-        char_shares=bind(_character_counts(text, F.col("word_chars")), _shares),
+        char_shares=bind(_character_counts(text), _shares),
         word_counts=value_counts(F.filter(words, lambda word: word.isin(*common))),
     )
     rows = with_computed(rows, nearest=_nearest(profiles)).select("*", "nearest.*")
