@@ -82,12 +82,10 @@ class NoticeFinder:
         """The fewest edits with which a notice stands near ``start``, and the spaces around it."""
         phrase, _, patterns = self._notices[number]
         window = max(start - len(patterns), 0), start + len(phrase) + len(patterns)
-        best = None
-        for edits in reversed(range(len(patterns))):
-            if not (match := patterns[edits].search(plain, *window)):
-                break
-            best = edits, match.start(), match.end() - 1, number
-        return best
+        for edits, pattern in enumerate(patterns):
+            if match := pattern.search(plain, *window):
+                return edits, match.start(), match.end() - 1, number
+        return None
 
     def scan(self, text: str) -> dict:
         """The number of words in a text, and its notices in the order of their first words."""

@@ -9,7 +9,6 @@ import math
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import reduce
 from operator import itemgetter
 from string import ascii_lowercase
 
