@@ -1,6 +1,6 @@
 """Changing the end-of-day tables in place: merging corrections into them, and compacting them."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +33,13 @@ def merge_staged(warehouse: Warehouse, staged: DataFrame) -> dict[EventKind, lis
     return dict(zip(KINDS, side_by_side(warehouse.spark, merge, KINDS)))
 
 
-def _missing_seals(table: DatedTable, dates: list[str]) -> Iterator[tuple[Folder, str]]:
-    """The folders whose present files are not marked as compacted, with the marks they lack."""
-    for path in table.date_folders(dates):
+def _unsealed(table: DatedTable, dates: Collection[str]) -> Iterator[tuple[str, Folder, str]]:
+    """Each folder whose present files are not marked as compacted, with its date and that mark."""
+    for path, day in table.date_folders(dates).items():
         folder = Folder(table.spark, path)
         seal = "_COMPACTED-" + sha1(" ".join(folder.names("[^_.]*")).encode()).hexdigest()
         if not folder.contains(seal):
-            yield folder, seal
+            yield day, folder, seal
 
 
 def compact(warehouse: Warehouse, rows_per_step: int = 500_000_000) -> None:
@@ -53,10 +53,10 @@ def compact(warehouse: Warehouse, rows_per_step: int = 500_000_000) -> None:
         table = warehouse.events(kind)
         table.prepare()
         sizes = rows_per_date(table.read())
-        changed = {day: size for day, size in sizes.items() if any(_missing_seals(table, [day]))}
+        changed = {day: sizes[day] for day, _, _ in _unsealed(table, sizes)}
         for step in date_steps(changed, rows_per_step):
             table.rewrite(lambda stored: latest_versions(stored, kind), step)
-            for folder, seal in _missing_seals(table, step):
+            for _, folder, seal in _unsealed(table, step):
                 folder.write_new(seal)
 
     side_by_side(warehouse.spark, rewrite, KINDS)

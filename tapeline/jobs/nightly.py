@@ -156,7 +156,7 @@ def daily_report_run(
 ) -> DataFrame:
     """The market sheet that the nightly reports for ``trade_dt`` publish in a sandbox."""
     source = Warehouse(spark, data_dir)
-    if all(source.events(kind).date_folders() for kind in KINDS):
+    if all(source.events(kind).has_date_folders() for kind in KINDS):
         sandbox = source.sandbox("trades", "quotes")
     else:
         sandbox = source.sandbox()

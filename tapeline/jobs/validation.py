@@ -50,7 +50,7 @@ def validate(warehouse: Warehouse) -> DataFrame:
         is_of_kind = F.col("rec_type") == kind.code
         outputs[f"clean_{kind.table}"] = events.where(is_of_kind & ~is_rejected)
     # Rows that are read from date folders can be written to date folders without a shuffle.
-    is_by_date = all(warehouse.events(kind).date_folders() for kind in KINDS)
+    is_by_date = all(warehouse.events(kind).has_date_folders() for kind in KINDS)
 
     def write(name: str) -> None:
         warehouse.dated(name).overwrite(outputs[name], rebalance=not is_by_date)

@@ -129,30 +129,32 @@ def _possible_endings(trades: pa.Table, range_bps: int) -> pa.Table:
     return pa.Table.from_pylist([label | ending for ending in endings])
 
 
-def _cross_slice(walk: _Walk, endings: list[dict], range_bps: int) -> _Walk:
+def _cross_slice(walk: _Walk, endings: Iterator[dict], range_bps: int) -> _Walk:
     """The state after a slice, from the state before it and the slice's ordered ``endings``."""
 
     def finish(ending: dict, complete: int) -> _Walk:
         rest = _Walk(*ending["finish"])
         return rest._replace(complete=complete + rest.complete)
 
+    without_carried_bar = next(endings)
     if not walk.opening:
-        return finish(endings[0], walk.complete)
-    for ending in endings[1:]:
+        return finish(without_carried_bar, walk.complete)
+    for ending in endings:
         walk = walk._replace(low=min(walk.low, ending["low"]), high=max(walk.high, ending["high"]))
         if walk.high - walk.low >= _range_needed(walk.opening, range_bps):
             return finish(ending, walk.complete + 1)
     return walk
 
 
-def _chain_slices(endings: pa.Table, range_bps: int) -> pa.Table:
-    """For one oversized group: the state of the walk as it enters each slice."""
-    rows = endings.sort_by([(SLICE, "ascending"), ("row", "ascending")]).to_pylist()
-    entries, walk = [], _Walk()
-    for (group, number), own_endings in groupby(rows, key=itemgetter(GROUP, SLICE)):
-        entries.append({GROUP: group, SLICE: number, "entry": list(walk)})
-        walk = _cross_slice(walk, list(own_endings), range_bps)
-    return pa.Table.from_pylist(entries)
+def _chain_slices(batches: Iterator[pa.RecordBatch], range_bps: int) -> Iterator[pa.RecordBatch]:
+    """From sorted endings, one batch at a time: the state of the walk as it enters each slice."""
+    endings = (ending for batch in batches for ending in batch.to_pylist())
+    for group, of_group in groupby(endings, key=itemgetter(GROUP)):
+        entries, walk = [], _Walk()
+        for number, of_slice in groupby(of_group, key=itemgetter(SLICE)):
+            entries.append({GROUP: group, SLICE: number, "entry": list(walk)})
+            walk = _cross_slice(walk, of_slice, range_bps)
+        yield pa.RecordBatch.from_pylist(entries)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], range_bps: int) -> Iterator[pa.RecordBatch]:
@@ -199,8 +201,9 @@ def range_bars(trades: DataFrame, range_bps: int = 100) -> DataFrame:
             .select(GROUP, SLICE, *_ORDER)
             .groupBy(GROUP, SLICE)
             .applyInArrow(lambda rows: _possible_endings(rows, range_bps), _ENDINGS)
-            .groupBy(GROUP)
-            .applyInArrow(lambda rows: _chain_slices(rows, range_bps), _ENTRIES)
+            .repartition(GROUP)
+            .sortWithinPartitions(GROUP, SLICE, "row")
+            .mapInArrow(partial(_chain_slices, range_bps=range_bps), _ENTRIES)
         )
         # One row per slice, and the number of slices is bounded whatever the size of the data.
         entered = numbered.join(F.broadcast(entries), [GROUP, SLICE], "left")

@@ -91,10 +91,6 @@ def _folder_label(trade_dt: Column) -> Column:
     return F.when(trade_dt.rlike(_PLAIN_DATE), trade_dt).otherwise(F.sha1(trade_dt))
 
 
-def _possible_labels(dates: Collection[str]) -> set[str]:
-    return {*dates, *(sha1(date.encode()).hexdigest() for date in dates)}
-
-
 class DatedTable(Table):
     """A table with one folder per ``trade_dt``, which is written a whole date at a time.
 
@@ -140,13 +136,18 @@ class DatedTable(Table):
         writer = stored.sortWithinPartitions(*folders, *self.sort_by).write
         writer.option("partitionOverwriteMode", scope).parquet(self.path, "overwrite", folders)
 
-    def date_folders(self, dates: Collection[str] | None = None) -> list[str]:
-        """The paths of the folders that hold ``dates`` (by default any); a flat file has none."""
-        names = Folder(self.spark, self.path).names(f"{_DATE_FOLDER}*")
-        if dates is not None:
-            labels = _possible_labels(dates)
-            names = [name for name in names if unquote(name.removeprefix(_DATE_FOLDER)) in labels]
-        return [f"{self.path}/{name}" for name in names]
+    def has_date_folders(self) -> bool:
+        """Whether any date has a folder, which in a flat file or an empty table none has."""
+        return Folder(self.spark, self.path).count(f"{_DATE_FOLDER}*") > 0
+
+    def date_folders(self, dates: Collection[str]) -> dict[str, str]:
+        """The paths of the folders that hold ``dates``, each with its date."""
+        labelled = {label: day for day in dates for label in (day, sha1(day.encode()).hexdigest())}
+        return {
+            f"{self.path}/{name}": labelled[label]
+            for name in Folder(self.spark, self.path).names(f"{_DATE_FOLDER}*")
+            if (label := unquote(name.removeprefix(_DATE_FOLDER))) in labelled
+        }
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without even listing the files of any other date."""
@@ -154,7 +155,7 @@ class DatedTable(Table):
             return super().read()
         if folders := self.date_folders(dates):
             stored = self._reader().option("basePath", self.path).parquet(*folders)
-        elif Folder(self.spark, self.path).count(f"{_DATE_FOLDER}*"):
+        elif self.has_date_folders():
             return no_rows(self.spark, self.schema)
         else:
             stored = self._reader().parquet(self.path)
@@ -284,18 +285,17 @@ class HourlyTable(DatedTable):
             hours[date].add(hour)
         return dict(hours)
 
-    def date_folders(self, dates: Collection[str] | None = None) -> list[str]:
-        """The paths of the hours' folders that hold ``dates``, by default any."""
-        if isinstance(dates, Mapping):
-            wanted = [([date], f"{{{','.join(map(str, hours))}}}") for date, hours in dates.items()]
-        else:
-            wanted = [(dates, "*")]
-        return [
-            f"{path}/{name}"
-            for some, hours in wanted
-            for path in DatedTable.date_folders(self, some)
-            for name in Folder(self.spark, path).names(f"{_HOUR}={hours}")
-        ]
+    def date_folders(self, dates: Collection[str]) -> dict[str, str]:
+        """The paths of the hours' folders that hold ``dates``, each with its date."""
+
+        def hours(day: str) -> str:
+            return "{" + ",".join(map(str, dates[day])) + "}" if isinstance(dates, Mapping) else "*"
+
+        return {
+            f"{path}/{name}": day
+            for path, day in super().date_folders(dates).items()
+            for name in Folder(self.spark, path).names(f"{_HOUR}={hours(day)}")
+        }
 
     def overwrite(
         self, rows: DataFrame, folders: Sequence[str] = (), rebalance: bool = True
