@@ -9,13 +9,14 @@ import math
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import reduce
 from operator import itemgetter
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.llm.corpus import document_id, whole_text
+from tapeline.llm.corpus import document_id
 from tapeline.llm.expressions import bind, total, value_counts, with_computed, without
 from tapeline.sources.scratch import materialize, scratch_scope
 
@@ -23,7 +24,20 @@ MAX_LANGUAGES = 512
 
 _REFERENCES = "array<struct<lang string, characters array<double>, words map<string, double>>>"
 _WINDOW_WORDS = 5
+_START_BITS = 30
 _CLASSES = 6
+_BREAKS = "\t\n\v\f\r"
+
+# Kinds of characters, commonest first: each pattern reads only what the ones before it have left.
+# The first lists its characters, because those are matched by a table lookup.
+_KINDS = {
+    "plain": f"[{ascii_lowercase} {_BREAKS}]+",
+    "symbols": "[#*$%&|<>]+",
+    "marks": r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]+""",
+    "capitals": r"[\p{Lu}\p{Lt}]+",
+    "letters": r"[\p{L}\p{M}]+",
+    "digits": r"\p{N}+",
+}
 
 
 @dataclass(frozen=True)
@@ -52,30 +66,42 @@ class QualityRules:
     noise: float = 2.0
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _text() -> Column:
+    return F.coalesce("text", F.lit("")).alias("text")
 
 
-def _character_counts(text: Column) -> Column:
-    """The counts of spaces, other letters, capitals, numbers, prose marks and other signs.
+def _spaced(text: Column) -> Column:
+    """A text in which all ASCII white space is spaces."""
+    return reduce(lambda so_far, gap: F.replace(so_far, F.lit(gap), F.lit(" ")), _BREAKS, text)
 
-    A run of digits counts once, so that one long number does not outweigh a short text.
-    """
 
-    def classes(rest: Column) -> Column:
-        capitals = F.length(without(rest, r"[^\p{Lu}\p{Lt}]+"))
-        digits = F.length(without(rest, r"\P{N}+"))
-        marks = F.length(without(rest, r"""[^.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]+"""))
-        breaks = F.length(without(rest, r"\S+"))
-        signs = F.length(rest) - capitals - digits - marks - breaks
-        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        letters = F.length(text) - spaces - F.length(rest)
-        numbers = F.when(digits > 0, F.regexp_count(text, F.lit(r"\p{N}+"))).otherwise(0)
-        return F.array(spaces + breaks, letters, capitals, numbers, marks, signs)
+def _kind_counts(text: Column) -> Column:
+    """A struct that counts ``all`` characters, those of each kind, and the ``other`` ones."""
+
+    def lengths(rest: Column, patterns: list[str]) -> Column:
+        if not patterns:
+            return F.array(F.length(rest))
+        later = bind(without(rest, patterns[0]), lambda less: lengths(less, patterns[1:]))
+        return F.array_prepend(later, F.length(rest))
+
+    def named(left: Column) -> Column:
+        counts = ((left[at] - left[at + 1]).alias(kind) for at, kind in enumerate(_KINDS))
+        return F.struct(left[0].alias("all"), *counts, left[len(_KINDS)].alias("other"))
+
+    return bind(lengths(text, list(_KINDS.values())), named)
 
-    # Listed characters are matched by a table lookup, and leave little for the slower patterns.
-    uncommon = without(text, f"[{ascii_lowercase} ]+")
-    return bind(without(uncommon, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"), classes)
+
+def _character_shares(text: Column, kinds: Column, word_chars: Column) -> Column:
+    """The shares of spaces, other letters, capitals, numbers, prose marks and other signs.
+
+    A run of digits counts once, so that one long number does not outweigh a short text.
+    """
+    spaces = kinds["all"] - word_chars
+    letters = kinds["plain"] - spaces + kinds["letters"]
+    numbers = F.when(kinds["digits"] > 0, F.regexp_count(text, F.lit(_KINDS["digits"])))
+    signs = kinds["symbols"] + kinds["other"]
+    counts = [spaces, letters, kinds["capitals"], F.coalesce(numbers, F.lit(0)), kinds["marks"]]
+    return bind(F.array(*counts, signs), _shares)
 
 
 def _shares(counts: Column) -> Column:
@@ -101,10 +127,12 @@ def fit_profiles(
     like any other, and repeated rows count as often as they occur. More than ``MAX_LANGUAGES`` are
     refused, since profiles are sent to every executor.
     """
-    text = F.col("text")
-    texts = documents.select(F.col("lang").cast("string"), whole_text()).where(text.rlike(r"\S"))
-    counts = _character_counts(text)
-    shares = texts.select("lang", F.posexplode(bind(counts, _shares)).alias("class", "share"))
+    text, kinds, word_chars = F.col("text"), F.col("kinds"), F.col("word_chars")
+    texts = documents.select(F.col("lang").cast("string"), _text())
+    unspaced = F.replace(_spaced(text), F.lit(" "))
+    counted = with_computed(texts, kinds=_kind_counts(text), word_chars=F.length(unspaced))
+    each_share = F.posexplode(_character_shares(text, kinds, word_chars)).alias("class", "share")
+    shares = counted.where(word_chars > 0).select("lang", each_share)
     # Rounding bounds the number of distinct values that an exact median has to hold.
     medians = shares.groupBy("lang", "class").agg(
         F.median(F.round("share", 3)).alias("share"), F.count("*").alias("documents")
@@ -125,11 +153,11 @@ def fit_profiles(
 
 
 def _common_words(texts: DataFrame, number: int) -> dict[str | None, dict[str, float]]:
-    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    words = texts.select("lang", F.explode(F.split(_spaced(F.col("text")), " ")).alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     shares = defaultdict(dict)
     with scratch_scope():
-        counts = materialize(words.groupBy("lang", "word").count())
+        counts = materialize(words.where("word != ''").groupBy("lang", "word").count())
         totals = dict(counts.groupBy("lang").sum("count").collect())
         ranked = counts.where(F.col("word").rlike(r"\A\p{L}+\z")).withColumn("rank", rank)
         top = ranked.where(F.col("rank") <= number).collect()
@@ -159,23 +187,28 @@ def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
 def _suspect_windows(words: Column) -> Column:
     """The starts of the five-word windows whose hash occurs again; null if none does."""
 
-    def chained(first: Column, second: Column, gap: int) -> Column:
-        """The hashes of each run of ``gap`` words together with the run that follows it."""
-        following = F.slice(second, gap + 1, F.size(second))
-        return F.zip_with(first, following, lambda a, b: a.bitwiseXOR(F.shiftleft(b, gap)))
+    def ahead(values: Column, gap: int) -> Column:
+        return F.slice(values, gap + 1, F.size(values))
 
     def of_windows(ones: Column) -> Column:
-        fours = bind(chained(ones, ones, 1), lambda twos: chained(twos, twos, 2))
-        return F.slice(chained(fours, ones, 4), 1, F.size(ones) - 4)
+        twos = F.zip_with(ones, ahead(ones, 1), lambda a, b: a - b)
+        fours = bind(twos, lambda own: F.zip_with(own, ahead(own, 2), lambda a, b: a.bitwiseXOR(b)))
+        return F.slice(F.zip_with(fours, ahead(ones, 4), lambda a, b: a + b), 1, F.size(ones) - 4)
+
+    def both_if_equal(a: Column, b: Column) -> Column:
+        return F.when(F.shiftright(a.bitwiseXOR(b), _START_BITS) == 0, F.array(a, b))
 
     def twins(hashes: Column) -> Column:
         # With its start in the low bits of its hash, a window sorts as one plain number.
-        placed = F.transform(hashes, lambda value, start: value + start)
-        found = _with_twin(placed, lambda value: F.shiftright(value, 32))
-        starts = F.transform(found, lambda value: value.bitwiseAND(2**31 - 1).cast("int"))
+        placed = F.sort_array(F.transform(hashes, lambda value, start: value + start))
+        pairs = bind(placed, lambda ordered: F.zip_with(ordered, ahead(ordered, 1), both_if_equal))
+        found = F.array_distinct(F.flatten(F.array_compact(pairs)))
+        starts = F.transform(found, lambda value: value.bitwiseAND(2**_START_BITS - 1).cast("int"))
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts)
 
-    hashes = bind(F.transform(words, lambda word: F.shiftleft(F.xxhash64(word), 32)), of_windows)
+    # The top bits stay clear, so that no sum overflows.
+    mask = 2**61 - 2**_START_BITS
+    hashes = bind(F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(mask)), of_windows)
     return F.when(F.size(words) > _WINDOW_WORDS, bind(hashes, twins))
 
 
@@ -196,7 +229,7 @@ def _repeated_words(words: Column) -> Column:
         return total(F.transform(starts, added), "long")
 
     repeated = _with_twin(F.transform(_suspect_windows(words), spelled), itemgetter("window"))
-    return F.zeroifnull(bind(F.sort_array(repeated["start"]), covered))
+    return F.coalesce(bind(F.sort_array(repeated["start"]), covered), F.lit(0))
 
 
 def _nearest(profiles: list[LanguageProfile]) -> Column:
@@ -229,21 +262,21 @@ def _nearest(profiles: list[LanguageProfile]) -> Column:
 
 def _assessed(rows: DataFrame, profiles: list[LanguageProfile], rules: QualityRules) -> DataFrame:
     """Replace the column ``text`` with its measures and the verdict."""
-    text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
+    text, words, n_words, kinds = map(F.col, ["text", "words", "n_words", "kinds"])
     common = sorted({word for profile in profiles for word in profile.words})
-    rows = with_computed(rows, words=_words(text))
+    rows = with_computed(rows, words=F.array_remove(F.split(_spaced(text), " "), ""))
     rows = with_computed(
         rows,
-        n_chars=F.length(text),
+        kinds=_kind_counts(text),
         n_words=F.size(words).cast("long"),
         word_chars=F.length(F.array_join(words, "")).cast("long"),
     )
     rows = with_computed(
         rows,
-        n_symbols=F.length(without(text, r"[^#*$%&|<>]+")).cast("long"),
+        n_symbols=kinds["symbols"].cast("long"),
         n_dup_lines=_duplicate_lines(text).cast("long"),
         n_repeat_words=_repeated_words(words),
-        char_shares=bind(_character_counts(text), _shares),
+        char_shares=_character_shares(text, kinds, F.col("word_chars")),
         word_counts=value_counts(F.filter(words, lambda word: word.isin(*common))),
     )
     rows = with_computed(rows, nearest=_nearest(profiles)).select("*", "nearest.*")
@@ -253,16 +286,16 @@ def _assessed(rows: DataFrame, profiles: list[LanguageProfile], rules: QualityRu
         return F.col(distance) ** 2 > limit**2 + rules.noise * by_chance
 
     word_bins = max((len(profile.words) + 1 for profile in profiles), default=1)
-    odd_chars = too_far("char_distance", rules.max_char_distance, _CLASSES, F.col("n_chars"))
+    odd_chars = too_far("char_distance", rules.max_char_distance, _CLASSES, kinds["all"])
     odd_words = too_far("word_distance", rules.max_word_distance, word_bins, n_words)
     reason = (
         F.when(n_words < rules.min_words, "short")
         .when(100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words, "repetitive")
-        .when((F.col("n_chars") >= rules.min_judged_chars) & odd_chars, "characters")
+        .when((kinds["all"] >= rules.min_judged_chars) & odd_chars, "characters")
         .when((n_words >= rules.min_judged_words) & odd_words, "words")
     )
     judged = rows.withColumn("reason", reason).withColumn("kept", F.isnull("reason"))
-    return judged.drop("text", "words", "n_chars", "char_shares", "word_counts", "nearest")
+    return judged.drop("text", "words", "kinds", "char_shares", "word_counts", "nearest")
 
 
 def assess_quality(
@@ -280,12 +313,12 @@ def assess_quality(
     A null or empty text is short and has no distances, and a long one is measured in full. Without
     profiles only the counts decide. Repeated rows and null ids are passed through.
     """
-    return _assessed(documents.select(document_id(), whole_text()), profiles, rules)
+    return _assessed(documents.select(document_id(), _text()), profiles, rules)
 
 
 def drop_low_quality(
     documents: DataFrame, profiles: list[LanguageProfile], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows of ``documents`` that :func:`assess_quality` keeps, unchanged."""
-    rows = documents.select(F.struct("*").alias("document"), whole_text())
+    rows = documents.select(F.struct("*").alias("document"), _text())
     return _assessed(rows, profiles, rules).where("kept").select("document.*")
