@@ -7,7 +7,7 @@ Everything runs as Spark SQL expressions.
 import json
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import itemgetter
@@ -39,6 +39,8 @@ _KINDS = {
     "digits": r"\p{N}+",
 }
 
+_WordShares = dict[str | None, dict[str, float]]
+
 
 @dataclass(frozen=True)
 class LanguageProfile:
@@ -127,35 +129,42 @@ def fit_profiles(
     like any other, and repeated rows count as often as they occur. More than ``MAX_LANGUAGES`` are
     refused, since profiles are sent to every executor.
     """
-    text, kinds, word_chars = F.col("text"), F.col("kinds"), F.col("word_chars")
+    text, word_chars = F.col("text"), F.col("word_chars")
     texts = documents.select(F.col("lang").cast("string"), _text())
     unspaced = F.replace(_spaced(text), F.lit(" "))
     counted = with_computed(texts, kinds=_kind_counts(text), word_chars=F.length(unspaced))
-    each_share = F.posexplode(_character_shares(text, kinds, word_chars)).alias("class", "share")
-    shares = counted.where(word_chars > 0).select("lang", each_share)
+    shares = with_computed(counted, char_shares=_character_shares(text, F.col("kinds"), word_chars))
+    return _profiles(shares, _common_words(texts, common_words, min_documents), min_documents)
+
+
+def _is_one_of(languages: Collection[str | None]) -> Column:
+    return F.when(F.isnull("lang"), None in languages).otherwise(F.col("lang").isin(*languages))
+
+
+def _profiles(measures: DataFrame, words: _WordShares, min_documents: int) -> list[LanguageProfile]:
+    """Complete each language's common ``words`` with the medians of its ``char_shares``."""
+    profiled = measures.where((F.col("word_chars") > 0) & _is_one_of(words))
+    shares = profiled.select("lang", F.posexplode("char_shares").alias("class", "share"))
     # Rounding bounds the number of distinct values that an exact median has to hold.
     medians = shares.groupBy("lang", "class").agg(
         F.median(F.round("share", 3)).alias("share"), F.count("*").alias("documents")
     )
-    characters = defaultdict(dict)
-    frequent = medians.where(F.col("documents") >= min_documents)
-    for row in frequent.take(_CLASSES * MAX_LANGUAGES + 1):
+    characters = defaultdict(lambda: [0.0] * _CLASSES)
+    for row in medians.where(F.col("documents") >= min_documents).collect():
         characters[row.lang][row["class"]] = row.share
-    if len(characters) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} frequent values.")
+    languages = sorted(characters, key=str)
+    return [LanguageProfile(lang, characters[lang], words[lang]) for lang in languages]
 
-    is_profiled = F.isnull("lang") | F.col("lang").isin(*characters)
-    words = _common_words(texts.where(is_profiled), common_words)
-    return [
-        LanguageProfile(lang, [share for _, share in sorted(characters[lang].items())], words[lang])
-        for lang in sorted(characters, key=str)
-    ]
 
+def _common_words(texts: DataFrame, number: int, min_documents: int) -> _WordShares:
+    frequent = texts.groupBy("lang").count().where(F.col("count") >= min_documents)
+    shares = {row.lang: {} for row in frequent.take(MAX_LANGUAGES + 1)}
+    if len(shares) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} frequent values.")
 
-def _common_words(texts: DataFrame, number: int) -> dict[str | None, dict[str, float]]:
+    texts = texts.where(_is_one_of(shares))
     words = texts.select("lang", F.explode(F.split(_spaced(F.col("text")), " ")).alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    shares = defaultdict(dict)
     with scratch_scope():
         counts = materialize(words.where("word != ''").groupBy("lang", "word").count())
         totals = dict(counts.groupBy("lang").sum("count").collect())
@@ -190,25 +199,26 @@ def _suspect_windows(words: Column) -> Column:
     def ahead(values: Column, gap: int) -> Column:
         return F.slice(values, gap + 1, F.size(values))
 
-    def of_windows(ones: Column) -> Column:
-        twos = F.zip_with(ones, ahead(ones, 1), lambda a, b: a - b)
-        fours = bind(twos, lambda own: F.zip_with(own, ahead(own, 2), lambda a, b: a.bitwiseXOR(b)))
-        return F.slice(F.zip_with(fours, ahead(ones, 4), lambda a, b: a + b), 1, F.size(ones) - 4)
+    def joined(first: Column, second: Column) -> Column:
+        return F.zip_with(first, second, lambda a, b: F.xxhash64(a, b))
+
+    def of_windows(twos: Column) -> Column:
+        fives = joined(joined(twos, ahead(twos, 2)), ahead(twos, 3))
+        return F.slice(fives, 1, F.size(words) - 4)
 
     def both_if_equal(a: Column, b: Column) -> Column:
         return F.when(F.shiftright(a.bitwiseXOR(b), _START_BITS) == 0, F.array(a, b))
 
     def twins(hashes: Column) -> Column:
         # With its start in the low bits of its hash, a window sorts as one plain number.
-        placed = F.sort_array(F.transform(hashes, lambda value, start: value + start))
-        pairs = bind(placed, lambda ordered: F.zip_with(ordered, ahead(ordered, 1), both_if_equal))
+        placed = F.transform(hashes, lambda own, start: F.shiftleft(own, _START_BITS) + start)
+        ordered = F.sort_array(placed)
+        pairs = bind(ordered, lambda own: F.zip_with(own, ahead(own, 1), both_if_equal))
         found = F.array_distinct(F.flatten(F.array_compact(pairs)))
         starts = F.transform(found, lambda value: value.bitwiseAND(2**_START_BITS - 1).cast("int"))
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts)
 
-    # The top bits stay clear, so that no sum overflows.
-    mask = 2**61 - 2**_START_BITS
-    hashes = bind(F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(mask)), of_windows)
+    hashes = bind(joined(words, ahead(words, 1)), of_windows)
     return F.when(F.size(words) > _WINDOW_WORDS, bind(hashes, twins))
 
 
@@ -260,10 +270,10 @@ def _nearest(profiles: list[LanguageProfile]) -> Column:
     return F.when(F.col("n_words") > 0, nearest)
 
 
-def _assessed(rows: DataFrame, profiles: list[LanguageProfile], rules: QualityRules) -> DataFrame:
-    """Replace the column ``text`` with its measures and the verdict."""
+def _measured(rows: DataFrame, word_lists: Iterable[Iterable[str]]) -> DataFrame:
+    """Replace the column ``text`` with its counts and histograms."""
     text, words, n_words, kinds = map(F.col, ["text", "words", "n_words", "kinds"])
-    common = sorted({word for profile in profiles for word in profile.words})
+    common = sorted(set().union(*word_lists))
     rows = with_computed(rows, words=F.array_remove(F.split(_spaced(text), " "), ""))
     rows = with_computed(
         rows,
@@ -279,23 +289,29 @@ def _assessed(rows: DataFrame, profiles: list[LanguageProfile], rules: QualityRu
         char_shares=_character_shares(text, kinds, F.col("word_chars")),
         word_counts=value_counts(F.filter(words, lambda word: word.isin(*common))),
     )
-    rows = with_computed(rows, nearest=_nearest(profiles)).select("*", "nearest.*")
+    return rows.withColumn("n_chars", kinds["all"]).drop("text", "words", "kinds")
+
+
+def _judged(measures: DataFrame, profiles: list[LanguageProfile], rules: QualityRules) -> DataFrame:
+    """Replace the histograms of :func:`_measured` with their distances and the verdict."""
+    n_chars, n_words = F.col("n_chars"), F.col("n_words")
+    rows = with_computed(measures, nearest=_nearest(profiles)).select("*", "nearest.*")
 
     def too_far(distance: str, limit: float, bins: int, length: Column) -> Column:
         by_chance = F.try_divide(F.lit(bins - 1), 8 * math.log(2) * length)
         return F.col(distance) ** 2 > limit**2 + rules.noise * by_chance
 
     word_bins = max((len(profile.words) + 1 for profile in profiles), default=1)
-    odd_chars = too_far("char_distance", rules.max_char_distance, _CLASSES, kinds["all"])
+    odd_chars = too_far("char_distance", rules.max_char_distance, _CLASSES, n_chars)
     odd_words = too_far("word_distance", rules.max_word_distance, word_bins, n_words)
     reason = (
         F.when(n_words < rules.min_words, "short")
         .when(100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words, "repetitive")
-        .when((kinds["all"] >= rules.min_judged_chars) & odd_chars, "characters")
+        .when((n_chars >= rules.min_judged_chars) & odd_chars, "characters")
         .when((n_words >= rules.min_judged_words) & odd_words, "words")
     )
     judged = rows.withColumn("reason", reason).withColumn("kept", F.isnull("reason"))
-    return judged.drop("text", "words", "kinds", "char_shares", "word_counts", "nearest")
+    return judged.drop("n_chars", "char_shares", "word_counts", "nearest")
 
 
 def assess_quality(
@@ -313,7 +329,21 @@ def assess_quality(
     A null or empty text is short and has no distances, and a long one is measured in full. Without
     profiles only the counts decide. Repeated rows and null ids are passed through.
     """
-    return _assessed(documents.select(document_id(), _text()), profiles, rules)
+    rows = documents.select(document_id(), _text())
+    return _judged(_measured(rows, (profile.words for profile in profiles)), profiles, rules)
+
+
+def fit_and_assess(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    common_words: int = 16,
+    min_documents: int = 10,
+) -> DataFrame:
+    """:func:`assess_quality` with :func:`fit_profiles` of the same documents, in one pass less."""
+    texts = documents.select(document_id(), F.col("lang").cast("string"), _text())
+    words = _common_words(texts, common_words, min_documents)
+    measures = materialize(_measured(texts, words.values()))
+    return _judged(measures.drop("lang"), _profiles(measures, words, min_documents), rules)
 
 
 def drop_low_quality(
@@ -321,4 +351,5 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``documents`` that :func:`assess_quality` keeps, unchanged."""
     rows = documents.select(F.struct("*").alias("document"), _text())
-    return _assessed(rows, profiles, rules).where("kept").select("document.*")
+    measures = _measured(rows, (profile.words for profile in profiles))
+    return _judged(measures, profiles, rules).where("kept").select("document.*")

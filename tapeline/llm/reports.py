@@ -10,7 +10,7 @@ from tapeline.llm.licenses import scan_licenses
 from tapeline.llm.line_templates import drop_template_lines
 from tapeline.llm.near_duplicates import find_near_duplicates
 from tapeline.llm.packing import pack_documents, with_checksums
-from tapeline.llm.quality import assess_quality, fit_profiles
+from tapeline.llm.quality import fit_and_assess
 from tapeline.llm.secret_scan import KINDS, PATTERNS, RANDOM, find_secrets
 from tapeline.llm.token_store import TokenStore
 from tapeline.sources.scratch import scratch_folder
@@ -96,11 +96,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``base_failed`` marks those that the counts alone reject.
     """
-    documents = read_documents(spark, data_dir)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = F.col("reason").isin("short", "repetitive").eqNullSafe(True).alias("base_failed")
     details = ["reason", "nearest_lang", "char_distance", "word_distance"]
-    assessed = assess_quality(documents, fit_profiles(documents))
+    assessed = fit_and_assess(read_documents(spark, data_dir))
     return assessed.select("doc_id", *counts, base_failed, "kept", *details)
 
 

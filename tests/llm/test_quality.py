@@ -8,7 +8,13 @@ from math import log2, sqrt
 import pytest
 
 from tapeline.llm.corpus import read_documents
-from tapeline.llm.quality import LanguageProfile, assess_quality, drop_low_quality, fit_profiles
+from tapeline.llm.quality import (
+    LanguageProfile,
+    assess_quality,
+    drop_low_quality,
+    fit_and_assess,
+    fit_profiles,
+)
 from tapeline.llm.reports import quality_verdicts
 from tests.llm.naive import LANGUAGES, documents, prose, text_counts, with_clashing_columns
 from tests.support import plan, values
@@ -89,6 +95,13 @@ def test_filtering_keeps_rows_as_they_are_and_measures_once(spark, profiles):
     assert len(re.findall("array_remove", plan(remaining))) == 1
 
 
+@pytest.mark.parametrize("n_documents", [0, 12])
+def test_fitting_and_assessing_at_once_gives_the_same(spark, n_documents):
+    table = documents(spark, [None, "", *(prose(seed, 60) for seed in range(10))][:n_documents])
+    table = with_clashing_columns(table, "kinds char_shares")
+    assert values(fit_and_assess(table)) == values(assess_quality(table, fit_profiles(table)))
+
+
 def test_empty_tables(spark, profiles):
     nothing = documents(spark, [])
     assert values(assess_quality(nothing, profiles)) == fit_profiles(nothing) == []
