@@ -1,14 +1,14 @@
 """Connected components, by the large-star and small-star steps of Kiveris et al. (2014).
 
 The number of steps grows only with the logarithm of a component's size, even for a long chain, and
-the number of edges never grows. Every step is an aggregation and a join, so no node's neighbours
-are ever gathered in one place.
+the number of edges never grows. Every step is an aggregation and a join in which hubs are salted,
+so no node's neighbours are ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.relations import join_on
+from tapeline.operators.salting import HotKeys
 from tapeline.sources.scratch import materialize
 
 
@@ -19,8 +19,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     graph = materialize(ends.where("high != low").distinct())
-    while not _is_all_stars(graph):
-        graph = materialize(_small_star(_large_star(graph)))
+    while not _is_all_stars(degrees := _degrees(graph)):
+        hubs = HotKeys(degrees)
+        graph = materialize(_small_star(_large_star(graph, hubs), hubs))
     return graph.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -28,22 +29,26 @@ def _lowest_neighbours(graph: DataFrame) -> DataFrame:
     return graph.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(graph: DataFrame) -> DataFrame:
+def _large_star(graph: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
     lowest = _lowest_neighbours(graph).withColumnRenamed("high", "low")
-    handed = join_on(graph, lowest, ["low"], "left")
+    handed = hubs.join(graph, lowest, "low", spread_by="high", how="left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
+def _small_star(graph: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie each node, and its lower neighbours, to the lowest of those."""
-    edges = join_on(graph, _lowest_neighbours(graph), ["high"], "inner")
+    edges = hubs.join(graph, _lowest_neighbours(graph), "high", spread_by="low")
     tied = F.coalesce(F.nullif("low", "lowest"), "high")
     return edges.select(tied, "lowest").toDF("high", "low").distinct()
 
 
-def _is_all_stars(graph: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other edge."""
+def _degrees(graph: DataFrame) -> DataFrame:
+    """Each ``node``, the ``count`` of its edges, and whether it ``is_high`` in any of them."""
     ends = graph.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return nodes.where("is_high = 1 AND edges > 1").isEmpty()
+    return ends.groupBy("node").agg(F.count("*").alias("count"), F.max("is_high").alias("is_high"))
+
+
+def _is_all_stars(degrees: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other edge."""
+    return degrees.where("is_high = 1 AND count > 1").isEmpty()
