@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.operators.salting import HotKeys
 from tapeline.sources.scratch import scratch_folder, scratch_scope
 
 Built = TypeVar("Built")
@@ -56,16 +57,39 @@ def same_document(documents: DataFrame, findings: DataFrame) -> Column:
     return documents["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
 
 
+def _is_small(table: DataFrame, values_per_row: Column | None = None) -> bool:
+    per_row = F.lit(len(table.columns)) if values_per_row is None else values_per_row
+    values = table.agg(F.sum(per_row)).first()[0] or 0
+    return values <= int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, "500000"))
+
+
 def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
     """Have a saved table broadcast in joins only if a count shows that it holds few values.
 
     ``values_per_row`` is needed where a column has no fixed width. Larger tables are joined by a
-    shuffle, in which adaptive execution splits hot keys.
+    plain shuffle, so a key that can be hot needs :func:`look_up` instead.
     """
-    per_row = F.lit(len(table.columns)) if values_per_row is None else values_per_row
-    values = table.agg(F.sum(per_row)).first()[0] or 0
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, "500000"))
-    return F.broadcast(table) if values <= limit else table
+    return F.broadcast(table) if _is_small(table, values_per_row) else table
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a saved table on a ``key`` of which one value may fill much of ``rows``.
+
+    A table that holds few values is broadcast. Otherwise the join is a shuffle in which the rows of
+    hot keys are dealt out by ``spread_by``. If the ``counts`` of rows per key are at hand, that
+    saves a pass over ``rows``.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    counts = rows.groupBy(key).count() if counts is None else counts
+    return HotKeys(counts).join(rows, table, key, spread_by, how)
 
 
 def saved_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

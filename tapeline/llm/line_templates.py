@@ -26,6 +26,7 @@ from tapeline.llm.batches import (
 from tapeline.llm.corpus import (
     broadcast_if_small,
     document_id,
+    look_up,
     same_document,
     saved_result,
     text_hash,
@@ -81,15 +82,16 @@ def _parse(batch: pa.RecordBatch, depth: int, max_fields: int) -> pa.RecordBatch
     ).filter(counts > 0)
 
 
-def _templates(lines: DataFrame, min_support: int, similarity: float, min_bytes: int) -> DataFrame:
-    """The ``template`` of each ``form`` of line that has enough frequent fields for one."""
-    forms = lines.groupBy("form", "fields", "sizes").count()
+def _templates(forms: DataFrame, min_support: int, similarity: float, min_bytes: int) -> DataFrame:
+    """The ``template`` of each counted ``form`` of line that has enough frequent fields for one."""
     each_field = F.inline(F.arrays_zip("fields", "sizes")).alias("field", "size")
-    fields = materialize(forms).select("form", "count", F.size("fields").alias("width"), each_field)
+    fields = forms.select("form", "count", F.size("fields").alias("width"), each_field)
     support = fields.groupBy("field").agg(F.sum("count").alias("support"))
-    frequent = broadcast_if_small(materialize(support.where(F.col("support") >= min_support)))
+    frequent = materialize(support.where(F.col("support") >= min_support))
+    counts = frequent.toDF("field", "count")
+    supported = look_up(fields, frequent, "field", spread_by="form", counts=counts)
     found = F.collect_list(F.struct("field", "support", "size")).alias("frequent")
-    candidates = fields.join(frequent, "field").groupBy("form", "width").agg(found)
+    candidates = supported.groupBy("form", "width").agg(found)
 
     def fixed(level: Column) -> Column:
         return F.filter("frequent", lambda field: field["support"] >= level)
@@ -135,12 +137,13 @@ def find_template_lines(
         texts = documents.select(document_id(), text_hash(), whole_text())
         parsed = materialize(texts.mapInArrow(parse, _LINES))
         leaves = parsed.groupBy("leaf").count().where(F.col("count") >= min_documents)
-        crowded = broadcast_if_small(materialize(leaves.select("leaf")))
-        lines = parsed.join(crowded, "leaf", "semi")
-        templates = materialize(_templates(lines, min_documents, similarity, min_bytes))
+        crowded = materialize(leaves)
+        lines = look_up(parsed, crowded.select("leaf"), "leaf", "doc_id", "semi", counts=crowded)
+        forms = materialize(lines.groupBy("form", "fields", "sizes").count())
+        templates = materialize(_templates(forms, min_documents, similarity, min_bytes))
 
         place = ["doc_id", "text_hash", "line_no"]
-        matched = parsed.join(broadcast_if_small(templates), "form")
+        matched = look_up(parsed, templates, "form", spread_by="doc_id", counts=forms)
         matched = materialize(matched.select(*place, "template"))
         usage = matched.groupBy("template").agg(
             F.count_distinct("text_hash").alias("n_documents"),
@@ -148,7 +151,7 @@ def find_template_lines(
         )
         recurring = materialize(usage.where(F.col("n_documents") >= min_documents))
         is_first = F.struct(*place).eqNullSafe(F.col("first")).alias("is_first")
-        found = matched.join(broadcast_if_small(recurring), "template")
+        found = look_up(matched, recurring, "template", spread_by="doc_id")
         return found.select(*place, "template", "n_documents", is_first)
 
     return saved_result(documents.sparkSession, mine)

@@ -7,6 +7,8 @@
 4. Two members can be alike although neither is like the centre. So where a bucket's members still
    lie in different groups, an exact filter on their rarest shingles finds the edges left to try.
 5. The groups are the connected components of the confirmed edges.
+
+A set, a bucket, a centre or a shingle can stand for much of the corpus, so their joins are salted.
 """
 
 import pyarrow as pa
@@ -15,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.batches import bounded_batches
-from tapeline.llm.corpus import broadcast_if_small, document_id, saved_result, whole_text
+from tapeline.llm.corpus import broadcast_if_small, document_id, look_up, saved_result, whole_text
 from tapeline.llm.minhash import band_buckets, shingle_sets
 from tapeline.operators.components import component_roots
+from tapeline.operators.salting import HotKeys
 from tapeline.sources.scratch import materialize
 
 
@@ -106,12 +109,13 @@ def _stars(nodes: DataFrame) -> DataFrame:
     usually the original, which more of them are linked to than to any other.
     """
     places = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = broadcast_if_small(materialize(places.groupBy("bucket").count().where("count > 1")))
+    shared = materialize(places.groupBy("bucket").count().where("count > 1"))
+    counted = look_up(places, shared, "bucket", spread_by="node", counts=shared)
     company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-    members = materialize(places.join(shared, "bucket").select("bucket", "node", company))
+    members = materialize(counted.select("bucket", "node", company))
     centre = F.min_by("node", F.struct(-F.col("company"), "node")).alias("centre")
-    centres = broadcast_if_small(materialize(members.groupBy("bucket").agg(centre)))
-    return members.drop("company").join(centres, "bucket")
+    centres = materialize(members.groupBy("bucket").agg(centre))
+    return look_up(members.drop("company"), centres, "bucket", spread_by="node", counts=shared)
 
 
 def _full_sets(texts: DataFrame, stars: DataFrame, width: int) -> DataFrame:
@@ -134,9 +138,12 @@ def _surplus(common: Column, sizes: Column, min_percent: int) -> Column:
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The candidate edges whose full sets are similar enough. The first end may be a hot one."""
-    edges = candidates.toDF("hub", "node").distinct()
-    both = edges.join(sets, "node").join(sets.toDF("hub", "hub_shingles"), "hub")
+    """The candidate edges whose full sets are similar enough. Either end may be a hot one."""
+    edges = materialize(candidates.toDF("hub", "node").distinct())
+    ends = edges.select(F.explode(F.array("hub", "node")).alias("end"))
+    hot = HotKeys(ends.groupBy("end").count())
+    one = hot.join(edges, sets, "node", spread_by="hub")
+    both = hot.join(one, sets.toDF("hub", "hub_shingles"), "hub", spread_by="node")
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
     similar = _surplus(common, sizes, min_percent) >= 0
@@ -153,7 +160,8 @@ def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = materialize(rooted.select("bucket", "node", _component()))
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
     mixed = materialize(labelled.groupBy("bucket").agg(is_mixed).where("is_mixed"))
-    return labelled.join(broadcast_if_small(mixed), "bucket", "semi").drop("bucket").distinct()
+    in_mixed = look_up(labelled, mixed, "bucket", spread_by="node", how="semi")
+    return in_mixed.drop("bucket").distinct()
 
 
 def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -166,7 +174,8 @@ def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     entries = materialize(sets.select("node", "component", size, shingle))
     shared = materialize(entries.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle")
-    ranked = entries.join(shared, "shingle").withColumn("rest", F.count("*").over(commonest_first))
+    counted = look_up(entries, shared, "shingle", spread_by="node", counts=shared)
+    ranked = counted.withColumn("rest", F.count("*").over(commonest_first))
     return ranked.where(100 * F.col("rest") >= min_percent * F.col("size")).drop("count")
 
 
@@ -188,11 +197,14 @@ def _remaining_candidates(sets: DataFrame, min_percent: int) -> DataFrame:
         F.max("slack").alias("best_slack"),
     )
     contested = materialize(by_shingle.where("components > 1 AND best_slack >= 0"))
-    viable = entries.join(broadcast_if_small(contested), "shingle").where("slack + best_slack >= 0")
-    outsider, other = viable.where("component != largest").alias("a"), viable.alias("b")
+    viable = look_up(entries, contested, "shingle", spread_by="node").where("slack >= -best_slack")
+    holder = F.struct("node", "component", "largest", "size", "rest")
+    outsiders = viable.where("component != largest").select("shingle", holder.alias("a"))
+    holders = viable.select("shingle", holder.alias("b"))
+    pairs = HotKeys(viable.groupBy("shingle").count()).join(holders, outsiders, "shingle", "b.node")
     once = F.expr("b.component = b.largest OR a.component < b.component")
     can_link = _surplus(F.least("a.rest", "b.rest"), F.expr("a.size + b.size"), min_percent) >= 0
-    return outsider.join(other, "shingle").where(once & can_link).select("b.node", "a.node")
+    return pairs.where(once & can_link).select("b.node", "a.node")
 
 
 def _shared_ids(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -206,7 +218,8 @@ def _classes(sketches: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFra
     components = nodes.join(roots, "node", "left").select("digest", _component())
     is_named = F.col("doc_id").isNotNull()
     component_id = F.when(is_named, F.coalesce("component", "doc_id"))
-    return sketches.join(components, "digest", "left").select(
+    copied = HotKeys(sketches.groupBy("digest").count())
+    return copied.join(sketches, components, "digest", spread_by="doc_id", how="left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
