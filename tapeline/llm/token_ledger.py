@@ -1,7 +1,9 @@
 """Token totals by source, language and tokenizer version, kept current by signed changes."""
 
 import json
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,14 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     return counts.withColumn("tokenizer", F.lit(tokenizer_version(tokenizer_path)))
 
 
+class _History(NamedTuple):
+    """What the markers say: their number, each batch's folder, and the folders of the journal."""
+
+    markers: int
+    batches: dict[str, str]
+    journal: list[str]
+
+
 class TokenLedger:
     """A journal of signed token counts with their running totals, in the folder ``path``.
 
@@ -50,21 +60,41 @@ class TokenLedger:
         self.path = path
         self._markers = Folder(spark, f"{path}/commits")
 
-    def _folders(self, markers: list[str]) -> dict[str, str]:
-        folders = {}
+    def _history(self) -> _History:
+        markers, batches, journal = self._markers.names(), {}, []
         for name in markers:
-            # A marker that was cut short belongs to a batch that did not finish.
+            # A marker that was cut short belongs to a step that did not finish.
             with suppress(json.JSONDecodeError):
-                commit = json.loads(self._markers.read(name))
-                folders[commit["batch_id"]] = f"{self.path}/{commit['folder']}"
-        return folders
+                step = json.loads(self._markers.read(name))
+                folder = f"{self.path}/{step['folder']}"
+                if "batch_id" in step:
+                    batches[step["batch_id"]] = folder
+                    journal.append(folder)
+                else:
+                    journal = [folder]
+        return _History(len(markers), batches, journal)
+
+    @contextmanager
+    def _step(self, history: _History, kind: str, **details: str) -> Iterator[str]:
+        """A new folder to write to, which counts only if the block ends and no other step did."""
+        folder = WorkFolder(self.spark, self.path, kind)
+        try:
+            with scratch_scope():
+                yield folder.path
+        except Exception:
+            folder.remove()
+            raise
+        marker = json.dumps(details | {"folder": folder.name})
+        if not self._markers.write_new(f"{history.markers:012d}", marker):
+            folder.remove()
+            raise RuntimeError(f"The ledger was changed meanwhile. Repeat the {kind}.")
 
     def _read(self, folders: list[str], table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{path}/{table}" for path in folders))
 
     def batch_ids(self) -> list[str]:
         """The committed batches, oldest first."""
-        return list(self._folders(self._markers.names()))
+        return list(self._history().batches)
 
     def totals(self, batch_id: str | None = None) -> DataFrame:
         """``n_docs`` and ``n_tokens`` by ``source``, ``lang`` and ``tokenizer``.
@@ -72,7 +102,7 @@ class TokenLedger:
         They are those after ``batch_id``, by default the latest. Null is a source or language like
         any other, and a group without documents has no row.
         """
-        folders = self._folders(self._markers.names())
+        folders = self._history().batches
         chosen = list(folders.values())[-1:] if batch_id is None else [folders[batch_id]]
         return self._read(chosen, "totals", _TOTALS)
 
@@ -84,28 +114,27 @@ class TokenLedger:
         entry does nothing. Of several rows for one entry a deletion wins, and otherwise the
         greatest by count, source and language, so repeated rows count once. Null equals null.
         """
-        markers = self._markers.names()
-        folders = self._folders(markers)
-        if batch_id in folders:
+        history = self._history()
+        if batch_id in history.batches:
             return False
-        earlier = list(folders.values())
-        batch = WorkFolder(self.spark, self.path, "batch")
-        try:
-            with scratch_scope():
-                journal = self._read(earlier, "deltas", _DELTAS)
-                _signed_deltas(changes, journal).write.parquet(f"{batch.path}/deltas")
-            deltas = self._read([batch.path], "deltas", _DELTAS)
-            totals = _add(self._read(earlier[-1:], "totals", _TOTALS), deltas)
-            totals.write.parquet(f"{batch.path}/totals")
-        except Exception:
-            batch.remove()
-            raise
-        marker = json.dumps({"batch_id": batch_id, "folder": batch.name})
-        if not self._markers.write_new(f"{len(markers):012d}", marker):
-            batch.remove()
-            raise RuntimeError(f"Another batch was committed meanwhile. Send {batch_id} again.")
+        before = self._read(list(history.batches.values())[-1:], "totals", _TOTALS)
+        journal = self._read(history.journal, "deltas", _DELTAS)
+        with self._step(history, "batch", batch_id=batch_id) as folder:
+            _signed_deltas(changes, journal).write.parquet(f"{folder}/deltas")
+            _add(before, self._read([folder], "deltas", _DELTAS)).write.parquet(f"{folder}/totals")
         return True
 
+    def fold(self) -> None:
+        """Sum up the journal into the standing entries, from which later batches then start.
+
+        These are sorted by ``doc_id``, so a batch skips those outside its range of ids. Totals and
+        the record of batches stay as they are. Fold once the journal has grown to many batches.
+        """
+        history = self._history()
+        standing = _net(self._read(history.journal, "deltas", _DELTAS))
+        with self._step(history, "fold") as folder:
+            standing.orderBy("doc_id").write.parquet(f"{folder}/deltas")
+
 
 def _signed_deltas(changes: DataFrame, journal: DataFrame) -> DataFrame:
     """+1 for each new entry and -1 for each that it replaces; unchanged entries cancel out."""
@@ -114,8 +143,14 @@ def _signed_deltas(changes: DataFrame, journal: DataFrame) -> DataFrame:
     winners = changes.groupBy(document_id(), "tokenizer").agg(F.max(entry).alias("entry"))
     wanted = materialize(winners.select(*_KEY, "entry.*"))
     added = wanted.where("NOT deleted").drop("deleted").withColumn("sign", F.lit(1))
-    withdrawn = join_on(journal, wanted.select(*_KEY), _KEY, "semi")
-    signed = added.unionByName(withdrawn.withColumn("sign", -F.col("sign")))
+    # The range reaches the scan, so a batch of new ids reads next to nothing of the journal.
+    in_range = F.col("doc_id").between(*wanted.agg(F.min("doc_id"), F.max("doc_id")).first())
+    nearby = journal.where(in_range | F.col("doc_id").isNull())
+    withdrawn = join_on(nearby, wanted.select(*_KEY), _KEY, "semi")
+    return _net(added.unionByName(withdrawn.withColumn("sign", -F.col("sign"))))
+
+
+def _net(signed: DataFrame) -> DataFrame:
     net = signed.groupBy("doc_id", *_GROUP, "n_tokens").agg(F.sum("sign").alias("sign"))
     return net.where("sign != 0")
 

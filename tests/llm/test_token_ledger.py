@@ -40,6 +40,8 @@ def test_random_batches_give_the_totals_of_the_standing_entries(ledger, commit):
             for key in rng.sample(keys, 15)
         }
         assert commit(f"batch/{number}", *((*key, *entry) for key, entry in batch.items()))
+        if number == 1:
+            ledger.fold()
         standing |= batch
         groups = defaultdict(list)
         for (_, version), (source, lang, n_tokens) in standing.items():
@@ -57,6 +59,22 @@ def test_an_old_batch_that_comes_again_changes_nothing(ledger, commit):
     assert values(ledger.totals("first")) == [("web", "en", "v", 1, 10)]
 
 
+def test_after_a_fold_no_batch_reads_the_older_journal(ledger, commit):
+    ledger.fold()
+    commit("first", (1, "v", "web", "en", 10), (2, "v", "web", "en", 20))
+    commit("second", (2, "v", "web", "en", 25), (None, "v", "web", "en", 100))
+    ledger.fold()
+    # The damage is made up for the test: reading any of these files would now fail.
+    for file in Path(ledger.path).glob("batch-*/deltas/*.parquet"):
+        file.write_bytes(b"damaged")
+    assert not commit("first", (1, "v", "web", "en", 10))
+    assert commit("third", (2, "v", "web", "en", None))
+    assert commit("fourth", (None, "v", "web", "en", 1))
+    assert ledger.batch_ids() == ["first", "second", "third", "fourth"]
+    assert values(ledger.totals()) == [("web", "en", "v", 2, 11)]
+    assert values(ledger.totals("second")) == [("web", "en", "v", 3, 135)]
+
+
 def test_rows_for_one_entry_count_once_and_a_deletion_wins(ledger, commit):
     counts = [(1, 10), (1, 10), (1, 7), (2, 99), (2, None), (3, None)]
     commit("only", *((doc_id, "v", "web", "en", n_tokens) for doc_id, n_tokens in counts))
