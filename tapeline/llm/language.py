@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm.batches import (
@@ -46,6 +46,24 @@ class LanguageModel(NamedTuple):
     probabilities: np.ndarray
     trie: PieceTrie
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later runs need neither labels nor fitting."""
+        probabilities = pa.array(list(self.probabilities.T), pa.list_(pa.float64()))
+        languages = pa.array(self.languages, pa.string())
+        rows = pa.table({"lang": languages, "prior": self.priors, "probabilities": probabilities})
+        spark.createDataFrame(pa.table(self.trie._asdict())).write.parquet(f"{path}/trie")
+        spark.createDataFrame(rows).write.parquet(f"{path}/languages")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` wrote."""
+        nodes = spark.read.parquet(f"{path}/trie").toArrow().sort_by("steps")
+        trie = PieceTrie(*(nodes[name].to_numpy() for name in PieceTrie._fields))
+        rows = spark.read.parquet(f"{path}/languages").toArrow().sort_by("lang")
+        shape = len(rows), trie.piece_at.max() + 1
+        probabilities = pc.list_flatten(rows["probabilities"]).to_numpy().reshape(shape).T.copy()
+        return cls(rows["lang"].to_pylist(), rows["prior"].to_numpy(), probabilities, trie)
+
 
 def read_pieces(path: str) -> list[bytes]:
     """The pieces of a vocabulary in the tiktoken format, and every single byte."""

@@ -9,7 +9,7 @@ import pytest
 
 from tapeline.llm.batches import Ragged
 from tapeline.llm.corpus import read_documents, vocabulary_path
-from tapeline.llm.language import fit_language_model, identify_languages
+from tapeline.llm.language import LanguageModel, fit_language_model, identify_languages
 from tapeline.llm.lattice import MAX_WORD_BYTES, MIN_PROBABILITY, Lattice, PieceTrie
 from tapeline.llm.reports import LANGUAGE_VOCABULARY, language_predictions
 from tests.llm.naive import documents, prose, with_clashing_columns
@@ -86,6 +86,12 @@ def test_odd_texts(spark, model):
     assert all(score == 0 if lang == "und" else 0.99 < score <= 1 for _, lang, score in found)
 
 
+def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
+    for name, saved in {"fitted": model, "empty": fit(documents(spark, []))}.items():
+        saved.save(spark, f"{tmp_path}/{name}")
+        np.testing.assert_equal(LanguageModel.load(spark, f"{tmp_path}/{name}"), saved)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit(documents(spark, ["same"], lang="y").union(documents(spark, ["same"], lang="x")))
     assert values(identify_languages(documents(spark, ["same"]), twins)) == [(0, "x", 0.5)]
