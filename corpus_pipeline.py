@@ -5,27 +5,40 @@ All but the last return the columns that they were given, extra ones included. A
 passes through all of them, and each operator's docstring says what other odd rows give.
 """
 
-from functools import partial
+import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm.contamination import drop_contaminated
-from tapeline.llm.corpus import read_benchmark, read_documents, saved_result, vocabulary_path
+from tapeline.llm.corpus import read_benchmark, vocabulary_path
 from tapeline.llm.line_templates import drop_template_lines
 from tapeline.llm.near_duplicates import drop_near_duplicates
 from tapeline.llm.packing import pack_documents, with_checksums
 from tapeline.llm.quality import drop_low_quality, fit_profiles
 from tapeline.llm.reports import TRAINING_TOKENIZER
+from tapeline.llm.stages import StageTables
+from tapeline.session import build_session
+from tapeline.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive, or unlike every language of the corpus."""
+    """Drop documents that are null, short, repetitive, or unlike every language of the corpus.
+
+    Texts are judged in full. Repeated rows share their verdict, and a null id or language is no
+    reason to go.
+    """
     return drop_low_quality(docs, fit_profiles(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, update ``n_chars``, and drop documents that have no word left."""
+    """Remove recurring lines, update ``n_chars``, and drop documents that have no word left.
+
+    That includes null and empty texts. A template stays in the document with the smallest id, and
+    repeated rows lose the same lines.
+    """
     cleaned = drop_template_lines(docs).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cleaned
@@ -33,17 +46,26 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies, and a repeated row once."""
+    """Keep the document with the smallest id of each group of copies, and a repeated row once.
+
+    Rows with a null id, and texts that are null or empty, are copies of nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``; null texts hold none."""
+    """Drop documents that hold an item of the table ``benchmark``, anywhere in their text.
+
+    Null and empty texts hold none, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into the pieces of sequences of 2048 tokens, with their ids and checksums."""
+    """Cut every row into the pieces of sequences of 2048 tokens, with their ids and checksums.
+
+    A null or empty text gives the end id alone, and a repeated row is packed again.
+    """
     pieces = pack_documents(docs, vocabulary_path(TRAINING_TOKENIZER))
     return with_checksums(pieces)
 
@@ -57,9 +79,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, saving each result as Parquet for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = saved_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, saving each result as Parquet for the next.
+
+    The tables are kept in ``output_dir``, where a later run resumes after the last finished stage.
+    Without it they lie in scratch space.
+    """
+    return StageTables(spark, output_dir or scratch_folder(spark, "stages")).run(STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the tables of the stages")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tapeline").setLevel(logging.INFO)
+
+    tables = StageTables(build_session("tapeline-corpus"), args.output)
+    tables.run(STAGES, args.data)
+    for name, _ in STAGES:
+        print(f"{name:20}{tables.read(name).count():>16,} rows")
+
+
+if __name__ == "__main__":
+    main()
