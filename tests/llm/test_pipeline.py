@@ -51,3 +51,13 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     folder = write_tables(spark, tmp_path, documents(spark, []))
     assert values(corpus_pipeline.run(spark, folder)) == []
+
+
+def test_the_script_keeps_every_stage_for_a_later_run(spark, tmp_path, capsys):
+    texts = [prose(1, 150), prose(1, 150), f"{prose(2, 150)} {ITEM}", None]
+    folder, output = write_tables(spark, tmp_path, documents(spark, texts)), tmp_path / "stages"
+    corpus_pipeline.main(["--data", folder, "--output", str(output)])
+    assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == list("33211")
+    written = set(output.rglob("*"))
+    assert values(corpus_pipeline.run(spark, folder, str(output)), "doc_id") == [0]
+    assert set(output.rglob("*")) == written
