@@ -37,9 +37,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Remove recurring lines, update ``n_chars``, and drop documents that have no word left.
 
     That includes null and empty texts. A template stays in the document with the smallest id, and
-    repeated rows lose the same lines.
+    repeated rows lose the same lines. A long passage also stays in that document's near copies, so
+    that the next stage still knows them and drops them whole.
     """
-    cleaned = drop_template_lines(docs).where(F.col("text").rlike(r"\S"))
+    cleaned = drop_template_lines(docs, spare_near_copies=True).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))

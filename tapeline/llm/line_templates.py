@@ -9,7 +9,7 @@ fixed, and the others are variable.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.batches import (
@@ -33,12 +33,13 @@ from tapeline.llm.corpus import (
     whole_text,
 )
 from tapeline.llm.expressions import bind, total
+from tapeline.llm.near_duplicates import find_near_duplicates
 from tapeline.sources.scratch import materialize
 
 _DIGIT = byte_class(b"0123456789")
 _WILDCARD_BYTES = len("<*>")
 _LINES = (
-    "doc_id long, text_hash long, line_no int, leaf long, form long, "
+    "doc_id long, text_hash long, line_no int, n_tokens long, leaf long, form long, "
     "fields array<long>, sizes array<int>"
 )
 
@@ -74,6 +75,7 @@ def _parse(batch: pa.RecordBatch, depth: int, max_fields: int) -> pa.RecordBatch
             "doc_id": batch["doc_id"].take(document),
             "text_hash": batch["text_hash"].take(document),
             "line_no": line_no.astype(np.int32),
+            "n_tokens": counts,
             "leaf": leaves.view(np.int64),
             "form": Ragged(fields, per_line).sums(np.int64),
             "fields": pa.ListArray.from_arrays(per_line, fields),
@@ -82,16 +84,16 @@ def _parse(batch: pa.RecordBatch, depth: int, max_fields: int) -> pa.RecordBatch
     ).filter(counts > 0)
 
 
-def _templates(forms: DataFrame, min_support: int, similarity: float, min_bytes: int) -> DataFrame:
+def _templates(forms: DataFrame, similarity: float, min_bytes: int) -> DataFrame:
     """The ``template`` of each counted ``form`` of line that has enough frequent fields for one."""
     each_field = F.inline(F.arrays_zip("fields", "sizes")).alias("field", "size")
-    fields = forms.select("form", "count", F.size("fields").alias("width"), each_field)
-    support = fields.groupBy("field").agg(F.sum("count").alias("support"))
-    frequent = materialize(support.where(F.col("support") >= min_support))
+    fields = forms.select("form", "count", "needed", F.size("fields").alias("width"), each_field)
+    support = fields.groupBy("field", "needed").agg(F.sum("count").alias("support"))
+    frequent = materialize(support.where("support >= needed").drop("needed"))
     counts = frequent.toDF("field", "count")
     supported = look_up(fields, frequent, "field", spread_by="form", counts=counts)
     found = F.collect_list(F.struct("field", "support", "size")).alias("frequent")
-    candidates = supported.groupBy("form", "width").agg(found)
+    candidates = supported.groupBy("form", "width", "needed").agg(found)
 
     def fixed(level: Column) -> Column:
         return F.filter("frequent", lambda field: field["support"] >= level)
@@ -103,7 +105,7 @@ def _templates(forms: DataFrame, min_support: int, similarity: float, min_bytes:
     # The most general template: the highest support at which enough of the line stays fixed.
     level = F.array_max(F.filter("frequent.support", lambda level: bind(fixed(level), is_enough)))
     template = F.xxhash64(F.sort_array(bind(level, fixed)["field"])).alias("template")
-    return candidates.where(is_enough(F.col("frequent"))).select("form", template)
+    return candidates.where(is_enough(F.col("frequent"))).select("form", template, "needed")
 
 
 def find_template_lines(
@@ -113,11 +115,15 @@ def find_template_lines(
     similarity: float = 0.6,
     min_bytes: int = 16,
     max_fields: int = 16,
+    passage_words: int = 50,
 ) -> DataFrame:
     """The lines whose template occurs in at least ``min_documents`` different texts.
 
+    A line of more than ``passage_words`` tokens does not recur by chance, so two texts are enough.
+
     A row has ``doc_id``, ``line_no`` from 0, a number for the ``template``, its ``n_documents``,
-    and whether the line ``is_first`` of them all by id, text hash and line number.
+    whether the line ``is_first`` of them all by id, text hash and line number, and whether it
+    ``is_passage``: a long line that fewer than ``min_documents`` texts share.
 
     Tokens are parted by white space, and the first ``depth`` of them choose the leaf. A line of up
     to ``max_fields`` tokens has a field for each; in a longer one, neighbours share a field. A
@@ -136,38 +142,79 @@ def find_template_lines(
     def mine() -> DataFrame:
         texts = documents.select(document_id(), text_hash(), whole_text())
         parsed = materialize(texts.mapInArrow(parse, _LINES))
-        leaves = parsed.groupBy("leaf").count().where(F.col("count") >= min_documents)
+        is_long = F.col("n_tokens") > passage_words
+        needed = F.when(is_long, min(2, min_documents)).otherwise(min_documents).alias("needed")
+        leaves = parsed.groupBy("leaf", needed).count().where("count >= needed")
         crowded = materialize(leaves)
-        lines = look_up(parsed, crowded.select("leaf"), "leaf", "doc_id", "semi", counts=crowded)
-        forms = materialize(lines.groupBy("form", "fields", "sizes").count())
-        templates = materialize(_templates(forms, min_documents, similarity, min_bytes))
+        lines = look_up(parsed, crowded.drop("count"), "leaf", "doc_id", counts=crowded)
+        forms = materialize(lines.groupBy("form", "fields", "sizes", "needed").count())
+        templates = materialize(_templates(forms, similarity, min_bytes))
 
         place = ["doc_id", "text_hash", "line_no"]
         matched = look_up(parsed, templates, "form", spread_by="doc_id", counts=forms)
-        matched = materialize(matched.select(*place, "template"))
+        matched = materialize(matched.select(*place, "template", "needed"))
         usage = matched.groupBy("template").agg(
             F.count_distinct("text_hash").alias("n_documents"),
             F.min(F.struct(*place)).alias("first"),
+            F.min("needed").alias("needed"),
         )
-        recurring = materialize(usage.where(F.col("n_documents") >= min_documents))
+        recurring = materialize(usage.where("n_documents >= needed").drop("needed"))
         is_first = F.struct(*place).eqNullSafe(F.col("first")).alias("is_first")
+        is_passage = (F.col("n_documents") < min_documents).alias("is_passage")
         found = look_up(matched, recurring, "template", spread_by="doc_id")
-        return found.select(*place, "template", "n_documents", is_first)
+        return found.select(*place, "template", "n_documents", is_first, is_passage)
 
     return saved_result(documents.sparkSession, mine)
 
 
 def drop_template_lines(
-    documents: DataFrame, keep_first: bool = True, count_as: str | None = None, **options
+    documents: DataFrame,
+    keep_first: bool = True,
+    count_as: str | None = None,
+    spare_near_copies: bool = False,
+    **options,
 ) -> DataFrame:
     """``documents`` with the lines of :func:`find_template_lines` taken out of ``text``.
 
     With ``keep_first`` each template stays once in the corpus, so that nothing is lost for having
     been copied. All rows and other columns stay as they are; a null text stays null, and a text
     that loses every line is empty. ``count_as`` names a new last column for the lines removed.
+
+    ``spare_near_copies`` also keeps a passage in the near copies of its first document. It is for
+    corpora whose near duplicates are dropped next: a copy that has lost its passages no longer
+    resembles the original, and its other lines would stay as a document.
     """
+    if spare_near_copies and not keep_first:
+        raise ValueError("spare_near_copies needs keep_first.")
     lines = find_template_lines(documents, **options)
-    lines = lines.where("NOT is_first") if keep_first else lines
+    if spare_near_copies and not lines.where("is_passage").isEmpty():
+        lines = _first_in_near_copies(documents, lines)
+    return _without_lines(documents, lines.where("NOT is_first") if keep_first else lines, count_as)
+
+
+def _first_in_near_copies(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines``, where a passage also ``is_first`` once in each near copy of its first document."""
+    passages, boilerplate = lines.where("is_passage"), lines.where("NOT is_passage")
+
+    def mark() -> DataFrame:
+        ids = broadcast_if_small(materialize(passages.select("doc_id").distinct()))
+        holders = documents.select(document_id(), "text").join(ids, "doc_id", "semi")
+        texts = materialize(_without_lines(holders, boilerplate.where("NOT is_first")))
+        groups = find_near_duplicates(texts).select("doc_id", "component_id").distinct()
+        grouped = materialize(passages.join(groups, "doc_id", "left"))
+        firsts = grouped.where("is_first").select("template", F.col("component_id").alias("home"))
+        placed = look_up(grouped, materialize(firsts.distinct()), "template", spread_by="doc_id")
+        earliest = F.min("line_no").over(Window.partitionBy("doc_id", "text_hash", "template"))
+        is_spared = (F.col("component_id") == F.col("home")) & (F.col("line_no") == earliest)
+        marked = placed.withColumn("is_first", F.col("is_first") | is_spared.eqNullSafe(True))
+        return boilerplate.union(marked.select(*lines.columns))
+
+    return saved_result(documents.sparkSession, mark)
+
+
+def _without_lines(
+    documents: DataFrame, lines: DataFrame, count_as: str | None = None
+) -> DataFrame:
     by_document = lines.groupBy("doc_id", "text_hash")
     removals = materialize(by_document.agg(F.collect_set("line_no").alias("lines")))
 

@@ -75,6 +75,22 @@ def test_copies_of_one_text_are_not_boilerplate(spark):
     assert values(find_template_lines(documents(spark, texts))) == []
 
 
+def test_a_long_passage_needs_only_two_different_texts(spark):
+    shared = [(prose("two", 51), 2), (prose("three", 86), 3), (prose("nine", 400), 9)]
+    rows = [
+        (f"{prose((count, copy), 20)}\n{passage}", int(copy > 0))
+        for passage, count in shared
+        for copy in range(count)
+    ]
+    rows += [(f"{prose(seed, 20)}\n{prose('shorter', 50)}", 0) for seed in range(2)]
+    rows += [(prose("copied", 80), 0)] * 2
+    cleaned = drop_template_lines(documents(spark, [text for text, _ in rows]), count_as="removed")
+    assert values(cleaned, "doc_id", "text", "removed") == [
+        (doc_id, text.split("\n")[0] if removed else text, removed)
+        for doc_id, (text, removed) in enumerate(rows)
+    ]
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"{prose(seed, 5)} {FOOTER}" for seed in range(2)) + " word" * 200_000
     rows = [(None, f"a\n{FOOTER}", "a"), (1, None, None), (2, "", ""), (3, FOOTER, "")]

@@ -48,6 +48,16 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert b"".join(piece for *_, piece in pieces) == b"".join(encoded)
 
 
+def test_a_shared_passage_stays_once_and_near_copies_leave_no_remnant(spark, tmp_path):
+    passage, body, ending, other = (prose(seed, n) for seed, n in enumerate([80, 200, 30, 150]))
+    original = f"{passage}\n{body}\n{ending}"
+    texts = [original, f"{original} and more", f"{other}\n{passage}", f"{other}\n{passage}\nend"]
+    docs = documents(spark, texts)
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert values(docs, "doc_id", "text") == [(0, original), (2, other)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     folder = write_tables(spark, tmp_path, documents(spark, []))
     assert values(corpus_pipeline.run(spark, folder)) == []
