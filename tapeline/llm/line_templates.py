@@ -85,7 +85,10 @@ def _parse(batch: pa.RecordBatch, depth: int, max_fields: int) -> pa.RecordBatch
 
 
 def _templates(forms: DataFrame, similarity: float, min_bytes: int) -> DataFrame:
-    """The ``template`` of each counted ``form`` of line that has enough frequent fields for one."""
+    """The ``template`` of each counted ``form`` of line that has enough frequent fields for one.
+
+    The number of texts ``needed`` rises where those fields have less than ``min_bytes``.
+    """
     each_field = F.inline(F.arrays_zip("fields", "sizes")).alias("field", "size")
     fields = forms.select("form", "count", "needed", F.size("fields").alias("width"), each_field)
     support = fields.groupBy("field", "needed").agg(F.sum("count").alias("support"))
@@ -95,17 +98,23 @@ def _templates(forms: DataFrame, similarity: float, min_bytes: int) -> DataFrame
     found = F.collect_list(F.struct("field", "support", "size")).alias("frequent")
     candidates = supported.groupBy("form", "width", "needed").agg(found)
 
+    lacking = F.greatest(min_bytes - total(F.col("frequent.size"), "long"), F.lit(0))
+    further = F.ceil(F.col("needed") * F.col("lacking") / max(min_bytes, 1))
+
     def fixed(level: Column) -> Column:
         return F.filter("frequent", lambda field: field["support"] >= level)
 
     def is_enough(chosen: Column) -> Column:
         is_similar = F.size(chosen) / F.col("width") >= similarity
-        return is_similar & (total(chosen["size"], "long") >= min_bytes)
+        is_long = total(chosen["size"], "long") >= min_bytes
+        return is_similar & (is_long | (F.col("lacking") > 0))
 
     # The most general template: the highest support at which enough of the line stays fixed.
     level = F.array_max(F.filter("frequent.support", lambda level: bind(fixed(level), is_enough)))
     template = F.xxhash64(F.sort_array(bind(level, fixed)["field"])).alias("template")
-    return candidates.where(is_enough(F.col("frequent"))).select("form", template, "needed")
+    similar = candidates.where(F.size("frequent") / F.col("width") >= similarity)
+    needed = (F.col("needed") + further).alias("needed")
+    return similar.withColumn("lacking", lacking).select("form", template, needed)
 
 
 def find_template_lines(
@@ -128,7 +137,8 @@ def find_template_lines(
     Tokens are parted by white space, and the first ``depth`` of them choose the leaf. A line of up
     to ``max_fields`` tokens has a field for each; in a longer one, neighbours share a field. A
     template fixes at least the share ``similarity`` of the fields, and ``min_bytes`` with their
-    spaces, so that short sentences which recur by chance are left alone.
+    spaces if so many recur. Shorter lines recur by chance more easily, so the texts that they need
+    rise in step with the bytes that they lack, up to twice ``min_documents``.
 
     Exact copies of a text and repeated rows count once, and null ids sort first. Blank lines and
     null texts have no template. Lines and texts of any length are parsed in full.

@@ -1,5 +1,6 @@
 """Boilerplate lines. The footers and the names in them are made up."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -20,18 +21,20 @@ def recurring_lines(texts, least):
         for line_no, tokens in enumerate(map(str.split, text.split("\n")))
     }
     support = Counter(field for fields in lines.values() for field in fields)
-    users = defaultdict(list)
+    users, needed = defaultdict(list), {}
     for place, fields in lines.items():
+        size = min(sum(len(field[-1]) + 1 for field in fields if support[field] >= least), 16)
+        needed[place] = math.ceil(least * (2 - size / 16))
         for level in sorted({support[field] for field in fields}, reverse=True):
             fixed = tuple(field for field in fields if support[field] >= level)
             is_long = sum(len(field[-1]) + 1 for field in fixed) >= 16
-            if level >= least and len(fixed) / len(fields) >= 0.6 and is_long:
+            if level >= least and len(fixed) / len(fields) >= 0.6 and (is_long or size < 16):
                 users[fixed].append(place)
                 break
     return sorted(
         (*place, place == min(places))
         for places in users.values()
-        if len({texts[doc_id] for doc_id, _ in places}) >= least
+        if len({texts[doc_id] for doc_id, _ in places}) >= min(map(needed.get, places))
         for place in places
     )
 
@@ -91,6 +94,16 @@ def test_a_long_passage_needs_only_two_different_texts(spark):
     ]
 
 
+def test_short_lines_go_when_more_texts_hold_them(spark):
+    going = {"Read more": 14, "Advertisement": 12, "Privacy Policy": 11, "|": 19}
+    staying = {"Thank you": 13, "No.": 17}
+    lines = [line for line, count in (going | staying).items() for _ in range(count)]
+    texts = [f"{prose(seed, 9)}\n{line}" for seed, line in enumerate(lines)]
+    cleaned = values(drop_template_lines(documents(spark, texts)), "text")
+    left = Counter(line for text in cleaned for line in text.split("\n")[1:])
+    assert left == dict.fromkeys(going, 1) | staying
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"{prose(seed, 5)} {FOOTER}" for seed in range(2)) + " word" * 200_000
     rows = [(None, f"a\n{FOOTER}", "a"), (1, None, None), (2, "", ""), (3, FOOTER, "")]
@@ -111,7 +124,7 @@ def test_the_sample_corpus_loses_its_frequent_lines_and_hardly_any_other(spark,
 
     before = line_counts(read_documents(spark, sample_dir))
     after = line_counts(texts_without_boilerplate(spark, sample_dir))
-    frequent = [line for line, count in before.items() if count >= 10 and len(line) >= 15]
+    frequent = [line for line, count in before.items() if count >= 10]
     unique = [line for line, count in before.items() if count == 1]
     assert frequent
     assert all(after[line] <= 1 for line in frequent)
