@@ -2,9 +2,9 @@
 
 The tree is that of the log parser Drain (He et al., 2017): a line's number of tokens and its
 leading tokens lead to a leaf, and only lines of one leaf can share a template. Drain then merges
-lines in the order of their arrival. Here a line's template follows from counts instead, so no leaf
-is gathered in one place and no order matters: the fields that most lines of the leaf agree on are
-fixed, and the others are variable.
+lines in the order of their arrival. Here a line's template follows from counts instead, so no large
+leaf is gathered in one place and no order matters: the tokens that most lines of the leaf agree on
+are fixed, and the others are variable.
 """
 
 import numpy as np
@@ -16,6 +16,7 @@ from tapeline.llm.batches import (
     NOT_SPACE,
     Ragged,
     bounded_batches,
+    bounded_ranges,
     byte_class,
     hash_words,
     offsets_of,
@@ -38,21 +39,19 @@ from tapeline.sources.scratch import materialize
 
 _DIGIT = byte_class(b"0123456789")
 _WILDCARD_BYTES = len("<*>")
+_SMALL_LEAF_BYTES = 1 << 17
 _LINES = (
-    "doc_id long, text_hash long, line_no int, n_tokens long, leaf long, form long, "
-    "fields array<long>, sizes array<int>"
+    "doc_id long, text_hash long, line_no int, line binary, n_bytes long, n_tokens long, "
+    "leaf long, form long"
 )
+_FIELDS = "form long, count long, needed long, width long, field long, size long"
 
 
-def _parse(batch: pa.RecordBatch, depth: int, max_fields: int) -> pa.RecordBatch:
-    """Each line's ``leaf``, its ``form``, and its ``fields`` with their ``sizes`` in bytes.
+def _tokenize(lines: Ragged, depth: int) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """Each line's leaf, its fields, and the size of every field in bytes.
 
-    A field's hash covers its leaf, its place and its tokens; the form's covers all fields.
+    A field is a hash of one token, its place and its leaf.
     """
-    texts = Ragged.of(batch["text"])
-    breaks = np.flatnonzero(texts.values == ord("\n")) + 1
-    document, line_no = unfold(np.diff(np.searchsorted(breaks, texts.offsets, "right")) + 1)
-    lines = Ragged(texts.values, np.sort(np.concatenate([texts.offsets, breaks])))
     words, offsets = split_words(lines, NOT_SPACE)
     counts, tokens = np.diff(offsets), Ragged.of(words)
     line, place = unfold(counts)
@@ -65,37 +64,84 @@ def _parse(batch: pa.RecordBatch, depth: int, max_fields: int) -> pa.RecordBatch
 
     leading = Ragged(np.where(place < depth, hashes, 0), offsets).sums(np.uint64)
     leaves = scramble(leading + counts.astype(np.uint64))
-    spread = (place - depth) * (max_fields - depth) // np.maximum(counts[line] - depth, 1)
-    starts = np.flatnonzero((place <= depth) | (spread != np.roll(spread, 1)))
-    bounds = np.append(starts, len(hashes))
-    fields = scramble(Ragged(hashes, bounds).sums(np.uint64) + leaves[line[starts]]).view(np.int64)
-    per_line = offsets_of(np.minimum(counts, max_fields))
+    fields = scramble(hashes + leaves[line]).view(np.int64)
+    return leaves.view(np.int64), Ragged(fields, offsets), sizes
+
+
+def _parse(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+    """Each ``line`` with its ``leaf``, and its ``form``: a hash of all its fields."""
+    texts = Ragged.of(batch["text"])
+    breaks = np.flatnonzero(texts.values == ord("\n")) + 1
+    document, line_no = unfold(np.diff(np.searchsorted(breaks, texts.offsets, "right")) + 1)
+    lines = Ragged(texts.values, np.sort(np.concatenate([texts.offsets, breaks])))
+    leaves, fields, _ = _tokenize(lines, depth)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(document),
             "text_hash": batch["text_hash"].take(document),
             "line_no": line_no.astype(np.int32),
-            "n_tokens": counts,
-            "leaf": leaves.view(np.int64),
-            "form": Ragged(fields, per_line).sums(np.int64),
-            "fields": pa.ListArray.from_arrays(per_line, fields),
-            "sizes": pa.ListArray.from_arrays(per_line, Ragged(sizes, bounds).sums(np.int32)),
+            "line": lines.to_binary(),
+            "n_bytes": lines.sizes,
+            "n_tokens": fields.sizes,
+            "leaf": leaves,
+            "form": fields.sums(np.int64),
         }
-    ).filter(counts > 0)
+    ).filter(fields.sizes > 0)
+
+
+def _viable_fields(groups: pa.RecordBatch, depth: int, similarity: float) -> pa.RecordBatch:
+    """A row for each field of the groups' ``forms`` that could be frequent.
 
+    Where a group ``is_whole``, it has all forms of its leaf, so rare fields are known already, and
+    so is a leaf in which no line has enough frequent ones. Other groups give all their fields.
+    """
+    forms = groups["forms"].flatten()
+    group, _ = unfold(np.diff(groups["forms"].offsets.to_numpy()))
+    _, fields, sizes = _tokenize(Ragged.of(forms.field("line")), depth)
+    line, _ = unfold(fields.sizes)
+    columns = {name: forms.field(name).to_numpy()[line] for name in ("form", "count", "needed")}
+    columns |= {"width": fields.sizes[line], "field": fields.values, "size": sizes}
+
+    same = pa.array(fields.values).dictionary_encode().indices.to_numpy()
+    is_frequent = np.bincount(same, columns["count"])[same] >= columns["needed"]
+    is_viable = is_frequent | ~groups["is_whole"].to_numpy(zero_copy_only=False)[group][line]
+    is_similar = Ragged(is_viable, fields.offsets).sums(np.int64) / fields.sizes >= similarity
+    return pa.record_batch(columns).filter(is_viable & np.isin(group, group[is_similar])[line])
+
+
+def _fields(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """The fields that could be frequent, of each ``form`` of line with its ``count``.
+
+    A small leaf is sifted in one task, which saves shuffling its rare tokens one by one. A large
+    leaf is dealt out by form. The templates are the same either way.
+    """
 
-def _templates(forms: DataFrame, similarity: float, min_bytes: int) -> DataFrame:
+    def sift(batches):
+        for batch in batches:
+            for start, end in bounded_ranges(batch["n_bytes"].to_numpy(), 2 << 20):
+                yield _viable_fields(batch.slice(start, end - start), depth, similarity)
+
+    group = F.when(F.col("is_whole"), F.col("leaf")).otherwise(F.col("form")).alias("group")
+    forms = lines.groupBy(group, "is_whole", "form", "needed").agg(
+        F.count("*").alias("count"), F.first("line").alias("line")
+    )
+    groups = forms.groupBy("group", "is_whole").agg(
+        F.collect_list(F.struct("form", "count", "needed", "line")).alias("forms"),
+        F.sum(F.octet_length("line")).alias("n_bytes"),
+    )
+    return groups.mapInArrow(sift, _FIELDS)
+
+
+def _templates(fields: DataFrame, similarity: float, min_bytes: int) -> DataFrame:
     """The ``template`` of each counted ``form`` of line that has enough frequent fields for one.
 
     The number of texts ``needed`` rises where those fields have less than ``min_bytes``.
     """
-    each_field = F.inline(F.arrays_zip("fields", "sizes")).alias("field", "size")
-    fields = forms.select("form", "count", "needed", F.size("fields").alias("width"), each_field)
     support = fields.groupBy("field", "needed").agg(F.sum("count").alias("support"))
     frequent = materialize(support.where("support >= needed").drop("needed"))
     counts = frequent.toDF("field", "count")
     supported = look_up(fields, frequent, "field", spread_by="form", counts=counts)
-    found = F.collect_list(F.struct("field", "support", "size")).alias("frequent")
+    found = F.collect_list(F.struct("support", "field", "size")).alias("frequent")
     candidates = supported.groupBy("form", "width", "needed").agg(found)
 
     lacking = F.greatest(min_bytes - total(F.col("frequent.size"), "long"), F.lit(0))
@@ -104,13 +150,18 @@ def _templates(forms: DataFrame, similarity: float, min_bytes: int) -> DataFrame
     def fixed(level: Column) -> Column:
         return F.filter("frequent", lambda field: field["support"] >= level)
 
-    def is_enough(chosen: Column) -> Column:
-        is_similar = F.size(chosen) / F.col("width") >= similarity
-        is_long = total(chosen["size"], "long") >= min_bytes
-        return is_similar & (is_long | (F.col("lacking") > 0))
+    def tally(n: Column, size: Column, level: Column) -> Column:
+        return F.struct(n.alias("n"), size.alias("size"), level.alias("level"))
+
+    def until_enough(chosen: Column, field: Column) -> Column:
+        is_similar = chosen["n"] / F.col("width") >= similarity
+        is_long = (chosen["size"] >= min_bytes) | (F.col("lacking") > 0)
+        more = tally(chosen["n"] + 1, chosen["size"] + field["size"], field["support"])
+        return F.when(is_similar & is_long, chosen).otherwise(more)
 
     # The most general template: the highest support at which enough of the line stays fixed.
-    level = F.array_max(F.filter("frequent.support", lambda level: bind(fixed(level), is_enough)))
+    nothing = tally(*[F.lit(0).cast("long")] * 3)
+    level = F.aggregate(F.sort_array("frequent", asc=False), nothing, until_enough)["level"]
     template = F.xxhash64(F.sort_array(bind(level, fixed)["field"])).alias("template")
     similar = candidates.where(F.size("frequent") / F.col("width") >= similarity)
     needed = (F.col("needed") + further).alias("needed")
@@ -123,7 +174,6 @@ def find_template_lines(
     depth: int = 2,
     similarity: float = 0.6,
     min_bytes: int = 16,
-    max_fields: int = 16,
     passage_words: int = 50,
 ) -> DataFrame:
     """The lines whose template occurs in at least ``min_documents`` different texts.
@@ -134,34 +184,37 @@ def find_template_lines(
     whether the line ``is_first`` of them all by id, text hash and line number, and whether it
     ``is_passage``: a long line that fewer than ``min_documents`` texts share.
 
-    Tokens are parted by white space, and the first ``depth`` of them choose the leaf. A line of up
-    to ``max_fields`` tokens has a field for each; in a longer one, neighbours share a field. A
-    template fixes at least the share ``similarity`` of the fields, and ``min_bytes`` with their
-    spaces if so many recur. Shorter lines recur by chance more easily, so the texts that they need
-    rise in step with the bytes that they lack, up to twice ``min_documents``.
+    Tokens are parted by white space, and the first ``depth`` of them choose the leaf. A template
+    fixes at least the share ``similarity`` of the tokens, and ``min_bytes`` with their spaces if so
+    many recur. Shorter lines recur by chance more easily, so the texts that they need rise in step
+    with the bytes that they lack, up to twice ``min_documents``.
 
     Exact copies of a text and repeated rows count once, and null ids sort first. Blank lines and
     null texts have no template. Lines and texts of any length are parsed in full.
     """
-    if not 0 < depth < max_fields:
-        raise ValueError("depth must be positive, and less than max_fields.")
+    if depth < 1:
+        raise ValueError("depth must be positive.")
 
     def parse(batches):
-        return (_parse(batch, depth, max_fields) for batch in bounded_batches(batches))
+        return (_parse(batch, depth) for batch in bounded_batches(batches))
 
     def mine() -> DataFrame:
         texts = documents.select(document_id(), text_hash(), whole_text())
         parsed = materialize(texts.mapInArrow(parse, _LINES))
         is_long = F.col("n_tokens") > passage_words
-        needed = F.when(is_long, min(2, min_documents)).otherwise(min_documents).alias("needed")
-        leaves = parsed.groupBy("leaf", needed).count().where("count >= needed")
-        crowded = materialize(leaves)
+        needed = F.when(is_long, min(2, min_documents)).otherwise(min_documents).cast("long")
+        leaves = parsed.groupBy("leaf", needed.alias("needed")).agg(
+            F.count("*").alias("count"),
+            F.count_distinct("text_hash").alias("n_documents"),
+            (F.sum("n_bytes") <= _SMALL_LEAF_BYTES).alias("is_whole"),
+        )
+        crowded = materialize(leaves.where("n_documents >= needed").drop("n_documents"))
         lines = look_up(parsed, crowded.drop("count"), "leaf", "doc_id", counts=crowded)
-        forms = materialize(lines.groupBy("form", "fields", "sizes", "needed").count())
-        templates = materialize(_templates(forms, similarity, min_bytes))
+        fields = materialize(_fields(lines, depth, similarity))
+        templates = materialize(_templates(fields, similarity, min_bytes))
 
         place = ["doc_id", "text_hash", "line_no"]
-        matched = look_up(parsed, templates, "form", spread_by="doc_id", counts=forms)
+        matched = look_up(parsed, templates, "form", spread_by="doc_id")
         matched = materialize(matched.select(*place, "template", "needed"))
         usage = matched.groupBy("template").agg(
             F.count_distinct("text_hash").alias("n_documents"),

@@ -4,6 +4,9 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
+from tapeline.llm import line_templates
 from tapeline.llm.corpus import read_documents
 from tapeline.llm.line_templates import drop_template_lines, find_template_lines
 from tapeline.llm.reports import texts_without_boilerplate
@@ -14,7 +17,7 @@ FOOTER = "Subscribe to our weekly newsletter"
 
 
 def recurring_lines(texts, least):
-    """The lines with a recurring template, for tokens without digits and lines of few tokens."""
+    """The lines with a recurring template, for lines of up to 50 tokens without digits."""
     lines = {
         (doc_id, line_no): [(len(tokens), *tokens[:2], *field) for field in enumerate(tokens)]
         for doc_id, text in enumerate(texts)
@@ -104,6 +107,26 @@ def test_short_lines_go_when_more_texts_hold_them(spark):
     assert left == dict.fromkeys(going, 1) | staying
 
 
+@pytest.mark.parametrize("small_leaf_bytes", [0, 1 << 20])
+def test_the_fixed_share_counts_tokens_at_every_length(spark, monkeypatch, small_leaf_bytes):
+    monkeypatch.setattr(line_templates, "_SMALL_LEAF_BYTES", small_leaf_bytes)
+    two_in_five = [at for at in range(500) if at % 5 in (2, 4)]
+    going = [(80, range(5, 80, 11)), (40, two_in_five), (500, two_in_five)]
+    staying = [(45, [3, *two_in_five]), (100, [3, *two_in_five])]
+
+    def text(number, shapes):
+        def line(width, variable):
+            words = enumerate(prose(width, width).split())
+            return " ".join("x" * (number + 1) if at in variable else word for at, word in words)
+
+        return "\n".join(line(*shape) for shape in shapes)
+
+    texts = [text(number, going + staying) for number in range(12)]
+    expected = [texts[0], *(text(number, staying) for number in range(1, 12))]
+    cleaned = drop_template_lines(documents(spark, texts))
+    assert values(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"{prose(seed, 5)} {FOOTER}" for seed in range(2)) + " word" * 200_000
     rows = [(None, f"a\n{FOOTER}", "a"), (1, None, None), (2, "", ""), (3, FOOTER, "")]
