@@ -32,6 +32,9 @@ from tapeline.sources.scratch import materialize
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
+# Fewer words than this stand in many texts by chance.
+_MIN_EXACT_WORDS = 4
+
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -96,7 +99,7 @@ class LeakFinder:
             words = passage.split()
             budget = max(min(int(error_rate * len(words)), len(words) - min_words), 0)
             self._passages.append((words, budget, owned_by))
-            if len(words) < min_words:
+            if len(words) < min(min_words, _MIN_EXACT_WORDS):
                 self._short[passage] = [(0, number, 0)]
                 continue
             for low, high in pigeonholes(len(words), budget):
@@ -161,7 +164,8 @@ def find_leaks(
     Case and punctuation are ignored. A passage may have ``error_rate`` of its words inserted,
     deleted or replaced, as long as ``min_words`` remain. Each line of an item that has so many
     words is searched as well, so a question is found without its answer. An item with fewer words
-    could occur by chance, and counts only where it is the whole document.
+    must occur unchanged, anywhere in the text. Only one of up to three words, which could occur by
+    chance, must be the whole document.
 
     The row has the best place: a ``whole_item`` before a line, then the fewest ``edits``, then the
     earliest, from ``start`` up to ``end`` in code points. Null and empty texts match nothing, and

@@ -58,6 +58,16 @@ def test_reformatted_items_single_lines_and_short_items(spark):
     ]
 
 
+def test_a_short_item_is_found_unchanged_anywhere_in_a_text():
+    for n_words in range(1, 10):
+        item = prose(n_words, n_words, "bb")
+        finder, text = LeakFinder([(1, item)], 0.2, 10), f"{QUESTION}: {item}. {ANSWER}"
+        found = [(leak["edits"], text[leak["start"] : leak["end"]]) for leak in finder.scan(text)]
+        assert found == ([(0, item)] if n_words > 3 else [])
+        assert len(finder.scan(item)) == 1
+        assert finder.scan(f"{QUESTION} {item}x {ANSWER}") == []
+
+
 def test_odd_rows(spark, no_broadcasts):
     rows = [(None, QUESTION), (None, "clean"), (1, None), (2, ""), (3, ANSWER), (3, ANSWER)]
     rows += [(4, f"{prose(1, 200_000)} {QUESTION}"), (5, f"{QUESTION} {QUESTION}")]
