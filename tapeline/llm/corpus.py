@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators.salting import HotKeys
-from tapeline.sources.scratch import scratch_folder, scratch_scope
+from tapeline.sources.scratch import materialize, scratch_folder, scratch_scope
 
 Built = TypeVar("Built")
 
@@ -57,10 +57,14 @@ def same_document(documents: DataFrame, findings: DataFrame) -> Column:
     return documents["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
 
 
+def _max_broadcast_values(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, "500000"))
+
+
 def _is_small(table: DataFrame, values_per_row: Column | None = None) -> bool:
     per_row = F.lit(len(table.columns)) if values_per_row is None else values_per_row
     values = table.agg(F.sum(per_row)).first()[0] or 0
-    return values <= int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, "500000"))
+    return values <= _max_broadcast_values(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
@@ -92,6 +96,32 @@ def look_up(
     return HotKeys(counts).join(rows, table, key, spread_by, how)
 
 
+def split_by_match(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be in the saved table ``keys``, and those where it is not.
+
+    Only the first part has to be joined, so the second is spared a shuffle. ``key`` is a struct of
+    the types of the columns of ``keys``, and nulls match nulls.
+
+    A Bloom filter decides, with two bits of one 64-bit word for each key. It never outgrows the
+    limit on broadcasts: more keys only put more rows without a match into the first part.
+    """
+    n_words = max(min(keys.count() // 4, _max_broadcast_values(keys.sparkSession) // 2), 1)
+
+    def address(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("long")
+        places = (F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in (52, 58))
+        first, second = (F.call_function("shiftleft", one, place) for place in places)
+        return F.pmod(hashed, F.lit(n_words)), first.bitwiseOR(second)
+
+    word, bits = address(F.struct(*keys.columns))
+    words = materialize(keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    word, bits = address(key)
+    probed = rows.join(F.broadcast(words), word == words["word"], "left")
+    may_match = words["bits"].bitwiseAND(bits).eqNullSafe(bits)
+    added = words["word"], words["bits"]
+    return probed.where(may_match).drop(*added), probed.where(~may_match).drop(*added)
+
+
 def saved_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Save what ``compute`` returns, and free the scratch tables that it made on the way."""
     path = f"{scratch_folder(spark, 'result')}/rows"

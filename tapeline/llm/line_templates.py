@@ -7,8 +7,11 @@ leaf is gathered in one place and no order matters: the tokens that most lines o
 are fixed, and the others are variable.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ from tapeline.llm.corpus import (
     look_up,
     same_document,
     saved_result,
+    split_by_match,
     text_hash,
     whole_text,
 )
@@ -40,11 +44,15 @@ from tapeline.sources.scratch import materialize
 _DIGIT = byte_class(b"0123456789")
 _WILDCARD_BYTES = len("<*>")
 _SMALL_LEAF_BYTES = 1 << 17
+_PLACE = ("doc_id", "text_hash", "line_no")
 _LINES = (
-    "doc_id long, text_hash long, line_no int, line binary, n_bytes long, n_tokens long, "
-    "leaf long, form long"
+    "doc_id long, text_hash long, line_no int, n_bytes long, n_tokens long, leaf long, form long"
+)
+_COUNTS = "group long, field long, needed long, count long"
+_CANDIDATES = (
+    "form long, width long, needed long, "
+    "frequent array<struct<support long, field long, size long>>"
 )
-_FIELDS = "form long, count long, needed long, width long, field long, size long"
 
 
 def _tokenize(lines: Ragged, depth: int) -> tuple[np.ndarray, Ragged, np.ndarray]:
@@ -69,7 +77,7 @@ def _tokenize(lines: Ragged, depth: int) -> tuple[np.ndarray, Ragged, np.ndarray
 
 
 def _parse(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
-    """Each ``line`` with its ``leaf``, and its ``form``: a hash of all its fields."""
+    """Each line's place, its ``leaf``, and its ``form``: a hash of all its fields."""
     texts = Ragged.of(batch["text"])
     breaks = np.flatnonzero(texts.values == ord("\n")) + 1
     document, line_no = unfold(np.diff(np.searchsorted(breaks, texts.offsets, "right")) + 1)
@@ -80,7 +88,6 @@ def _parse(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
             "doc_id": batch["doc_id"].take(document),
             "text_hash": batch["text_hash"].take(document),
             "line_no": line_no.astype(np.int32),
-            "line": lines.to_binary(),
             "n_bytes": lines.sizes,
             "n_tokens": fields.sizes,
             "leaf": leaves,
@@ -89,61 +96,111 @@ def _parse(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     ).filter(fields.sizes > 0)
 
 
-def _viable_fields(groups: pa.RecordBatch, depth: int, similarity: float) -> pa.RecordBatch:
-    """A row for each field of the groups' ``forms`` that could be frequent.
+def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``forms`` of ``lines`` by ``group``, each with its ``count`` and a ``line`` of ``texts``.
 
-    Where a group ``is_whole``, it has all forms of its leaf, so rare fields are known already, and
-    so is a leaf in which no line has enough frequent ones. Other groups give all their fields.
+    The group of a small leaf ``is_whole``. A large leaf is dealt out over groups of that size.
     """
+    forms = lines.groupBy("leaf", "form", "needed").agg(
+        F.count("*").alias("count"),
+        F.min(F.struct(*_PLACE)).alias("place"),
+        F.max("n_bytes").alias("n_bytes"),
+    )
+    forms = materialize(forms)
+    n_groups = F.ceil(F.sum("n_bytes") / max(_SMALL_LEAF_BYTES, 1)).alias("n_groups")
+    leaves = forms.groupBy("leaf").agg(F.count("*").alias("count"), n_groups)
+    large = materialize(leaves.where("n_groups > 1"))
+    dealt = look_up(forms, large.drop("count"), "leaf", "form", how="left", counts=large)
+
+    split = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    placed = split.select(F.struct(*_PLACE).alias("place"), "line")
+    wanted, _ = split_by_match(placed, placed["place"], forms.select("place.*"))
+
+    group = F.xxhash64("leaf", F.pmod("form", "n_groups")).alias("group")
+    is_whole = F.isnull("n_groups").alias("is_whole")
+    # A set, since a repeated row of the texts gives its lines again.
+    members = F.collect_set(F.struct("form", "count", "needed", "n_bytes", "line")).alias("forms")
+    groups = wanted.join(dealt, "place").groupBy(group, is_whole).agg(members)
+    return groups.withColumn("n_bytes", total(F.col("forms.n_bytes"), "long"))
+
+
+def _bounded_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in bounded_ranges(batch["n_bytes"].to_numpy(), 2 << 20):
+            yield batch.slice(start, end - start)
+
+
+def _count_fields(groups: pa.RecordBatch, depth: int) -> pa.Table:
+    """The ``count`` of each distinct ``field`` in each ``group``."""
     forms = groups["forms"].flatten()
     group, _ = unfold(np.diff(groups["forms"].offsets.to_numpy()))
-    _, fields, sizes = _tokenize(Ragged.of(forms.field("line")), depth)
+    _, fields, _ = _tokenize(Ragged.of(forms.field("line")), depth)
     line, _ = unfold(fields.sizes)
-    columns = {name: forms.field(name).to_numpy()[line] for name in ("form", "count", "needed")}
-    columns |= {"width": fields.sizes[line], "field": fields.values, "size": sizes}
+    keys = {
+        "group": groups["group"].take(group[line]),
+        "field": fields.values,
+        "needed": forms.field("needed").take(line),
+    }
+    tokens = pa.table(keys | {"count": forms.field("count").take(line)})
+    counts = tokens.group_by(list(keys), use_threads=False).aggregate([("count", "sum")])
+    return counts.select([*keys, "count_sum"]).rename_columns([*keys, "count"])
 
-    same = pa.array(fields.values).dictionary_encode().indices.to_numpy()
-    is_frequent = np.bincount(same, columns["count"])[same] >= columns["needed"]
-    is_viable = is_frequent | ~groups["is_whole"].to_numpy(zero_copy_only=False)[group][line]
-    is_similar = Ragged(is_viable, fields.offsets).sums(np.int64) / fields.sizes >= similarity
-    return pa.record_batch(columns).filter(is_viable & np.isin(group, group[is_similar])[line])
 
+def _frequent_fields(groups: pa.RecordBatch, depth: int, similarity: float) -> pa.RecordBatch:
+    """The groups' ``forms`` that have enough ``frequent`` fields for a template, with those fields.
 
-def _fields(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
-    """The fields that could be frequent, of each ``form`` of line with its ``count``.
-
-    A small leaf is sifted in one task, which saves shuffling its rare tokens one by one. A large
-    leaf is dealt out by form. The templates are the same either way.
+    A group that is not a whole leaf brings the ``totals`` of its frequent fields along.
     """
+    forms, totals = groups["forms"].flatten(), groups["totals"].flatten()
+    _, fields, sizes = _tokenize(Ragged.of(forms.field("line")), depth)
+    line, _ = unfold(fields.sizes)
+    form, count, needed = (forms.field(name).to_numpy() for name in ("form", "count", "needed"))
 
-    def sift(batches):
-        for batch in batches:
-            for start, end in bounded_ranges(batch["n_bytes"].to_numpy(), 2 << 20):
-                yield _viable_fields(batch.slice(start, end - start), depth, similarity)
+    encoded = pa.array(fields.values).dictionary_encode()
+    same = encoded.indices.to_numpy()
+    known = totals.field("support").take(pc.index_in(encoded.dictionary, totals.field("field")))
+    counted = np.bincount(same, count[line]).astype(np.int64)
+    support = np.maximum(counted, known.fill_null(0).to_numpy())[same]
 
-    group = F.when(F.col("is_whole"), F.col("leaf")).otherwise(F.col("form")).alias("group")
-    forms = lines.groupBy(group, "is_whole", "form", "needed").agg(
-        F.count("*").alias("count"), F.first("line").alias("line")
-    )
-    groups = forms.groupBy("group", "is_whole").agg(
-        F.collect_list(F.struct("form", "count", "needed", "line")).alias("forms"),
-        F.sum(F.octet_length("line")).alias("n_bytes"),
-    )
-    return groups.mapInArrow(sift, _FIELDS)
+    is_frequent = support >= needed[line]
+    n_frequent = Ragged(is_frequent, fields.offsets).sums(np.int64)
+    each = pa.StructArray.from_arrays([support, fields.values, sizes], ["support", "field", "size"])
+    frequent = pa.ListArray.from_arrays(offsets_of(n_frequent), each.filter(is_frequent))
+    columns = {"form": form, "width": fields.sizes, "needed": needed, "frequent": frequent}
+    is_similar = (n_frequent > 0) & (n_frequent / fields.sizes >= similarity)
+    return pa.record_batch(columns).filter(is_similar)
 
 
-def _templates(fields: DataFrame, similarity: float, min_bytes: int) -> DataFrame:
-    """The ``template`` of each counted ``form`` of line that has enough frequent fields for one.
+def _candidates(groups: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """Each ``form`` in ``groups`` that has enough ``frequent`` fields for a template.
 
-    The number of texts ``needed`` rises where those fields have less than ``min_bytes``.
+    A small leaf is counted in one task, so none of its tokens is shuffled. The groups of a large
+    leaf add up their counts first. The templates are the same either way.
     """
+
+    def count(batches):
+        for batch in _bounded_groups(batches):
+            yield from _count_fields(batch, depth).to_batches()
+
+    def sift(batches):
+        return (_frequent_fields(batch, depth, similarity) for batch in _bounded_groups(batches))
+
+    whole, parts = groups.where("is_whole"), groups.where("NOT is_whole")
+    fields = materialize(parts.mapInArrow(count, _COUNTS))
     support = fields.groupBy("field", "needed").agg(F.sum("count").alias("support"))
     frequent = materialize(support.where("support >= needed").drop("needed"))
     counts = frequent.toDF("field", "count")
-    supported = look_up(fields, frequent, "field", spread_by="form", counts=counts)
-    found = F.collect_list(F.struct("support", "field", "size")).alias("frequent")
-    candidates = supported.groupBy("form", "width", "needed").agg(found)
+    supported = look_up(fields, frequent, "field", spread_by="group", counts=counts)
+    totals = F.collect_list(F.struct("field", "support")).alias("totals")
+    parts = parts.join(supported.groupBy("group").agg(totals), "group")
+    return parts.unionByName(whole, allowMissingColumns=True).mapInArrow(sift, _CANDIDATES)
+
+
+def _templates(candidates: DataFrame, similarity: float, min_bytes: int) -> DataFrame:
+    """The ``template`` of each ``form`` of line, chosen from its ``frequent`` fields.
 
+    The number of texts ``needed`` rises where those fields have less than ``min_bytes``.
+    """
     lacking = F.greatest(min_bytes - total(F.col("frequent.size"), "long"), F.lit(0))
     further = F.ceil(F.col("needed") * F.col("lacking") / max(min_bytes, 1))
 
@@ -163,9 +220,8 @@ def _templates(fields: DataFrame, similarity: float, min_bytes: int) -> DataFram
     nothing = tally(*[F.lit(0).cast("long")] * 3)
     level = F.aggregate(F.sort_array("frequent", asc=False), nothing, until_enough)["level"]
     template = F.xxhash64(F.sort_array(bind(level, fixed)["field"])).alias("template")
-    similar = candidates.where(F.size("frequent") / F.col("width") >= similarity)
     needed = (F.col("needed") + further).alias("needed")
-    return similar.withColumn("lacking", lacking).select("form", template, needed)
+    return candidates.withColumn("lacking", lacking).select("form", template, needed)
 
 
 def find_template_lines(
@@ -191,6 +247,8 @@ def find_template_lines(
 
     Exact copies of a text and repeated rows count once, and null ids sort first. Blank lines and
     null texts have no template. Lines and texts of any length are parsed in full.
+
+    ``documents`` is read more than once, so save it first if it is costly or random.
     """
     if depth < 1:
         raise ValueError("depth must be positive.")
@@ -206,26 +264,24 @@ def find_template_lines(
         leaves = parsed.groupBy("leaf", needed.alias("needed")).agg(
             F.count("*").alias("count"),
             F.count_distinct("text_hash").alias("n_documents"),
-            (F.sum("n_bytes") <= _SMALL_LEAF_BYTES).alias("is_whole"),
         )
         crowded = materialize(leaves.where("n_documents >= needed").drop("n_documents"))
         lines = look_up(parsed, crowded.drop("count"), "leaf", "doc_id", counts=crowded)
-        fields = materialize(_fields(lines, depth, similarity))
-        templates = materialize(_templates(fields, similarity, min_bytes))
+        candidates = _candidates(materialize(_groups(lines, texts)), depth, similarity)
+        templates = materialize(_templates(candidates, similarity, min_bytes))
 
-        place = ["doc_id", "text_hash", "line_no"]
         matched = look_up(parsed, templates, "form", spread_by="doc_id")
-        matched = materialize(matched.select(*place, "template", "needed"))
+        matched = materialize(matched.select(*_PLACE, "template", "needed"))
         usage = matched.groupBy("template").agg(
             F.count_distinct("text_hash").alias("n_documents"),
-            F.min(F.struct(*place)).alias("first"),
+            F.min(F.struct(*_PLACE)).alias("first"),
             F.min("needed").alias("needed"),
         )
         recurring = materialize(usage.where("n_documents >= needed").drop("needed"))
-        is_first = F.struct(*place).eqNullSafe(F.col("first")).alias("is_first")
+        is_first = F.struct(*_PLACE).eqNullSafe(F.col("first")).alias("is_first")
         is_passage = (F.col("n_documents") < min_documents).alias("is_passage")
         found = look_up(matched, recurring, "template", spread_by="doc_id")
-        return found.select(*place, "template", "n_documents", is_first, is_passage)
+        return found.select(*_PLACE, "template", "n_documents", is_first, is_passage)
 
     return saved_result(documents.sparkSession, mine)
 
@@ -242,6 +298,7 @@ def drop_template_lines(
     With ``keep_first`` each template stays once in the corpus, so that nothing is lost for having
     been copied. All rows and other columns stay as they are; a null text stays null, and a text
     that loses every line is empty. ``count_as`` names a new last column for the lines removed.
+    Documents that lose lines are shuffled, and few others are. The order of rows is not kept.
 
     ``spare_near_copies`` also keeps a passage in the near copies of its first document. It is for
     corpora whose near duplicates are dropped next: a copy that has lost its passages no longer
@@ -261,7 +318,7 @@ def _first_in_near_copies(documents: DataFrame, lines: DataFrame) -> DataFrame:
 
     def mark() -> DataFrame:
         ids = broadcast_if_small(materialize(passages.select("doc_id").distinct()))
-        holders = documents.select(document_id(), "text").join(ids, "doc_id", "semi")
+        holders = materialize(documents.select(document_id(), "text").join(ids, "doc_id", "semi"))
         texts = materialize(_without_lines(holders, boilerplate.where("NOT is_first")))
         groups = find_near_duplicates(texts).select("doc_id", "component_id").distinct()
         grouped = materialize(passages.join(groups, "doc_id", "left"))
@@ -285,13 +342,16 @@ def _without_lines(
         numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), removals["lines"])
         return F.array_join(F.transform(numbers, lambda number: F.get(parts, number)), "\n")
 
-    text, is_untouched = documents["text"], removals["lines"].isNull()
+    key = F.struct(documents["doc_id"].cast("long"), F.xxhash64(documents["text"]))
+    touched, others = split_by_match(documents, key, removals.drop("lines"))
+    text, is_untouched = touched["text"], removals["lines"].isNull()
     cleaned = F.when(is_untouched, text).otherwise(bind(F.split(text, "\n"), remaining))
     columns = [
-        cleaned.alias(name) if name == "text" else documents[f"`{name.replace('`', '``')}`"]
+        cleaned.alias(name) if name == "text" else touched[f"`{name.replace('`', '``')}`"]
         for name in documents.columns
     ]
     if count_as:
         columns.append(F.zeroifnull(F.array_size(removals["lines"])).cast("long").alias(count_as))
-    sized = broadcast_if_small(removals, F.size("lines") + 2)
-    return documents.join(sized, same_document(documents, removals), "left").select(*columns)
+        others = others.select("*", F.lit(0).cast("long"))
+    joined = touched.join(removals, same_document(touched, removals), "left")
+    return joined.select(*columns).union(others)

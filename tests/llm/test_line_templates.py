@@ -3,15 +3,19 @@
 import math
 import random
 from collections import Counter, defaultdict
+from os.path import getsize
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapeline.llm import line_templates
-from tapeline.llm.corpus import read_documents
+from tapeline.llm.corpus import MAX_BROADCAST_SETTING, read_documents
 from tapeline.llm.line_templates import drop_template_lines, find_template_lines
 from tapeline.llm.reports import texts_without_boilerplate
+from tapeline.sources.scratch import materialize
 from tests.llm.naive import documents, prose, with_clashing_columns
-from tests.support import values
+from tests.support import settings, values
 
 FOOTER = "Subscribe to our weekly newsletter"
 
@@ -127,6 +131,65 @@ def test_the_fixed_share_counts_tokens_at_every_length(spark, monkeypatch, small
     assert values(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
+@pytest.fixture
+def saved_sizes(monkeypatch):
+    """The rows and the bytes of each scratch table that the search for templates saves."""
+    sizes = []
+
+    def measured(rows):
+        table = materialize(rows)
+        n_bytes = sum(getsize(urlparse(file).path) for file in table.inputFiles())
+        sizes.append((table.count(), n_bytes))
+        return table
+
+    monkeypatch.setattr(line_templates, "materialize", measured)
+    return sizes
+
+
+def test_scratch_tables_hold_neither_the_texts_nor_a_row_per_token(spark, saved_sizes):
+    texts = [f"{prose(seed, 5000 + seed)}\n{prose(f'pair {seed // 2}', 60)}" for seed in range(40)]
+    found = find_template_lines(documents(spark, texts))
+    assert values(found, "doc_id", "line_no") == [(doc_id, 1) for doc_id in range(40)]
+    assert sum(n_bytes for _, n_bytes in saved_sizes) < sum(map(len, texts)) / 10
+    assert max(n_rows for n_rows, _ in saved_sizes) <= 2 * len(texts)
+
+
+def test_near_copies_in_a_large_leaf_share_the_counts_of_their_tokens(spark, saved_sizes):
+    texts = [f"{prose('passage', 200)} {'x' * number}" for number in range(1, 301)]
+    found = find_template_lines(documents(spark, texts))
+    assert values(found, "doc_id", "n_documents") == [(doc_id, 300) for doc_id in range(300)]
+    assert max(n_rows for n_rows, _ in saved_sizes) < 5 * len(texts)
+
+
+def test_texts_that_lose_no_line_stay_in_their_partition(spark):
+    own = [prose(seed, 9) for seed in range(1000)]
+    texts = [f"{text}\n{FOOTER}" for text in own[:100]] + own[100:]
+    too_many_to_broadcast = {
+        MAX_BROADCAST_SETTING: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, too_many_to_broadcast):
+        cleaned = drop_template_lines(materialize(documents(spark, texts).coalesce(1)))
+        rows = values(cleaned, "doc_id", "text", F.spark_partition_id())
+    assert [text for _, text, _ in rows] == [texts[0], *own[1:]]
+    assert max(Counter(partition for *_, partition in rows[100:]).values()) > 850
+
+
+@pytest.mark.parametrize("small_leaf_bytes", [0, 1 << 20])
+def test_a_repeated_row_adds_only_its_own_lines_to_the_support(
+    spark, monkeypatch, no_broadcasts, small_leaf_bytes
+):
+    monkeypatch.setattr(line_templates, "_SMALL_LEAF_BYTES", small_leaf_bytes)
+    texts = [f"{FOOTER} {word}" for word in ("now", "now", "today", "here")]
+    table = documents(spark, texts, [None, None, 1, 2])
+    assert values(find_template_lines(table, min_documents=3), "doc_id", "is_first") == [
+        *[(None, True)] * 2,
+        (1, False),
+        (2, False),
+    ]
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"{prose(seed, 5)} {FOOTER}" for seed in range(2)) + " word" * 200_000
     rows = [(None, f"a\n{FOOTER}", "a"), (1, None, None), (2, "", ""), (3, FOOTER, "")]
