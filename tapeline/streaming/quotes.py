stream_quote_enrichment: revise wide batches without shuffle joins

Symptom: Every batch was read three times, and one that touched many listings shuffled the journal and the stored results only to pick out rows, most of which it then kept.
Evidence: On 2.9 million trades and quotes, the profiler counted 23,440,074 rows read, 27 Parquet scans, 60 stages, 4 sort-merge joins and 574 MB of shuffle, with 78 MB in the largest task and a broadcast of 21 MB.
Fix: One pass over a batch now finds its dates, its half-hours and about how many listings it reaches; if those are too many to broadcast, the half-hours are computed again for all listings and results that are wholly replaced are not read, while narrow batches still revise only their own listings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 925 -> 862 s, shuffle 3.66 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 5306 -> 3411 s, shuffle 48.34 -> 25.42 GB, spill 0.26 -> 0.00 GB, read 29.93 -> 25.98 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 948 -> 537 MB; with hot keys, at 1 GB of input CPU 999 -> 895 s, shuffle 3.69 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -44,7 +44,7 @@ ENRICHED_QUOTES = LiveView(
     schema=schema_of(*EVENT_KEY, "bid_pr", "ask_pr", last_trade_pr=PRICE, last_trade_tm=TIME),
     condense=lambda events: events.dropna(subset="event_tm"),
     compute=_enrich,
-    reach=Reach(LISTING_DAY, "event_tm", _MAX_TRADE_AGE, ahead=1),
+    reach=Reach(LISTING_DAY, "event_tm", _MAX_TRADE_AGE, ahead=1, may_merge=True),
 )
 
 

@@ -4,17 +4,21 @@ A watermark would drop late rows, and without one Spark's state store would hold
 ever. A live view keeps its input in a journal instead, a Parquet table with a folder per date,
 hour and batch. Each batch computes again only the results that its rows can reach, from the journal
 rows that can reach those, and rewrites only their hours. Other hours are not even read.
+
+Picking those rows out is cheap only while the keys that a batch reaches can be broadcast. For a
+wider batch, a view may instead compute all keys of the same clock intervals again.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tapeline.functions.clock import clock_index, clock_time
+from tapeline.functions.clock import DAY, HOUR, clock_index, clock_time
 from tapeline.operators.relations import join_on
 from tapeline.session import meanwhile
 from tapeline.sources.folders import Folder
@@ -25,13 +29,18 @@ from tapeline.streaming.runner import checkpointed, stream_home
 
 _CELL = "_cell"
 
+# About what a cell's row takes in memory. Spark goes by Parquet files, which are far smaller.
+_CELL_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Reach:
     """Which results a row affects, in cells: clock intervals of ``seconds`` with equal ``keys``.
 
     A row affects the results whose ``result_time`` lies from ``back`` cells before the cell of its
-    ``event_tm`` to ``ahead`` cells after it. An hour must be a whole number of cells.
+    ``event_tm`` to ``ahead`` cells after it. An hour must be a whole number of cells. Like the
+    hours' folders, cells go by the time of day. ``may_merge`` suits results that take one shuffle
+    to compute, and so cost no more than a join with cells that are too many to broadcast.
     """
 
     keys: Sequence[str]
@@ -39,23 +48,69 @@ class Reach:
     seconds: int
     back: int = 0
     ahead: int = 0
+    may_merge: bool = False
+
+    def _cell(self, index: Column) -> Column:
+        return F.pmod(index, F.lit(DAY // self.seconds)).alias(_CELL)
+
+    def _located(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.select("*", self._cell(clock_index(time, self.seconds)))
 
-    def cells_around(self, rows: DataFrame) -> DataFrame:
-        """The cells whose results ``rows`` make ``stale``, and all that feed into those."""
-        own = rows.select(*self.keys, clock_index("event_tm", self.seconds).alias(_CELL)).distinct()
+    def cells_around(self, rows: DataFrame, merged: bool = False) -> DataFrame:
+        """The cells whose results ``rows`` make ``stale``, and all that feed into those.
+
+        A ``merged`` cell covers all keys of its date, and stands for about ``size`` single ones.
+        """
+        keys = ["trade_dt"] if merged else self.keys
+        size = F.approx_count_distinct(F.xxhash64(*self.keys)) if merged else F.lit(1)
+        own = self._located(rows, "event_tm").groupBy(*keys, _CELL).agg(size.alias("size"))
         span, offset = self.back + self.ahead, F.col("offset")
         if span == 0:
             return own.withColumn("stale", F.lit(True))
         return (
             own.withColumn("offset", F.explode(F.sequence(F.lit(-span), F.lit(span))))
-            .groupBy(*self.keys, (F.col(_CELL) + offset).alias(_CELL))
-            .agg(F.bool_or(offset.between(-self.back, self.ahead)).alias("stale"))
+            .groupBy(*keys, self._cell(F.col(_CELL) + offset))
+            .agg(
+                F.max("size").alias("size"),
+                F.bool_or(offset.between(-self.back, self.ahead)).alias("stale"),
+            )
         )
 
     def select(self, rows: DataFrame, time: str, cells: DataFrame, how: str) -> DataFrame:
         """The rows whose ``time`` lies in (``left_semi``) or outside (``left_anti``) ``cells``."""
-        located = rows.withColumn(_CELL, clock_index(time, self.seconds))
-        return join_on(located, cells, [*self.keys, _CELL], how).drop(_CELL)
+        keys = [key for key in self.keys if key in cells.columns]
+        if keys == ["trade_dt"]:
+            # A date has a fixed number of merged cells, however many rows it holds.
+            cells = F.broadcast(cells)
+        return join_on(self._located(rows, time), cells, [*keys, _CELL], how).drop(_CELL)
+
+
+class _Outline:
+    """The merged ``cells`` around a batch, from one pass over it: a few for each hour's folder."""
+
+    def __init__(self, reach: Reach, rows: DataFrame):
+        self._cells_per_hour = HOUR // reach.seconds
+        self._found = reach.cells_around(rows.dropna(subset="trade_dt"), merged=True).toArrow()
+        self.cells = rows.sparkSession.createDataFrame(self._found).coalesce(1)
+
+    def is_wide(self) -> bool:
+        """Whether the single cells would exceed ``spark.sql.autoBroadcastJoinThreshold``."""
+        settings = self.cells.sparkSession._jsparkSession.sessionState().conf()
+        single_cells = sum(self._found["size"].to_pylist())
+        return single_cells * _CELL_BYTES > settings.autoBroadcastJoinThreshold()
+
+    def partly_stale_hours(self) -> dict[str, set[int]]:
+        """The hours of each date in which some merged cells are stale, but not all."""
+        stale = Counter(
+            (cell["trade_dt"], cell[_CELL] // self._cells_per_hour)
+            for cell in self._found.to_pylist()
+            if cell["stale"]
+        )
+        hours = defaultdict(set)
+        for (date, hour), cells in stale.items():
+            if cells < self._cells_per_hour:
+                hours[date].add(hour)
+        return dict(hours)
 
 
 @dataclass(frozen=True)
@@ -102,22 +157,38 @@ class LiveView:
         journal = layout(spark, f"{home}/journal", entries.schema)
         table = self.table(warehouse)
         with meanwhile(spark, journal.replace_folders, entries, ["batch_id"]):
-            dates = distinct_dates(batch)
             # An earlier attempt may have stopped while replacing a folder, so then none is trusted.
-            can_revise = self.reach and is_first_attempt and table.date_folders(dates)
-            cells = materialize(self.reach.cells_around(entries)) if can_revise else None
-
-        if can_revise:
+            trusted = self.reach and is_first_attempt and table.has_date_folders()
+            outline = _Outline(self.reach, entries) if trusted and self.reach.may_merge else None
+            dates = distinct_dates(outline.cells if outline else batch)
+            can_revise = trusted and table.date_folders(dates)
+            is_wide = outline and outline.is_wide()
+            if can_revise and not is_wide:
+                cells = materialize(self.reach.cells_around(entries))
+
+        if can_revise and is_wide:
+            self._revise(table, journal, outline.cells, outline.partly_stale_hours())
+        elif can_revise:
             self._revise(table, journal, cells)
         else:
             table.refresh(self.compute(journal.read(dates).drop("batch_id")), dates)
 
-    def _revise(self, table: HourlyTable, journal: HourlyTable, cells: DataFrame) -> None:
-        """Compute the results in stale ``cells`` again, and keep the others of their hours."""
+    def _revise(
+        self,
+        table: HourlyTable,
+        journal: HourlyTable,
+        cells: DataFrame,
+        kept_hours: Mapping[str, set[int]] | None = None,
+    ) -> None:
+        """Compute the results in stale ``cells`` again, and keep the others of their hours.
+
+        If only ``kept_hours`` can hold such others, the results of the rest are not read.
+        """
         select, time, stale = self.reach.select, self.reach.result_time, cells.where("stale")
         start = clock_time(_CELL, self.reach.seconds)
         history = journal.read(journal.touched_by(cells.withColumn("event_tm", start)))
         fresh = self.compute(select(history.drop("batch_id"), "event_tm", cells, "left_semi"))
         hours = table.touched_by(stale.withColumn(time, start))
-        kept = select(table.read(hours), time, stale, "left_anti")
+        stored = table.read(hours if kept_hours is None else kept_hours)
+        kept = select(stored, time, stale, "left_anti")
         table.refresh(kept.unionByName(select(fresh, time, stale, "left_semi")), hours)

@@ -146,6 +146,18 @@ def plan(rows, mode="simple"):
     return printed.getvalue()
 
 
+def counted(rows):
+    """``rows``, and an accumulator that goes up by one whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 

@@ -4,6 +4,7 @@ The feed lines here, including the corrupted ones, are made up.
 """
 
 import shutil
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
@@ -24,21 +25,32 @@ from tapeline.streaming.trades import MOVING_AVERAGES, TRADE_BARS, TRADING_BURST
 from tests.support import (
     DAY,
     EVE,
+    MORROW,
+    SPLIT_FINELY,
     TABLES,
     arrow_table,
     as_csv,
     as_json,
     at,
+    counted,
     data_files,
     deliver,
     frame,
     quote,
+    settings,
     staged,
     trade,
     unreadable,
     values,
 )
 
+# Makes every batch count as reaching more listings than can be broadcast.
+WIDE_BATCHES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def market_events(spark, events):
+    return staged_market_events(frame(spark, "staged_events", map(staged, events)))
+
 
 @pytest.fixture
 def send(spark, tmp_path):
@@ -205,6 +217,62 @@ def test_a_late_row_neither_reads_nor_rewrites_the_other_hours(spark, warehouse,
         assert values(view.table(warehouse).read()) == expected
 
 
+def test_a_wide_batch_is_read_twice_and_reads_no_results_that_it_replaces(spark, warehouse):
+    early = [quote(time, 1, 2, symbol=name) for time in ("10:10:00", "10:34:00") for name in "AB"]
+    ENRICHED_QUOTES.apply(warehouse, market_events(spark, [*early, quote("14:10:00", 1, 2)]), 0)
+    table = ENRICHED_QUOTES.table(warehouse)
+    (replaced,) = Path(table.path).glob("*/hour=10/*.parquet")
+    # Deliberately not a Parquet file.
+    replaced.write_text("made up")
+
+    batch, reads = counted(market_events(spark, [trade("10:05:00", 7, symbol="A")]))
+    with settings(spark, WIDE_BATCHES), unreadable(warehouse.root, "**/hour=14/**/*.parquet"):
+        ENRICHED_QUOTES.apply(warehouse, batch, 1)
+    assert reads.value == 2
+    found = values(table.read(), "symbol", "last_trade_pr")
+    assert found == [("A", 7), ("A", 7), ("AAA", None), ("B", None), ("B", None)]
+
+
+def test_a_narrow_batch_computes_only_its_own_listings(spark, warehouse):
+    def compute(events):
+        symbols.append(set(values(events, "symbol")))
+        return ENRICHED_QUOTES.compute(events)
+
+    view, symbols = replace(ENRICHED_QUOTES, compute=compute), []
+    for number, names in enumerate(["AB", "A"]):
+        quotes = [quote("10:00:00", 1, 2, symbol=name) for name in names]
+        view.apply(warehouse, market_events(spark, quotes), number)
+    assert symbols == [{"A", "B"}, {"A"}]
+
+
+@pytest.mark.parametrize("changes", [{}, WIDE_BATCHES | SPLIT_FINELY], ids=["narrow", "wide"])
+def test_odd_rows_give_the_same_quotes_however_wide_their_batch(spark, warehouse, changes):
+    nameless = {"symbol": None, "exchange": None}
+    batches = [
+        [
+            trade("09:45:00", 3, symbol="B"),
+            quote("10:10:00", 1, 2, seq=1, symbol="B"),
+            quote("10:40:00", 1, 2, seq=2, **nameless),
+            quote("11:40:00", 1, 2, seq=3, symbol=""),
+            trade(at("09:50:00", EVE), 4),
+            quote(at("10:10:00", EVE), 1, 2, seq=4),
+            quote(at("00:05:00", MORROW), 1, 2, seq=5),
+        ],
+        [
+            trade("10:35:00", 5, **nameless),
+            trade("23:50:00", 6),
+            *[quote("10:20:00", 1, 2, seq=6)] * 20,
+        ],
+        [quote(None, 1, 2, seq=7), quote(at("10:00:00"), 1, 2, seq=8, day=None)],
+        [],
+    ]
+    with settings(spark, changes):
+        for number, events in enumerate(batches):
+            ENRICHED_QUOTES.apply(warehouse, market_events(spark, events), number)
+    found = values(ENRICHED_QUOTES.table(warehouse).read(), "event_seq_nb", "last_trade_pr")
+    assert found == [(1, 3), (2, 5), (3, None), (4, 4), (5, 6), (6, None)]
+
+
 def test_a_batch_that_lost_a_result_folder_rebuilds_it(spark, warehouse):
     second = frame(spark, "trades", [trade("11:00:00", 2)])
     TRADE_BARS.apply(warehouse, frame(spark, "trades", [trade("10:00:00", 1)]), 0)
