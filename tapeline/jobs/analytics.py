@@ -3,18 +3,19 @@
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import calendar_date, shift_date, shifted_dates
 from tapeline.jobs.end_of_day import load_staged, run_import
 from tapeline.jobs.tracker import ANALYTICS, INGESTION, SUCCESS, JobTracker
-from tapeline.operators.versions import is_publishable, staged_market_events
+from tapeline.operators.slices import GroupSizes
+from tapeline.operators.versions import is_publishable, pooled_events, staged_market_events
 from tapeline.plans.tape.enrichment import analytical_quotes
-from tapeline.schema import ANALYTICAL_QUOTE, EVENT_KEY, KINDS, QUOTE, TRADE
+from tapeline.schema import ANALYTICAL_QUOTE, EVENT_KEY, KINDS, LISTING_DAY, QUOTE, TRADE
 from tapeline.session import meanwhile
 from tapeline.sources.folders import Folder
 from tapeline.sources.scratch import materialize, scratch_scope
@@ -26,16 +27,36 @@ _FINISHED = "_FINISHED"
 _log = logging.getLogger(__name__)
 
 
-def compute_dates(warehouse: Warehouse, dates: Sequence[str]) -> DataFrame:
+def compute_dates(
+    warehouse: Warehouse, dates: Sequence[str], sizes: GroupSizes | None = None
+) -> DataFrame:
     """The analytical quotes of ``dates``, reading only those and the trades of the days before."""
     trades, quotes = warehouse.events(TRADE), warehouse.events(QUOTE)
     prior_trades = trades.read(shifted_dates(dates, -1))
-    return analytical_quotes(trades.read(dates), quotes.read(dates), prior_trades)
+    return analytical_quotes(trades.read(dates), quotes.read(dates), prior_trades, sizes)
 
 
 @scratch_scope()
-def _publish_dates(warehouse: Warehouse, dates: Sequence[str]) -> None:
-    warehouse.analytical.replace_dates(compute_dates(warehouse, dates), rebalance=len(dates) > 1)
+def _publish_dates(
+    warehouse: Warehouse, dates: Sequence[str], sizes: GroupSizes | None = None
+) -> None:
+    rows = compute_dates(warehouse, dates, sizes)
+    warehouse.analytical.replace_dates(rows, rebalance=len(dates) > 1)
+
+
+def _count_events(
+    warehouse: Warehouse, dates: Sequence[str] | None, skipped: Collection[str]
+) -> dict[str, Row]:
+    """Each date's number of ``quotes``, of all ``events``, and of its ``largest`` listing's."""
+    events = pooled_events(*(warehouse.events(kind).read(dates) for kind in KINDS))
+    is_quote = F.col("rec_type") == QUOTE.code
+    listings = (
+        events.where(~F.col("trade_dt").isin(*skipped))
+        .groupBy(*LISTING_DAY)
+        .agg(F.count_if(is_quote).alias("quotes"), F.count("*").alias("events"))
+    )
+    totals = [F.sum(name).alias(name) for name in ("quotes", "events")]
+    return rows_per_date(listings, F.struct(*totals, F.max("events").alias("largest")))
 
 
 def dates_affected_by_staging(warehouse: Warehouse) -> list[str]:
@@ -73,12 +94,17 @@ def backfill(
     # A record is empty if the run stopped while making it.
     records = (json.loads(progress.read(step) or "[]") for step in progress.names("*.json"))
     finished = set().union(*records)
-    sizes = rows_per_date(warehouse.events(QUOTE).read(dates))
-    remaining = {day: size for day, size in sizes.items() if day not in finished}
+    # One count both makes up the steps and tells each whether a listing is too large for one task.
+    counts = _count_events(warehouse, dates, skipped=finished)
+    remaining = {day: count.quotes for day, count in counts.items() if count.quotes}
 
     warehouse.analytical.create()
     for step in date_steps(remaining, quotes_per_step):
-        _publish_dates(warehouse, step)
+        sizes = GroupSizes(
+            total=sum(counts[day].events for day in step),
+            largest=max(counts[day].largest for day in step),
+        )
+        _publish_dates(warehouse, step, sizes)
         progress.write_new(f"{uuid.uuid4().hex}.json", json.dumps(step))
         _log.info("%s: published %d dates, up to %s", name, len(step), step[-1])
     progress.write_new(_FINISHED)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.operators.relations import shared_shuffle
-from tapeline.operators.slices import GROUP, SLICE, slice_groups
+from tapeline.operators.slices import GROUP, SLICE, GroupSizes, slice_groups
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -139,15 +139,16 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     sized_by: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
     **steps: Step,
 ) -> DataFrame:
     """Add one column per step, going through each ``keys`` group by ascending ``order``.
 
     Null keys form groups, and null sorts first. Rows that are equal in ``order`` come in any
     sequence, so they should agree on the values that the steps read. The rows are shuffled once.
-    See :func:`~tapeline.operators.slices.slice_groups` for ``sized_by``.
+    See :func:`~tapeline.operators.slices.slice_groups` for ``sized_by`` and ``sizes``.
     """
-    sliced, any_cut = slice_groups(rows, keys, order, sized_by)
+    sliced, any_cut = slice_groups(rows, keys, order, sized_by, sizes=sizes)
     if not any_cut:
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: step.over(group) for name, step in steps.items()})

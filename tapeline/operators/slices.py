@@ -41,21 +41,30 @@ class Sliced(NamedTuple):
     any_cut: bool
 
 
+class GroupSizes(NamedTuple):
+    """The number of rows in all groups together, and in the largest."""
+
+    total: int
+    largest: int
+
+
 def slice_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     sized_by: DataFrame | None = None,
     max_share: float = inf,
+    sizes: GroupSizes | None = None,
 ) -> Sliced:
     """Label each row with the slice of its ``keys`` group that it lies in, by ascending ``order``.
 
     This runs a sampling job at once. If ``rows`` is costly to compute, ``sized_by`` names a
     cheaper table to sample, with the same key and order columns and a similar distribution.
     ``max_share`` lowers the fair share to that many rows, for work that cannot spill to disk.
+    If the ``sizes`` have been counted already, a sample is taken only when a group has to be cut.
     """
     sized_by = rows if sized_by is None else sized_by
-    share = _exceeded_share(sized_by, keys, max_share)
+    share = _exceeded_share(sized_by, keys, max_share, sizes)
     if share is None:
         return Sliced(rows.withColumns({GROUP: F.lit(None).cast("long"), SLICE: F.lit(0)}), False)
 
@@ -114,13 +123,16 @@ def _sample_fraction(share: float) -> float:
     return min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / share)
 
 
-def _exceeded_share(rows: DataFrame, keys: Sequence[str], max_share: float) -> float | None:
+def _exceeded_share(
+    rows: DataFrame, keys: Sequence[str], max_share: float, sizes: GroupSizes | None
+) -> float | None:
     """The number of rows that is a task's fair share, if some group has more than that."""
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_GROUP_ROWS_SETTING, str(_DEFAULT_MIN_GROUP_ROWS)))
     fraction = _sample_fraction(least)
-    sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(*keys).count()
-    total, largest = sizes.agg(F.sum("count") / fraction, F.max("count") / fraction).first()
+    sampled = rows.select(*keys).sample(fraction, _SEED).groupBy(*keys).count()
+    estimate = sampled.agg(F.sum("count") / fraction, F.max("count") / fraction)
+    total, largest = estimate.first() if sizes is None else sizes
     if total is None:
         return None
     fair = min(total / _shuffle_partitions(spark), max_share)

@@ -8,6 +8,7 @@ from tapeline.operators.asof import asof_join
 from tapeline.operators.relations import union_all
 from tapeline.operators.rolling import moving_average_updates
 from tapeline.operators.scan import Following, LastKnown, RunningSum, scan
+from tapeline.operators.slices import GroupSizes
 from tapeline.operators.versions import pooled_events
 from tapeline.plans.tape.closes import prior_closes, with_moves
 from tapeline.schema import (
@@ -22,7 +23,10 @@ from tapeline.sources.warehouse import read_market
 
 
 def fill_latest_quotes(
-    tape: DataFrame, sized_by: DataFrame | None = None, **values: Column | str
+    tape: DataFrame,
+    sized_by: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
+    **values: Column | str,
 ) -> DataFrame:
     """The latest version of each quote in ``tape``, with its listing's last non-null ``values``.
 
@@ -33,13 +37,16 @@ def fill_latest_quotes(
     event = F.struct(*EVENT_ORDER)
     order = [*EVENT_ORDER, "is_quote", "trade_pr", *QUOTE.version_order]
     fills = {name: LastKnown(value) for name, value in values.items()}
-    filled = scan(tape, LISTING_DAY, order, sized_by, next_event=Following(event), **fills)
+    filled = scan(tape, LISTING_DAY, order, sized_by, sizes, next_event=Following(event), **fills)
     is_latest = ~F.col("next_event").eqNullSafe(event)
     return filled.where(F.col("is_quote") & is_latest).drop("next_event")
 
 
 def analytical_quotes(
-    trades: DataFrame, quotes: DataFrame, prior_trades: DataFrame | None = None
+    trades: DataFrame,
+    quotes: DataFrame,
+    prior_trades: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """The latest version of each quote, with the market around it.
 
@@ -50,7 +57,8 @@ def analytical_quotes(
 
     Trades and quotes are shuffled once, and nothing is joined. The prior close and the averages
     go into the same ordered scan as rows of their own, the close as its day's first, and are filled
-    forward like the trade price.
+    forward like the trade price. A caller that has counted the trades and quotes of each listing's
+    day saves a pass over them by giving those ``sizes``.
     """
     closes = prior_closes(trades if prior_trades is None else prior_trades)
     trade_rows = trades.select(*EVENT_KEY, "trade_pr", F.lit(False).alias("is_quote"))
@@ -58,6 +66,7 @@ def analytical_quotes(
     enriched = fill_latest_quotes(
         union_all([closes, moving_average_updates(trades), trade_rows, quote_rows]),
         sized_by=union_all([trade_rows, quote_rows]),
+        sizes=sizes,
         last_trade_pr="trade_pr",
         last_mov_avg_pr="mov_avg_pr",
         close_pr="close_pr",

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from hashlib import sha1
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -348,9 +348,13 @@ class SnapshotTable:
         Folder(self.spark, table.path).write_new(f"{self._MARKER}{version}")
 
 
-def rows_per_date(rows: DataFrame) -> dict[str, int]:
-    """The trade dates in ``rows``, in order, with their sizes: one entry per folder they fill."""
-    sizes = rows.select("trade_dt").dropna().groupBy("trade_dt").count()
+def rows_per_date(rows: DataFrame, size: Column | None = None) -> dict[str, int | Row]:
+    """The trade dates in ``rows``, in order, with their sizes: one entry per folder they fill.
+
+    ``size`` is the aggregate that measures a date, by default the number of its rows.
+    """
+    size = F.count("*") if size is None else size
+    sizes = rows.dropna(subset="trade_dt").groupBy("trade_dt").agg(size)
     return dict(sorted(sizes.collect()))
 
 

@@ -28,13 +28,16 @@ from tests.support import (
     DAY,
     EVE,
     MORROW,
+    SPLIT_FINELY,
     as_csv,
     as_json,
     assert_same_rows,
+    at,
     counted,
     data_files,
     deliver,
     frame,
+    plan,
     quote,
     settings,
     staged,
@@ -87,6 +90,24 @@ def landing(tmp_path):
     return deliver(tmp_path / "landing", f"json/{DAY}/X.txt", second)
 
 
+@pytest.fixture
+def samples(spark, monkeypatch):
+    """The columns of every query that samples its input and brings the result to the caller."""
+    found, frames = [], type(spark.range(0))
+
+    def watch(action):
+        def watched(rows):
+            if "Sample " in plan(rows):
+                found.append(rows.columns)
+            return action(rows)
+
+        return watched
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frames, name, watch(getattr(frames, name)))
+    return found
+
+
 def test_ingestion_stages_every_line_and_publishes_the_latest_versions(warehouse, tracker, landing):
     for _ in range(2):
         run_ingestion(warehouse, tracker, landing)
@@ -134,6 +155,34 @@ def test_the_daily_run_resumes_without_ingesting_again(warehouse, tracker, landi
     assert values(warehouse.analytical.read(), "close_pr") == [8]
 
 
+def test_the_daily_run_needs_no_sample_to_size_its_listings(warehouse, tracker, landing, samples):
+    run_daily(warehouse, tracker, landing)
+    assert samples == []
+    assert values(warehouse.analytical.read(), *DERIVED) == [(10, 10, 9, 1, 2)]
+
+
+@pytest.mark.parametrize(("trades", "quotes"), [(50, 1), (1, 50)])
+def test_a_backfill_cuts_a_listing_that_either_kind_makes_large(warehouse, samples, trades, quotes):
+    nameless = {"symbol": None, "exchange": None}
+    store(
+        warehouse,
+        [trade("10:00:00", 5, seq=seq, **nameless) for seq in range(trades)],
+        [quote("11:00:00", 1, 2, **nameless)] * quotes,
+    )
+    with settings(warehouse.spark, SPLIT_FINELY):
+        backfill(warehouse)
+    assert ["cuts" in columns for columns in samples] == [True]
+    assert values(warehouse.analytical.read(), *DERIVED) == [(5, 5, None, None, None)]
+
+
+def test_a_backfill_takes_only_the_dates_that_have_quotes(spark, tmp_path):
+    quotes = [quote(at("11:00:00"), 1, 2, day=day) for day in (DAY, DAY, "", None)]
+    folder = write_tables(tmp_path, trades=[trade("16:00:00", 9, day=EVE)], quotes=quotes)
+    warehouse = Warehouse(spark, folder)
+    assert backfill(warehouse) == ["", DAY]
+    assert values(warehouse.analytical.read(), "trade_dt", "close_pr") == [("", None), (DAY, 9)]
+
+
 def test_a_reload_replaces_whole_dates_in_each_table_separately(three_days, tracker):
     tracker.record(INGESTION, SUCCESS)
     stage(three_days, [trade("12:00:00", 21), quote("12:00:00", 31, 32, day=MORROW)] * 2)
