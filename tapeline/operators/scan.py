stream_quote_enrichment: stop shuffling and sorting copies of columns

Symptom: Each row carried a second copy of its time and sequence number through the shuffle and sort that find a quote's last trade, and each streamed trade a copy of its price.
Evidence: The plan built these structs below the exchange; on 2.9 million trades and quotes, the profiler counted 485 MB of shuffle and 76 MB in the largest task.
Fix: The window now reads the plain columns and builds the struct afterwards, which the batch analytics share; the notes record the figures.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 925 -> 862 s, shuffle 3.66 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 5306 -> 3411 s, shuffle 48.34 -> 25.42 GB, spill 0.26 -> 0.00 GB, read 29.93 -> 25.98 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 948 -> 537 MB; with hot keys, at 1 GB of input CPU 999 -> 895 s, shuffle 3.69 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -134,6 +134,18 @@ class Following(Step):
         return F.lead(condensed).over(slices)
 
 
+class FollowingRow(Following):
+    """Some ``columns`` of the row after, in a struct that is neither shuffled nor sorted."""
+
+    def __init__(self, *columns: str):
+        super().__init__(F.struct(*columns))
+        self.columns = columns
+
+    def over(self, rows):
+        fields = (F.lead(name).over(rows).alias(name) for name in self.columns)
+        return F.when(F.lead(F.lit(True)).over(rows), F.struct(*fields))
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],

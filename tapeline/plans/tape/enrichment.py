@@ -7,7 +7,7 @@ from tapeline.functions.clock import micros_between
 from tapeline.operators.asof import asof_join
 from tapeline.operators.relations import union_all
 from tapeline.operators.rolling import moving_average_updates
-from tapeline.operators.scan import Following, LastKnown, RunningSum, scan
+from tapeline.operators.scan import FollowingRow, LastKnown, RunningSum, scan
 from tapeline.operators.slices import GroupSizes
 from tapeline.operators.versions import pooled_events
 from tapeline.plans.tape.closes import prior_closes, with_moves
@@ -34,11 +34,11 @@ def fill_latest_quotes(
     number, quotes come after all other rows. One ordered scan both fills the values forward and
     finds the quotes that a newer version follows.
     """
-    event = F.struct(*EVENT_ORDER)
+    following = FollowingRow(*EVENT_ORDER)
     order = [*EVENT_ORDER, "is_quote", "trade_pr", *QUOTE.version_order]
     fills = {name: LastKnown(value) for name, value in values.items()}
-    filled = scan(tape, LISTING_DAY, order, sized_by, sizes, next_event=Following(event), **fills)
-    is_latest = ~F.col("next_event").eqNullSafe(event)
+    filled = scan(tape, LISTING_DAY, order, sized_by, sizes, next_event=following, **fills)
+    is_latest = ~F.col("next_event").eqNullSafe(F.struct(*EVENT_ORDER))
     return filled.where(F.col("is_quote") & is_latest).drop("next_event")
 
 

@@ -24,16 +24,15 @@ _MAX_TRADE_AGE = HALF_HOUR
 
 
 def _enrich(events: DataFrame) -> DataFrame:
-    trade = F.when(F.col("trade_pr").isNotNull(), F.struct("trade_pr", "event_tm"))
+    trade_tm = F.when(F.col("trade_pr").isNotNull(), F.col("event_tm"))
     tape = events.withColumn("is_quote", F.col("rec_type") == QUOTE.code)
-    is_recent = F.col("trade.event_tm") >= F.col("event_tm") - duration(_MAX_TRADE_AGE)
-    recent = F.when(is_recent, F.col("trade"))
-    return fill_latest_quotes(tape, trade=trade).select(
+    is_recent = F.col("last_trade_tm") >= F.col("event_tm") - duration(_MAX_TRADE_AGE)
+    return fill_latest_quotes(tape, last_trade_pr="trade_pr", last_trade_tm=trade_tm).select(
         *EVENT_KEY,
         "bid_pr",
         "ask_pr",
-        recent["trade_pr"].alias("last_trade_pr"),
-        recent["event_tm"].alias("last_trade_tm"),
+        F.when(is_recent, F.col("last_trade_pr")).alias("last_trade_pr"),
+        F.when(is_recent, F.col("last_trade_tm")).alias("last_trade_tm"),
     )
 
 

@@ -26,6 +26,14 @@ def test_the_analytics_shuffle_quotes_once_and_join_nothing(spark, sample_dir):
     assert "Join" not in steps
 
 
+def test_the_analytics_shuffle_no_copy_of_a_column_for_their_window(spark, sample_dir):
+    steps = plan(analytical_quotes(*read_market(spark, sample_dir)), "formatted")
+    (tape,) = re.findall(r"\) Exchange\nInput.*bid_pr.*", steps)
+    # Spark computes a window function's argument ahead of the shuffle, under such a name.
+    assert not re.search(r"\b_w\d+#", tape)
+    assert len(re.findall(r"\) Window\nInput.*bid_pr", steps)) == 1
+
+
 @pytest.mark.parametrize(("compute", "scans"), [(classify_trades, 3), (analytical_quotes, 4)])
 def test_cutting_a_hot_symbol_into_slices_adds_no_scan(spark, tmp_path, compute, scans):
     times = [at("10:00:00") + timedelta(seconds=second) for second in range(3000)]
